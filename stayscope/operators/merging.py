@@ -1,0 +1,58 @@
+"""Merging keyed updates into a large table."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stayscope.settings import BROADCAST_BYTES
+
+# What one row of a few numbers takes in a broadcast hash table.
+KEY_ROW_BYTES = 64
+
+
+def fits_broadcast(rows: DataFrame, n_bytes: int) -> bool:
+    """Whether a table of the measured size may be sent to every executor."""
+    return n_bytes <= BROADCAST_BYTES.of(rows.sparkSession)
+
+
+def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """Mark a join side for broadcast if its measured size allows; otherwise it is shuffled."""
+    return F.broadcast(rows) if fits_broadcast(rows, n_bytes) else rows
+
+
+def latest_per_key(rows: DataFrame, key: str, version: str) -> DataFrame:
+    """Keep each key's row with the greatest ``version``; a null version is the oldest.
+
+    This is an aggregate rather than a window, so a key with very many rows shrinks to one per
+    task before the shuffle.
+    """
+    others = [name for name in rows.columns if name != key]
+    latest = F.max_by(F.struct(*others), F.struct(version))
+    return rows.groupBy(key).agg(latest.alias("latest")).select(key, "latest.*")
+
+
+def merge_rows(
+    stored: DataFrame, updates: DataFrame, n_updates: int, key: str, resolve: Mapping[str, str]
+) -> DataFrame:
+    """Merge ``updates`` into ``stored``; both have one row per ``key``.
+
+    ``resolve`` gives every other stored column's value for an updated or inserted row, as SQL
+    over the aliases ``stored`` (null on insert) and ``update``. Rows without an update stay as
+    they are. When the updates are few, those rows are only filtered and never shuffled.
+    """
+    columns: Sequence[str] = [
+        key if name == key else f"IF(update._sent, {resolve[name]}, stored.{name}) AS {name}"
+        for name in stored.columns
+    ]
+    marked = updates.withColumn("_sent", F.lit(True)).alias("update")
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.alias("stored").join(marked, key, "full").selectExpr(*columns)
+
+    if not fits_broadcast(updates, n_updates * KEY_ROW_BYTES):
+        return merged(stored)
+    keys = F.broadcast(updates.select(key))
+    return stored.join(keys, key, "anti").unionByName(merged(stored.join(keys, key, "semi")))
