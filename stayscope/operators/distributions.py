@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.features import HAS_LABEL, HAS_LEFT, HAS_STAYED
 from stayscope.functions.sql import first_match, literal, rows_of
-from stayscope.operators.frequencies import class_counts, named, value_counts
+from stayscope.operators.frequencies import class_counts, for_every_column, named, value_counts
 from stayscope.operators.ordering import running_totals
 from stayscope.schema import TARGET
 from stayscope.sources.tables import small_frame
@@ -52,6 +52,13 @@ def describe(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return cumulative.groupBy(*keys).agg(*named(statistics))
 
 
+def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``describe`` for each of several numeric columns, read as doubles, from one scan."""
+    doubles = rows.selectExpr(*(f"DOUBLE({name}) AS {name}" for name in columns))
+    described = describe(value_counts(doubles, columns), ["column_name"])
+    return for_every_column(described, columns, zero=["n"])
+
+
 def box_statistics(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Quartiles, whisker ends and outliers per group of a frequency table, which is read twice."""
     reach = f"{FENCE_IN_IQRS}D * (q3 - q1)"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stayscope.functions.features import HAS_LEFT, HAS_STAYED
 from stayscope.functions.sql import array_of, identifier, literal
 from stayscope.schema import TARGET
+from stayscope.sources.tables import small_frame
 
 # What is counted per value: all rows, those with any label at all, leavers and stayers.
 _CLASS_CONDITIONS = {"n_labelled": f"{TARGET} IS NOT NULL", "n_yes": HAS_LEFT, "n_no": HAS_STAYED}
@@ -63,3 +64,12 @@ def measure_counts(rows: DataFrame, measure: str, by: Sequence[str]) -> DataFram
     """The frequency table of one measure per segment, without null measures or segments."""
     complete = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (measure, *by)))
     return complete.groupBy(*by, F.col(measure).alias("value")).agg(*named({"n_rows": "count(*)"}))
+
+
+def for_every_column(figures: DataFrame, columns: Sequence[str], zero: Sequence[str]) -> DataFrame:
+    """Give each of ``columns`` a row even if it has no values, with 0 for the ``zero`` counts.
+
+    ``figures`` has at most one row per ``column_name``, which is what bounds the broadcast.
+    """
+    listed = small_frame(figures.sparkSession, zip(columns), "column_name string")
+    return listed.join(F.broadcast(figures), "column_name", "left").fillna(0, list(zero))

@@ -13,12 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stayscope.settings import WINDOW_ROWS
+from stayscope.settings import MAX_SLICES, WINDOW_ROWS
 from stayscope.sources.workspace import checkpoint
 
-# Bounds the per-group table of slice totals, which does go through one task.
-MAX_SLICES = 50_000
-
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -27,7 +24,8 @@ def slice_count(spark: SparkSession, largest_group: int, n_rows: int) -> int:
     limit = WINDOW_ROWS.of(spark)
     if largest_group <= limit:
         return 1
-    return min(max(math.ceil(n_rows / limit), 2 * spark.sparkContext.defaultParallelism), MAX_SLICES)
+    wanted = max(math.ceil(n_rows / limit), 2 * spark.sparkContext.defaultParallelism)
+    return min(wanted, MAX_SLICES.of(spark))
 
 
 def slices_needed(rows: DataFrame, keys: Sequence[str]) -> int:

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from stayscope.functions.features import IMPOSSIBLE_TENURE, LABEL
 from stayscope.functions.sql import first_match, literal, rows_of
 from stayscope.operators.distributions import QUARTILES, sketched_quartiles
-from stayscope.operators.frequencies import aggregate_columns, named, value_counts
+from stayscope.operators.frequencies import aggregate_columns, for_every_column, named, value_counts
 from stayscope.operators.ordering import numbered, window_totals
 from stayscope.schema import ID, TARGET
-from stayscope.sources.tables import small_frame
 from stayscope.sources.workspace import checkpoint
 
 # The share of a column's rows that its common values cover; the rest is taken for dirt.
@@ -25,8 +24,9 @@ MAX_ORDINAL_VALUES = 5
 _HLL_REGISTER_BITS = 16
 
 
-def _columns_of(rows: DataFrame) -> DataFrame:
-    return small_frame(rows.sparkSession, rows.dtypes, "column_name string, data_type string")
+def _type_of_column(rows: DataFrame) -> str:
+    """The type in ``rows`` of the column that ``column_name`` names."""
+    return first_match((f"column_name = {literal(c)}", literal(kind)) for c, kind in rows.dtypes)
 
 
 def column_inventory(rows: DataFrame) -> DataFrame:
@@ -38,19 +38,14 @@ def column_inventory(rows: DataFrame) -> DataFrame:
         "n_distinct": "count(value)",
     }
     per_column = counts.groupBy("column_name").agg(*named(figures))
-    return (
-        _columns_of(rows)
-        .join(F.broadcast(per_column), "column_name", "left")  # one row per column
-        .fillna(0, list(figures))
-        .selectExpr(
-            "column_name",
-            "data_type",
-            "n_rows",
-            "n_missing",
-            "try_divide(100 * n_missing, n_rows) AS missing_pct",
-            "n_distinct",
-            "n_distinct = n_rows AS is_key",
-        )
+    return for_every_column(per_column, rows.columns, zero=list(figures)).selectExpr(
+        "column_name",
+        f"{_type_of_column(rows)} AS data_type",
+        "n_rows",
+        "n_missing",
+        "try_divide(100 * n_missing, n_rows) AS missing_pct",
+        "n_distinct",
+        "n_distinct = n_rows AS is_key",
     )
 
 
@@ -72,9 +67,7 @@ def numeric_summary(employees: DataFrame, columns: Sequence[str]) -> DataFrame:
         "target_corr": f"IF({both_vary}, try_divide(covar_pop(value, label), {spreads}), NULL)",
     }
     summary = aggregate_columns(employees.selectExpr("*", f"{LABEL} AS label"), columns, figures)
-    listed = _columns_of(employees.selectExpr(*columns)).drop("data_type")
-    # One row per column is broadcast; the join keeps columns listed even if the table is empty.
-    return listed.join(F.broadcast(summary), "column_name", "left").fillna(0, ["n_paired"])
+    return for_every_column(summary, columns, zero=["n_paired"])
 
 
 def column_profile(employees: DataFrame, numeric: Sequence[str]) -> DataFrame:
@@ -208,19 +201,16 @@ def encoding_advice(employees: DataFrame) -> DataFrame:
     uncovered = f"greatest({to_cover} - (running_covered - covered), 0)"
     values_taken = f"least(n_values, ({uncovered} + n_rows - 1) div n_rows)"
     common = cumulative.groupBy("column_name").agg(*named({"n_common": f"sum({values_taken})"}))
+    is_text = f"{_type_of_column(employees)} = 'string'"
     advice = first_match(
         [
             (f"column_name = {literal(ID)}", "'drop'"),
             (f"column_name = {literal(TARGET)}", "'target'"),
-            (f"data_type = 'string' AND n_common <= {MAX_BINARY_VALUES}", "'binary'"),
-            ("data_type = 'string'", "'one_hot'"),
+            (f"{is_text} AND n_common <= {MAX_BINARY_VALUES}", "'binary'"),
+            (is_text, "'one_hot'"),
             (f"n_common <= {MAX_ORDINAL_VALUES}", "'ordinal'"),
         ],
         otherwise="'scale'",
     )
-    return (
-        _columns_of(employees)
-        .join(F.broadcast(common), "column_name", "left")  # one row per column
-        .fillna(0, ["n_common"])
-        .selectExpr("column_name", "n_common", f"{advice} AS advice")
-    )
+    complete = for_every_column(common, employees.columns, zero=["n_common"])
+    return complete.selectExpr("*", f"{advice} AS advice")

@@ -19,8 +19,7 @@ from stayscope.models import preprocessing
 from stayscope.models.catalogue import balanced_weights, boosted_leaver_weights
 from stayscope.models.terms import Term, encode
 from stayscope.operators import features, splits
-from stayscope.operators.distributions import describe
-from stayscope.operators.frequencies import value_counts
+from stayscope.operators.distributions import describe_columns
 from stayscope.operators.neighbours import nearest_neighbours
 from stayscope.operators.oversampling import Minority, synthetic_rows
 from stayscope.schema import ID, TARGET
@@ -48,8 +47,8 @@ def build_feature_table(
 def describe_engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each engineered feature by count, moments, extremes and exact quartiles."""
     table = features.with_features(read_employees(spark, data_dir), ENGINEERED_FEATURES)
-    counts = value_counts(table.selectExpr(*(f"DOUBLE({n}) AS {n}" for n in ENGINEERED_FEATURES)), list(ENGINEERED_FEATURES))
-    return describe(counts, ["column_name"]).withColumnRenamed("column_name", "feature")
+    described = describe_columns(table, list(ENGINEERED_FEATURES))
+    return described.withColumnRenamed("column_name", "feature")
 
 
 def candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,9 @@ class Limit:
 # The most rows that one window partition may hold before its group is cut into slices.
 WINDOW_ROWS = Limit("spark.stayscope.windowRows", 500_000)
 
+# The most slices to cut into. It bounds the table of slice totals, which does go through one task.
+MAX_SLICES = Limit("spark.stayscope.maxSlices", 50_000)
+
 # The largest measured size at which a join side is broadcast instead of shuffled.
 BROADCAST_BYTES = Limit("spark.stayscope.broadcastBytes", 64 * 1024 * 1024)
 
