@@ -15,7 +15,7 @@ LOW_RISK = "Low Risk"
 
 def probability(log_odds: str) -> str:
     """The logistic function."""
-    return f"1D / (1D + exp(-({log_odds})))"
+    return f"(1D / (1D + exp(-{log_odds})))"
 
 
 def risk_label(score: str, threshold: str) -> str:

@@ -53,6 +53,14 @@ def rows_of(records: Iterable[Mapping[str, str]]) -> str:
     return f"inline({array_of(struct_of(record) for record in records)})"
 
 
+def once(expression: str) -> str:
+    """The expression as a generated column, which is computed exactly once for each row.
+
+    The optimizer copies an ordinary column's definition into the filters and lambdas that use it.
+    """
+    return f"explode_outer(array({expression}))"
+
+
 def first_match(cases: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
     """The value of the first ``(condition, value)`` pair whose condition holds."""
     branches = " ".join(f"WHEN {condition} THEN {value}" for condition, value in cases)
@@ -65,3 +73,12 @@ def sum_of(parts: Sequence[str]) -> str:
         return parts[0]
     middle = len(parts) // 2
     return f"({sum_of(parts[:middle])} + {sum_of(parts[middle:])})"
+
+
+def compiled_apart(number: str) -> str:
+    """The same number, computed in a generated method of its own.
+
+    Spark does that for an expression that occurs twice. Inlined, a long sum takes the scan's
+    method past the 8,000 bytes that the JVM is willing to compile, which is several times slower.
+    """
+    return f"greatest({number}, {number})"

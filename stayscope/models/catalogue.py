@@ -1,17 +1,12 @@
-"""The models to choose from, as settings for Spark ML estimators."""
+"""The named models to choose from."""
 
 from __future__ import annotations
 
-import math
-import random
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-
 from stayscope.errors import ConfigurationError
-from stayscope.schema import SEED
+from stayscope.models.learners import Boosting, Forest, Logistic
 
 LEAVER_BOOST = 4.0
 
@@ -33,89 +28,6 @@ def boosted_leaver_weights(class_sizes: Mapping[int, int]) -> dict[int, float]:
     return {label: LEAVER_BOOST if label == 1 else 1.0 for label in class_sizes}
 
 
-@dataclass(frozen=True)
-class Logistic:
-    """Minimises the weighted log loss plus half the sum of squared coefficients."""
-
-    max_iterations: int = 2000
-    # Tight enough that the coefficients of rare categories converge as well.
-    tolerance: float = 1e-9
-
-    def estimators(self, n_rows: int, total_weight: float) -> list[Estimator]:
-        # Spark averages the loss, so the penalty is divided by the total weight to match.
-        return [
-            LogisticRegression(
-                maxIter=self.max_iterations,
-                tol=self.tolerance,
-                regParam=1 / total_weight,
-                standardization=False,
-                weightCol="weight",
-            )
-        ]
-
-
-@dataclass(frozen=True)
-class Forest:
-    """A random forest, grown as independent groves of equal size whose votes are averaged.
-
-    Spark ships all unfinished trees with every task, so small groves side by side are several
-    times faster than one large forest, and the same model in distribution.
-    """
-
-    n_trees: int = 300
-    max_depth: int = 30
-    min_leaf_rows: int = 5
-    grove_trees: int = 25
-    # A tree grows with its training rows, yet has to fit in memory. Beyond
-    # max_leaves * min_leaf_rows rows, leaves get larger instead of more numerous.
-    max_leaves: int = 32_768
-    seed: int = SEED
-
-    def estimators(self, n_rows: int, total_weight: float) -> list[Estimator]:
-        per_grove = math.gcd(self.n_trees, self.grove_trees)
-        seeds = random.Random(self.seed)
-        return [
-            RandomForestClassifier(
-                numTrees=per_grove,
-                maxDepth=self.max_depth,
-                minInstancesPerNode=max(self.min_leaf_rows, math.ceil(n_rows / self.max_leaves)),
-                featureSubsetStrategy="sqrt",
-                bootstrap=True,
-                cacheNodeIds=True,
-                weightCol="weight",
-                seed=seeds.getrandbits(31),
-            )
-            for _ in range(self.n_trees // per_grove)
-        ]
-
-
-@dataclass(frozen=True)
-class Boosting:
-    """Gradient-boosted trees for log loss."""
-
-    n_trees: int = 300
-    learning_rate: float = 0.05
-    max_depth: int = 4
-    row_share: float = 0.8
-    feature_share: float = 1.0
-    min_leaf_rows: int = 1
-    seed: int = SEED
-
-    def estimators(self, n_rows: int, total_weight: float) -> list[Estimator]:
-        return [
-            GBTClassifier(
-                maxIter=self.n_trees,
-                stepSize=self.learning_rate,
-                maxDepth=self.max_depth,
-                subsamplingRate=self.row_share,
-                featureSubsetStrategy=str(float(self.feature_share)),
-                minInstancesPerNode=self.min_leaf_rows,
-                weightCol="weight",
-                seed=self.seed,
-            )
-        ]
-
-
 @dataclass(frozen=True)
 class ModelSpec:
     """A named learner, and how its training rows are weighted."""

@@ -16,7 +16,7 @@ from stayscope.models.preprocessing import (
     learn_fold_preprocessors,
     learn_preprocessor,
 )
-from stayscope.operators.features import Treatment
+from stayscope.operators.features import Treatment, fold_columns
 from stayscope.operators.metrics import metric_bundle
 from stayscope.operators.splits import N_FOLDS, Split, with_folds
 from stayscope.schema import ID
@@ -63,7 +63,7 @@ class Folds:
     @classmethod
     def deal(cls, split: Split, treatments: Collection[Treatment]) -> Folds:
         train = stage_training_rows(with_folds(split), split.n_train)
-        return cls(train, learn_fold_preprocessors(train, treatments))
+        return cls(train, learn_fold_preprocessors(train, fold_columns(treatments)))
 
     def out_of_fold(self, config: Configuration) -> DataFrame:
         """Id, ``fold``, ``y_true`` and ``y_prob`` of every train row that the treatment keeps."""

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.errors import MissingInputError
 from stayscope.functions.risk import local_direction
-from stayscope.functions.sql import array_of, literal
-from stayscope.models.linear import LinearModel, per_requested_model
-from stayscope.models.terms import Term, values_sql
+from stayscope.functions.sql import array_of, compiled_apart, literal, once, struct_of, sum_of
+from stayscope.models.linear import LinearModel, of_requested_model
+from stayscope.models.terms import Term
+from stayscope.schema import ID
 from stayscope.sources.artifacts import read_parquet, write_table
 from stayscope.sources.tables import collect_parameters, small_frame
 
@@ -53,8 +54,8 @@ class Explainer:
     @property
     def attributions_sql(self) -> list[str]:
         return [
-            f"{literal(term.coefficient)} * ({term.value_sql} - {literal(mean)})"
-            for term, mean in zip(self.terms, self.means, strict=True)
+            f"{literal(term.slope)} * ({term.input_sql} - {literal(mean)})"
+            for term, mean in zip(self.terms, self.input_means, strict=True)
         ]
 
     @property
@@ -106,32 +107,25 @@ def load_explainer(spark: SparkSession, path: str, model: LinearModel) -> Explai
     return Explainer(model.terms, tuple(row.input_mean for row in rows), rows[0].n_background)
 
 
-def _strongest(n_terms: int) -> str:
-    """The positions of the largest ``attributions`` in absolute size; ties go to the earlier."""
-    keyed = "transform(attributions, (size, position) -> struct(-abs(size) AS key, position))"
-    return f"slice(sort_array({keyed}), 1, {n_terms}).position"
-
-
-def with_attributions(rows: DataFrame, explainer: Explainer) -> DataFrame:
-    """Add ``attributions``, in term order, to scorable rows with their derived features."""
-    return rows.selectExpr("*", f"{array_of(explainer.attributions_sql)} AS attributions")
-
-
 def with_strongest(rows: DataFrame, explainer: Explainer, n_terms: int) -> DataFrame:
-    """Add ``attributions``, and in ``strongest`` the positions of the ``n_terms`` largest.
+    """Add the ``top_positions`` and ``top_attributions`` of the terms that are largest in size.
 
-    The ranking happens inside the row, so there is no shuffle and no row per feature.
+    Ties go to the earlier term. The ranking happens inside the row, so there is no shuffle and no
+    row per feature.
     """
-    return with_attributions(rows, explainer).selectExpr("*", f"{_strongest(n_terms)} AS strongest")
+    each = explainer.attributions_sql
+    sizes, positions = array_of(f"-abs({sql})" for sql in each), f"sequence(0, {len(each) - 1})"
+    top = f"slice(sort_array(arrays_zip({sizes}, {positions}, {array_of(each)})), 1, {n_terms})"
+    return rows.selectExpr("*", f"{top}.`1` AS top_positions", f"{top}.`2` AS top_attributions")
 
 
 def top_terms(rows: DataFrame, explainer: Explainer, n_terms: int, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns, with the strongest terms' names and attributions side by side."""
-    ranks = range(n_terms)
+    places, names = range(n_terms), explainer.features_sql
     return with_strongest(rows, explainer, n_terms).selectExpr(
         *keep,
-        *(f"{explainer.features_sql}[get(strongest, {i})] AS top_feature_{i + 1}" for i in ranks),
-        *(f"attributions[get(strongest, {i})] AS top_attribution_{i + 1}" for i in ranks),
+        *(f"get({names}, get(top_positions, {i})) AS top_feature_{i + 1}" for i in places),
+        *(f"get(top_attributions, {i}) AS top_attribution_{i + 1}" for i in places),
     )
 
 
@@ -139,49 +133,90 @@ def ranked_terms(
     rows: DataFrame, explainer: Explainer, n_terms: int, keep: Sequence[str]
 ) -> DataFrame:
     """One row per input row and ``feature_rank``, with the numbers behind each attribution."""
-    coefficients = array_of(literal(term.coefficient) for term in explainer.terms)
-    means = array_of(map(literal, explainer.means))
+    fields = ("feature", "coefficient", "center", "spread", "mean")
+    constants = array_of(
+        struct_of(dict(zip(fields, map(literal, (t.feature, t.coefficient, *t.scaling, mean)))))
+        for t, mean in zip(explainer.terms, explainer.means, strict=True)
+    )
+    inputs = array_of(term.input_sql for term in explainer.terms)
+    value, attribution = "(inputs[position] - term.center) / term.spread", "top_attributions[place]"
     return (
         with_strongest(rows, explainer, n_terms)
-        .selectExpr(*keep, "attributions", "strongest", f"{values_sql(explainer.terms)} AS values")
-        .selectExpr("*", "posexplode_outer(strongest) AS (place, position)")
+        .selectExpr(*keep, "top_positions", "top_attributions", f"{inputs} AS inputs")
+        .selectExpr("*", "posexplode_outer(top_positions) AS (place, position)")
+        .selectExpr("*", f"{constants}[position] AS term")
         .selectExpr(
             *keep,
             "place + 1 AS feature_rank",
-            f"{explainer.features_sql}[position] AS feature",
-            f"{coefficients}[position] AS coefficient",
-            "values[position] AS transformed_value",
-            f"values[position] - {means}[position] AS deviation",
-            "attributions[position] AS attribution",
-            f"{local_direction('attributions[position]')} AS direction",
+            "term.feature",
+            "term.coefficient",
+            f"{value} AS transformed_value",
+            f"{value} - term.mean AS deviation",
+            f"{attribution} AS attribution",
+            f"{local_direction(attribution)} AS direction",
         )
     )
 
 
 def explain_requests(
-    scored: DataFrame, models: Sequence[LinearModel], explainers: Mapping[str, Explainer], n_terms: int
+    scored: DataFrame,
+    models: Sequence[LinearModel],
+    explainers: Mapping[str, Explainer],
+    n_terms: int,
 ) -> DataFrame:
-    """Add ``base_value``, ``top_features`` and ``top_attributions`` to scored requests."""
-    base_value = per_requested_model(models, lambda m: literal(explainers[m.tag].base_value(m.intercept)))
-    features = per_requested_model(models, lambda m: explainers[m.tag].features_sql)
-    attributions = per_requested_model(models, lambda m: array_of(explainers[m.tag].attributions_sql))
+    """Add ``base_value``, ``top_features`` and ``top_attributions`` to scored requests.
+
+    A request's inputs are computed once and its model's constants looked up, so the work per
+    request does not grow with the number of models.
+    """
+    slots: dict[str, int] = {}
+
+    def constants(model: LinearModel) -> str:
+        explainer = explainers[model.tag]
+        return array_of(
+            struct_of(
+                {
+                    "feature": literal(term.feature),
+                    "slot": str(slots.setdefault(term.input_sql, len(slots))),
+                    "slope": literal(term.slope),
+                    "mean": literal(mean),
+                }
+            )
+            for term, mean in zip(explainer.terms, explainer.input_means, strict=True)
+        )
+
+    terms = of_requested_model([constants(model) for model in models])
+    base_values = (literal(explainers[model.tag].base_value(model.intercept)) for model in models)
+    attribution = "term.slope * (inputs[term.slot] - term.mean)"
+    entry = f"struct(-abs({attribution}), position, term.feature, {attribution} AS attribution)"
+    ranked = f"sort_array(transform({terms}, (term, position) -> {entry}))"
     return (
-        scored.selectExpr("*", f"{features} AS features", f"{attributions} AS attributions")
-        .selectExpr("*", f"{_strongest(n_terms)} AS strongest")
+        scored.selectExpr("*", f"{once(array_of(slots))} AS inputs")
+        .selectExpr("*", f"slice({ranked}, 1, {n_terms}) AS strongest")
         .selectExpr(
             *scored.columns,
-            f"DOUBLE({base_value}) AS base_value",
-            "transform(strongest, position -> features[position]) AS top_features",
-            "transform(strongest, position -> attributions[position]) AS top_attributions",
+            f"DOUBLE({of_requested_model(base_values)}) AS base_value",
+            "strongest.feature AS top_features",
+            "strongest.attribution AS top_attributions",
         )
     )
 
 
+def decompose(rows: DataFrame, model: LinearModel, explainer: Explainer) -> DataFrame:
+    """Each scorable row's id, all ``attributions`` in term order, base value and log-odds."""
+    return rows.selectExpr(
+        ID,
+        f"{array_of(explainer.attributions_sql)} AS attributions",
+        f"DOUBLE({literal(explainer.base_value(model.intercept))}) AS base_value",
+        f"{model.log_odds_sql} AS log_odds",
+    )
+
+
 def additivity_gap(rows: DataFrame, model: LinearModel, explainer: Explainer) -> DataFrame:
     """One row: how far base value plus attributions strays from the log-odds at worst."""
-    total = f"aggregate(attributions, DOUBLE({literal(explainer.base_value(model.intercept))}), (a, b) -> a + b)"
-    return with_attributions(rows, explainer).selectExpr(
+    total = sum_of([literal(explainer.base_value(model.intercept)), *explainer.attributions_sql])
+    return rows.selectExpr(
         f"{literal(model.tag)} AS model_tag",
         "count(*) AS n_rows",
-        f"max(abs({total} - {model.log_odds_sql})) AS largest_gap",
+        f"max(abs({compiled_apart(total)} - {model.log_odds_sql})) AS largest_gap",
     )

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
 
-from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stayscope.errors import ConfigurationError
 from stayscope.functions.sql import literal
 from stayscope.models.catalogue import ModelSpec
+from stayscope.models.learners import Logistic
 from stayscope.models.linear import LinearModel
 from stayscope.models.preprocessing import FeatureSet, Preprocessor, feature_set_of
 from stayscope.models.terms import Term, encode
@@ -24,14 +25,13 @@ from stayscope.schema import ID
 from stayscope.sources import files
 from stayscope.sources.artifacts import read_json, write_json
 from stayscope.sources.tables import small_frame
-from stayscope.sources.workspace import checkpoint, shared_folder
-from stayscope.threads import parallel_map
+from stayscope.sources.workspace import checkpoint
 
 # Trees travel with the tasks that apply them; a larger forest is applied in several passes.
 _MAX_NODES_PER_PASS = 1_000_000
 
 _DESCRIPTION_SCHEMA = (
-    "model string, treatment string, prior double, threshold double, "
+    "model string, treatment string, intercept double, threshold double, "
     "terms array<struct<feature string, source_column string, kind string, category string, "
     "center double, spread double, coefficient double>>"
 )
@@ -59,94 +59,95 @@ class Configuration:
 class FittedModel:
     """Preprocessing and classifier together.
 
-    The probability is the mean over ``members``. A model that did not see both classes has none
-    and answers ``prior``, the share of leavers that it saw.
+    A linear model is its ``intercept`` and the coefficients of its terms. Any other is a set of
+    tree ``ensembles`` whose probabilities are averaged.
     """
 
     model: str
     treatment: str
     terms: tuple[Term, ...]
-    members: tuple[Model, ...]
-    prior: float
+    intercept: float | None = None
+    ensembles: tuple[Model, ...] = ()
     threshold: float | None = None
 
+    @property
+    def is_linear(self) -> bool:
+        return not self.ensembles
+
+    def as_linear(self, tag: str) -> LinearModel:
+        """The same model in the form that the scoring and explanation jobs use."""
+        if not self.is_linear:
+            raise ConfigurationError(f"Model {self.model} is not linear")
+        return LinearModel(tag, self.model, self.treatment, self.intercept, self.threshold, self.terms)
+
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``y_prob``, for scorable rows with their derived features."""
-        if not self.members:
-            return rows.selectExpr(*keep, f"{literal(self.prior)} AS y_prob")
+        if self.is_linear:
+            return rows.selectExpr(*keep, f"{self.as_linear(self.model).probability_sql} AS y_prob")
         vectors = array_to_vector("features").alias("features")
         scored = encode(rows, self.terms, keep).select(*keep, vectors, F.lit(0.0).alias("votes"))
         n_nodes = 0
-        for member in self.members:
+        for ensemble in self.ensembles:
             if n_nodes > _MAX_NODES_PER_PASS:
                 scored, n_nodes = checkpoint(scored), 0
             votes = F.col("votes") + vector_to_array("probability")[1]
-            scored = member.transform(scored).select(*keep, "features", votes.alias("votes"))
-            n_nodes += getattr(member, "totalNumNodes", 0)
-        return scored.selectExpr(*keep, f"votes / {len(self.members)} AS y_prob")
-
-    @property
-    def is_linear(self) -> bool:
-        return len(self.members) == 1 and isinstance(self.members[0], LogisticRegressionModel)
-
-    def as_linear(self, tag: str) -> LinearModel:
-        """The same model as a table of coefficients, which is what explanations need."""
-        if not self.is_linear:
-            raise ConfigurationError(f"Model {self.model} is not a fitted logistic regression")
-        (regression,) = self.members
-        coefficients = zip(self.terms, regression.coefficients.toArray().tolist(), strict=True)
-        terms = tuple(replace(term, coefficient=value) for term, value in coefficients)
-        return LinearModel(tag, self.model, self.treatment, regression.intercept, self.threshold, terms)
+            scored = ensemble.transform(scored).select(*keep, "features", votes.alias("votes"))
+            n_nodes += ensemble.totalNumNodes
+        return scored.selectExpr(*keep, f"votes / {len(self.ensembles)} AS y_prob")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write everything that scoring needs into one folder."""
-        PipelineModel(list(self.members)).write().overwrite().save(f"{path}/classifier")
+        if self.ensembles:
+            PipelineModel(list(self.ensembles)).write().overwrite().save(f"{path}/trees")
         terms = [astuple(term) for term in self.terms]
-        description = (self.model, self.treatment, self.prior, self.threshold, terms)
-        write_json(small_frame(spark, [description], _DESCRIPTION_SCHEMA), f"{path}/preprocessing")
+        description = (self.model, self.treatment, self.intercept, self.threshold, terms)
+        write_json(small_frame(spark, [description], _DESCRIPTION_SCHEMA), f"{path}/description")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FittedModel:
-        files.require(spark, f"{path}/preprocessing", "Saved model")
-        saved = read_json(spark, f"{path}/preprocessing", _DESCRIPTION_SCHEMA).first()
+        files.require(spark, f"{path}/description", "Saved model")
+        saved = read_json(spark, f"{path}/description", _DESCRIPTION_SCHEMA).first()
         terms = tuple(Term(*fields) for fields in saved.terms)
-        members = tuple(PipelineModel.load(f"{path}/classifier").stages)
-        return cls(saved.model, saved.treatment, terms, members, saved.prior, saved.threshold)
+        trees = PipelineModel.load(f"{path}/trees").stages if saved.intercept is None else ()
+        return cls(saved.model, saved.treatment, terms, saved.intercept, tuple(trees), saved.threshold)
 
 
 def fit_model(rows: DataFrame, preprocessor: Preprocessor, config: Configuration) -> FittedModel:
-    """Fit on ``rows``, from which ``preprocessor`` was learned."""
+    """Fit on ``rows``, from which ``preprocessor`` was learned.
+
+    Rows of a single class give a model that always answers that class, and no rows one of 0.5.
+    """
     terms = preprocessor.terms(config.feature_set)
     sizes = dict(preprocessor.class_sizes)
-    prior = sizes.get(1, 0) / sum(sizes.values()) if sizes else 0.5
-    unfitted = FittedModel(config.model, config.treatment.name, terms, (), prior)
     if len(sizes) < 2:
-        return unfitted
+        certainty = sum(math.inf if label else -math.inf for label in sizes)
+        return _linear(config, terms, float(certainty), [0.0] * len(terms))
 
     encoded = encode(rows, terms, [ID, "label"])
     if config.oversampled:
         minority = Minority.of(sizes)
-        synthetic = checkpoint(synthetic_rows(encoded, sizes).select(*encoded.columns))
-        encoded = encoded.unionByName(synthetic)
+        encoded = encoded.unionByName(synthetic_rows(encoded, sizes).select(*encoded.columns))
         sizes[minority.label] += minority.n_synthetic
     weights = config.spec.weighting(sizes)
-    examples = encoded.select(
-        "label",
-        array_to_vector("features").alias("features"),
-        F.expr(f"IF(label = 1, {literal(weights[1])}, {literal(weights[0])}) AS weight"),
+    # Stored because a learner reads its input several times, and ships its lineage with each task.
+    examples = checkpoint(
+        encoded.select(
+            "label",
+            F.expr(f"IF(label = 1, {literal(weights[1])}, {literal(weights[0])}) AS weight"),
+            array_to_vector("features").alias("features"),
+        )
     )
-    total_weight = sum(weights[label] * n_rows for label, n_rows in sizes.items())
-    estimators = config.spec.learner.estimators(sum(sizes.values()), total_weight)
-    members = parallel_map(rows.sparkSession, lambda each: _fit_member(each, examples), estimators)
-    return replace(unfitted, members=tuple(members))
-
-
-def _fit_member(estimator: Estimator, examples: DataFrame) -> Model:
-    # Tree learners cut their growing lineage only if a checkpoint directory is set.
-    shared_folder(examples.sparkSession)
-    model = estimator.fit(examples)
-    if getattr(model, "hasSummary", False):
-        # The summary would drag the session into every scoring task, and a session that has
-        # used DataFrame.observe cannot be serialised.
-        model._java_obj.setSummary(examples.sparkSession.sparkContext._jvm.scala.Option.empty())
-    return model
+    learner = config.spec.learner
+    if isinstance(learner, Logistic):
+        total_weight = sum(weights[label] * n_rows for label, n_rows in sizes.items())
+        return _linear(config, terms, *learner.fit(examples, len(terms), total_weight))
+    ensembles = tuple(learner.fit(examples, sum(sizes.values())))
+    return FittedModel(config.model, config.treatment.name, terms, ensembles=ensembles)
+
+
+def _linear(
+    config: Configuration, terms: Sequence[Term], intercept: float, coefficients: Sequence[float]
+) -> FittedModel:
+    pairs = zip(terms, coefficients, strict=True)
+    weighted = tuple(replace(term, coefficient=coefficient) for term, coefficient in pairs)
+    return FittedModel(config.model, config.treatment.name, weighted, intercept)

@@ -53,7 +53,7 @@ def mean_attributions(
                     "term_no": str(term_no),
                     "feature": literal(term.feature),
                     "slot": str(slot),
-                    "slope": literal(term.coefficient / term.scaling[1]),
+                    "slope": literal(term.slope),
                 }
             )
     sums = {

@@ -7,7 +7,7 @@ projection on the scan, with no join, shuffle or Python.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import astuple, dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayscope.errors import MissingInputError
 from stayscope.functions.features import IS_SCORABLE
 from stayscope.functions.risk import DEFAULT_HIGH_RISK_THRESHOLD, probability, risk_label
-from stayscope.functions.sql import first_match, literal, rows_of, sum_of
+from stayscope.functions.sql import array_of, compiled_apart, first_match, literal, rows_of, sum_of
 from stayscope.models.terms import INDICATOR, Term
 from stayscope.operators.features import with_features
 from stayscope.operators.frequencies import value_counts
@@ -49,11 +49,11 @@ class LinearModel:
     @property
     def log_odds_sql(self) -> str:
         def contribution(term: Term) -> str:
-            center, spread = term.scaling
+            center, _ = term.scaling
             centred = f"({term.input_sql} - {literal(center)})" if center else term.input_sql
-            return f"{literal(term.coefficient / spread)} * {centred}"
+            return f"{literal(term.slope)} * {centred}"
 
-        return sum_of([literal(self.intercept), *map(contribution, self.terms)])
+        return compiled_apart(sum_of([literal(self.intercept), *map(contribution, self.terms)]))
 
     @property
     def probability_sql(self) -> str:
@@ -128,46 +128,39 @@ def save_model(spark: SparkSession, model: LinearModel, model_dir: str) -> None:
 
 def score_with_all(rows: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
     """One row per model and scorable row, from a single scan."""
+    columns = {f"log_odds_{i}": model for i, model in enumerate(models)}
     records = (
-        {
-            "model_tag": literal(model.tag),
-            "log_odds": model.log_odds_sql,
-            "threshold": literal(model.high_risk_from),
-        }
-        for model in models
+        {"model_tag": literal(m.tag), ID: ID, "log_odds": name, "high": literal(m.high_risk_from)}
+        for name, m in columns.items()
     )
     return (
-        rows.selectExpr(ID, rows_of(records))
+        rows.selectExpr(ID, *(f"{model.log_odds_sql} AS {name}" for name, model in columns.items()))
+        .selectExpr(rows_of(records))
         .selectExpr("*", f"{probability('log_odds')} AS attrition_probability")
-        .selectExpr(
-            "model_tag",
-            ID,
-            "log_odds",
-            "attrition_probability",
-            f"{risk_label('attrition_probability', 'threshold')} AS risk_label",
-        )
+        .selectExpr("* EXCEPT (high)", f"{risk_label('attrition_probability', 'high')} AS risk_label")
     )
 
 
-def per_requested_model(models: Sequence[LinearModel], value: Callable[[LinearModel], str]) -> str:
-    """``value`` for the model that a request asks for; null unless its status is 'ok'."""
-    cases = ((f"model_tag = {literal(model.tag)}", value(model)) for model in models)
-    return first_match([("status <> 'ok'", "NULL"), *cases])
+def of_requested_model(values: Iterable[str]) -> str:
+    """Of one value per model, the one that a scored request asks for; null unless it is 'ok'."""
+    return f"get({array_of(values)}, model_no)"
 
 
 def score_requests(requests: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
     """Add the profile, ``status``, probability, ``threshold`` and tier, in a batch or a stream."""
-    tags = ", ".join(literal(model.tag) for model in models)
+    position = first_match((f"model_tag = {literal(m.tag)}", str(i)) for i, m in enumerate(models))
     status = first_match(
-        [(f"(model_tag IN ({tags})) IS NOT TRUE", "'unknown_model'"), (IS_SCORABLE, "'ok'")],
-        otherwise="'bad_profile'",
+        [(f"{position} IS NULL", "'unknown_model'"), (IS_SCORABLE, "'ok'")], "'bad_profile'"
     )
-    log_odds = per_requested_model(models, lambda model: model.log_odds_sql)
-    threshold = per_requested_model(models, lambda model: literal(model.high_risk_from))
     return (
         with_features(with_profiles(requests))
         .selectExpr("*", f"{status} AS status")
-        .selectExpr("*", f"{probability(log_odds)} AS attrition_probability", f"{threshold} AS threshold")
+        .selectExpr("*", f"IF(status = 'ok', {position}, NULL) AS model_no")
+        .selectExpr(
+            "*",
+            f"{of_requested_model(m.probability_sql for m in models)} AS attrition_probability",
+            f"{of_requested_model(literal(m.high_risk_from) for m in models)} AS threshold",
+        )
         .selectExpr("*", f"{risk_label('attrition_probability', 'threshold')} AS risk_label")
     )
 

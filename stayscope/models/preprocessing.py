@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions.features import ANOMALY_FLAG, CLAMPED_TENURE, ENGINEERED_FEATURES
 from stayscope.functions.sql import literal, rows_of
 from stayscope.models.terms import BINARY, INDICATOR, NUMBER, Term
 from stayscope.operators.features import Treatment
-from stayscope.operators.frequencies import value_counts
+from stayscope.operators.frequencies import aggregate_columns, named, value_counts
 from stayscope.operators.splits import N_FOLDS
 from stayscope.schema import (
     BINARY_VALUES,
@@ -25,6 +25,8 @@ from stayscope.schema import (
 from stayscope.sources.tables import collect_parameters
 from stayscope.threads import in_parallel
 
+FOLD_KEYS = ("fold_column", "held_out")
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -81,40 +83,57 @@ class Preprocessor:
         )
 
 
-def scaling_statistics(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Per group and ``feature``: ``n_fit``, the mean, and the population std (1 if constant)."""
-    records = (
-        {
-            "feature": literal(name),
-            "n_fit": "count(*)",
-            "center": f"avg({name})",
-            "spread": f"IF(min({name}) = max({name}), 1D, stddev_pop({name}))",
-        }
-        for name in columns
+def partial_moments(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and scaled column, the few numbers from which groups can be pooled exactly."""
+    moments = {
+        "n_rows": "count(*)",
+        "total": "sum(value)",
+        "variance": "var_pop(value)",
+        "low": "min(value)",
+        "high": "max(value)",
+    }
+    doubles = rows.selectExpr(*by, *(f"DOUBLE({name}) AS {name}" for name in CLAMPED.scaled))
+    return aggregate_columns(doubles, CLAMPED.scaled, moments, by)
+
+
+def scaling_statistics(moments: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Pool ``partial_moments`` into ``n_fit``, the mean, and the population std (1 if constant)."""
+    keys = [*by, "column_name"]
+    pool = Window.partitionBy(*keys)
+    squares = "sum(n_rows * (variance + power(total / n_rows - center, 2)))"
+    spread = f"IF(min(low) = max(high), 1D, sqrt({squares} / sum(n_rows)))"
+    return (
+        moments.withColumn("center", F.sum("total").over(pool) / F.sum("n_rows").over(pool))
+        .groupBy(*keys)
+        .agg(*named({"n_fit": "sum(n_rows)", "center": "max(center)", "spread": spread}))
+        .withColumnRenamed("column_name", "feature")
     )
-    return rows.groupBy(*by).agg(F.expr(rows_of(records))).where("n_fit > 0")
 
 
-def fitted_per_fold(train: DataFrame, treatments: Iterable[Treatment]) -> DataFrame:
-    """Repeat each row for every ``fold_column`` and ``held_out`` fold whose model may see it."""
+def fitted_per_fold(summaries: DataFrame, fold_columns: Sequence[str]) -> DataFrame:
+    """Repeat per-fold summaries for every ``fold_column`` and ``held_out`` fold but their own."""
     fits = (
         {"fold_column": literal(column), "held_out": str(fold), "own_fold": column}
-        for column in sorted({treatment.fold_column for treatment in treatments})
+        for column in fold_columns
         for fold in range(N_FOLDS)
     )
-    return train.selectExpr("*", rows_of(fits)).where("held_out <> own_fold")
+    return summaries.selectExpr("*", rows_of(fits)).where("held_out <> own_fold")
+
 
+def fold_scaling(train: DataFrame, fold_columns: Sequence[str]) -> DataFrame:
+    """The scaling per ``fold_column`` and ``held_out`` fold, from one scan for all of them."""
+    moments = fitted_per_fold(partial_moments(train, fold_columns), fold_columns)
+    return scaling_statistics(moments, FOLD_KEYS)
 
-def _learn(rows: DataFrame, by: Sequence[str]) -> dict[tuple, Preprocessor]:
-    scaling, counts = in_parallel(
-        rows.sparkSession,
-        scaling_statistics(rows, CLAMPED.scaled, by).collect,
-        lambda: collect_parameters(value_counts(rows, NOMINAL_COLUMNS, ["label", *by]), "categories"),
+
+def _collect(scaling: DataFrame, counts: DataFrame, by: Sequence[str]) -> dict[tuple, Preprocessor]:
+    statistics, categories = in_parallel(
+        scaling.sparkSession, scaling.collect, lambda: collect_parameters(counts, "categories")
     )
     learned: dict[tuple, Preprocessor] = defaultdict(Preprocessor)
-    for row in scaling:
+    for row in statistics:
         learned[tuple(row[key] for key in by)].scaling[row.feature] = (row.center, row.spread)
-    for row in counts:
+    for row in categories:
         group = learned[tuple(row[key] for key in by)]
         group.categories.setdefault(row.column_name, set()).add(row.value)
         if row.column_name == NOMINAL_COLUMNS[0]:
@@ -124,13 +143,19 @@ def _learn(rows: DataFrame, by: Sequence[str]) -> dict[tuple, Preprocessor]:
 
 def learn_preprocessor(train: DataFrame) -> Preprocessor:
     """Learn from all of ``train``, which holds usable rows."""
-    return _learn(train, [])[()]
+    scaling = scaling_statistics(partial_moments(train, []), [])
+    return _collect(scaling, value_counts(train, NOMINAL_COLUMNS, ["label"]), [])[()]
 
 
 def learn_fold_preprocessors(
-    train: DataFrame, treatments: Collection[Treatment]
+    train: DataFrame, fold_columns: Sequence[str]
 ) -> dict[str, list[Preprocessor]]:
-    """Per fold column and fold, learn from the other folds. All share the same two scans."""
-    learned = _learn(fitted_per_fold(train, treatments), ["fold_column", "held_out"])
-    columns = {treatment.fold_column for treatment in treatments}
-    return {column: [learned[column, fold] for fold in range(N_FOLDS)] for column in columns}
+    """Per fold column and fold, learn from the other folds."""
+    per_fold = value_counts(train, NOMINAL_COLUMNS, ["label", *fold_columns])
+    counts = (
+        fitted_per_fold(per_fold, fold_columns)
+        .groupBy(*FOLD_KEYS, "column_name", "value", "label")
+        .agg(*named({"n_rows": "sum(n_rows)"}))
+    )
+    learned = _collect(fold_scaling(train, fold_columns), counts, FOLD_KEYS)
+    return {column: [learned[column, fold] for fold in range(N_FOLDS)] for column in fold_columns}

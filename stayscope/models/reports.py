@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stayscope.functions.risk import global_direction, local_direction
-from stayscope.functions.sql import literal
+from stayscope.functions.sql import array_of, literal, once
+from stayscope.functions.text import fixed_point
 from stayscope.models.explainer import Explainer, with_strongest
 from stayscope.models.linear import LinearModel
 from stayscope.operators.frequencies import named
@@ -24,19 +25,23 @@ def employee_reports(
         f"Base value (average log-odds): {'unknown' if base_value is None else f'{base_value:.4f}'}",
         "Strongest contributions, in log-odds:",
     ]
+    labels = array_of(literal(f"  {term.feature:<38} ") for term in explainer.terms)
     term_line = (
-        f"format_string('  %-38s %10.4f  %s', {explainer.features_sql}[position], "
-        f"attributions[position], {local_direction('attributions[position]')})"
+        f"concat({labels}[position], IF(attribution < 0, '', ' '), "
+        f"{fixed_point('attribution', 4)}, '  ', {local_direction('attribution')})"
     )
+    percent = fixed_point("100 * attrition_probability", 1)
     lines = [
         f"concat('Employee: ', {ID})",
-        "format_string('Predicted attrition probability: %.1f%%', 100 * attrition_probability)",
+        f"concat('Predicted attrition probability: ', {percent}, '%')",
         *map(literal, preamble),
-        f"transform(strongest, position -> {term_line})",
+        f"zip_with(top_positions, top_attributions, (position, attribution) -> {term_line})",
         literal(SIGNAL_NOTE),
         literal(CAUSATION_NOTE),
     ]
-    return with_strongest(model.score(rows), explainer, n_terms).selectExpr(
+    figures = once(f"struct({ID}, attrition_probability, top_positions, top_attributions)")
+    ranked = with_strongest(model.score(rows), explainer, n_terms).selectExpr(f"{figures} AS row")
+    return ranked.select("row.*").selectExpr(
         ID, "attrition_probability", f"concat_ws(chr(10), {', '.join(lines)}) AS report"
     )
 

@@ -39,6 +39,12 @@ class Term:
         """The center and spread in effect; only numbers are scaled."""
         return (self.center, self.spread) if self.kind == NUMBER else (0.0, 1.0)
 
+    @property
+    def slope(self) -> float:
+        """The change in log-odds per unit of the unscaled input."""
+        _, spread = self.scaling
+        return self.coefficient / spread
+
     @property
     def input_sql(self) -> str:
         """The value before scaling. Terms of different models often share it."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.csv_text import csv_fields
 from stayscope.functions.features import HAS_LABEL, HAS_LEFT, HAS_STAYED
-from stayscope.functions.sql import array_of, first_match, literal
+from stayscope.functions.sql import array_of, first_match, literal, once
 from stayscope.operators.frequencies import named
 from stayscope.operators.merging import fits_broadcast, latest_per_key
 from stayscope.schema import EMPLOYEE_COLUMNS, EMPLOYEE_TYPES, ID, TARGET
@@ -107,9 +107,8 @@ def parse_lines(lines: DataFrame, files: DataFrame, carry: Sequence[str] = ()) -
         ],
         otherwise="'ok'",
     )
-    # A generated column stops filters on the status from being pushed down, where they would
-    # repeat the splitting once for every field.
-    return typed.selectExpr("*", f"explode_outer(array({status})) AS status").selectExpr(
+    # Pushed down, a filter on the status would split the line again for every field.
+    return typed.selectExpr("*", f"{once(status)} AS status").selectExpr(
         *line,
         "status",
         *(f"IF(status = 'ok', {name}, NULL) AS {name}" for name in EMPLOYEE_COLUMNS),

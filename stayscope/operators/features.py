@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -86,6 +86,11 @@ def treatment_named(name: str) -> Treatment:
     return TREATMENTS[name]
 
 
+def fold_columns(treatments: Iterable[Treatment]) -> list[str]:
+    """The different fold columns that the treatments use."""
+    return sorted({treatment.fold_column for treatment in treatments})
+
+
 def apply_treatments(split_rows: DataFrame, treatments: Sequence[Treatment]) -> DataFrame:
     """One row per ``treatment`` and employee that it keeps, from rows with a ``split``."""
     variants = (

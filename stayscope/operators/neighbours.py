@@ -32,7 +32,7 @@ MAX_DISTANCE_RATIO = 1.03
 AUDIT_POINTS = 512
 
 _PAIR_SCHEMA = f"{ID} bigint, neighbour_id bigint, distance double"
-_QUERY_BLOCK = 256
+_QUERY_BLOCK = 64
 
 # Ids, and a matrix with one row of features per id.
 _Points = tuple[np.ndarray, np.ndarray]
@@ -66,7 +66,7 @@ def nearest_neighbours(
     generator = np.random.default_rng(seed)
     neighbours, n_tables = None, 0
     while True:
-        more = n_tables or 2 + n_planes // 2
+        more = 1 + (n_tables or n_planes) // 2
         cells = _hash_to_cells(points, sample[1], (more, n_planes), generator)
         pairs = _search_cells(_split_crowded(cells, cell_rows, salt=n_tables), k, sample)
         if neighbours is not None:
@@ -78,15 +78,23 @@ def nearest_neighbours(
             return neighbours
 
 
+def _random_normals(sample: np.ndarray, n_planes: int, generator: np.random.Generator) -> np.ndarray:
+    """Directions that follow the sample's spread and are uncorrelated over it.
+
+    Planes across them at the sample's median cut the points into cells of similar size.
+    """
+    centred = sample - sample.mean(axis=0)
+    mixtures = centred.T @ generator.standard_normal((len(sample), n_planes))
+    uncorrelated, _ = np.linalg.qr(centred @ mixtures)
+    return np.linalg.lstsq(centred, uncorrelated, rcond=1e-9)[0]
+
+
 def _hash_to_cells(
     points: DataFrame, sample: np.ndarray, shape: tuple[int, int], generator: np.random.Generator
 ) -> DataFrame:
     """Repeat each point once per table, with the ``cell`` that it falls into there."""
     n_tables, n_planes = shape
-    # Random mixtures of sample points follow the directions in which the data spreads, and a
-    # plane through the sample's median has half of the points on either side.
-    mixtures = generator.standard_normal((len(sample), n_tables * n_planes))
-    normals = (sample - sample.mean(axis=0)).T @ mixtures
+    normals = np.hstack([_random_normals(sample, n_planes, generator) for _ in range(n_tables)])
     offsets = np.median(sample @ normals, axis=0)
 
     @F.arrow_udf("array<bigint>")
@@ -166,15 +174,18 @@ def _nearest(queries: _Points, candidates: _Points, k: int) -> pa.Table:
     origin = rows.mean(axis=0)
     centred = rows - origin
     half_norms = (centred**2).sum(axis=1) / 2
-    keep = min(k, len(ids))
-    blocks = []
+    # One more than needed, since a query may find itself.
+    matches = np.empty((len(query_ids), min(k + 1, len(ids))), dtype=np.intp)
     for start in range(0, len(query_ids), _QUERY_BLOCK):
         block = slice(start, start + _QUERY_BLOCK)
         # Half the squared distance, less a term that is the same for all of a query's candidates.
-        remoteness = half_norms - (query_rows[block] - origin) @ centred.T
-        remoteness[query_ids[block, None] == ids] = np.inf
-        blocks.append(np.argpartition(remoteness, keep - 1, axis=1)[:, :keep].ravel())
-    query, match = np.repeat(np.arange(len(query_ids)), keep), np.concatenate(blocks)
+        remoteness = (origin - query_rows[block]) @ centred.T
+        remoteness += half_norms
+        for rank in range(matches.shape[1]):
+            matches[block, rank] = remoteness.argmin(axis=1)
+            remoteness[np.arange(len(remoteness)), matches[block, rank]] = np.inf
+    is_other = ids[matches] != query_ids[:, None]
+    query, rank = np.nonzero(is_other & (is_other.cumsum(axis=1) <= k))
+    match = matches[query, rank]
     distance = np.linalg.norm(query_rows[query] - rows[match], axis=1)
-    pairs = pa.table({ID: query_ids[query], "neighbour_id": ids[match], "distance": distance})
-    return pairs.filter(query_ids[query] != ids[match])
+    return pa.table({ID: query_ids[query], "neighbour_id": ids[match], "distance": distance})

@@ -72,7 +72,7 @@ def sliced_totals(
 ) -> DataFrame:
     """``running_totals`` given a deterministic ``slice_no`` that never falls along ``order``."""
     # One struct as the key lets null keys match, and lets the join and window share a shuffle.
-    rows = rows.withColumn("_slice", F.struct(*keys, slice_no.alias("_no")))
+    rows = rows.withColumn("_slice", F.struct(*keys, slice_no.cast("int").alias("_no")))
     group = Window.partitionBy(*(f"_slice.{key}" for key in keys)).orderBy("_slice._no")
     before, whole = group.rowsBetween(_FIRST, -1), group.rowsBetween(_FIRST, _LAST)
     offsets = (

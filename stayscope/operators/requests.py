@@ -5,14 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, ddl
+from stayscope.functions.sql import literal
+from stayscope.schema import (
+    CATEGORICAL_COLUMNS,
+    EMPLOYEE_TYPES,
+    NUMERIC_COLUMNS,
+    PROFILE_COLUMNS,
+    ddl,
+)
+
+PAYLOAD_SCHEMA = ddl({name: EMPLOYEE_TYPES[name] for name in PROFILE_COLUMNS})
 
-# Text fields are declared as variant: a string field would also accept numbers and objects.
-PAYLOAD_TYPES = {
-    **dict.fromkeys(NUMERIC_COLUMNS, "bigint"),
-    **dict.fromkeys(CATEGORICAL_COLUMNS, "variant"),
-}
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# What a JSON number, boolean, array or object can begin with.
+_NON_STRING_STARTS = "-0123456789tf[{"
+
+
+def _only_if_string(name: str) -> str:
+    """A text field's value, or null if the payload has something other than a string there.
+
+    Spark hands over any JSON value as text, so the few that might be one are looked at again.
+    """
+    is_plainly_text = f"NOT contains({literal(_NON_STRING_STARTS)}, left({name}, 1))"
+    json_type = f"schema_of_variant(from_json(payload, '{name} variant').{name})"
+    return f"IF({is_plainly_text} OR {json_type} = 'STRING', {name}, NULL) AS {name}"
 
 
 def with_profiles(requests: DataFrame) -> DataFrame:
@@ -24,15 +40,11 @@ def with_profiles(requests: DataFrame) -> DataFrame:
     # from_json ignores whatever follows the first value. Inside an array, and followed by a
     # second element, the payload has to be read to its end.
     wrapped = F.concat(F.lit("["), "payload", F.lit(",{}]"))
-    parsed = F.from_json(wrapped, f"array<struct<{ddl(PAYLOAD_TYPES)}>>", _STRICT_JSON)
-    texts = (
-        f"IF(schema_of_variant({name}) = 'STRING', STRING({name}), NULL) AS {name}"
-        for name in CATEGORICAL_COLUMNS
-    )
+    parsed = F.from_json(wrapped, f"array<struct<{PAYLOAD_SCHEMA}>>", _STRICT_JSON)
     # The generator also keeps later filters from being pushed down and parsing once per field.
     profile = "inline_outer(IF(size(parsed) = 2, slice(parsed, 1, 1), NULL))"
     return (
         requests.withColumn("parsed", parsed)
         .selectExpr(*requests.columns, profile)
-        .selectExpr(*requests.columns, *NUMERIC_COLUMNS, *texts)
+        .selectExpr(*requests.columns, *NUMERIC_COLUMNS, *map(_only_if_string, CATEGORICAL_COLUMNS))
     )

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from stayscope.functions.draws import shuffle_key, uniform
 from stayscope.functions.features import ANOMALY_FLAG, HAS_LABEL, LABEL
 from stayscope.functions.sql import first_match, literal, struct_of
 from stayscope.operators.features import usable_rows
+from stayscope.operators.frequencies import named
 from stayscope.operators.ordering import slice_count, sliced_totals, window_totals
 from stayscope.schema import ID, SEED
 from stayscope.settings import PARAMETER_ROWS
@@ -23,12 +27,21 @@ N_FOLDS = 5
 
 # Each step of the search for the last test row narrows it down by this many hex digits.
 _DIGITS_PER_STEP = 2
+_N_CELLS = 16**_DIGITS_PER_STEP
 _DIGEST_LENGTH = 32
 
 # For each label, its rows counted by some key, in ascending order of that key.
 _Histograms = Mapping[int, Sequence[tuple[tuple, int]]]
 
 
+class _Place(NamedTuple):
+    """A histogram cell, its size, and the rank of the wanted row inside it."""
+
+    cell: tuple
+    n_rows: int
+    rank: int
+
+
 @dataclass(frozen=True)
 class Split:
     """Usable employees with ``label`` and ``split``, and the rows per label on each side."""
@@ -51,20 +64,34 @@ class Split:
         return self.rows.where("split = 'test'")
 
 
-def split_stratified(employees: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> Split:
+def split_stratified(
+    employees: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
+) -> Split:
     """Send the first ``test_share`` of each label, in shuffled order, to the test side.
 
-    Nothing is sorted or shuffled. Two counting scans find each label's last test row; after that
-    a row's side is a comparison with a constant, which any later plan evaluates as it scans.
+    The table is never sorted. Counting finds each label's last test row; after that a row's side
+    is a comparison with a constant, which any later plan evaluates as it scans.
     """
     usable = usable_rows(employees)
     digest = shuffle_key(ID, seed)
-    keyed = usable.selectExpr("label", f"{digest} AS digest", ID)
-    histograms = _count_by(keyed, f"left(digest, {_DIGITS_PER_STEP})")
+    keyed = usable.selectExpr("label", f"{digest} AS digest", ID, "1L AS n_rows")
+
+    # Digests are uniform, so in a large table the last test row is all but sure to lie in one of
+    # three cells. The scan keeps those cells' rows and only counts the others.
+    middle = int(test_share * _N_CELLS)
+    likely = [f"{cell % _N_CELLS:0{_DIGITS_PER_STEP}x}" for cell in range(middle - 1, middle + 2)]
+    cell = f"left(digest, {_DIGITS_PER_STEP})"
+    is_likely = f"{cell} IN ({', '.join(map(literal, likely))})"
+    detail = named({"digest": f"IF({is_likely}, digest, {cell})", ID: f"IF({is_likely}, {ID}, 0)"})
+    digested = checkpoint(keyed.groupBy("label", *detail).agg(*named({"n_rows": "count(*)"})))
+
+    histograms = _count_by(digested, cell)
     sizes = {label: sum(n for _, n in cells) for label, cells in histograms.items()}
     test_sizes = {label: int(n * test_share + 0.5) for label, n in sizes.items()}
+    places = _locate(histograms, {label: n for label, n in test_sizes.items() if n})
+    as_expected = all(place.cell[0] in likely for place in places.values())
+    last_rows = _rows_at(digested if as_expected else keyed, places) if places else {}
 
-    last_rows = _rows_at(keyed, histograms, {label: n for label, n in test_sizes.items() if n})
     last_test_row = first_match(
         (f"label = {label}", struct_of({"digest": literal(last_digest), ID: literal(last_id)}))
         for label, (last_digest, last_id) in last_rows.items()
@@ -80,38 +107,37 @@ def split_stratified(employees: DataFrame, test_share: float = TEST_SHARE, seed:
 
 def _count_by(keyed: DataFrame, *key: str) -> _Histograms:
     histograms = defaultdict(list)
-    counts = keyed.groupBy("label", *map(F.expr, key)).count()
+    counts = keyed.groupBy("label", *map(F.expr, key)).sum("n_rows")
     for label, *cell, n_rows in sorted(counts.collect()):
         histograms[label].append((tuple(cell), n_rows))
     return histograms
 
 
-def _cell_holding(cells: Sequence[tuple[tuple, int]], rank: int) -> tuple[tuple, int, int]:
-    """The cell that holds the row of a 1-based rank, its size, and the row's rank inside it."""
-    for cell, n_rows in cells:
-        if rank <= n_rows:
-            return cell, n_rows, rank
-        rank -= n_rows
-    raise RuntimeError("The employee table changed while it was being split")
-
-
-def _rows_at(keyed: DataFrame, histograms: _Histograms, ranks: Mapping[int, int]) -> dict[int, tuple]:
-    """The digest and id of the row at a given rank within each label, by radix selection."""
-    if not ranks:
-        return {}
-    limit = PARAMETER_ROWS.of(keyed.sparkSession)
-    while True:
-        found = {label: _cell_holding(histograms[label], rank) for label, rank in ranks.items()}
-        prefixes = {label: cell[0] for label, (cell, _, _) in found.items()}
-        ranks = {label: rank for label, (_, _, rank) in found.items()}
-        wanted = first_match((f"label = {label}", literal(p)) for label, p in prefixes.items())
-        keyed = keyed.where(f"startswith(digest, {wanted})")
-        digits = max(map(len, prefixes.values()))
-        if digits == _DIGEST_LENGTH or all(n_rows <= limit for _, n_rows, _ in found.values()):
-            rows = _count_by(keyed, "digest", ID)
-            return {label: _cell_holding(rows[label], rank)[0] for label, rank in ranks.items()}
-        keyed = checkpoint(keyed)
-        histograms = _count_by(keyed, f"left(digest, {digits + _DIGITS_PER_STEP})")
+def _locate(histograms: _Histograms, ranks: Mapping[int, int]) -> dict[int, _Place]:
+    """For each label, where in its histogram the row of a 1-based rank lies."""
+    places = {}
+    for label, rank in ranks.items():
+        ends = list(accumulate(n_rows for _, n_rows in histograms[label]))
+        index = bisect_left(ends, rank)
+        cell, n_rows = histograms[label][index]
+        places[label] = _Place(cell, n_rows, rank - (ends[index] - n_rows))
+    return places
+
+
+def _rows_at(keyed: DataFrame, places: Mapping[int, _Place]) -> dict[int, tuple]:
+    """The digest and id of the row at each place, narrowing its cell until that is small."""
+    prefixes = {label: place.cell[0] for label, place in places.items()}
+    ranks = {label: place.rank for label, place in places.items()}
+    wanted = first_match((f"label = {label}", literal(text)) for label, text in prefixes.items())
+    inside = keyed.where(f"startswith(digest, {wanted})")
+    digits = max(map(len, prefixes.values()))
+    largest = max(place.n_rows for place in places.values())
+    if largest <= PARAMETER_ROWS.of(keyed.sparkSession) or digits == _DIGEST_LENGTH:
+        rows = _locate(_count_by(inside, "digest", ID), ranks)
+        return {label: place.cell for label, place in rows.items()}
+    inside = checkpoint(inside)
+    finer = _count_by(inside, f"left(digest, {digits + _DIGITS_PER_STEP})")
+    return _rows_at(inside, _locate(finer, ranks))
 
 
 def count_in_shuffled_order(

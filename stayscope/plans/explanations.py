@@ -175,12 +175,7 @@ def linear_attributions(
     _log.info("Largest additivity gap over %d employees: %s", check.n_rows, check.largest_gap)
     if (check.largest_gap or 0) > ADDITIVITY_TOLERANCE:
         raise ValidationError(f"Attributions miss the log-odds by up to {check.largest_gap}")
-    return explain.with_attributions(rows, explainer).selectExpr(
-        ID,
-        "attributions",
-        f"DOUBLE({literal(explainer.base_value(model.intercept))}) AS base_value",
-        f"{model.log_odds_sql} AS log_odds",
-    )
+    return explain.decompose(rows, model, explainer)
 
 
 def attribution_additivity(

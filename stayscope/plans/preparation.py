@@ -132,21 +132,20 @@ def fold_scaling_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the scaling afresh for every treatment and fold, from the other folds only."""
     train = splits.with_folds(splits.split_stratified(read_employees(spark, data_dir)))
     treatments = features.TREATMENTS.values()
-    keys = ["fold_column", "held_out"]
-    repeated = preprocessing.fitted_per_fold(train, treatments)
-    learned = preprocessing.scaling_statistics(repeated, preprocessing.CLAMPED.scaled, keys)
+    learned = preprocessing.fold_scaling(train, features.fold_columns(treatments))
     wanted = [
         (treatment.name, treatment.fold_column, fold, feature)
         for treatment in treatments
         for fold in range(splits.N_FOLDS)
         for feature in preprocessing.feature_set_of(treatment).scaled
     ]
+    schema = "treatment string, fold_column string, held_out int, feature string"
+    keys = [*preprocessing.FOLD_KEYS, "feature"]
     return (
-        small_frame(spark, wanted, "treatment string, fold_column string, held_out int, feature string")
-        .join(F.broadcast(learned), [*keys, "feature"], "left")  # one row per fold and feature
-        .selectExpr(
-            "treatment", "held_out AS fold", "feature", "coalesce(n_fit, 0) AS n_fit", "center", "spread"
-        )
+        small_frame(spark, wanted, schema)
+        .join(F.broadcast(learned), keys, "left")  # one row per fold and feature
+        .fillna(0, ["n_fit"])
+        .selectExpr("treatment", "held_out AS fold", "feature", "n_fit", "center", "spread")
     )
 
 

@@ -50,12 +50,11 @@ def fit_logistic_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit plain and class-balanced logistic regression; list coefficients and the objective."""
     split = _split(spark, data_dir)
     train = stage_training_rows(split.train, split.n_train)
-    specs = (models.LR, models.LR_BALANCED)
+    has_both_classes = len(split.train_sizes) == 2
+    specs = (models.LR, models.LR_BALANCED) if has_both_classes else ()
     fitted = fit_on_all(train, [Configuration(spec, CLAMP_AND_FLAG) for spec in specs])
     rows = []
     for spec, model in zip(specs, fitted, strict=True):
-        if not model.is_linear:
-            continue
         linear = model.as_linear(spec.name)
         objective = linear.penalised_loss(train, spec.weighting(split.train_sizes))
         values = [("(intercept)", linear.intercept), *((t.feature, t.coefficient) for t in linear.terms)]

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM interprets longer methods; Spark's fallback to many small ones is much faster.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Lets Spark drop a checkpoint's files once nothing refers to them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column operation triples the time to build a plan.

@@ -31,4 +31,4 @@ BROADCAST_BYTES = Limit("spark.stayscope.broadcastBytes", 64 * 1024 * 1024)
 PARAMETER_ROWS = Limit("spark.stayscope.parameterRows", 20_000)
 
 # The number of points that the neighbour search compares with each other inside one task.
-NEIGHBOUR_CELL_ROWS = Limit("spark.stayscope.neighbourCellRows", 4_096)
+NEIGHBOUR_CELL_ROWS = Limit("spark.stayscope.neighbourCellRows", 2_048)

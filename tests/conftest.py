@@ -37,6 +37,12 @@ def medium_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    """The given tables with 100,000 employees."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     """Hand-made tables full of edge cases."""
@@ -60,14 +66,23 @@ def out(tmp_path):
 
 
 @pytest.fixture
-def set_limit(spark):
-    """Lower one of the size limits for the length of a test."""
-    changed = []
+def set_conf(spark):
+    """Change session settings for the length of a test."""
+    previous = {}
 
-    def set_one(limit, value):
-        changed.append(limit.key)
-        spark.conf.set(limit.key, str(value))
+    def change(key, value):
+        previous.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, str(value))
 
-    yield set_one
-    for key in changed:
-        spark.conf.unset(key)
+    yield change
+    for key, value in previous.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def set_limit(set_conf):
+    """Lower one of the size limits, so that small data takes the plan meant for large data."""
+    return lambda limit, value: set_conf(limit.key, value)

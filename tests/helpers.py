@@ -1,13 +1,24 @@
 """Comparing Spark results with DuckDB's, and with each other."""
 
+import importlib.util
 import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 
+from stayscope.jobs import JOBS
 from stayscope.schema import TABLE_TYPES
 
 
+def sql_of(name):
+    """A job's SQL, from the module beside the job's own; None if there is none."""
+    module = f"{JOBS[name].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), f"{name.upper()}_SQL", None)
+
+
 def run_sql(data_dir, sql):
     """The rows of a DuckDB query over a data folder, as dicts."""
     with duckdb.connect() as connection:
@@ -33,6 +44,12 @@ def by_key(frame, *keys):
     return keyed
 
 
+def read_csv_folder(path):
+    """The CSV files of a folder, in order, as another program would read them."""
+    parts = sorted(Path(path).glob("*.csv"))
+    return pd.concat(frame for frame in map(pd.read_csv, parts) if len(frame))
+
+
 def _same(actual, expected):
     if isinstance(actual, list) and isinstance(expected, list):
         return len(actual) == len(expected) and all(map(_same, actual, expected))

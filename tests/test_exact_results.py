@@ -1,21 +1,10 @@
 """Every job that has an exact result returns what its SQL statement says."""
 
-import importlib.util
-
 import pytest
 
 from stayscope import settings
 from stayscope.jobs import JOBS
-from tests.helpers import assert_same_rows, records, run_sql
-
-
-def sql_of(name):
-    """The job's SQL, from the module beside the job's own; None if there is none."""
-    module = f"{JOBS[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), f"{name.upper()}_SQL", None)
-
+from tests.helpers import assert_same_rows, records, run_sql, sql_of
 
 EXACT_JOBS = [name for name in JOBS if sql_of(name)]
 
