@@ -6,9 +6,10 @@ import hashlib
 import logging
 from collections.abc import Mapping
 from dataclasses import replace
-from functools import reduce
+from functools import cached_property, reduce
+from itertools import chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.errors import ValidationError
@@ -16,6 +17,7 @@ from stayscope.functions.sql import first_match, literal
 from stayscope.models.catalogue import CATALOGUE, ModelSpec, model_named
 from stayscope.models.cross_validation import Folds
 from stayscope.models.fitting import Configuration
+from stayscope.models.learners import Boosting
 from stayscope.models.preprocessing import PRIMARY, SENSITIVITY, Preprocessor
 from stayscope.operators.features import TREATMENTS
 from stayscope.operators.metrics import metric_bundle
@@ -33,7 +35,6 @@ from stayscope.threads import parallel_map
 # The loss of mean PR-AUC up to which a model is taken not to rest on the suspect columns.
 MARGINAL_PR_AUC = 0.02
 
-_PARALLEL_CONFIGS = 3
 _SCORE_TYPES = {ID: "bigint", "fold": "int", "y_true": "int", "y_prob": "double"}
 _RESULT_TYPES = {
     "config_no": "int",
@@ -66,7 +67,7 @@ class Experiment:
 
     def compare(self) -> DataFrame:
         """Run the grid, then the best 'flag_only' model oversampled; one row per configuration."""
-        results = self._run_all(self._grid)
+        results = self._grid_results
         config = self.configuration(self._oversampled_no)
         try:
             results = results.unionByName(self._run(self._oversampled_no, config))
@@ -82,29 +83,47 @@ class Experiment:
 
     def without_suspects(self) -> DataFrame:
         """The best 'flag_only' model's results with and without the leakage suspects."""
-        best = Configuration(model_named(self._best_flag_only(), self._catalogue))
+        best = Configuration(model_named(self._best_flag_only, self._catalogue))
         best_no = next(config_no for config_no, config in self._grid.items() if config == best)
-        return self._run_all({best_no: best, self._sensitivity_no: replace(best, features=SENSITIVITY)})
+        reduced = replace(best, features=SENSITIVITY)
+        return self._run_all({best_no: best, self._sensitivity_no: reduced})
 
     def configuration(self, config_no: int) -> Configuration:
         """What a row of ``compare`` stands for."""
         if config_no != self._oversampled_no:
             return self._grid[config_no]
-        unweighted = self._best_flag_only().replace(BALANCED_SUFFIX, "")
+        unweighted = self._best_flag_only.replace(BALANCED_SUFFIX, "")
         return Configuration(model_named(unweighted, self._catalogue), oversampled=True)
 
     def out_of_fold(self, config_no: int) -> DataFrame:
         """The stored scores behind a row of ``compare``."""
         return self._scores.read(config_no)
 
+    @cached_property
+    def _grid_results(self) -> DataFrame:
+        return self._run_all(self._grid)
+
+    @cached_property
     def _best_flag_only(self) -> str:
-        best = self._run_all(self._grid).selectExpr(best_flag_only_model("config_no")).first()[0]
+        best = self._grid_results.selectExpr(best_flag_only_model("config_no")).first()[0]
         if best is None:
             raise ValidationError("No model can be compared: the train rows hold no leaver")
         return best
 
     def _run_all(self, configs: Mapping[int, Configuration]) -> DataFrame:
-        rows = parallel_map(self._spark, lambda no: self._run(no, configs[no]), configs, _PARALLEL_CONFIGS)
+        """Work through the boosted configurations one by one, and the others beside them.
+
+        A boosting fit is over a thousand short Spark jobs. More than one configuration's worth at
+        a time leaves broadcasts behind faster than Spark cleans them up, and that backlog slows
+        every later job of the application.
+        """
+        boosted = [no for no, each in configs.items() if isinstance(each.spec.learner, Boosting)]
+        others = [no for no in configs if no not in boosted]
+
+        def in_turn(numbers: list[int]) -> list[DataFrame]:
+            return [self._run(config_no, configs[config_no]) for config_no in numbers]
+
+        rows = chain(*parallel_map(self._spark, in_turn, [boosted, others]))
         return reduce(DataFrame.unionByName, rows)
 
     def _run(self, config_no: int, config: Configuration) -> DataFrame:
@@ -131,9 +150,9 @@ def _fingerprint(train: DataFrame, catalogue: tuple[ModelSpec, ...]) -> str:
 
 
 def sensitivity_report(summaries: DataFrame, preprocessor: Preprocessor) -> DataFrame:
-    """Judge one model's two fold summaries: with the leakage suspects, and without them."""
+    """Compare one model's two fold summaries: with the leakage suspects, and without them."""
 
-    def pr_auc_of(name: str) -> F.Column:
+    def pr_auc_of(name: str) -> Column:
         mine = F.expr(f"IF(feature_set = {literal(name)}, mean_pr_auc, NULL)")
         return F.max(mine).over(Window.partitionBy("model"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.sql import literal
+from stayscope.operators.extracts import OUTCOME
 from stayscope.schema import (
     CATEGORICAL_COLUMNS,
     EMPLOYEE_TYPES,
@@ -16,6 +17,9 @@ from stayscope.schema import (
 
 PAYLOAD_SCHEMA = ddl({name: EMPLOYEE_TYPES[name] for name in PROFILE_COLUMNS})
 
+# What is stored beside a request's result: the payload if it was rejected, and where it goes.
+QUARANTINE_COLUMNS = ("IF(status = 'ok', NULL, payload) AS payload", f"{OUTCOME} AS outcome")
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # What a JSON number, boolean, array or object can begin with.
 _NON_STRING_STARTS = "-0123456789tf[{"

@@ -19,8 +19,8 @@ from stayscope.models import explainer as explain
 from stayscope.models import importance, linear, reports
 from stayscope.models.explainer import Explainer
 from stayscope.models.linear import LIVE, LinearModel
-from stayscope.operators.extracts import OUTCOME
 from stayscope.operators.features import scorable_rows, unscorable_rows
+from stayscope.operators.requests import QUARANTINE_COLUMNS
 from stayscope.operators.splits import split_stratified
 from stayscope.schema import ID
 from stayscope.sources.artifacts import write_csv, write_table, write_text
@@ -263,8 +263,7 @@ def explain_profile_requests(
         "base_value",
         "top_features",
         "top_attributions",
-        "IF(status = 'ok', NULL, payload) AS payload",
-        f"{OUTCOME} AS outcome",
+        *QUARANTINE_COLUMNS,
     )
     largest = _coefficients_of(spark, model_dir, models).where(f"abs_rank <= {REQUEST_TERMS}")
     stored, _ = in_parallel(

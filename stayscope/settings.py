@@ -28,7 +28,7 @@ MAX_SLICES = Limit("spark.stayscope.maxSlices", 50_000)
 BROADCAST_BYTES = Limit("spark.stayscope.broadcastBytes", 64 * 1024 * 1024)
 
 # The most rows of a parameter table (model terms, scenarios, categories) compiled into a plan.
-PARAMETER_ROWS = Limit("spark.stayscope.parameterRows", 20_000)
+PARAMETER_ROWS = Limit("spark.stayscope.parameterRows", 100_000)
 
 # The number of points that the neighbour search compares with each other inside one task.
 NEIGHBOUR_CELL_ROWS = Limit("spark.stayscope.neighbourCellRows", 2_048)

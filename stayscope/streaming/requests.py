@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.functions.dates import utc_day
 from stayscope.models.linear import load_models, score_requests
-from stayscope.operators.extracts import OUTCOME
 from stayscope.operators.frequencies import named
+from stayscope.operators.requests import QUARANTINE_COLUMNS
 from stayscope.sources.workspace import output_folder
-from stayscope.streaming.runner import Pace, maintain_table, read_stream, run
+from stayscope.streaming.runner import Pace, maintain_table, read_stream, run, state_on_disk
 
-_RESULT = ("request_id", "requested_at", "model_tag", "status", "attrition_probability", "risk_label")
+_RESULT = (
+    "request_id",
+    "requested_at",
+    "model_tag",
+    "status",
+    "attrition_probability",
+    "risk_label",
+)
 
 
 def _scored(spark: SparkSession, data_dir: str, model_dir: str | None, pace: Pace) -> DataFrame:
@@ -34,13 +41,12 @@ def stream_score_profiles(
     payload, to ``requests/outcome=quarantined``.
     """
     folder = output_folder(spark, data_dir, output_dir, "request_scores")
-    results = (
-        _scored(spark, data_dir, model_dir, pace)
-        .selectExpr(*_RESULT, "IF(status = 'ok', NULL, payload) AS payload", f"{OUTCOME} AS outcome")
-        .dropDuplicates(["request_id"])
-    )
+    scored = _scored(spark, data_dir, model_dir, pace)
+    results = scored.selectExpr(*_RESULT, *QUARANTINE_COLUMNS).dropDuplicates(["request_id"])
     path = f"{folder}/requests"
-    run(results.writeStream.format("parquet").partitionBy("outcome").option("path", path), folder, pace)
+    writer = results.writeStream.format("parquet").partitionBy("outcome").option("path", path)
+    with state_on_disk(spark):
+        run(writer, folder, pace)
     return spark.read.schema(results.schema).parquet(path).select(*_RESULT)
 
 
@@ -62,4 +68,5 @@ def stream_daily_risk_tiers(
         .groupBy(utc_day("requested_at").alias("request_day"), "model_tag", "risk_label")
         .agg(*named({"n_requests": "count(*)", "mean_probability": "avg(attrition_probability)"}))
     )
-    return maintain_table(daily, folder, "daily_risk_tiers", pace)
+    with state_on_disk(spark):
+        return maintain_table(daily, folder, "daily_risk_tiers", pace)

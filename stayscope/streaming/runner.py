@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,9 @@ from stayscope.sources import files
 from stayscope.sources.tables import table_path
 from stayscope.sources.versioned import VersionedTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -40,6 +45,22 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give streams started inside a RocksDB state store, unless the session names a provider.
+
+    The default store keeps all state on the heap, which cannot hold one entry per request.
+    """
+    if spark.conf.get(_STATE_STORE, None) is not None:
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
+
+
 def run(writer: DataStreamWriter, folder: str, pace: Pace) -> None:
     """Start or resume a stream whose progress is kept in ``folder``, and wait for it to end."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
