@@ -34,7 +34,9 @@ def _typed(value: str) -> Any:
 
 
 def _parser() -> argparse.ArgumentParser:
-    summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+    summaries = (
+        f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()
+    )
     parser = argparse.ArgumentParser(
         prog="stayscope",
         description="Run one workforce attrition job on Spark.",

@@ -19,7 +19,16 @@ from stayscope.plans import (
 )
 from stayscope.streaming import extracts, requests, scores
 
-_BATCH = (ingestion, profiling, dashboards, preparation, training, evaluation, scoring, explanations)
+_BATCH = (
+    ingestion,
+    profiling,
+    dashboards,
+    preparation,
+    training,
+    evaluation,
+    scoring,
+    explanations,
+)
 _STREAMING = (extracts, requests, scores)
 
 # A job is a public function of one of these modules.

@@ -68,11 +68,11 @@ class Experiment:
     def compare(self) -> DataFrame:
         """Run the grid, then the best 'flag_only' model oversampled; one row per configuration."""
         results = self._grid_results
-        config = self.configuration(self._oversampled_no)
         try:
+            config = self.configuration(self._oversampled_no)
             results = results.unionByName(self._run(self._oversampled_no, config))
         except Exception:
-            _log.exception("%s failed; the comparison goes on without it", config.model)
+            _log.exception("The oversampling run failed; the comparison goes on without it")
         return results.selectExpr(
             "config_no",
             "model",

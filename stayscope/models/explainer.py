@@ -67,7 +67,7 @@ def fit_explainers(train: DataFrame, terms: Mapping[str, Sequence[Term]]) -> dic
     """An explainer per model tag, from one scan; inputs that models share are averaged once."""
     inputs = list(dict.fromkeys(term.input_sql for each in terms.values() for term in each))
     n_rows, sums = train.selectExpr("count(*)", array_of(f"sum({sql})" for sql in inputs)).first()
-    means = {sql: total / n_rows if n_rows else None for sql, total in zip(inputs, sums, strict=True)}
+    means = dict(zip(inputs, (total / n_rows if n_rows else None for total in sums), strict=True))
     return {
         tag: Explainer(tuple(each), tuple(means[term.input_sql] for term in each), n_rows)
         for tag, each in terms.items()
@@ -80,7 +80,9 @@ def fit_explainer(train: DataFrame, terms: Sequence[Term]) -> Explainer:
 
 
 def save_explainers(
-    spark: SparkSession, models: Sequence[LinearModel], explainers: Mapping[str, Explainer], path: str
+    spark: SparkSession, models: Sequence[LinearModel], explainers: Mapping[
+        str, Explainer
+    ], path: str
 ) -> None:
     """Write one row per model and term."""
     rows = []
@@ -102,7 +104,8 @@ def load_explainer(spark: SparkSession, path: str, model: LinearModel) -> Explai
     """A saved explainer, which spares a scoring job the scans of the training rows."""
     stored = read_explainers(spark, path).where(f"model_tag = {literal(model.tag)}")
     rows = sorted(collect_parameters(stored, "explainer terms"), key=lambda row: row.term_no)
-    if [(r.feature, r.coefficient) for r in rows] != [(t.feature, t.coefficient) for t in model.terms]:
+    saved_terms = [(row.feature, row.coefficient) for row in rows]
+    if saved_terms != [(term.feature, term.coefficient) for term in model.terms]:
         raise MissingInputError(f"No explainer for this version of model {model.tag!r} at {path}")
     return Explainer(model.terms, tuple(row.input_mean for row in rows), rows[0].n_background)
 
@@ -119,7 +122,9 @@ def with_strongest(rows: DataFrame, explainer: Explainer, n_terms: int) -> DataF
     return rows.selectExpr("*", f"{top}.`1` AS top_positions", f"{top}.`2` AS top_attributions")
 
 
-def top_terms(rows: DataFrame, explainer: Explainer, n_terms: int, keep: Sequence[str]) -> DataFrame:
+def top_terms(
+    rows: DataFrame, explainer: Explainer, n_terms: int, keep: Sequence[str]
+) -> DataFrame:
     """The ``keep`` columns, with the strongest terms' names and attributions side by side."""
     places, names = range(n_terms), explainer.features_sql
     return with_strongest(rows, explainer, n_terms).selectExpr(
@@ -133,10 +138,17 @@ def ranked_terms(
     rows: DataFrame, explainer: Explainer, n_terms: int, keep: Sequence[str]
 ) -> DataFrame:
     """One row per input row and ``feature_rank``, with the numbers behind each attribution."""
-    fields = ("feature", "coefficient", "center", "spread", "mean")
     constants = array_of(
-        struct_of(dict(zip(fields, map(literal, (t.feature, t.coefficient, *t.scaling, mean)))))
-        for t, mean in zip(explainer.terms, explainer.means, strict=True)
+        struct_of(
+            {
+                "feature": literal(term.feature),
+                "coefficient": literal(term.coefficient),
+                "center": literal(term.scaling[0]),
+                "spread": literal(term.scaling[1]),
+                "mean": literal(mean),
+            }
+        )
+        for term, mean in zip(explainer.terms, explainer.means, strict=True)
     )
     inputs = array_of(term.input_sql for term in explainer.terms)
     value, attribution = "(inputs[position] - term.center) / term.spread", "top_attributions[place]"

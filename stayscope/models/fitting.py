@@ -78,7 +78,9 @@ class FittedModel:
         """The same model in the form that the scoring and explanation jobs use."""
         if not self.is_linear:
             raise ConfigurationError(f"Model {self.model} is not linear")
-        return LinearModel(tag, self.model, self.treatment, self.intercept, self.threshold, self.terms)
+        return LinearModel(
+            tag, self.model, self.treatment, self.intercept, self.threshold, self.terms
+        )
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``y_prob``, for scorable rows with their derived features."""
@@ -109,7 +111,9 @@ class FittedModel:
         saved = read_json(spark, f"{path}/description", _DESCRIPTION_SCHEMA).first()
         terms = tuple(Term(*fields) for fields in saved.terms)
         trees = PipelineModel.load(f"{path}/trees").stages if saved.intercept is None else ()
-        return cls(saved.model, saved.treatment, terms, saved.intercept, tuple(trees), saved.threshold)
+        return cls(
+            saved.model, saved.treatment, terms, saved.intercept, tuple(trees), saved.threshold
+        )
 
 
 def fit_model(rows: DataFrame, preprocessor: Preprocessor, config: Configuration) -> FittedModel:

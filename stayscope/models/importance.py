@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.draws import uniform
 from stayscope.functions.risk import global_direction
-from stayscope.functions.sql import literal, rows_of
+from stayscope.functions.sql import array_of, literal, named, rows_of
 from stayscope.models.explainer import Explainer
-from stayscope.operators.frequencies import named
 from stayscope.operators.ordering import running_totals
 from stayscope.schema import ID, SEED
 
 
-def _term_rank(within: str, size: str) -> Column:
+def _term_rank(size: str, by: Sequence[str] = ()) -> Column:
     """Number one model's terms by descending size; a window partition is one row per term."""
-    return F.row_number().over(Window.partitionBy(within).orderBy(F.desc(size), "term_no"))
+    largest_first = Window.partitionBy(*by, "model_tag").orderBy(F.desc(size), "term_no")
+    return F.row_number().over(largest_first)
 
 
 def rank_coefficients(model_terms: DataFrame) -> DataFrame:
@@ -28,8 +28,8 @@ def rank_coefficients(model_terms: DataFrame) -> DataFrame:
         "feature",
         "coefficient",
         "abs_coef",
-        _term_rank("model_tag", "abs_coef").alias("abs_rank"),
-        _term_rank("model_tag", "coefficient").alias("signed_rank"),
+        _term_rank("abs_coef").alias("abs_rank"),
+        _term_rank("coefficient").alias("signed_rank"),
         F.expr(global_direction("coefficient")).alias("direction"),
     )
 
@@ -45,7 +45,8 @@ def mean_attributions(
     deviations: dict[str, int] = {}
     records = []
     for tag, explainer in explainers.items():
-        for term_no, (term, mean) in enumerate(zip(explainer.terms, explainer.input_means, strict=True)):
+        pairs = zip(explainer.terms, explainer.input_means, strict=True)
+        for term_no, (term, mean) in enumerate(pairs):
             slot = deviations.setdefault(f"{term.input_sql} - {literal(mean)}", len(deviations))
             records.append(
                 {
@@ -58,10 +59,9 @@ def mean_attributions(
             )
     sums = {
         "n_rows": "count(*)",
-        "signed": f"array({', '.join(f'sum({sql})' for sql in deviations)})",
-        "absolute": f"array({', '.join(f'sum(abs({sql}))' for sql in deviations)})",
+        "signed": array_of(f"sum({sql})" for sql in deviations),
+        "absolute": array_of(f"sum(abs({sql}))" for sql in deviations),
     }
-    by_size = Window.partitionBy(*by, "model_tag").orderBy(F.desc("mean_abs_attribution"), "term_no")
     return (
         rows.groupBy(*by)
         .agg(*named(sums))
@@ -76,7 +76,7 @@ def mean_attributions(
             "slope * signed[slot] / n_rows AS mean_attribution",
             "abs(slope) * absolute[slot] / n_rows AS mean_abs_attribution",
         )
-        .withColumn("rank", F.row_number().over(by_size))
+        .withColumn("rank", _term_rank("mean_abs_attribution", by))
         .drop("term_no")
     )
 
@@ -86,7 +86,9 @@ def draw_sample(rows: DataFrame, n_rows: int, seed: int = SEED) -> DataFrame:
     return rows.orderBy(F.expr(uniform(ID, seed, "sample")), ID).limit(n_rows)
 
 
-def rows_at_percentiles(scored: DataFrame, score: str, percentiles: Sequence[int]) -> dict[int, int]:
+def rows_at_percentiles(
+    scored: DataFrame, score: str, percentiles: Sequence[int]
+) -> dict[int, int]:
     """For each percentile, the id whose score is nearest to it; ties go to the smallest id.
 
     The nearest score belongs to a row within half a place of the percentile's position, so the
@@ -96,7 +98,8 @@ def rows_at_percentiles(scored: DataFrame, score: str, percentiles: Sequence[int
     cumulative = running_totals(distinct, [], [F.col(score)], ["n_rows"])
     first, last = "100 * (running_n_rows - n_rows) - 50", "100 * (running_n_rows - 1) + 50"
     picks = (
-        f"min(IF({q} * (total_n_rows - 1) BETWEEN {first} AND {last}, {ID}, NULL))" for q in percentiles
+        f"min(IF({q} * (total_n_rows - 1) BETWEEN {first} AND {last}, {ID}, NULL))"
+        for q in percentiles
     )
     chosen = zip(percentiles, cumulative.selectExpr(*picks).first(), strict=True)
     return {percentile: row_id for percentile, row_id in chosen if row_id is not None}

@@ -41,7 +41,9 @@ class Logistic:
     # Tight enough that the coefficients of rare categories converge as well.
     tolerance: float = 1e-9
 
-    def fit(self, examples: DataFrame, width: int, total_weight: float) -> tuple[float, list[float]]:
+    def fit(
+        self, examples: DataFrame, width: int, total_weight: float
+    ) -> tuple[float, list[float]]:
         """The intercept, and one coefficient for each of the ``width`` features.
 
         Several features are nearly functions of others, which costs the solver some sixty passes

@@ -86,9 +86,10 @@ def _read_terms(spark: SparkSession, model_dir: str, which: str) -> dict[str, li
 
 
 def _read_models(spark: SparkSession, model_dir: str, which: str) -> list[LinearModel]:
+    listed = read_table(spark, model_dir, "saved_models").where(which)
     saved, terms = in_parallel(
         spark,
-        lambda: collect_parameters(read_table(spark, model_dir, "saved_models").where(which), "models"),
+        lambda: collect_parameters(listed, "saved models"),
         lambda: _read_terms(spark, model_dir, which),
     )
     if bare := [row.model_tag for row in saved if row.model_tag not in terms]:
@@ -118,12 +119,14 @@ def load_terms(spark: SparkSession, model_dir: str, tag: str = LIVE) -> tuple[Te
 
 def save_model(spark: SparkSession, model: LinearModel, model_dir: str) -> None:
     """Write the two tables that ``load_model`` reads, holding only this model."""
+    summary = (model.tag, model.model, model.treatment, model.intercept, model.threshold)
     rows = {
         "model_terms": [(model.tag, no, *astuple(term)) for no, term in enumerate(model.terms, 1)],
-        "saved_models": [(model.tag, model.model, model.treatment, model.intercept, model.threshold)],
+        "saved_models": [summary],
     }
     for name, content in rows.items():
-        write_table(small_frame(spark, content, ddl(TABLE_TYPES[name])), table_path(model_dir, name))
+        table = small_frame(spark, content, ddl(TABLE_TYPES[name]))
+        write_table(table.coalesce(1), table_path(model_dir, name))
 
 
 def score_with_all(rows: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
@@ -137,7 +140,8 @@ def score_with_all(rows: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
         rows.selectExpr(ID, *(f"{model.log_odds_sql} AS {name}" for name, model in columns.items()))
         .selectExpr(rows_of(records))
         .selectExpr("*", f"{probability('log_odds')} AS attrition_probability")
-        .selectExpr("* EXCEPT (high)", f"{risk_label('attrition_probability', 'high')} AS risk_label")
+        .selectExpr("*", f"{risk_label('attrition_probability', 'high')} AS risk_label")
+        .drop("high")
     )
 
 
@@ -172,7 +176,9 @@ def unseen_values(employees: DataFrame, terms: Sequence[Term]) -> DataFrame:
         *BASELINE_CATEGORIES.items(),
         *((column, value) for column, values in BINARY_VALUES.items() for value in values),
     ]
-    is_known = " OR ".join(f"(column_name = {literal(c)} AND value <=> {literal(v)})" for c, v in known)
+    is_known = " OR ".join(
+        f"(column_name = {literal(c)} AND value <=> {literal(v)})" for c, v in known
+    )
     is_binary = f"column_name IN ({', '.join(map(literal, BINARY_VALUES))})"
     return (
         value_counts(employees, [*BASELINE_CATEGORIES, *BINARY_VALUES])

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions.features import ANOMALY_FLAG, CLAMPED_TENURE, ENGINEERED_FEATURES
-from stayscope.functions.sql import literal, rows_of
+from stayscope.functions.sql import literal, named, rows_of
 from stayscope.models.terms import BINARY, INDICATOR, NUMBER, Term
 from stayscope.operators.features import Treatment
-from stayscope.operators.frequencies import aggregate_columns, named, value_counts
+from stayscope.operators.frequencies import aggregate_columns, value_counts
 from stayscope.operators.splits import N_FOLDS
 from stayscope.schema import (
     BINARY_VALUES,

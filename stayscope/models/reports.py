@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stayscope.functions.risk import global_direction, local_direction
-from stayscope.functions.sql import array_of, literal, once
+from stayscope.functions.sql import array_of, literal, named, once
 from stayscope.functions.text import fixed_point
 from stayscope.models.explainer import Explainer, with_strongest
 from stayscope.models.linear import LinearModel
-from stayscope.operators.frequencies import named
 from stayscope.schema import ID
 
 CAUSATION_NOTE = "Association is not causation: changing a feature need not change the outcome."
@@ -21,10 +20,8 @@ def employee_reports(
 ) -> DataFrame:
     """Each scorable row's id, probability and a ``report`` listing its strongest terms."""
     base_value = explainer.base_value(model.intercept)
-    preamble = [
-        f"Base value (average log-odds): {'unknown' if base_value is None else f'{base_value:.4f}'}",
-        "Strongest contributions, in log-odds:",
-    ]
+    base = "unknown" if base_value is None else f"{base_value:.4f}"
+    preamble = [f"Base value (average log-odds): {base}", "Strongest contributions, in log-odds:"]
     labels = array_of(literal(f"  {term.feature:<38} ") for term in explainer.terms)
     term_line = (
         f"concat({labels}[position], IF(attribution < 0, '', ' '), "

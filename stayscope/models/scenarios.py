@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.risk import HIGH_RISK
-from stayscope.functions.sql import array_of, literal
+from stayscope.functions.sql import array_of, literal, named
 from stayscope.models.linear import LinearModel
 from stayscope.operators.features import scorable_rows
-from stayscope.operators.frequencies import named
 from stayscope.schema import ID, OVERRIDE_COLUMNS, PROFILE_COLUMNS, TABLE_TYPES, ddl
 from stayscope.sources.tables import collect_parameters
 
@@ -46,7 +45,8 @@ def rescore(employees: DataFrame, scenarios: DataFrame, model: LinearModel) -> D
 
 def department_impact(rescored: DataFrame) -> DataFrame:
     """Per scenario and home department: expected leavers, and moves across the high-risk line."""
-    was_high, is_high = (f"{label} = {literal(HIGH_RISK)}" for label in ("base_risk_label", "risk_label"))
+    was_high = f"base_risk_label = {literal(HIGH_RISK)}"
+    is_high = f"risk_label = {literal(HIGH_RISK)}"
     figures = {
         "n_employees": "count(*)",
         "base_expected_leavers": "sum(base_probability)",

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.features import HAS_LABEL, HAS_LEFT, HAS_STAYED
-from stayscope.functions.sql import first_match, literal, rows_of
-from stayscope.operators.frequencies import class_counts, for_every_column, named, value_counts
+from stayscope.functions.sql import first_match, literal, named, rows_of
+from stayscope.operators.frequencies import class_counts, for_every_column, value_counts
 from stayscope.operators.ordering import running_totals
 from stayscope.schema import TARGET
 from stayscope.sources.tables import small_frame

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.fractions import ratio_or_zero
-from stayscope.operators.frequencies import named
+from stayscope.functions.sql import named
 from stayscope.operators.merging import KEY_ROW_BYTES, broadcast_if_small
 from stayscope.operators.metrics import (
     AREAS,
@@ -61,7 +61,9 @@ def _settle(
     return settled.unionByName(exact(rest).select(*settled.columns))
 
 
-def estimate_areas(scores: DataFrame, keys: Sequence[str], tolerance: float = TOLERANCE) -> DataFrame:
+def estimate_areas(
+    scores: DataFrame, keys: Sequence[str], tolerance: float = TOLERANCE
+) -> DataFrame:
     """Exact row counts, with ROC-AUC and PR-AUC each within ``tolerance``, per non-null group."""
     # A positive's precision is lowest if it follows all its cell's negatives and precedes the
     # other positives, and highest the other way about.

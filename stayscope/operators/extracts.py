@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.csv_text import csv_fields
 from stayscope.functions.features import HAS_LABEL, HAS_LEFT, HAS_STAYED
-from stayscope.functions.sql import array_of, first_match, literal, once
-from stayscope.operators.frequencies import named
+from stayscope.functions.sql import array_of, first_match, literal, named, once
 from stayscope.operators.merging import fits_broadcast, latest_per_key
 from stayscope.schema import EMPLOYEE_COLUMNS, EMPLOYEE_TYPES, ID, TARGET
+from stayscope.sources.tables import spread
 
 # Orders the records of one employee: the later export wins, whenever it was received.
 RECORD_VERSION = "struct(exported_at, file_id, line_no)"
@@ -69,7 +69,7 @@ def records_of(lines: DataFrame) -> DataFrame:
 
 def _split_lines(lines: DataFrame, files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     manifest = header_layouts(files).select("file_id", "n_columns", "positions", *carry)
-    matched = join_manifest(records_of(lines), manifest, "left")
+    matched = join_manifest(records_of(spread(lines, "file_id", "line_no")), manifest, "left")
     return matched.withColumn("fields", csv_fields(F.col("line_text")))
 
 
@@ -131,7 +131,8 @@ def latest_records(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
 def newer_records(records: DataFrame, stored: DataFrame) -> DataFrame:
     """The records that are newer than what ``stored`` holds for the same employee."""
     held = stored.where("record_version IS NOT NULL").selectExpr(ID, "record_version AS held")
-    return records.join(held, ID, "left").where("held IS NULL OR record_version > held").drop("held")
+    compared = records.join(held, ID, "left")
+    return compared.where("held IS NULL OR record_version > held").drop("held")
 
 
 def file_verdicts(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -154,7 +155,8 @@ def file_verdicts(lines: DataFrame, files: DataFrame) -> DataFrame:
     failed_check = first_match(
         [
             ("missing_columns <> ''", "'columns'"),
-            (f"n_columns <> {width} OR n_rows <> expected_rows OR n_full_width < n_rows", "'shape'"),
+            (f"n_columns <> {width} OR n_full_width < n_rows", "'shape'"),
+            ("n_rows <> expected_rows", "'shape'"),
             ("n_with_gaps > 0", "'nulls'"),
             ("n_yes = 0 OR n_no = 0 OR n_yes + n_no < n_rows", "'target'"),
         ]
@@ -163,6 +165,8 @@ def file_verdicts(lines: DataFrame, files: DataFrame) -> DataFrame:
         header_layouts(files)
         .join(per_file, "file_id", "left")
         .fillna(0, list(tallies))
-        .selectExpr("file_id", "n_rows", "n_columns", "missing_columns", f"{failed_check} AS failed_check")
+        .selectExpr(
+            "file_id", "n_rows", "n_columns", "missing_columns", f"{failed_check} AS failed_check"
+        )
         .selectExpr("*", "failed_check IS NULL AS passed")
     )

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.features import HAS_LEFT, HAS_STAYED
-from stayscope.functions.sql import array_of, identifier, literal
+from stayscope.functions.sql import array_of, identifier, literal, named
 from stayscope.schema import TARGET
 from stayscope.sources.tables import small_frame
 
@@ -20,11 +20,6 @@ from stayscope.sources.tables import small_frame
 _CLASS_CONDITIONS = {"n_labelled": f"{TARGET} IS NOT NULL", "n_yes": HAS_LEFT, "n_no": HAS_STAYED}
 
 
-def named(expressions: Mapping[str, str]) -> list[Column]:
-    """SQL expressions as columns named by their keys."""
-    return [F.expr(f"{sql} AS {identifier(name)}") for name, sql in expressions.items()]
-
-
 def aggregate_columns(
     rows: DataFrame,
     columns: Sequence[str],

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.functions.fractions import ratio_or_zero
-from stayscope.functions.sql import array_of, literal, struct_of
-from stayscope.operators.frequencies import named
+from stayscope.functions.sql import array_of, literal, named, struct_of
 from stayscope.operators.ordering import sliced_totals, slices_needed, window_totals
 from stayscope.schema import SEED
 from stayscope.settings import WINDOW_ROWS

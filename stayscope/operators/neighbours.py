@@ -73,12 +73,14 @@ def nearest_neighbours(
             pairs = pairs.unionByName(neighbours.drop("neighbour_rank"))
         neighbours, n_tables = checkpoint(_closest(pairs, k)), n_tables + more
         found_total = neighbours.where(is_audited).agg(F.sum("distance")).first()[0]
-        _log.info("%d tables: audited distance %.4g, exact %.4g", n_tables, found_total, exact_total)
+        _log.info("%d tables: distance %.4g, exact %.4g", n_tables, found_total, exact_total)
         if found_total <= MAX_DISTANCE_RATIO * exact_total:
             return neighbours
 
 
-def _random_normals(sample: np.ndarray, n_planes: int, generator: np.random.Generator) -> np.ndarray:
+def _random_normals(
+    sample: np.ndarray, n_planes: int, generator: np.random.Generator
+) -> np.ndarray:
     """Directions that follow the sample's spread and are uncorrelated over it.
 
     Planes across them at the sample's median cut the points into cells of similar size.
@@ -141,12 +143,15 @@ def _closest(pairs: DataFrame, k: int) -> DataFrame:
         pairs.repartition(ID)
         .groupBy(ID, "neighbour_id")
         .agg(F.min("distance").alias("distance"))
-        .select(ID, F.row_number().over(by_distance).alias("neighbour_rank"), "neighbour_id", "distance")
+        .withColumn("neighbour_rank", F.row_number().over(by_distance))
         .where(f"neighbour_rank <= {k}")
+        .select(ID, "neighbour_rank", "neighbour_id", "distance")
     )
 
 
-def _scan_for(queries: _Points, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan_for(
+    queries: _Points, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The exact ``k`` nearest to each query point within one partition."""
     best = None
     for batch in batches:

@@ -85,11 +85,9 @@ def sliced_totals(
         )
     )
     within = Window.partitionBy("_slice").orderBy(*order).rowsBetween(_FIRST, 0)
-    return (
-        rows.join(offsets, "_slice")
-        .withColumns({f"running_{m}": F.col(f"_before_{m}") + F.sum(m).over(within) for m in measures})
-        .drop("_slice", *(f"_before_{m}" for m in measures))
-    )
+    running = {f"running_{m}": F.col(f"_before_{m}") + F.sum(m).over(within) for m in measures}
+    helpers = ["_slice", *(f"_before_{m}" for m in measures)]
+    return rows.join(offsets, "_slice").withColumns(running).drop(*helpers)
 
 
 def numbered(

@@ -42,7 +42,9 @@ class Minority:
         return encoded.where(f"label = {self.label}").select(ID, "label", "features")
 
 
-def synthetic_rows(encoded: DataFrame, class_sizes: Mapping[int, int], seed: int = SEED) -> DataFrame:
+def synthetic_rows(
+    encoded: DataFrame, class_sizes: Mapping[int, int], seed: int = SEED
+) -> DataFrame:
     """The rows to add to ``encoded`` (id, ``label``, ``features``) to balance its classes.
 
     The minority rows take turns as the source, in shuffled order, and each moves on to its next
@@ -53,9 +55,8 @@ def synthetic_rows(encoded: DataFrame, class_sizes: Mapping[int, int], seed: int
     if minority.n_synthetic == 0:
         return small_frame(spark, [], _SAMPLE_SCHEMA)
     n_rows = minority.n_rows
-    points = checkpoint(
-        count_in_shuffled_order(minority.rows(encoded), {minority.label: n_rows}, {"seat": "TRUE"}, seed)
-    )
+    rows, sizes = minority.rows(encoded), {minority.label: n_rows}
+    points = checkpoint(count_in_shuffled_order(rows, sizes, {"seat": "TRUE"}, seed))
     neighbours = nearest_neighbours(points, n_rows, seed=seed)
     n_ranks = min(N_NEIGHBOURS, n_rows - 1)
     draws = spark.range(minority.n_synthetic).selectExpr(

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions.features import IMPOSSIBLE_TENURE, LABEL
-from stayscope.functions.sql import first_match, literal, rows_of
+from stayscope.functions.sql import first_match, literal, named, rows_of
 from stayscope.operators.distributions import QUARTILES, sketched_quartiles
-from stayscope.operators.frequencies import aggregate_columns, for_every_column, named, value_counts
+from stayscope.operators.frequencies import aggregate_columns, for_every_column, value_counts
 from stayscope.operators.ordering import numbered, window_totals
 from stayscope.schema import ID, TARGET
 from stayscope.sources.workspace import checkpoint
@@ -107,7 +107,7 @@ def sketched_profile(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
 
 
 def class_shares(employees: DataFrame) -> DataFrame:
-    """Each attrition value's count, its share of all rows, and how much rarer it is than the top."""
+    """Each attrition value's count, share of all rows, and rarity against the commonest."""
     counts = checkpoint(employees.groupBy(TARGET).agg(*named({"n_rows": "count(*)"})))
     labelled = f"{TARGET} IS NOT NULL"
     total, largest = counts.selectExpr("sum(n_rows)", f"max(IF({labelled}, n_rows, 0))").first()

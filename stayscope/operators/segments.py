@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.features import HAS_LEFT
 from stayscope.functions.fractions import percent_to_one_decimal
-from stayscope.functions.sql import array_of, literal, rows_of, struct_of
+from stayscope.functions.sql import array_of, literal, named, rows_of, struct_of
 from stayscope.operators.distributions import describe
-from stayscope.operators.frequencies import class_counts, named, value_counts
+from stayscope.operators.frequencies import class_counts, value_counts
 from stayscope.operators.ordering import numbered
 from stayscope.schema import TARGET
 from stayscope.sources.tables import collect_parameters
@@ -105,7 +105,8 @@ def ranked_rates(employees: DataFrame, dimensions: Sequence[str]) -> DataFrame:
             "n_labelled AS total",
             "n_yes AS attrited",
         )
-        .select("*", *named({"attrition_rate": ATTRITION_RATE, "attrition_pct": _ATTRITION_PERCENT}))
+        .withColumn("attrition_rate", F.expr(ATTRITION_RATE))
+        .withColumn("attrition_pct", F.expr(_ATTRITION_PERCENT))
     )
     order = [F.desc_nulls_last("attrition_rate"), F.col("column_value")]
     return numbered(rates, ["column_name"], order, "rate_rank")
@@ -117,9 +118,7 @@ def pairwise_rates(employees: DataFrame, dimensions: Sequence[str]) -> DataFrame
     Employees are first counted by all dimensions at once; only those cells fan out into pairs.
     """
     cells = employees.groupBy(*dimensions).agg(*named(_COUNTS))
-    pairs = (
-        {"x": str(x), "y": str(y)} for x, y in combinations(range(len(dimensions)), 2)
-    )
+    pairs = ({"x": str(x), "y": str(y)} for x, y in combinations(range(len(dimensions)), 2))
     names = array_of(map(literal, dimensions))
     values = array_of(f"STRING({name})" for name in dimensions)
     return (
@@ -158,7 +157,7 @@ def rate_matrix(employees: DataFrame, down: str, across: str) -> DataFrame:
 
 
 def tier_spread(scored: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Per segment and ``risk_label``: its share of the segment, and modelled against real attrition."""
+    """Per segment and ``risk_label``: its share, and modelled against observed attrition."""
     figures = {"n_employees": "count(*)", "mean_probability": "avg(attrition_probability)"}
     segment_size = F.sum("n_employees").over(Window.partitionBy(*dimensions))  # one row per tier
     return (

@@ -7,16 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.functions.sql import first_match, literal
+from stayscope.functions.sql import first_match, literal, named
 from stayscope.operators.features import FLAG_ONLY
-from stayscope.operators.frequencies import named
 from stayscope.operators.ordering import numbered
 
 FOLD_METRICS = ("pr_auc", "roc_auc", "f1", "precision", "recall")
+# Means are summed as decimals: in any order, equal folds then give equal means, and ties stay ties.
 FOLD_SUMMARY = {
-    f"{prefix}_{metric}": f"{function}({metric})"
+    name: aggregate
     for metric in FOLD_METRICS
-    for prefix, function in (("mean", "avg"), ("std", "stddev_samp"))
+    for name, aggregate in (
+        (f"mean_{metric}", f"DOUBLE(avg(CAST({metric} AS DECIMAL(26, 24))))"),
+        (f"std_{metric}", f"stddev_samp({metric})"),
+    )
 }
 
 SMOTE_SUFFIX = "_SMOTE"

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.draws import shuffle_key, uniform
 from stayscope.functions.features import ANOMALY_FLAG, HAS_LABEL, LABEL
-from stayscope.functions.sql import first_match, literal, struct_of
+from stayscope.functions.sql import first_match, literal, named, struct_of
 from stayscope.operators.features import usable_rows
-from stayscope.operators.frequencies import named
 from stayscope.operators.ordering import slice_count, sliced_totals, window_totals
 from stayscope.schema import ID, SEED
 from stayscope.settings import PARAMETER_ROWS
@@ -169,7 +168,9 @@ def with_folds(split: Split, n_folds: int = N_FOLDS) -> DataFrame:
     return dealt.withColumns({name: F.expr(f"INT({name} % {n_folds})") for name in counters})
 
 
-def split_by_hash(employees: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def split_by_hash(
+    employees: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """Split by each id's own draw: shares are approximate, but nobody ever changes side."""
     is_test = f"{uniform(ID, seed, 'split')} < {literal(test_share)}"
     return employees.where(HAS_LABEL).selectExpr(

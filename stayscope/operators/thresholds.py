@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from stayscope.errors import ConfigurationError
 from stayscope.functions.fractions import at_least, fraction_order
-from stayscope.functions.sql import array_of, first_match, literal, rows_of, struct_of
-from stayscope.operators.frequencies import named
+from stayscope.functions.sql import array_of, first_match, literal, named, rows_of, struct_of
 from stayscope.operators.metrics import (
     AREAS,
     CLASS_TALLIES,

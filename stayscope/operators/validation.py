@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from stayscope.errors import ValidationError
 from stayscope.functions.features import HAS_LABEL, HAS_LEFT, HAS_STAYED
-from stayscope.functions.sql import array_of, identifier
-from stayscope.operators.frequencies import named
+from stayscope.functions.sql import array_of, identifier, named
 from stayscope.schema import EMPLOYEE_COLUMNS, TARGET
 from stayscope.sources.tables import small_frame
 
@@ -30,8 +29,11 @@ class Check:
     detail: str
 
 
-def check_employees(table: DataFrame, expected_shape: tuple[int, int]) -> list[Check]:
-    """Run all four checks, in order, on a table with any columns."""
+def check_employees(table: DataFrame, expected_shape: tuple[int | None, int]) -> list[Check]:
+    """Run all four checks, in order, on a table with any columns.
+
+    ``expected_shape`` is rows by columns; None stands for any number of rows.
+    """
     columns = table.columns
     figures = {
         "n_rows": "count(*)",
@@ -44,6 +46,7 @@ def check_employees(table: DataFrame, expected_shape: tuple[int, int]) -> list[C
 
     missing = [name for name in EMPLOYEE_COLUMNS if name not in columns]
     shape = (counts.n_rows, len(columns))
+    misfits = (wanted not in (None, n) for n, wanted in zip(shape, expected_shape, strict=True))
     nulls = {
         name: counts.n_rows - n_values
         for name, n_values in zip(columns, counts.n_values, strict=True)
@@ -51,11 +54,7 @@ def check_employees(table: DataFrame, expected_shape: tuple[int, int]) -> list[C
     }
     return [
         Check("columns", len(missing), f"missing columns: {missing}"),
-        Check(
-            "shape",
-            sum(actual != expected for actual, expected in zip(shape, expected_shape, strict=True)),
-            f"shape is {shape}, expected {tuple(expected_shape)}",
-        ),
+        Check("shape", sum(misfits), f"shape is {shape}, expected {tuple(expected_shape)}"),
         Check("nulls", sum(nulls.values()), f"nulls per column: {nulls}"),
         _check_target(table, counts),
     ]

@@ -154,7 +154,9 @@ def attrition_dashboard(
     counts = checkpoint(distributions.counts_by_class(employees, COMPARED_MEASURES))
     tables = {
         "segment_rates": partial(segments.ranked_rates, employees, RATE_DIMENSIONS),
-        "box_stats_by_class": partial(distributions.box_statistics, counts, ["column_name", TARGET]),
+        "box_stats_by_class": partial(
+            distributions.box_statistics, counts, ["column_name", TARGET]
+        ),
         "numeric_stats_by_class": partial(
             distributions.compare_classes, counts, COMPARED_MEASURES, COMPARED_STATISTICS
         ),

@@ -11,9 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscope.functions.sql import literal, rows_of
+from stayscope.functions.sql import literal, named, rows_of
 from stayscope.operators import estimates, metrics, selection, thresholds
-from stayscope.operators.frequencies import named
 from stayscope.operators.metrics import AREAS, CONFUSION, DEFAULT_THRESHOLD, RATES
 from stayscope.operators.thresholds import THRESHOLD_GRID, Policy
 from stayscope.schema import ID
@@ -38,7 +37,8 @@ def holdout_metrics(
 ) -> DataFrame:
     """Compute every configuration's confusion matrix, rates and exact areas on held-out scores."""
     bundle = metrics.metric_bundle(_scores(spark, data_dir, "test"), _CONFIG, threshold)
-    return bundle.select(*_CONFIG, "n_rows", *CONFUSION, *RATES, "flagged_rate", "prevalence", *AREAS)
+    shares = ("flagged_rate", "prevalence")
+    return bundle.select(*_CONFIG, "n_rows", *CONFUSION, *RATES, *shares, *AREAS)
 
 
 def classification_report(
@@ -109,9 +109,8 @@ def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each configuration's best out-of-fold threshold for F1, precision and recall."""
     policies = {metric: Policy(metric) for metric in RATES}
     chosen = thresholds.choose_thresholds(_scores(spark, data_dir, "cv"), _CONFIG, policies)
-    return chosen.selectExpr(
-        *_CONFIG, "policy AS metric", "threshold", *RATES, "predicted_positive_rate", *CONFUSION, *AREAS
-    )
+    measured = (*RATES, "predicted_positive_rate", *CONFUSION, *AREAS)
+    return chosen.selectExpr(*_CONFIG, "policy AS metric", "threshold", *measured)
 
 
 def constrained_thresholds(
@@ -166,12 +165,13 @@ def model_performance_report(
         for name, at in points.items()
     )
     chosen = winner.selectExpr("struct(config_id, model, treatment, mean_pr_auc)")
+    measured = ("threshold", "cv_flagged_rate", *CONFUSION, *RATES, *AREAS)
     report = checkpoint(
         thresholds.operating_points(test, points)
         .join(cv.selectExpr(rows_of(flagged)), "operating_point")
         .withColumn("winner", chosen.scalar())
         .where("winner IS NOT NULL")
-        .select("operating_point", "winner.*", "threshold", "cv_flagged_rate", *CONFUSION, *RATES, *AREAS)
+        .select("operating_point", "winner.*", *measured)
     )
     per_class = metrics.class_report(report, [*_CONFIG, "operating_point"])
     in_parallel(

@@ -24,7 +24,7 @@ from stayscope.operators.requests import QUARANTINE_COLUMNS
 from stayscope.operators.splits import split_stratified
 from stayscope.schema import ID
 from stayscope.sources.artifacts import write_csv, write_table, write_text
-from stayscope.sources.tables import read_employees, read_table, small_frame
+from stayscope.sources.tables import read_employees, read_table, small_frame, spread
 from stayscope.sources.workspace import checkpoint, output_folder
 from stayscope.threads import in_parallel
 
@@ -79,17 +79,24 @@ def coefficient_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.rank_coefficients(read_table(spark, data_dir, "model_terms"))
 
 
-def _coefficients_of(spark: SparkSession, model_dir: str, models: Sequence[LinearModel]) -> DataFrame:
+def _coefficients_of(
+    spark: SparkSession, model_dir: str, models: Sequence[LinearModel]
+) -> DataFrame:
     tags = ", ".join(literal(model.tag) for model in models)
     return coefficient_importance(spark, model_dir).where(f"model_tag IN ({tags})")
 
 
 def fit_linear_explainer(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Build each saved model's background means and base value, and store them in ``explainer``."""
     path = f"{output_folder(spark, data_dir, output_dir, 'explainer')}/explainer"
-    models, explainers, _ = _explained_models(read_employees(spark, data_dir), model_dir or data_dir)
+    employees = read_employees(spark, data_dir)
+    models, explainers, _ = _explained_models(employees, model_dir or data_dir)
     explain.save_explainers(spark, models, explainers, path)
     return explain.read_explainers(spark, path).drop("term_no", "input_mean")
 
@@ -104,7 +111,9 @@ def global_attribution_importance(
 
 def _attribution_ranking(train: DataFrame, explainers: dict[str, Explainer]) -> DataFrame:
     ranked = importance.mean_attributions(train, explainers)
-    return ranked.selectExpr("model_tag", "feature", "mean_abs_attribution", "rank AS importance_rank")
+    return ranked.selectExpr(
+        "model_tag", "feature", "mean_abs_attribution", "rank AS importance_rank"
+    )
 
 
 def sampled_attribution_importance(
@@ -137,7 +146,8 @@ def department_risk_drivers(
     """Show which features push each department's risk above or below the company baseline."""
     employees = read_employees(spark, data_dir)
     explainer, _ = _explained_terms(employees, model_dir or data_dir, model_tag)
-    means = importance.mean_attributions(scorable_rows(employees), {model_tag: explainer}, ["department"])
+    rows = scorable_rows(employees)
+    means = importance.mean_attributions(rows, {model_tag: explainer}, ["department"])
     return means.selectExpr(
         "department",
         "feature",
@@ -149,7 +159,11 @@ def department_risk_drivers(
 
 
 def importance_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Render each saved model's two global rankings as report lines, and as text in ``reports``."""
     folder = output_folder(spark, data_dir, output_dir, "importance_reports")
@@ -198,7 +212,7 @@ def local_top_attributions(
     """List every scorable employee's strongest features, with the numbers behind each."""
     employees = read_employees(spark, data_dir)
     explainer, _ = _explained_terms(employees, model_dir or data_dir, model_tag)
-    return explain.ranked_terms(scorable_rows(employees), explainer, n_terms, [ID])
+    return explain.ranked_terms(scorable_rows(spread(employees, ID)), explainer, n_terms, [ID])
 
 
 def explanation_reports(
@@ -207,7 +221,8 @@ def explanation_reports(
     """Write out, for every scorable employee, a readable explanation of their risk score."""
     employees = read_employees(spark, data_dir)
     model, explainer, _ = _explained_model(employees, model_dir or data_dir, model_tag)
-    return reports.employee_reports(scorable_rows(employees), model, explainer, LOCAL_TERMS)
+    rows = scorable_rows(spread(employees, ID))
+    return reports.employee_reports(rows, model, explainer, LOCAL_TERMS)
 
 
 def score_and_explain_workforce(
@@ -222,7 +237,7 @@ def score_and_explain_workforce(
     """Score every employee, with risk tier and the three strongest features, into ``scores``.
 
     Unscorable employees go to ``quarantine`` with a reason. Given the ``explainer_path`` of a
-    saved explainer, the job skips rebuilding the background and shuffles nothing at all.
+    saved explainer, the job skips the scans that rebuild the background.
     """
     folder = output_folder(spark, data_dir, output_dir, "workforce_scores")
     employees = read_employees(spark, data_dir)
@@ -232,7 +247,8 @@ def score_and_explain_workforce(
         model = linear.load_model(spark, model_dir or data_dir, model_tag)
         explainer = explain.load_explainer(spark, explainer_path, model)
     keep = [ID, "attrition_probability", "risk_label"]
-    scores = explain.top_terms(model.score(scorable_rows(employees)), explainer, SCORE_TABLE_TERMS, keep)
+    scored = model.score(scorable_rows(spread(employees, ID)))
+    scores = explain.top_terms(scored, explainer, SCORE_TABLE_TERMS, keep)
     stored, _ = in_parallel(
         spark,
         lambda: write_table(scores, f"{folder}/scores"),
@@ -242,7 +258,11 @@ def score_and_explain_workforce(
 
 
 def explain_profile_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Parse, score and explain hypothetical profiles, each with the saved model it asks for.
 
@@ -252,8 +272,8 @@ def explain_profile_requests(
     folder = output_folder(spark, data_dir, output_dir, "request_explanations")
     model_dir = model_dir or data_dir
     models, explainers, _ = _explained_models(read_employees(spark, data_dir), model_dir)
-    requests = read_table(spark, data_dir, "profile_requests").dropDuplicates(["request_id"])
-    scored = linear.score_requests(requests, models)
+    requests = spread(read_table(spark, data_dir, "profile_requests"), "request_id")
+    scored = linear.score_requests(requests.dropDuplicates(["request_id"]), models)
     explained = explain.explain_requests(scored, models, explainers, REQUEST_TERMS).selectExpr(
         "request_id",
         "status",
@@ -289,14 +309,16 @@ def generate_explanation_artifacts(
     """
     folder = output_folder(spark, data_dir, output_dir, "explanation_artifacts")
     model_dir = model_dir or data_dir
-    model, explainer, train = _explained_model(read_employees(spark, data_dir), model_dir, model_tag)
+    employees = read_employees(spark, data_dir)
+    model, explainer, train = _explained_model(employees, model_dir, model_tag)
     explainers = {model.tag: explainer}
     by_coefficient = _coefficients_of(spark, model_dir, [model]).orderBy("abs_rank")
     by_attribution = _attribution_ranking(train, explainers).orderBy("importance_rank")
 
     def write_samples() -> DataFrame:
-        samples = checkpoint(_representative_explanations(train, model, explainer))
-        write_csv(samples.orderBy("employee_sample", "feature_rank"), f"{folder}/local_explanations")
+        explained = _representative_explanations(train, model, explainer)
+        samples = checkpoint(explained).orderBy("employee_sample", "feature_rank")
+        write_csv(samples, f"{folder}/local_explanations")
         return samples
 
     samples, *_ = in_parallel(

@@ -121,7 +121,8 @@ _PAYLOAD_FIELDS = ", ".join(
 _PROFILES = f"""(
     SELECT request_id, model_tag AS asked_for, {_PAYLOAD_FIELDS}
     FROM (
-        SELECT DISTINCT request_id, model_tag, CASE WHEN json_valid(payload) THEN payload END AS body
+        SELECT DISTINCT request_id, model_tag,
+            CASE WHEN json_valid(payload) THEN payload END AS body
         FROM profile_requests
     )
 )"""

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.errors import ValidationError
-from stayscope.functions.sql import first_match
+from stayscope.functions.sql import first_match, identifier
 from stayscope.operators import extracts, validation
 from stayscope.operators.merging import merge_rows
 from stayscope.schema import EMPLOYEE_COLUMNS, EMPLOYEE_TYPES, ID, ddl
 from stayscope.sources import files
-from stayscope.sources.artifacts import read_csv, write_csv, write_table
-from stayscope.sources.tables import read_table, read_unchecked
+from stayscope.sources.artifacts import csv_header, read_csv, write_csv, write_table
+from stayscope.sources.tables import read_employees, read_extracts, read_unchecked, table_path
 from stayscope.sources.versioned import VersionedTable
 from stayscope.sources.workspace import checkpoint, output_folder, stage
 from stayscope.threads import in_parallel
@@ -38,18 +38,45 @@ def validate_employee_table(
 
     With ``strict`` the first failed check raises instead.
     """
-    checks = validation.check_employees(read_unchecked(spark, data_dir, "employees"), expected_shape)
+    table = read_unchecked(spark, data_dir, "employees")
+    checks = validation.check_employees(table, expected_shape)
     if strict:
         validation.enforce(checks)
     return validation.check_report(spark, checks)
 
 
+def import_employee_csv(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    file_name: str = "employees.csv",
+    expected_rows: int | None = None,
+    strict: bool = True,
+) -> DataFrame:
+    """Check an HR system's CSV export and store it as the ``employees`` table of a data folder.
+
+    Header names may be in any order and case. Returns the report of ``validate_employee_table``;
+    with ``strict`` a failed check raises before anything is written.
+    """
+    folder = output_folder(spark, data_dir, output_dir, "imported")
+    path = f"{data_dir}/{file_name}"
+    names = [name.lower() for name in csv_header(spark, path)]
+    schema = ddl({identifier(name): EMPLOYEE_TYPES.get(name, "string") for name in names})
+    table = read_csv(spark, path, schema, foreign=True)
+    checks = validation.check_employees(table, (expected_rows, len(EMPLOYEE_COLUMNS)))
+    if strict:
+        validation.enforce(checks)
+    write_table(table, table_path(folder, "employees"))
+    return validation.check_report(spark, checks)
+
+
 def employee_csv_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the employees to the CSV folder ``employees_csv`` and load them back, losing nothing."""
+    """Export the employees to the folder ``employees_csv`` and load them back, losing nothing."""
     path = f"{output_folder(spark, data_dir, output_dir, 'employee_csv')}/employees_csv"
-    write_csv(read_table(spark, data_dir, "employees"), path)
+    write_csv(read_employees(spark, data_dir), path)
     return read_csv(spark, path, ddl(EMPLOYEE_TYPES))
 
 
@@ -62,7 +89,7 @@ def load_employee_extracts(
     ``lines/outcome=quarantined``. A rerun replaces both.
     """
     folder = output_folder(spark, data_dir, output_dir, "load_extracts")
-    lines, manifest = _read_extracts(spark, data_dir)
+    lines, manifest = read_extracts(spark, data_dir)
     parsed = extracts.parse_lines(lines, manifest).selectExpr("*", f"{extracts.OUTCOME} AS outcome")
     stored = write_table(parsed, f"{folder}/lines", partition_by=["outcome"])
     return stored.drop("line_text", "outcome")
@@ -77,7 +104,7 @@ def validate_extract_files(
     ``strict`` any rejected file stops the job before records are written.
     """
     folder = output_folder(spark, data_dir, output_dir, "validate_extracts")
-    lines, manifest = _read_extracts(spark, data_dir)
+    lines, manifest = read_extracts(spark, data_dir)
     verdicts = write_table(extracts.file_verdicts(lines, manifest), f"{folder}/verdicts")
     if strict and (rejected := verdicts.where("NOT passed").orderBy("file_id").first()):
         raise ValidationError(f"File {rejected.file_id} failed check '{rejected.failed_check}'")
@@ -99,7 +126,7 @@ def upsert_employee_snapshot(
     """
     folder = output_folder(spark, data_dir, output_dir, "employee_snapshot")
     table = VersionedTable(spark, f"{folder}/employees", _STORED_EMPLOYEE_TYPES)
-    lines, manifest = _read_extracts(spark, data_dir)
+    lines, manifest = read_extracts(spark, data_dir)
     parsed, _ = in_parallel(
         spark,
         lambda: stage(extracts.parse_lines(lines, manifest, ["exported_at"]), "lines"),
@@ -123,15 +150,11 @@ def upsert_employee_snapshot(
     )
 
 
-def _read_extracts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "extract_lines"), read_table(spark, data_dir, "extract_files")
-
-
 def _create_from_snapshot(table: VersionedTable, data_dir: str) -> None:
     if table.latest_version() is None:
         extras = (name for name in table.types if name not in EMPLOYEE_TYPES)
         blanks = (f"CAST(NULL AS {table.types[name]}) AS {name}" for name in extras)
-        table.commit(read_table(table.spark, data_dir, "employees").selectExpr("*", *blanks), 0)
+        table.commit(read_employees(table.spark, data_dir).selectExpr("*", *blanks), 0)
 
 
 def _merge_records(table: VersionedTable, records: DataFrame) -> None:

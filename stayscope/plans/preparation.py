@@ -24,7 +24,7 @@ from stayscope.operators.neighbours import nearest_neighbours
 from stayscope.operators.oversampling import Minority, synthetic_rows
 from stayscope.schema import ID, TARGET
 from stayscope.sources.artifacts import write_table
-from stayscope.sources.tables import read_employees, small_frame, table_path
+from stayscope.sources.tables import read_employees, small_frame, spread, table_path
 from stayscope.sources.workspace import checkpoint, output_folder
 from stayscope.threads import in_parallel
 
@@ -57,7 +57,9 @@ def candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(ID, *CANDIDATE_FEATURES)
 
 
-def stratified_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Label the usable employees and split them 80/20 with exact class shares.
 
     ``unusable_rows`` counts the employees left out, by reason and by unexpected attrition value.
@@ -65,10 +67,10 @@ def stratified_split(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = output_folder(spark, data_dir, output_dir, "split")
     employees = read_employees(spark, data_dir)
     unexpected = F.expr(f"IF({HAS_LABEL}, NULL, {TARGET}) AS unexpected_{TARGET}")
-    left_out = features.unusable_rows(employees).groupBy("reason", unexpected).count()
+    left_out = features.unusable_rows(employees).groupBy("reason", unexpected)
 
     def report() -> None:
-        stored = write_table(left_out.withColumnRenamed("count", "n_rows"), f"{folder}/unusable_rows")
+        stored = write_table(left_out.agg(F.count("*").alias("n_rows")), f"{folder}/unusable_rows")
         if n_rows := stored.selectExpr("sum(n_rows)").first()[0]:
             _log.warning("%d employees are unusable; see %s/unusable_rows", n_rows, folder)
 
@@ -90,7 +92,7 @@ def stable_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_treatments(
     spark: SparkSession, data_dir: str, *, treatments: Sequence[str] = tuple(features.TREATMENTS)
 ) -> DataFrame:
-    """Apply each treatment of impossible role tenure: flag it, also clamp it, or exclude the row."""
+    """Apply each treatment of impossible role tenure: flag, clamp and flag, or exclude."""
     chosen = [features.treatment_named(name) for name in treatments]
     split = splits.split_stratified(read_employees(spark, data_dir))
     tenures = ("years_at_company", "years_in_current_role", ANOMALY_FLAG, CLAMPED_TENURE)
@@ -106,8 +108,11 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     for treatment in features.TREATMENTS:
         sizes = {row.label: row[treatment] for row in per_label if row[treatment]}
         balanced, boosted = balanced_weights(sizes), boosted_leaver_weights(sizes)
-        rows += [(treatment, label, n, balanced[label], boosted[label]) for label, n in sizes.items()]
-    schema = "treatment string, label int, n_rows bigint, balanced_weight double, boosting_weight double"
+        for label, n_rows in sizes.items():
+            rows.append((treatment, label, n_rows, balanced[label], boosted[label]))
+    schema = (
+        "treatment string, label int, n_rows bigint, balanced_weight double, boosting_weight double"
+    )
     return small_frame(spark, rows, schema)
 
 
@@ -115,7 +120,8 @@ def fit_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn categories, feature order and scaling from the train rows, for each feature set."""
     train = splits.split_stratified(read_employees(spark, data_dir)).train
     learned = preprocessing.learn_preprocessor(train)
-    return _term_table(spark, {each.name: learned.terms(each) for each in preprocessing.FEATURE_SETS})
+    terms = {each.name: learned.terms(each) for each in preprocessing.FEATURE_SETS}
+    return _term_table(spark, terms)
 
 
 def _term_table(spark: SparkSession, feature_sets: dict[str, Sequence[Term]]) -> DataFrame:
@@ -161,7 +167,7 @@ def prepare_training_data(
     employees = read_employees(spark, data_dir)
     split = splits.split_stratified(employees)
     terms = preprocessing.learn_preprocessor(split.train).terms(preprocessing.CLAMPED)
-    matrices = encode(split.rows, terms, [ID, "label", "split"])
+    matrices = encode(spread(split.rows, ID), terms, [ID, "label", "split"])
     names = _term_table(spark, {preprocessing.CLAMPED.name: terms})
     stored, *_ = in_parallel(
         spark,

@@ -31,7 +31,9 @@ def profile_dataset(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables = {
         "column_profile": partial(profiling.column_profile, employees, NUMERIC_COLUMNS),
         "class_distribution": partial(profiling.class_shares, employees),
-        "categorical_distribution": partial(profiling.category_shares, employees, CATEGORICAL_COLUMNS),
+        "categorical_distribution": partial(
+            profiling.category_shares, employees, CATEGORICAL_COLUMNS
+        ),
         "duplicate_records": partial(profiling.duplicate_groups, employees, ID),
         "tenure_rule_violations": partial(profiling.tenure_violations, employees),
         "range_check": partial(profiling.range_violations, employees, USUAL_RANGES),

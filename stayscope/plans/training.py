@@ -57,13 +57,16 @@ def fit_logistic_models(spark: SparkSession, data_dir: str) -> DataFrame:
     for spec, model in zip(specs, fitted, strict=True):
         linear = model.as_linear(spec.name)
         objective = linear.penalised_loss(train, spec.weighting(split.train_sizes))
-        values = [("(intercept)", linear.intercept), *((t.feature, t.coefficient) for t in linear.terms)]
-        rows += [(spec.name, term_no, *value, objective) for term_no, value in enumerate(values)]
+        rows.append((spec.name, 0, "(intercept)", linear.intercept, objective))
+        for term_no, term in enumerate(linear.terms, start=1):
+            rows.append((spec.name, term_no, term.feature, term.coefficient, objective))
     schema = "model string, term_no int, feature string, coefficient double, objective double"
     return small_frame(spark, rows, schema)
 
 
-def _test_scores(spark: SparkSession, data_dir: str, specs: Sequence[models.ModelSpec]) -> DataFrame:
+def _test_scores(
+    spark: SparkSession, data_dir: str, specs: Sequence[models.ModelSpec]
+) -> DataFrame:
     split = _split(spark, data_dir)
 
     def score(model: FittedModel) -> DataFrame:
@@ -124,7 +127,8 @@ def cross_validate_treatments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate both logistic models under each anomaly treatment, fold by fold."""
     folds = Folds.deal(_split(spark, data_dir), TREATMENTS.values())
     specs = (models.LR, models.LR_BALANCED)
-    per_fold = folds.metrics([Configuration(spec, t) for t in TREATMENTS.values() for spec in specs])
+    configs = [Configuration(spec, each) for each in TREATMENTS.values() for spec in specs]
+    per_fold = folds.metrics(configs)
     return per_fold.select("model", "treatment", "fold", "n_rows", "n_positives", *FOLD_METRICS)
 
 
@@ -174,7 +178,9 @@ def refit_and_test(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_folder(spark, data_dir, output_dir, "refit")
     split = _split(spark, data_dir)
     points = _test_once(_fit_with_threshold(split, PRODUCTION), split, folder)
-    return points.select("operating_point", "n_rows", "n_positives", "threshold", *CONFUSION, *FOLD_METRICS)
+    return points.select(
+        "operating_point", "n_rows", "n_positives", "threshold", *CONFUSION, *FOLD_METRICS
+    )
 
 
 def _fit_with_threshold(split: Split, config: Configuration) -> FittedModel:
@@ -193,10 +199,11 @@ def _test_once(model: FittedModel, split: Split, folder: str) -> DataFrame:
     scores = checkpoint(model.score(split.test, ["label"]).withColumnRenamed("label", "y_true"))
     thresholds = {"default": DEFAULT_THRESHOLD, "optimal": model.threshold}
     points = checkpoint(operating_points(scores, thresholds))
+    grid = threshold_grid(scores, []).orderBy("threshold")
     in_parallel(
         scores.sparkSession,
         lambda: write_json(with_class_report(points), f"{folder}/test_results"),
-        lambda: write_csv(threshold_grid(scores, []).orderBy("threshold"), f"{folder}/test_thresholds"),
+        lambda: write_csv(grid, f"{folder}/test_thresholds"),
     )
     return points
 

@@ -32,10 +32,14 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInputError(f"{what} not found at {path}")
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path with its scheme, so that two spellings compare equal."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or below it, however the two are spelled."""
+
+    def qualified(spelling: str) -> str:
+        file_system, location = _locate(spark, spelling)
+        return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+    return qualified(path).startswith(qualified(folder))
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

@@ -45,6 +45,21 @@ def read_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "employees")
 
 
+def read_extracts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The delivered lines, and the manifest of the files that they belong to."""
+    lines = read_table(spark, data_dir, "extract_lines")
+    return lines, read_table(spark, data_dir, "extract_files")
+
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Before costly work per row, deal a scan with fewer splits than cores over all of them.
+
+    A large table has splits enough and is returned as it is.
+    """
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() > n_cores else scan.repartition(n_cores, *keys)
+
+
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
     """Fail naming every one of ``columns`` that is absent."""
     present = set(rows.columns)

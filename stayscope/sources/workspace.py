@@ -49,7 +49,7 @@ def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None, jo
     """Where a job writes: ``output_dir``, or a new folder in shared storage if that is None."""
     if output_dir is None:
         output_dir = new_folder(spark, job)
-    elif f"{files.qualified(spark, data_dir)}/".startswith(f"{files.qualified(spark, output_dir)}/"):
+    elif files.lies_within(spark, data_dir, output_dir):
         raise ConfigurationError(f"Output folder {output_dir} must not hold the input {data_dir}")
     _log.info("%s writes to %s", job, output_dir)
     return str(output_dir)

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.functions.features import HAS_LEFT, IMPOSSIBLE_TENURE
+from stayscope.functions.sql import named
 from stayscope.operators import extracts
-from stayscope.operators.frequencies import named
 from stayscope.operators.merging import KEY_ROW_BYTES, broadcast_if_small, latest_per_key
 from stayscope.operators.segments import ATTRITION_RATE
 from stayscope.schema import ID, TARGET
@@ -24,7 +24,12 @@ from stayscope.streaming.runner import Pace, read_stream, run
 
 UNKNOWN_SITE = "(unknown)"
 
-_QUARANTINE_TYPES = {"file_id": "bigint", "line_no": "bigint", "status": "string", "line_text": "string"}
+_QUARANTINE_TYPES = {
+    "file_id": "bigint",
+    "line_no": "bigint",
+    "status": "string",
+    "line_text": "string",
+}
 _SITE_TYPES = {
     "site": "string",
     "n_lines": "bigint",

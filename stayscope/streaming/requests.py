@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.functions.dates import utc_day
+from stayscope.functions.sql import named
 from stayscope.models.linear import load_models, score_requests
-from stayscope.operators.frequencies import named
 from stayscope.operators.requests import QUARANTINE_COLUMNS
 from stayscope.sources.workspace import output_folder
 from stayscope.streaming.runner import Pace, maintain_table, read_stream, run, state_on_disk

@@ -13,7 +13,7 @@ from stayscope.streaming.runner import Pace, maintain_table, read_stream
 def stream_daily_confusion(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep ``daily_confusion`` current: confusion matrix and rates per configuration and UTC day."""
+    """Keep ``daily_confusion`` current: counts and rates per configuration and UTC day."""
     folder = output_folder(spark, data_dir, output_dir, "daily_confusion")
     scores = valid_scores(read_stream(spark, data_dir, "predictions", pace))
     dated = scores.withColumn("score_day", utc_day("scored_at"))

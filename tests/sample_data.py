@@ -196,7 +196,8 @@ def odd_predictions():
             y_true = {6: 0, 7: 1}.get(config_id, int(draw.random() < 0.3))
             stage, fold = ("test", None) if i % 4 == 0 else ("cv", i % 5)
             scored_at = START + timedelta(minutes=draw.randrange(4000))
-            rows.append((config_id, draw.randrange(400), stage, fold, y_true, style(y_true), scored_at))
+            employee_id = draw.randrange(400)
+            rows.append((config_id, employee_id, stage, fold, y_true, style(y_true), scored_at))
     dirt = [(None, 0.5), (-1, 0.5), (2, 0.5), (1, None), (1, math.nan), (0, -1.0), (0, 1.5)]
     rows += [(1, 1, stage, 0, *values, START) for stage in ("cv", "test") for values in dirt]
     rows += [(1, 1, "cv", None, 1, 0.9, START), (1, 1, "CV", 0, 1, 0.9, START)]
@@ -229,7 +230,9 @@ def odd_requests():
         (i, i % 3 or None, tags[i % 3], START + timedelta(hours=5 * i), text)
         for i, text in enumerate(payloads)
     ]
-    rows += [(500 + i, 1, tag, START, payload(good)) for i, tag in enumerate([None, "LIVE", "orphan"])]
+    rows += [
+        (500 + i, 1, tag, START, payload(good)) for i, tag in enumerate([None, "LIVE", "orphan"])
+    ]
     return [*rows, (510, 1, None, START, None), *rows[::7]]
 
 
@@ -237,7 +240,9 @@ def model_terms(tag):
     """Terms for a made-up model, listed out of order, with a zero and a tied coefficient."""
     draw = random.Random(tag)
     indicators = [("department", text) for text in ["Sales", "IT", *AWKWARD_TEXTS[3:6]]]
-    terms = [(f"{column}_{value}", column, "indicator", value, 0.0, 1.0) for column, value in indicators]
+    terms = [
+        (f"{column}_{value}", column, "indicator", value, 0.0, 1.0) for column, value in indicators
+    ]
     terms += [(column, column, "binary", None, 0.0, 1.0) for column in ("gender", "overtime")]
     for column in NUMERIC_COLUMNS:
         low, high = USUAL_RANGES[column]
@@ -280,11 +285,13 @@ def odd_tables():
             ("cautious", "LR", "flag_only", -1.5, 0.15),
             ("unset", "LR", "exclude", -0.8, None),
         ],
-        "model_terms": [row for tag in ("live", "cautious", "unset", "orphan") for row in model_terms(tag)],
+        "model_terms": [
+            row for tag in ("live", "cautious", "unset", "orphan") for row in model_terms(tag)
+        ],
         "scenarios": [
             {"scenario_id": 1, "scenario_name": "nothing"},
             {"scenario_id": 2, "scenario_name": "it's new", "department": "O'Neil\\Team"},
-            {"scenario_id": 3, "scenario_name": "stay", "years_in_current_role": 12, "job_level": 3},
+            {"scenario_id": 3, "scenario_name": "stay", "years_in_current_role": 12},
             {"scenario_id": 4, "scenario_name": "unscorable", "job_level": 0},
             {"scenario_id": 5, "scenario_name": "rest", "overtime": "No", "monthly_income": 9000},
         ],

@@ -65,7 +65,9 @@ def test_scoring_from_a_saved_explainer_quarantines_the_rest(spark, odd_dir, tmp
         explanations.score_and_explain_workforce(spark, odd_dir, out, explainer_path=saved)
     explanations.fit_linear_explainer(spark, odd_dir, f"{tmp_path}/saved")
     explanations.score_and_explain_workforce(spark, odd_dir, out)
-    scores = records(explanations.score_and_explain_workforce(spark, odd_dir, out, explainer_path=saved))
+    scores = records(
+        explanations.score_and_explain_workforce(spark, odd_dir, out, explainer_path=saved)
+    )
     assert_same_rows(scores, run_sql(odd_dir, SCORE_AND_EXPLAIN_WORKFORCE_SQL))
 
     quarantine = records(spark.read.parquet(f"{out}/quarantine"))

@@ -30,15 +30,18 @@ def test_percentages_send_exact_halves_to_even(spark):
 def test_ratios_that_share_a_double_are_still_ordered(spark):
     big = 10**13
     pairs = [(big + i, 2 * (big + i) + offset) for i in range(4) for offset in (1, -1)]
-    pairs += [(1, 2), (0, 7), (3, 3)]
+    pairs += [(1, 2), (big, 2 * big), (0, 7), (3, 3)]
     assert len({top / bottom for top, bottom in pairs}) < len(pairs)
-    keys = evaluate(spark, fractions.fraction_order("top", "bottom"), [*pairs, (big, 2 * big)], RATIO)
-    assert sorted(pairs, key=lambda p: keys[pairs.index(p)]) == sorted(pairs, key=lambda p: Fraction(*p))
-    assert keys[-1] == keys[pairs.index((1, 2))]
+    order = fractions.fraction_order("top", "bottom")
+    keys = dict(zip(pairs, evaluate(spark, order, pairs, RATIO), strict=True))
+    assert sorted(pairs, key=keys.get) == sorted(pairs, key=lambda pair: Fraction(*pair))
+    assert keys[big, 2 * big] == keys[1, 2]
 
 
 def test_a_ratio_reaches_its_decimal_minimum_exactly(spark):
-    reached = evaluate(spark, fractions.at_least("top", "bottom", 0.8), [(4, 5), (79, 99), (0, 0)], RATIO)
+    reached = evaluate(
+        spark, fractions.at_least("top", "bottom", 0.8), [(4, 5), (79, 99), (0, 0)], RATIO
+    )
     assert reached == [True, False, False]
 
 

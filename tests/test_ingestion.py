@@ -12,6 +12,7 @@ from stayscope.plans.ingestion_sql import UPSERT_EMPLOYEE_SNAPSHOT_SQL
 from stayscope.plans.scoring_sql import REFRESH_RISK_SCORES_SQL
 from stayscope.schema import EMPLOYEE_COLUMNS, EMPLOYEE_TYPES
 from stayscope.sources import files
+from stayscope.sources.tables import read_employees
 from tests import sample_data
 from tests.helpers import assert_same_rows, by_key, records, run_sql
 from tests.sample_data import employee, read_rows, write_tables
@@ -46,7 +47,9 @@ def test_lines_parse_as_with_pythons_csv_reader(spark, request, tables):
     for line in read_rows(data_dir, "extract_lines"):
         if text := line.pop("line_text"):
             status, values = parse_by_hand(headers.get(line["file_id"]), text)
-            expected.append({**line, "status": status, **(values or dict.fromkeys(EMPLOYEE_COLUMNS))})
+            expected.append(
+                {**line, "status": status, **(values or dict.fromkeys(EMPLOYEE_COLUMNS))}
+            )
     assert len({row["status"] for row in expected}) == 6
     assert_same_rows(records(ingestion.load_employee_extracts(spark, data_dir)), expected)
 
@@ -109,7 +112,9 @@ def test_table_validation_reports_every_check(spark, tmp_path):
 
 def test_a_clean_table_passes_strict_validation(spark, tmp_path):
     data_dir = write_tables(tmp_path, employees=[employee(i) for i in range(30)])
-    report = ingestion.validate_employee_table(spark, data_dir, expected_shape=(30, 26), strict=True)
+    report = ingestion.validate_employee_table(
+        spark, data_dir, expected_shape=(30, 26), strict=True
+    )
     assert all(row["passed"] and not row["is_first_failure"] for row in records(report))
 
 
@@ -123,6 +128,22 @@ def test_missing_columns_are_reported_by_validation_and_stop_other_jobs(spark, s
         ingestion.employee_csv_round_trip(spark, out)
 
 
+def test_a_foreign_csv_export_becomes_a_data_folder(spark, tmp_path, out):
+    def export(rows):
+        order = EMPLOYEE_COLUMNS[::-1]
+        lines = [",".join(order).title(), *(sample_data.csv_line(row, order) for row in rows), ""]
+        (tmp_path / "export").mkdir(exist_ok=True)
+        (tmp_path / "export" / "employees.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+        return ingestion.import_employee_csv(spark, f"{tmp_path}/export", out)
+
+    rows = [employee(i, department='R&D, "Labs"') for i in range(30)]
+    with pytest.raises(ValidationError, match="'nulls' failed"):
+        export([*rows, employee(31, age=None)])
+    assert not Path(out).exists()
+    assert all(row["passed"] for row in records(export(rows)))
+    assert_same_rows(records(read_employees(spark, out)), rows)
+
+
 def deliveries(folder, *groups):
     """A data folder for each group of file ids, with the same snapshot and only those files."""
     tables = sample_data.odd_tables()

@@ -43,7 +43,9 @@ def assert_near_neighbours(found, points, allowed_ratio):
 def test_minority_neighbours(spark, medium_dir, set_limit, cell_rows, allowed_ratio):
     set_limit(NEIGHBOUR_CELL_ROWS, cell_rows)
     points, _ = minority_points(medium_dir)
-    assert_near_neighbours(preparation.minority_neighbours(spark, medium_dir), points, allowed_ratio)
+    assert_near_neighbours(
+        preparation.minority_neighbours(spark, medium_dir), points, allowed_ratio
+    )
 
 
 @pytest.mark.parametrize("n_copies", [400, 1200])
@@ -64,10 +66,14 @@ def test_fewer_points_than_neighbours(spark, n_points):
     assert_near_neighbours(found, {key: np.array(point) for key, _, point in rows}, 1.0)
 
 
-def test_synthetic_rows_lie_between_neighbours_and_balance_the_classes(spark, medium_dir, set_limit):
+def test_synthetic_rows_lie_between_neighbours_and_balance_the_classes(
+    spark, medium_dir, set_limit
+):
     set_limit(NEIGHBOUR_CELL_ROWS, 256)
     points, n_needed = minority_points(medium_dir)
-    ranks = by_key(preparation.minority_neighbours(spark, medium_dir), "employee_id", "neighbour_id")
+    ranks = by_key(
+        preparation.minority_neighbours(spark, medium_dir), "employee_id", "neighbour_id"
+    )
     samples = by_key(preparation.smote_oversample(spark, medium_dir), "sample_no")
     assert sorted(samples) == list(range(1, n_needed + 1))
 

@@ -20,7 +20,8 @@ JIT_LIMIT = 8000
 
 @pytest.fixture
 def static_plans(set_conf):
-    """Plans as on large data: no coalescing, no automatic broadcast, no codegen fallback."""
+    """Plans as on large data: many splits, no coalescing, no automatic broadcast or fallback."""
+    set_conf("spark.sql.files.maxPartitionBytes", 256)
     set_conf("spark.sql.adaptive.enabled", "false")
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.sql.codegen.hugeMethodLimit", 65535)

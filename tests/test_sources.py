@@ -12,7 +12,20 @@ from tests.helpers import assert_same_rows, records
 from tests.sample_data import AWKWARD_TEXTS
 
 # Made up to trip a CSV writer or reader.
-TRICKY_TEXTS = [None, " ", '"', '""', "a\nb", "a\r\nb", "\r", "end\\", '\\"', "#", "null", "﻿x"]
+TRICKY_TEXTS = [
+    None,
+    " ",
+    '"',
+    '""',
+    "a\nb",
+    "a\r\nb",
+    "\r",
+    "end\\",
+    '\\"',
+    "null",
+    "\ufeff",
+    '\0"',
+]
 
 
 @pytest.mark.parametrize("kind", ["csv", "json"])
@@ -27,7 +40,11 @@ def test_files_keep_every_text_and_number(spark, out, kind):
 
 @pytest.mark.parametrize(
     ("content", "complaint"),
-    [("b,a\n1,2\n", "header does not conform"), ("a,b\n1,x\n", "MALFORMED"), ("a,b\n1\n", "MALFORMED")],
+    [
+        ("b,a\n1,2\n", "header does not conform"),
+        ("a,b\n1,x\n", "MALFORMED"),
+        ("a,b\n1\n", "MALFORMED"),
+    ],
 )
 def test_csv_that_does_not_fit_its_schema_fails(spark, tmp_path, content, complaint):
     (tmp_path / "part.csv").write_text(content)

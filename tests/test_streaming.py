@@ -76,7 +76,9 @@ def test_a_stream_can_start_before_its_first_file(spark, tmp_path, out, name, ta
 
 def test_rejected_requests_are_quarantined_with_their_payload(spark, odd_dir, out):
     results = by_key(JOBS["stream_score_profiles"](spark, odd_dir, out), "request_id")
-    held = by_key(spark.read.parquet(f"{out}/requests").where("outcome = 'quarantined'"), "request_id")
+    held = by_key(
+        spark.read.parquet(f"{out}/requests").where("outcome = 'quarantined'"), "request_id"
+    )
     assert {key: row["payload"] for key, row in held.items()} == {
         row["request_id"]: row["payload"]
         for row in sample_data.read_rows(odd_dir, "profile_requests")

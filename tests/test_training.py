@@ -71,7 +71,9 @@ def test_out_of_fold_scores_come_from_the_other_folds(spark, data_dir):
 
 
 def test_each_treatment_is_cross_validated_on_its_own_rows_and_features(spark, small_dir):
-    result = by_key(training.cross_validate_treatments(spark, small_dir), "model", "treatment", "fold")
+    result = by_key(
+        training.cross_validate_treatments(spark, small_dir), "model", "treatment", "fold"
+    )
     rows = brute_force.split_rows(small_dir)
     assert len(result) == 30
     for treatment, features, fold_column in [
@@ -92,7 +94,8 @@ def test_oversampling_raises_recall_without_hurting_the_ranking(spark, medium_di
     result = by_key(training.cross_validate_smote(spark, medium_dir), "fold")
     train, _ = train_and_test(medium_dir)
     for fold, (labels, scores) in enumerate(brute_force.out_of_fold(train, PRIMARY, False)):
-        row, plain, others = result[fold], brute_force.metrics(labels, scores), train[train.fold != fold]
+        row, plain = result[fold], brute_force.metrics(labels, scores)
+        others = train[train.fold != fold]
         assert (row["n_rows"], row["n_fit"]) == (len(labels), len(others))
         assert row["n_synthetic"] == len(others) - 2 * others.label.sum()
         assert row["roc_auc"] >= plain["roc_auc"] - 0.02
@@ -132,10 +135,14 @@ def test_the_refit_is_tested_at_the_out_of_fold_threshold(spark, data_dir, out):
 
 def test_the_saved_model_scores_like_the_optimum(spark, data_dir, out):
     scored = probabilities(training.model_save_and_reload(spark, data_dir, out))
-    assert set(scored) == set(by_key(JOBS["encode_with_saved_model"](spark, data_dir), "employee_id"))
+    assert set(scored) == set(
+        by_key(JOBS["encode_with_saved_model"](spark, data_dir), "employee_id")
+    )
     train, test = train_and_test(data_dir)
     expected = brute_force.logistic_scores(pd.concat([train, test]), train, CLAMPED, True)
-    assert {key: scored[key] for key in expected.index} == pytest.approx(expected.to_dict(), **CLOSE)
+    assert {key: scored[key] for key in expected.index} == pytest.approx(
+        expected.to_dict(), **CLOSE
+    )
 
 
 @pytest.mark.parametrize("spec", [catalogue.LR, SMALL_FOREST, SMALL_BOOSTING], ids=lambda s: s.name)
@@ -173,8 +180,8 @@ def test_identical_profiles_give_the_share_of_leavers(spark, tmp_path):
     labels = ["Yes"] * 5 + ["No"] * 15
     rows = [employee(1) | {"employee_id": i, "attrition": label} for i, label in enumerate(labels)]
     fitted = training.fit_logistic_models(spark, write_tables(tmp_path, employees=rows))
-    nonzero = [(r["model"], r["term_no"], r["coefficient"]) for r in records(fitted) if abs(r["coefficient"]) > 1e-6]
-    assert nonzero == [("LR", 0, pytest.approx(np.log(1 / 3), abs=1e-6))]
+    nonzero = fitted.where("abs(coefficient) > 1e-6").select("model", "term_no", "coefficient")
+    assert nonzero.collect() == [("LR", 0, pytest.approx(np.log(1 / 3), abs=1e-6))]
 
 
 @pytest.mark.parametrize(
@@ -215,7 +222,7 @@ def test_the_grid_resumes_and_outlives_a_failed_oversampling_run(
     failing = {"LR_SMOTE flag_only"}
     with caplog.at_level(logging.ERROR):
         assert len(run(odd_dir)) == 3 and ran == ["LR exclude"]
-    assert "LR_SMOTE failed" in caplog.text
+    assert "oversampling run failed" in caplog.text
 
     failing = set()
     complete = run(odd_dir)
@@ -241,14 +248,18 @@ def test_training_end_to_end_follows_from_its_artifacts(spark, small_dir, out):
     winner = min(close.itertuples(), key=lambda row: (row.model[:2] != "LR", -row.mean_pr_auc))
     assert (result["model"], result["treatment"]) == (winner.model, winner.treatment)
     (selection,) = read_json_folder(f"{out}/selection")
-    assert (selection["config_no"], selection["threshold"]) == (winner.config_no, result["threshold"])
+    assert selection["config_no"] == winner.config_no
+    assert selection["threshold"] == result["threshold"]
 
     held_out = split_stratified(read_employees(spark, small_dir)).test
-    scores = pd.DataFrame(records(FittedModel.load(spark, f"{out}/model").score(held_out, ["label"])))
+    scores = pd.DataFrame(
+        records(FittedModel.load(spark, f"{out}/model").score(held_out, ["label"]))
+    )
     flagged = scores[scores.y_prob >= result["threshold"]]
     assert (result["tp"], result["tp"] + result["fp"]) == (flagged.label.sum(), len(flagged))
     assert result["tp"] + result["fn"] == result["test_positives"] == test.label.sum()
-    assert set(read_csv_folder(f"{out}/leakage_sensitivity").feature_set) == {"primary", "sensitivity"}
+    sensitivity = read_csv_folder(f"{out}/leakage_sensitivity")
+    assert set(sensitivity.feature_set) == {"primary", "sensitivity"}
     assert len(read_csv_folder(f"{out}/cv_thresholds")) == 17
     assert spark.read.parquet(f"{out}/quarantine").count() == 1000 - len(train) - len(test)
 
@@ -264,7 +275,9 @@ def test_training_end_to_end_follows_from_its_artifacts(spark, small_dir, out):
 )
 def test_full_size_ensembles_rank_nearly_as_well_as_the_linear_model(spark, medium_dir, job):
     train, test = train_and_test(medium_dir)
-    linear = brute_force.metrics(test.label, brute_force.logistic_scores(test, train, CLAMPED, True))
+    linear = brute_force.metrics(
+        test.label, brute_force.logistic_scores(test, train, CLAMPED, True)
+    )
     scored = pd.DataFrame([{"model": "GB", **row} for row in records(job(spark, medium_dir))])
     for model, rows in scored.groupby("model"):
         assert sorted(rows.employee_id) == list(test.index)

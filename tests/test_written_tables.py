@@ -37,7 +37,9 @@ def test_the_performance_report_writes_its_files(spark, odd_dir, out):
     comparison = read_csv_folder(f"{out}/model_comparison")
     assert list(comparison.config_id) == [row["config_id"] for row in ranked]
 
-    per_class = read_csv_folder(f"{out}/classification_report").query("operating_point == 'default'")
+    per_class = read_csv_folder(f"{out}/classification_report").query(
+        "operating_point == 'default'"
+    )
     winners = f"FROM ({CLASSIFICATION_REPORT_SQL}) WHERE config_id = {report.first().config_id}"
     expected = {row["report_row"]: row["f1"] for row in run_sql(odd_dir, winners)}
     assert dict(zip(per_class.report_row, per_class.f1, strict=True)) == pytest.approx(expected)
