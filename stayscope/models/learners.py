@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame
 from stayscope.schema import SEED
 from stayscope.threads import parallel_map
 
-# A direction with a smaller share of the variance than this holds only rounding error.
-_FLAT_VARIANCE_SHARE = 1e-14
+# An axis with a smaller share of the variance than this holds only floating-point error. That
+# can be told only while the typical axis has a share far above it.
+_FLAT_SHARE = 1e-11
+_MIN_TYPICAL_SHARE = 1e-5
 
 _lapack_lock = threading.Lock()
 
@@ -49,23 +51,29 @@ class Logistic:
         Several features are nearly functions of others, which costs the solver some sixty passes
         over the data. Along the principal axes it needs about twelve. A rotation changes neither
         loss nor penalty, and the penalty keeps the optimum at zero along axes without variance,
-        so rotating back gives the very same coefficients.
+        so rotating back gives the very same coefficients. Where wild values in one feature drown
+        out the others' variance, the features are left as they are.
         """
-        rotation = _principal_axes(examples, width)
-        axes = np.flatnonzero(rotation.explainedVariance.toArray() > _FLAT_VARIANCE_SHARE).tolist()
-        axes = axes or [0]
-        varying = VectorSlicer(inputCol="rotated", outputCol="varying", indices=axes)
         regression = LogisticRegression(
-            featuresCol="varying",
             weightCol="weight",
             maxIter=self.max_iterations,
             tol=self.tolerance,
             # Spark averages the loss, so the penalty is divided by the total weight to match.
             regParam=1 / total_weight,
             standardization=False,
-        ).fit(varying.transform(rotation.transform(examples)))
-        coefficients = rotation.pc.toArray()[:, axes] @ regression.coefficients.toArray()
-        return regression.intercept, coefficients.tolist()
+        )
+        rotation = _principal_axes(examples, width)
+        shares = np.nan_to_num(rotation.explainedVariance.toArray())
+        if np.median(shares) < _MIN_TYPICAL_SHARE:
+            fitted = regression.fit(examples)
+            return fitted.intercept, fitted.coefficients.toArray().tolist()
+
+        axes = np.flatnonzero(shares > _FLAT_SHARE).tolist()
+        varying = VectorSlicer(inputCol="rotated", outputCol="varying", indices=axes)
+        rotated = varying.transform(rotation.transform(examples))
+        fitted = regression.setFeaturesCol("varying").fit(rotated)
+        coefficients = rotation.pc.toArray()[:, axes] @ fitted.coefficients.toArray()
+        return fitted.intercept, coefficients.tolist()
 
 
 @dataclass(frozen=True)

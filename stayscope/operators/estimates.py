@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.fractions import ratio_or_zero
 from stayscope.functions.sql import named
-from stayscope.operators.merging import KEY_ROW_BYTES, broadcast_if_small
+from stayscope.operators.joins import KEY_ROW_BYTES, broadcast_if_small
 from stayscope.operators.metrics import (
     AREAS,
     CLASS_TALLIES,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stayscope.functions.csv_text import csv_fields
 from stayscope.functions.features import HAS_LABEL, HAS_LEFT, HAS_STAYED
 from stayscope.functions.sql import array_of, first_match, literal, named, once
-from stayscope.operators.merging import fits_broadcast, latest_per_key
+from stayscope.operators.joins import fits_broadcast, latest_per_key
 from stayscope.schema import EMPLOYEE_COLUMNS, EMPLOYEE_TYPES, ID, TARGET
 from stayscope.sources.tables import spread
 

@@ -1,17 +1,21 @@
-"""Merging keyed updates into a large table."""
+"""Joins and merges that hold up when a side is too large to broadcast or a key is hot."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.settings import BROADCAST_BYTES
+from stayscope.schema import SEED
+from stayscope.settings import BROADCAST_BYTES, GROUP_ROWS
+from stayscope.sources.workspace import checkpoint
 
 # What one row of a few numbers takes in a broadcast hash table.
 KEY_ROW_BYTES = 64
 
+_SAMPLED_ROWS_PER_TASK = 100
+
 
 def fits_broadcast(rows: DataFrame, n_bytes: int) -> bool:
     """Whether a table of the measured size may be sent to every executor."""
@@ -23,6 +27,30 @@ def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows, n_bytes) else rows
 
 
+def join_skewed(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Inner-join scanned ``facts``, of which a few keys may hold very many, to ``dimension``.
+
+    A sample finds the hot keys. Their facts are salted by the input split that they come from, and
+    their dimension rows are repeated for every salt. The sample never affects the result.
+    """
+    task_rows = GROUP_ROWS.of(facts.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows)
+    sampled = facts.select(key).sample(fraction, SEED).groupBy(key).count()
+    sizes = sampled.selectExpr(key, f"INT(ceil(count / {fraction * task_rows})) AS _n_salts")
+    hot = checkpoint(sizes.where("_n_salts > 1"))
+    n_hot = hot.count()
+    if n_hot == 0:
+        return facts.join(dimension, key)
+    hot = broadcast_if_small(hot, n_hot * KEY_ROW_BYTES)
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    from_split = facts.withColumn("_salt", F.spark_partition_id()).join(hot, key, "left")
+    salted = from_split.withColumn("_salt", F.col("_salt") % n_salts)
+    repeated = dimension.join(hot, key, "left").select(
+        *dimension.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
+    )
+    return salted.join(repeated, [key, "_salt"]).drop("_salt", "_n_salts")
+
+
 def latest_per_key(rows: DataFrame, key: str, version: str) -> DataFrame:
     """Keep each key's row with the greatest ``version``; a null version is the oldest.
 
@@ -43,7 +71,7 @@ def merge_rows(
     over the aliases ``stored`` (null on insert) and ``update``. Rows without an update stay as
     they are. When the updates are few, those rows are only filtered and never shuffled.
     """
-    columns: Sequence[str] = [
+    columns = [
         key if name == key else f"IF(update._sent, {resolve[name]}, stored.{name}) AS {name}"
         for name in stored.columns
     ]

@@ -17,7 +17,7 @@ from stayscope.functions.fractions import ratio_or_zero
 from stayscope.functions.sql import array_of, literal, named, struct_of
 from stayscope.operators.ordering import sliced_totals, slices_needed, window_totals
 from stayscope.schema import SEED
-from stayscope.settings import WINDOW_ROWS
+from stayscope.settings import GROUP_ROWS
 
 DEFAULT_THRESHOLD = 0.5
 CONFUSION = ("tp", "fp", "fn", "tn")
@@ -117,7 +117,7 @@ def score_curve(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _slice_edges(scores: DataFrame, n_slices: int) -> list[float]:
-    fraction = min(1.0, _SAMPLED_SCORES_PER_SLICE / WINDOW_ROWS.of(scores.sparkSession))
+    fraction = min(1.0, _SAMPLED_SCORES_PER_SLICE / GROUP_ROWS.of(scores.sparkSession))
     ranks = [i / n_slices for i in range(1, n_slices)]
     sample = scores.select("y_prob").sample(fraction, SEED)
     cuts = sample.approxQuantile("y_prob", ranks, relativeError=0.25 / n_slices)

@@ -20,8 +20,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayscope.errors import ConfigurationError
 from stayscope.functions.draws import uniform
-from stayscope.operators.merging import KEY_ROW_BYTES, broadcast_if_small
+from stayscope.operators.joins import KEY_ROW_BYTES, broadcast_if_small
 from stayscope.schema import ID, SEED
 from stayscope.settings import NEIGHBOUR_CELL_ROWS
 from stayscope.sources.workspace import checkpoint
@@ -30,6 +31,7 @@ N_NEIGHBOURS = 5
 # The search stops once the audited points' neighbours are at most this much too far away.
 MAX_DISTANCE_RATIO = 1.03
 AUDIT_POINTS = 512
+MAX_TABLES = 300
 
 _PAIR_SCHEMA = f"{ID} bigint, neighbour_id bigint, distance double"
 _QUERY_BLOCK = 64
@@ -65,8 +67,8 @@ def nearest_neighbours(
     n_planes = math.ceil(math.log2(n_points / cell_rows))
     generator = np.random.default_rng(seed)
     neighbours, n_tables = None, 0
-    while True:
-        more = 1 + (n_tables or n_planes) // 2
+    while n_tables < MAX_TABLES:
+        more = 1 + n_tables // 2 if n_tables else max(2, n_planes - 1)
         cells = _hash_to_cells(points, sample[1], (more, n_planes), generator)
         pairs = _search_cells(_split_crowded(cells, cell_rows, salt=n_tables), k, sample)
         if neighbours is not None:
@@ -76,6 +78,9 @@ def nearest_neighbours(
         _log.info("%d tables: distance %.4g, exact %.4g", n_tables, found_total, exact_total)
         if found_total <= MAX_DISTANCE_RATIO * exact_total:
             return neighbours
+    raise ConfigurationError(
+        f"No good neighbours in {n_tables} tables; raise {NEIGHBOUR_CELL_ROWS.key}"
+    )
 
 
 def _random_normals(
@@ -83,7 +88,7 @@ def _random_normals(
 ) -> np.ndarray:
     """Directions that follow the sample's spread and are uncorrelated over it.
 
-    Planes across them at the sample's median cut the points into cells of similar size.
+    Planes across them near the sample's median cut the points into cells of similar size.
     """
     centred = sample - sample.mean(axis=0)
     mixtures = centred.T @ generator.standard_normal((len(sample), n_planes))
@@ -97,7 +102,9 @@ def _hash_to_cells(
     """Repeat each point once per table, with the ``cell`` that it falls into there."""
     n_tables, n_planes = shape
     normals = np.hstack([_random_normals(sample, n_planes, generator) for _ in range(n_tables)])
-    offsets = np.median(sample @ normals, axis=0)
+    # Not exactly the median, or the points on either side of it would never meet.
+    places = (generator.uniform(0.45, 0.55, normals.shape[1]) * len(sample)).astype(int)
+    offsets = np.sort(sample @ normals, axis=0)[places, np.arange(len(places))]
 
     @F.arrow_udf("array<bigint>")
     def codes(features: pa.Array) -> pa.Array:
@@ -176,7 +183,7 @@ def _unpack(rows: pa.Table | pa.RecordBatch) -> _Points:
 def _nearest(queries: _Points, candidates: _Points, k: int) -> pa.Table:
     """Each query's ``k`` nearest candidates other than itself."""
     (query_ids, query_rows), (ids, rows) = queries, candidates
-    origin = rows.mean(axis=0)
+    origin = np.median(rows, axis=0)
     centred = rows - origin
     half_norms = (centred**2).sum(axis=1) / 2
     # One more than needed, since a query may find itself.

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stayscope.settings import MAX_SLICES, WINDOW_ROWS
+from stayscope.settings import GROUP_ROWS, MAX_SLICES
 from stayscope.sources.workspace import checkpoint
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
@@ -21,7 +21,7 @@ _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 def slice_count(spark: SparkSession, largest_group: int, n_rows: int) -> int:
     """How many slices to cut ``n_rows`` into: 1 if even the largest group fits one window."""
-    limit = WINDOW_ROWS.of(spark)
+    limit = GROUP_ROWS.of(spark)
     if largest_group <= limit:
         return 1
     wanted = max(math.ceil(n_rows / limit), 2 * spark.sparkContext.defaultParallelism)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stayscope.functions.sql import literal, named, rows_of
 from stayscope.operators import estimates, metrics, selection, thresholds
+from stayscope.operators.joins import join_skewed
 from stayscope.operators.metrics import AREAS, CONFUSION, DEFAULT_THRESHOLD, RATES
 from stayscope.operators.thresholds import THRESHOLD_GRID, Policy
 from stayscope.schema import ID
@@ -54,7 +55,7 @@ def segment_model_metrics(
 ) -> DataFrame:
     """Break held-out quality down by department, gender and job level, to show where it fails."""
     employees = read_employees(spark, data_dir).select(ID, *segments)
-    matched = _scores(spark, data_dir, "test").join(employees, ID)
+    matched = join_skewed(_scores(spark, data_dir, "test"), employees, ID)
     per_segment = ({"column_name": literal(c), "column_value": f"STRING({c})"} for c in segments)
     scores = (
         checkpoint(matched.select(*_CONFIG, "y_true", "y_prob", *segments))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayscope.errors import ValidationError
 from stayscope.functions.sql import first_match, identifier
 from stayscope.operators import extracts, validation
-from stayscope.operators.merging import merge_rows
+from stayscope.operators.joins import merge_rows
 from stayscope.schema import EMPLOYEE_COLUMNS, EMPLOYEE_TYPES, ID, ddl
 from stayscope.sources import files
 from stayscope.sources.artifacts import csv_header, read_csv, write_csv, write_table

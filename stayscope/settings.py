@@ -18,8 +18,8 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The most rows that one window partition may hold before its group is cut into slices.
-WINDOW_ROWS = Limit("spark.stayscope.windowRows", 500_000)
+# The most rows of one window group or join key that a task takes before the group is split.
+GROUP_ROWS = Limit("spark.stayscope.groupRows", 500_000)
 
 # The most slices to cut into. It bounds the table of slice totals, which does go through one task.
 MAX_SLICES = Limit("spark.stayscope.maxSlices", 50_000)

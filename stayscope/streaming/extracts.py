@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayscope.functions.features import HAS_LEFT, IMPOSSIBLE_TENURE
 from stayscope.functions.sql import named
 from stayscope.operators import extracts
-from stayscope.operators.merging import KEY_ROW_BYTES, broadcast_if_small, latest_per_key
+from stayscope.operators.joins import KEY_ROW_BYTES, broadcast_if_small, latest_per_key
 from stayscope.operators.segments import ATTRITION_RATE
 from stayscope.schema import ID, TARGET
 from stayscope.sources.tables import read_employees, read_table

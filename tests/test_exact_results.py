@@ -52,7 +52,7 @@ def test_empty_tables(spark, empty_dir, name):
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT_JOBS)
 def test_plans_for_large_data(spark, odd_dir, set_limit, name):
-    set_limit(settings.WINDOW_ROWS, 5)
+    set_limit(settings.GROUP_ROWS, 5)
     set_limit(settings.BROADCAST_BYTES, 0)
     set_limit(settings.MAX_SLICES, 12)
     check(spark, odd_dir, name)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stayscope import settings
 from stayscope.jobs import JOBS
 from stayscope.models import explainer, linear
-from stayscope.operators import extracts, merging, metrics, ordering
+from stayscope.operators import extracts, joins, metrics, ordering
 from stayscope.operators.features import scorable_rows
 from stayscope.sources.tables import read_employees, read_table
 from tests.helpers import records
@@ -90,7 +90,7 @@ def test_scans_read_only_what_they_need(spark, small_dir, plan_of):
 
 
 def test_running_totals_of_a_hot_group_are_spread_and_exact(spark, static_plans, set_limit):
-    set_limit(settings.WINDOW_ROWS, 50)
+    set_limit(settings.GROUP_ROWS, 50)
     rows = spark.range(3000).selectExpr("IF(id % 10 = 0, 'cold', NULL) AS k", "id", "id % 7 AS m")
     totals = ordering.running_totals(rows, ["k"], [F.desc("id")], ["m"])
     assert largest_task_share(totals.where("running_m >= 0")) < 0.3
@@ -101,7 +101,7 @@ def test_running_totals_of_a_hot_group_are_spread_and_exact(spark, static_plans,
 
 
 def test_a_curve_of_clustered_scores_is_spread(spark, static_plans, set_limit):
-    set_limit(settings.WINDOW_ROWS, 100)
+    set_limit(settings.GROUP_ROWS, 100)
     scores = spark.range(6000).selectExpr(
         "INT(id % 2) AS y_true", "IF(id % 3 = 0, 0.5D, 0.5D + id * 1e-12) AS y_prob"
     )
@@ -118,8 +118,16 @@ def test_one_huge_file_is_spread_when_the_manifest_is_too_large_to_broadcast(
     assert largest_task_share(joined) < 0.3
 
 
+def test_a_hot_join_key_is_spread_even_if_its_rows_are_copies(spark, static_plans, set_limit):
+    set_limit(settings.GROUP_ROWS, 500)
+    facts = spark.range(0, 40_000, 1, 40).selectExpr("IF(id % 4 = 0, id, 1) AS k")
+    joined = joins.join_skewed(facts, spark.range(20_000).selectExpr("id AS k", "-id AS v"), "k")
+    assert joined.where("v = -k").count() == joined.count() == 35_000
+    assert largest_task_share(joined) < 0.3
+
+
 def test_few_updates_leave_the_stored_rows_unshuffled(spark, plan_of):
     stored, updates = (spark.range(n).selectExpr("id", f"{n} AS value") for n in (1000, 3))
-    merged = merging.merge_rows(stored, updates, 3, "id", {"value": "update.value"})
+    merged = joins.merge_rows(stored, updates, 3, "id", {"value": "update.value"})
     assert re.search(r"BroadcastHashJoin.*LeftAnti", plan_of(merged))
     assert sorted(row["value"] for row in records(merged)) == [3] * 3 + [1000] * 997

@@ -62,6 +62,21 @@ def test_logistic_fits_reach_the_optimum(spark, data_dir):
         assert rows[0]["objective"] == pytest.approx(objective, rel=1e-9)
 
 
+@pytest.mark.parametrize("wild_value", [10**3, 10**5, 10**9])
+def test_one_wild_value_does_not_spoil_the_fit(spark, tmp_path, wild_value):
+    rows = [employee(i) for i in range(300)]
+    rows[:3] = [row | {"job_involvement": wild_value} for row in rows[:3]]
+    rows[0]["attrition"], rows[1]["attrition"], rows[2]["attrition"] = "Yes", "No", "No"
+    data_dir = write_tables(tmp_path, employees=rows)
+    train, _ = train_and_test(data_dir)
+    assert set(train[train.job_involvement == wild_value].label) == {0, 1}
+    _, best = brute_force.fit_logistic(
+        brute_force.encode(train, train, CLAMPED), train.label, False
+    )
+    fitted = training.fit_logistic_models(spark, data_dir).where("model = 'LR'")
+    assert fitted.first().objective == pytest.approx(best, rel=1e-6)
+
+
 def test_out_of_fold_scores_come_from_the_other_folds(spark, data_dir):
     rows = brute_force.split_rows(data_dir)
     expected = pd.concat(scores for _, scores in brute_force.out_of_fold(rows, CLAMPED, True))
