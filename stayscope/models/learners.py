@@ -40,8 +40,9 @@ class Logistic:
     """Minimises the weighted log loss plus half the sum of squared coefficients."""
 
     max_iterations: int = 2000
-    # Tight enough that the coefficients of rare categories converge as well.
-    tolerance: float = 1e-9
+    # Tight enough for the coefficients of rare categories. Any tighter, and the line search
+    # spends its passes on differences below the precision of a double.
+    tolerance: float = 1e-7
 
     def fit(
         self, examples: DataFrame, width: int, total_weight: float

@@ -45,8 +45,6 @@ def check_employees(table: DataFrame, expected_shape: tuple[int | None, int]) ->
     counts = table.agg(*named(figures)).first()
 
     missing = [name for name in EMPLOYEE_COLUMNS if name not in columns]
-    shape = (counts.n_rows, len(columns))
-    misfits = (wanted not in (None, n) for n, wanted in zip(shape, expected_shape, strict=True))
     nulls = {
         name: counts.n_rows - n_values
         for name, n_values in zip(columns, counts.n_values, strict=True)
@@ -54,12 +52,19 @@ def check_employees(table: DataFrame, expected_shape: tuple[int | None, int]) ->
     }
     return [
         Check("columns", len(missing), f"missing columns: {missing}"),
-        Check("shape", sum(misfits), f"shape is {shape}, expected {tuple(expected_shape)}"),
+        _check_shape((counts.n_rows, len(columns)), expected_shape),
         Check("nulls", sum(nulls.values()), f"nulls per column: {nulls}"),
         _check_target(table, counts),
     ]
 
 
+def _check_shape(shape: tuple[int, int], expected: tuple[int | None, int]) -> Check:
+    n_bad = sum(wanted not in (None, n) for n, wanted in zip(shape, expected, strict=True))
+    n_rows, n_columns = expected
+    wanted = f"({'any' if n_rows is None else n_rows}, {n_columns})"
+    return Check("shape", n_bad, f"shape is {shape}, expected {wanted}")
+
+
 def _check_target(table: DataFrame, counts: Row) -> Check:
     """Every label must be 'Yes' or 'No', and both must occur."""
     if TARGET not in table.columns:
