@@ -80,9 +80,10 @@ def fit_explainer(train: DataFrame, terms: Sequence[Term]) -> Explainer:
 
 
 def save_explainers(
-    spark: SparkSession, models: Sequence[LinearModel], explainers: Mapping[
-        str, Explainer
-    ], path: str
+    spark: SparkSession,
+    models: Sequence[LinearModel],
+    explainers: Mapping[str, Explainer],
+    path: str,
 ) -> None:
     """Write one row per model and term."""
     rows = []
@@ -118,6 +119,7 @@ def with_strongest(rows: DataFrame, explainer: Explainer, n_terms: int) -> DataF
     """
     each = explainer.attributions_sql
     sizes, positions = array_of(f"-abs({sql})" for sql in each), f"sequence(0, {len(each) - 1})"
+    # arrays_zip names the fields of its structs 0, 1 and 2.
     top = f"slice(sort_array(arrays_zip({sizes}, {positions}, {array_of(each)})), 1, {n_terms})"
     return rows.selectExpr("*", f"{top}.`1` AS top_positions", f"{top}.`2` AS top_attributions")
 
@@ -151,7 +153,8 @@ def ranked_terms(
         for term, mean in zip(explainer.terms, explainer.means, strict=True)
     )
     inputs = array_of(term.input_sql for term in explainer.terms)
-    value, attribution = "(inputs[position] - term.center) / term.spread", "top_attributions[place]"
+    value = "(inputs[position] - term.center) / term.spread"
+    attribution = "top_attributions[place]"
     return (
         with_strongest(rows, explainer, n_terms)
         .selectExpr(*keep, "top_positions", "top_attributions", f"{inputs} AS inputs")

@@ -23,16 +23,33 @@ from stayscope.threads import parallel_map
 # can be told only while the typical axis has a share far above it.
 _FLAT_SHARE = 1e-11
 _MIN_TYPICAL_SHARE = 1e-5
+# Rotating a row costs the square of its width.
+_MAX_ROTATED_WIDTH = 128
+
+# The solver stops once it makes less progress than its tolerance. Where some axis has so little
+# variance that the penalty outweighs the data, progress is slow and the tolerance must be tight.
+# Elsewhere a tight one only makes it search among differences below the precision of a double.
+_MIN_WEIGHTED_SHARE = 0.01
+_TIGHT_TOLERANCE = 1e-9
+_TOLERANCE = 1e-7
 
 _lapack_lock = threading.Lock()
 
 
-def _principal_axes(examples: DataFrame, width: int) -> PCAModel:
+def _principal_axes(examples: DataFrame, width: int) -> PCAModel | None:
+    """The features' principal axes; None if they would cost too much or cannot be trusted.
+
+    They cannot where wild values in one feature drown out the variance of the others.
+    """
+    if width > _MAX_ROTATED_WIDTH:
+        return None
     # Spark's pure-Java LAPACK works out its machine constants on first use. If two fits get there
     # at once, the constants come out wrong and every later decomposition in the JVM fails.
     with _lapack_lock:
         examples.sparkSession._jvm.dev.ludovic.netlib.lapack.LAPACK.getInstance().dlamch("epsilon")
-    return PCA(k=width, inputCol="features", outputCol="rotated").fit(examples)
+    rotation = PCA(k=width, inputCol="features", outputCol="rotated").fit(examples)
+    typical_share = np.median(rotation.explainedVariance.toArray())
+    return rotation if typical_share >= _MIN_TYPICAL_SHARE else None
 
 
 @dataclass(frozen=True)
@@ -40,9 +57,6 @@ class Logistic:
     """Minimises the weighted log loss plus half the sum of squared coefficients."""
 
     max_iterations: int = 2000
-    # Tight enough for the coefficients of rare categories. Any tighter, and the line search
-    # spends its passes on differences below the precision of a double.
-    tolerance: float = 1e-7
 
     def fit(
         self, examples: DataFrame, width: int, total_weight: float
@@ -52,24 +66,25 @@ class Logistic:
         Several features are nearly functions of others, which costs the solver some sixty passes
         over the data. Along the principal axes it needs about twelve. A rotation changes neither
         loss nor penalty, and the penalty keeps the optimum at zero along axes without variance,
-        so rotating back gives the very same coefficients. Where wild values in one feature drown
-        out the others' variance, the features are left as they are.
+        so rotating back gives the very same coefficients.
         """
         regression = LogisticRegression(
             weightCol="weight",
             maxIter=self.max_iterations,
-            tol=self.tolerance,
+            tol=_TIGHT_TOLERANCE,
             # Spark averages the loss, so the penalty is divided by the total weight to match.
             regParam=1 / total_weight,
             standardization=False,
         )
         rotation = _principal_axes(examples, width)
-        shares = np.nan_to_num(rotation.explainedVariance.toArray())
-        if np.median(shares) < _MIN_TYPICAL_SHARE:
+        if rotation is None:
             fitted = regression.fit(examples)
             return fitted.intercept, fitted.coefficients.toArray().tolist()
 
+        shares = rotation.explainedVariance.toArray()
         axes = np.flatnonzero(shares > _FLAT_SHARE).tolist()
+        if shares[axes].min() * total_weight >= _MIN_WEIGHTED_SHARE:
+            regression.setTol(_TOLERANCE)
         varying = VectorSlicer(inputCol="rotated", outputCol="varying", indices=axes)
         rotated = varying.transform(rotation.transform(examples))
         fitted = regression.setFeaturesCol("varying").fit(rotated)

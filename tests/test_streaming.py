@@ -1,6 +1,7 @@
 """Streams reach the same result however their input is cut up, reordered or interrupted."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -91,3 +92,9 @@ def test_rejected_lines_are_quarantined_with_their_status(spark, odd_dir, out):
     held = by_key(spark.read.parquet(f"{out}/quarantine"), "file_id", "line_no")
     assert len(held) == sum(row["n_rejected"] for row in figures)
     assert held[99, 1]["status"] == "missing_columns"
+
+
+def test_request_ids_are_remembered_on_disk_without_changing_the_session(spark, odd_dir, out):
+    JOBS["stream_score_profiles"](spark, odd_dir, out)
+    assert "RocksDBStateStoreProvider" in Path(out, "checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")

@@ -77,6 +77,15 @@ def test_one_wild_value_does_not_spoil_the_fit(spark, tmp_path, wild_value):
     assert fitted.first().objective == pytest.approx(best, rel=1e-6)
 
 
+def test_hundreds_of_categories_are_fitted_as_well(spark, tmp_path):
+    rows = [employee(i, department=f"Unit {i % 600}") for i in range(1500)]
+    data_dir = write_tables(tmp_path, employees=rows)
+    train, test = train_and_test(data_dir)
+    expected = brute_force.logistic_scores(pd.concat([train, test]), train, CLAMPED, True)
+    scored = probabilities(training.model_save_and_reload(spark, data_dir))
+    assert scored == pytest.approx(expected.to_dict(), **CLOSE)
+
+
 def test_out_of_fold_scores_come_from_the_other_folds(spark, data_dir):
     rows = brute_force.split_rows(data_dir)
     expected = pd.concat(scores for _, scores in brute_force.out_of_fold(rows, CLAMPED, True))
