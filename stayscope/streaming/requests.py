@@ -9,7 +9,14 @@ from stayscope.functions.sql import named
 from stayscope.models.linear import load_models, score_requests
 from stayscope.operators.requests import QUARANTINE_COLUMNS
 from stayscope.sources.workspace import output_folder
-from stayscope.streaming.runner import Pace, maintain_table, read_stream, run, state_on_disk
+from stayscope.streaming.runner import (
+    Pace,
+    maintain_table,
+    once_per_key,
+    read_stream,
+    run,
+    state_on_disk,
+)
 
 _RESULT = (
     "request_id",
@@ -42,7 +49,7 @@ def stream_score_profiles(
     """
     folder = output_folder(spark, data_dir, output_dir, "request_scores")
     scored = _scored(spark, data_dir, model_dir, pace)
-    results = scored.selectExpr(*_RESULT, *QUARANTINE_COLUMNS).dropDuplicates(["request_id"])
+    results = once_per_key(scored.selectExpr(*_RESULT, *QUARANTINE_COLUMNS), "request_id")
     path = f"{folder}/requests"
     writer = results.writeStream.format("parquet").partitionBy("outcome").option("path", path)
     with state_on_disk(spark):
@@ -60,11 +67,9 @@ def stream_daily_risk_tiers(
 ) -> DataFrame:
     """Keep ``daily_risk_tiers`` current: scored requests per UTC day, model and risk tier."""
     folder = output_folder(spark, data_dir, output_dir, "daily_risk_tiers")
+    accepted = _scored(spark, data_dir, model_dir, pace).where("status = 'ok'")
     daily = (
-        _scored(spark, data_dir, model_dir, pace)
-        .where("status = 'ok'")
-        .select(*_RESULT)
-        .dropDuplicates(["request_id"])
+        once_per_key(accepted.select(*_RESULT), "request_id")
         .groupBy(utc_day("requested_at").alias("request_day"), "model_tag", "risk_label")
         .agg(*named({"n_requests": "count(*)", "mean_probability": "avg(attrition_probability)"}))
     )

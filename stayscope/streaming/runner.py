@@ -7,6 +7,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -45,9 +47,24 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
+def once_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row for each value of an integer ``key``, however late its copies arrive.
+
+    On a stream, ``dropDuplicates`` combines nothing before its shuffle. Copies that lie near each
+    other are therefore thinned out first, or a flood of redeliveries would all go to one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts)
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+
+
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give streams started inside a RocksDB state store, unless the session names a provider.
+    """Start streams with a RocksDB state store, unless the session names a provider.
 
     The default store keeps all state on the heap, which cannot hold one entry per request.
     """

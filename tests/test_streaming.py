@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from stayscope.jobs import JOBS
 from stayscope.sources.versioned import VersionedTable
-from stayscope.streaming.runner import Pace
+from stayscope.streaming.runner import Pace, once_per_key
 from tests import sample_data
 from tests.helpers import assert_same_rows, by_key, records, run_sql, sql_of
 
@@ -87,6 +87,18 @@ def test_rejected_requests_are_quarantined_with_their_payload(spark, odd_dir, ou
     }
 
 
+def test_a_flood_of_redeliveries_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    flood = spark.range(0, 30_000, 1, 2).selectExpr("IF(id % 2 = 0, 0, id) AS id")
+    flood.write.parquet(f"{tmp_path}/flood")
+    unique = once_per_key(spark.readStream.schema(flood.schema).parquet(f"{tmp_path}/flood"), "id")
+    writer = unique.writeStream.option("checkpointLocation", f"{tmp_path}/progress")
+    query = writer.trigger(availableNow=True).start(f"{tmp_path}/unique")
+    query.awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/unique").count() == 15_001
+    (state,) = query.recentProgress[0]["stateOperators"]
+    assert state["customMetrics"]["numDroppedDuplicateRows"] < 10
+
+
 def test_rejected_lines_are_quarantined_with_their_status(spark, odd_dir, out):
     figures = records(JOBS["stream_extract_quality"](spark, odd_dir, out))
     held = by_key(spark.read.parquet(f"{out}/quarantine"), "file_id", "line_no")
