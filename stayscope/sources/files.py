@@ -54,3 +54,9 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder that this run made, with all that it holds."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)

@@ -6,7 +6,7 @@ import logging
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,10 @@ from stayscope.sources import files
 from stayscope.sources.artifacts import write_table
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Computes a table once and returns its stored copy.
+Keep = Callable[[DataFrame], DataFrame]
 
 _log = logging.getLogger(__name__)
 _setup_lock = threading.Lock()
@@ -66,6 +70,22 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, name))
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Keep]:
+    """Like ``stage``, for the steps of one computation: the tables are deleted when it ends.
+
+    A stored step never needs its shuffle files again, so these are freed as soon as it is written.
+    """
+    folder = new_folder(spark, "scratch")
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+        files.remove(spark, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a result on the executors for a short while; lost blocks are simply recomputed."""
