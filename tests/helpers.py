@@ -50,6 +50,11 @@ def read_csv_folder(path):
     return pd.concat(frame for frame in map(pd.read_csv, parts) if len(frame))
 
 
+def stop(*_):
+    """Stands in for the step that commits a write."""
+    raise OSError("stopped before the commit")
+
+
 def _same(actual, expected):
     if isinstance(actual, list) and isinstance(expected, list):
         return len(actual) == len(expected) and all(map(_same, actual, expected))
