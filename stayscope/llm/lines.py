@@ -70,7 +70,7 @@ def remove_duplicate_lines(
             "struct(place.line_no, match.doc.doc_id AS match_doc_id, "
             "match.line_no AS match_line_no, distance)"
         )
-        removed = F.sort_array(F.collect_list(removal)).alias("removed")
+        removed = F.sort_array(F.collect_set(removal)).alias("removed")
         removals = stage(matches.groupBy("place.doc").agg(removed), "duplicate-lines")
     return with_decisions(docs, key, removals, _without_lines)
 
