@@ -2,6 +2,9 @@
 
 ``from_csv`` needs one fixed schema and closes open quotes silently, so it can neither match
 fields to a per-file header nor notice a line that was cut off.
+
+A quote opens quotes only as a field's first character; inside them a doubled one stands for one.
+Any other quote is plain text, and what follows a closing quote belongs to the same field.
 """
 
 from __future__ import annotations
@@ -9,19 +12,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A field is either in double quotes, with inner quotes doubled, or free of quotes and commas.
 # The possessive quantifiers keep matching linear and off the stack for very long fields.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = F.regexp_extract(field, f'"({_INSIDE_QUOTES})', 1)
+    rest = F.substr(field, F.length(inner) + 3)
+    unquoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def csv_fields(record: Column) -> Column:
-    """The record's fields as an array, untrimmed; null if a quote is open or misplaced."""
+    """The record's fields as an array, untrimmed; null if a quote stays open."""
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
     return F.when(~record.contains('"'), F.split(record, ",")).when(
         record.rlike(_RECORD), F.transform(quoted_fields, _unquote)

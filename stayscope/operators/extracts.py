@@ -22,6 +22,8 @@ RECORD_VERSION_TYPE = "struct<exported_at: timestamp, file_id: bigint, line_no:
 OUTCOME = "IF(status = 'ok', 'accepted', 'quarantined')"
 
 _NUMBER_COLUMNS = [name for name, kind in EMPLOYEE_TYPES.items() if kind == "bigint"]
+HAS_BAD_NUMBER = " OR ".join(["NOT only_digits", *(f"{name} IS NULL" for name in _NUMBER_COLUMNS)])
+
 _MANIFEST_ROW_BYTES = 256
 _LINES_PER_BLOCK = 50_000
 
@@ -67,42 +69,48 @@ def records_of(lines: DataFrame) -> DataFrame:
     return lines.where("line_text <> ''")
 
 
-def _split_lines(lines: DataFrame, files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def _split_lines(
+    lines: DataFrame, files: DataFrame, carry: Sequence[str] = (), only_listed: bool = False
+) -> DataFrame:
     manifest = header_layouts(files).select("file_id", "n_columns", "positions", *carry)
-    matched = join_manifest(records_of(spread(lines, "file_id", "line_no")), manifest, "left")
+    records = records_of(spread(lines, "file_id", "line_no"))
+    matched = join_manifest(records, manifest, "inner" if only_listed else "left")
     return matched.withColumn("fields", csv_fields(F.col("line_text")))
 
 
-def parse_lines(lines: DataFrame, files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per non-empty line, with its ``status`` and the manifest columns in ``carry``.
+def typed_fields(split: DataFrame) -> DataFrame:
+    """Add the employee columns, picked from ``fields`` by ``positions``, and their raw ``texts``.
 
-    Lines with status 'ok' have the typed employee columns; the others keep their ``line_text``.
+    ``HAS_BAD_NUMBER`` tells on the result whether all the numbers can be trusted.
     """
-    line = ["file_id", "line_no", *carry]
-    texts = (
-        _split_lines(lines, files, carry)
-        .selectExpr(
-            *line,
-            "line_text",
-            "size(fields) <=> n_columns AS fits_header",
-            "transform(positions, position -> get(fields, position)) AS texts",
-        )
-        .selectExpr("*", *(f"get(texts, {i}) AS {name}" for i, name in enumerate(EMPLOYEE_COLUMNS)))
-    )
+    texts = split.selectExpr(
+        "*", "transform(positions, position -> get(fields, position)) AS texts"
+    ).selectExpr("*", *(f"get(texts, {i}) AS {name}" for i, name in enumerate(EMPLOYEE_COLUMNS)))
     # A cast alone would let through padding and a plus sign.
     only_digits = rf"concat({', '.join(_NUMBER_COLUMNS)}) RLIKE r'\A[-0-9]*+\z'"
-    typed = texts.selectExpr(
+    return texts.selectExpr(
         *(name for name in texts.columns if name not in _NUMBER_COLUMNS),
         f"{only_digits} AS only_digits",
         *(f"try_cast({name} AS bigint) AS {name}" for name in _NUMBER_COLUMNS),
     )
-    any_uncast = " OR ".join(f"{name} IS NULL" for name in _NUMBER_COLUMNS)
+
+
+def parse_lines(
+    lines: DataFrame, files: DataFrame, carry: Sequence[str] = (), only_listed: bool = False
+) -> DataFrame:
+    """One row per non-empty line, with its ``status`` and the manifest columns in ``carry``.
+
+    Lines with status 'ok' have the typed employee columns; the others keep their ``line_text``.
+    With ``only_listed``, lines whose file is not in ``files`` are skipped instead of rejected.
+    """
+    line = ["file_id", "line_no", *carry]
+    typed = typed_fields(_split_lines(lines, files, carry, only_listed))
     status = first_match(
         [
             ("texts IS NULL", "'missing_columns'"),
-            ("NOT fits_header", "'bad_shape'"),
+            ("NOT size(fields) <=> n_columns", "'bad_shape'"),
             ("array_contains(texts, '')", "'missing_value'"),
-            (f"NOT only_digits OR {any_uncast}", "'bad_number'"),
+            (HAS_BAD_NUMBER, "'bad_number'"),
             (f"NOT {HAS_LABEL}", "'bad_target'"),
         ],
         otherwise="'ok'",

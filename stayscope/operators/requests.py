@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,11 +44,12 @@ def with_profiles(requests: DataFrame) -> DataFrame:
     exactly one complete JSON object.
     """
     # from_json ignores whatever follows the first value. Inside an array, and followed by a
-    # second element, the payload has to be read to its end.
-    wrapped = F.concat(F.lit("["), "payload", F.lit(",{}]"))
+    # second element that no payload can guess, the payload has to be read to its end.
+    field, token = CATEGORICAL_COLUMNS[0], secrets.token_hex()
+    wrapped = F.concat(F.lit("["), "payload", F.lit(f',{{"{field}": "{token}"}}]'))
     parsed = F.from_json(wrapped, f"array<struct<{PAYLOAD_SCHEMA}>>", _STRICT_JSON)
     # The generator also keeps later filters from being pushed down and parsing once per field.
-    profile = "inline_outer(IF(size(parsed) = 2, slice(parsed, 1, 1), NULL))"
+    profile = f"inline_outer(IF(get(parsed, 1).{field} = '{token}', slice(parsed, 1, 1), NULL))"
     return (
         requests.withColumn("parsed", parsed)
         .selectExpr(*requests.columns, profile)

@@ -11,9 +11,10 @@ from stayscope.errors import ValidationError
 from stayscope.functions.features import HAS_LABEL, HAS_LEFT, HAS_STAYED
 from stayscope.functions.sql import array_of, identifier, named
 from stayscope.schema import EMPLOYEE_COLUMNS, TARGET
+from stayscope.sources.artifacts import write_table
 from stayscope.sources.tables import small_frame
 
-_NAMED_VALUES = 20
+_EXAMPLES = 20
 _REPORT_SCHEMA = (
     "check_no int, check_name string, n_bad bigint, passed boolean, "
     "is_first_failure boolean, detail string"
@@ -29,10 +30,13 @@ class Check:
     detail: str
 
 
-def check_employees(table: DataFrame, expected_shape: tuple[int | None, int]) -> list[Check]:
+def check_employees(
+    table: DataFrame, expected_shape: tuple[int | None, int], labels_path: str
+) -> list[Check]:
     """Run all four checks, in order, on a table with any columns.
 
-    ``expected_shape`` is rows by columns; None stands for any number of rows.
+    ``expected_shape`` is rows by columns; None stands for any number of rows. Every unexpected
+    label is written to ``labels_path`` with its number of rows.
     """
     columns = table.columns
     figures = {
@@ -54,7 +58,7 @@ def check_employees(table: DataFrame, expected_shape: tuple[int | None, int]) ->
         Check("columns", len(missing), f"missing columns: {missing}"),
         _check_shape((counts.n_rows, len(columns)), expected_shape),
         Check("nulls", sum(nulls.values()), f"nulls per column: {nulls}"),
-        _check_target(table, counts),
+        _check_target(table, counts, labels_path),
     ]
 
 
@@ -65,16 +69,16 @@ def _check_shape(shape: tuple[int, int], expected: tuple[int | None, int]) -> Ch
     return Check("shape", n_bad, f"shape is {shape}, expected {wanted}")
 
 
-def _check_target(table: DataFrame, counts: Row) -> Check:
+def _check_target(table: DataFrame, counts: Row, labels_path: str) -> Check:
     """Every label must be 'Yes' or 'No', and both must occur."""
     if TARGET not in table.columns:
         return Check("target", counts.n_rows + 2, f"there is no column {TARGET}")
     n_odd = counts.n_rows - counts.n_yes - counts.n_no
     absent = [label for label, n in (("Yes", counts.n_yes), ("No", counts.n_no)) if n == 0]
-    odd = table.where(f"({HAS_LABEL}) IS NOT TRUE").select(TARGET).distinct().orderBy(TARGET)
-    examples = [value for (value,) in odd.take(_NAMED_VALUES + 1)] if n_odd else []
-    more = " and more" if len(examples) > _NAMED_VALUES else ""
-    detail = f"unexpected values: {examples[:_NAMED_VALUES]}{more}; never seen: {absent}"
+    odd = table.where(f"({HAS_LABEL}) IS NOT TRUE" if n_odd else "FALSE").groupBy(TARGET)
+    listed = write_table(odd.agg(*named({"n_rows": "count(*)"})), labels_path)
+    examples = [row[TARGET] for row in listed.orderBy(TARGET).take(_EXAMPLES)]
+    detail = f"unexpected values such as {examples}, all in {labels_path}; never seen: {absent}"
     return Check("target", n_odd + len(absent), detail)
 
 

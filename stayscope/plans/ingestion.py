@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.errors import ValidationError
-from stayscope.functions.sql import first_match, identifier
-from stayscope.operators import extracts, validation
-from stayscope.operators.joins import merge_rows
+from stayscope.functions.sql import first_match
+from stayscope.operators import csv_records, exports, extracts, validation
+from stayscope.operators.deliveries import merge_deliveries
 from stayscope.schema import EMPLOYEE_COLUMNS, EMPLOYEE_TYPES, ID, ddl
 from stayscope.sources import files
-from stayscope.sources.artifacts import csv_header, read_csv, write_csv, write_table
-from stayscope.sources.tables import read_employees, read_extracts, read_unchecked, table_path
-from stayscope.sources.versioned import VersionedTable
-from stayscope.sources.workspace import checkpoint, output_folder, stage
-from stayscope.threads import in_parallel
+from stayscope.sources.artifacts import read_csv, write_csv, write_table
+from stayscope.sources.ranged import RangedTable
+from stayscope.sources.tables import (
+    read_employees,
+    read_extracts,
+    read_table,
+    read_unchecked,
+    table_path,
+)
+from stayscope.sources.workspace import checkpoint, output_folder, scratch
 
 EXPECTED_SHAPE = (10_000, len(EMPLOYEE_COLUMNS))
 
@@ -30,16 +35,19 @@ _STORED_EMPLOYEE_TYPES = {
 def validate_employee_table(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     *,
     expected_shape: tuple[int, int] = EXPECTED_SHAPE,
     strict: bool = False,
 ) -> DataFrame:
     """Check the employee table's columns, shape, nulls and labels, and report on all four.
 
-    With ``strict`` the first failed check raises instead.
+    Writes every label other than 'Yes' and 'No' to ``unexpected_labels``, with its number of rows.
+    With ``strict`` the first failed check raises instead of being reported.
     """
+    folder = output_folder(spark, data_dir, output_dir, "validate_employees")
     table = read_unchecked(spark, data_dir, "employees")
-    checks = validation.check_employees(table, expected_shape)
+    checks = validation.check_employees(table, expected_shape, f"{folder}/unexpected_labels")
     if strict:
         validation.enforce(checks)
     return validation.check_report(spark, checks)
@@ -50,25 +58,48 @@ def import_employee_csv(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    file_name: str = "employees.csv",
+    csv_path: str | None = None,
     expected_rows: int | None = None,
-    strict: bool = True,
+    strict: bool = False,
 ) -> DataFrame:
-    """Check an HR system's CSV export and store it as the ``employees`` table of a data folder.
+    """Check each CSV export of another HR system as a whole, and store it as a typed table.
+
+    Header names may be in any order and case, with any line endings. The checks are columns, shape,
+    nulls, target and numbers; ``verdicts`` has the first that each export fails and what is wrong.
+    With ``strict`` a rejected export stops the job before any record is stored.
 
-    Header names may be in any order and case. Returns the report of ``validate_employee_table``;
-    with ``strict`` a failed check raises before anything is written.
+    The exports are the blocks in ``employee_exports``, and each passing one is stored as
+    ``exports/export_id=<id>``. Given a ``csv_path``, that file is the only export, and is stored as
+    the ``employees`` table that makes the output a data folder. Returns the stored records, and
+    one row with its ``failed_check`` for every rejected export.
     """
     folder = output_folder(spark, data_dir, output_dir, "imported")
-    path = f"{data_dir}/{file_name}"
-    names = [name.lower() for name in csv_header(spark, path)]
-    schema = ddl({identifier(name): EMPLOYEE_TYPES.get(name, "string") for name in names})
-    table = read_csv(spark, path, schema, foreign=True)
-    checks = validation.check_employees(table, (expected_rows, len(EMPLOYEE_COLUMNS)))
-    if strict:
-        validation.enforce(checks)
-    write_table(table, table_path(folder, "employees"))
-    return validation.check_report(spark, checks)
+    if csv_path is None:
+        blocks = read_table(spark, data_dir, "employee_exports")
+        per_stretch = csv_records.BLOCKS_PER_STRETCH
+    else:
+        blocks = csv_records.file_blocks(spark, csv_path, export_id=1)
+        per_stretch = csv_records.LINES_PER_STRETCH
+    with scratch(spark) as keep:
+        records = csv_records.split_records(blocks, keep, per_stretch)
+        layouts = keep(exports.export_layouts(records))
+        typed = keep(exports.typed_records(records, layouts))
+        listed = spark.range(1, 2) if csv_path else blocks.select("export_id").distinct()
+        verdicts = exports.export_verdicts(listed.toDF("export_id"), layouts, typed, expected_rows)
+        rejected = write_table(verdicts, f"{folder}/verdicts").where("failed_check IS NOT NULL")
+        first = rejected.orderBy("export_id").first()
+        if strict and first:
+            raise ValidationError(
+                f"Export {first.export_id} failed check '{first.failed_check}': {first.detail}"
+            )
+        passing = typed.join(rejected, "export_id", "anti").select("export_id", *EMPLOYEE_COLUMNS)
+        if csv_path is None or first:
+            stored = write_table(passing, f"{folder}/exports", partition_by=["export_id"])
+        else:
+            stored = write_table(passing.drop("export_id"), table_path(folder, "employees"))
+            stored = stored.selectExpr("1L AS export_id", "*")
+    failed = rejected.select("export_id", "failed_check")
+    return failed.unionByName(stored, allowMissingColumns=True)
 
 
 def employee_csv_round_trip(
@@ -120,23 +151,27 @@ def upsert_employee_snapshot(
 ) -> DataFrame:
     """Merge the delivered extracts into the stored table, so each employee has their latest record.
 
-    The first run creates ``employees`` from the snapshot. Every run that brings a newer record
-    commits a new version of it, so files may come in any order, in several runs, or twice.
+    The first run creates ``employees`` from the snapshot. Every run that brings new files parses
+    only those and commits a new version, so files may come in any order, in several runs, or twice.
     Rejected lines collect in ``quarantine``. ``change`` compares a record with the snapshot.
     """
     folder = output_folder(spark, data_dir, output_dir, "employee_snapshot")
-    table = VersionedTable(spark, f"{folder}/employees", _STORED_EMPLOYEE_TYPES)
-    lines, manifest = read_extracts(spark, data_dir)
-    parsed, _ = in_parallel(
-        spark,
-        lambda: stage(extracts.parse_lines(lines, manifest, ["exported_at"]), "lines"),
-        lambda: _create_from_snapshot(table, data_dir),
-    )
-    in_parallel(
-        spark,
-        lambda: _add_to_quarantine(extracts.rejected_lines(parsed), f"{folder}/quarantine"),
-        lambda: _merge_records(table, extracts.latest_records(parsed, list(_RECORD_TYPES))),
-    )
+    table = RangedTable(spark, f"{folder}/employees", _STORED_EMPLOYEE_TYPES)
+    extras = (name for name in table.types if name not in EMPLOYEE_TYPES)
+    blanks = (f"CAST(NULL AS {table.types[name]}) AS {name}" for name in extras)
+    table.create(read_employees(spark, data_dir).selectExpr("*", *blanks))
+
+    def accepted_records(parsed: DataFrame) -> DataFrame:
+        _add_to_quarantine(extracts.rejected_lines(parsed), f"{folder}/quarantine")
+        return extracts.latest_records(parsed, list(_RECORD_TYPES))
+
+    from_snapshot = f"stored.{ID} IS NOT NULL AND stored.record_version IS NULL"
+    stored_record = f"struct({', '.join(f'stored.{name}' for name in _RECORD_TYPES)})"
+    resolve = {
+        **{name: f"update.{name}" for name in (*_RECORD_TYPES, "record_version")},
+        "snapshot_record": f"IF({from_snapshot}, {stored_record}, stored.snapshot_record)",
+    }
+    merge_deliveries(table, *read_extracts(spark, data_dir), accepted_records, resolve)
     change = first_match(
         [
             ("record_version IS NULL", "'unchanged'"),
@@ -150,27 +185,6 @@ def upsert_employee_snapshot(
     )
 
 
-def _create_from_snapshot(table: VersionedTable, data_dir: str) -> None:
-    if table.latest_version() is None:
-        extras = (name for name in table.types if name not in EMPLOYEE_TYPES)
-        blanks = (f"CAST(NULL AS {table.types[name]}) AS {name}" for name in extras)
-        table.commit(read_employees(table.spark, data_dir).selectExpr("*", *blanks), 0)
-
-
-def _merge_records(table: VersionedTable, records: DataFrame) -> None:
-    version = table.latest_version()
-    stored = table.read(version)
-    updates = checkpoint(extracts.newer_records(records, stored))
-    if n_updates := updates.count():
-        from_snapshot = f"stored.{ID} IS NOT NULL AND stored.record_version IS NULL"
-        stored_record = f"struct({', '.join(f'stored.{name}' for name in _RECORD_TYPES)})"
-        resolve = {
-            **{name: f"update.{name}" for name in (*_RECORD_TYPES, "record_version")},
-            "snapshot_record": f"IF({from_snapshot}, {stored_record}, stored.snapshot_record)",
-        }
-        table.commit(merge_rows(stored, updates, n_updates, ID, resolve), version + 1)
-
-
 def _add_to_quarantine(rejected: DataFrame, path: str) -> None:
     """Append the lines that are not there yet, so that a rerun adds none."""
     spark = rejected.sparkSession

@@ -5,13 +5,15 @@ from stayscope.schema import EMPLOYEE_COLUMNS, EMPLOYEE_TYPES
 _NAMES = list(EMPLOYEE_COLUMNS)
 _NUMBER_NAMES = [name for name, kind in EMPLOYEE_TYPES.items() if kind == "bigint"]
 _COLUMNS = ", ".join(_NAMES)
-_FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
+_QUOTED = '"((?:[^"]|"")*)"'
+_FIELD = f'(?:{_QUOTED})?(?:[^",][^,]*)?'
 
 
 def _fields(record: str) -> str:
     return f"""
     CASE WHEN regexp_full_match({record}, '{_FIELD}(?:,{_FIELD})*') THEN [
-        CASE WHEN starts_with(f, '"') THEN replace(f[2:-2], '""', '"') ELSE f END
+        replace(regexp_extract(f, '^{_QUOTED}', 1), '""', '"')
+            || regexp_replace(f, '^{_QUOTED}', '')
         FOR f IN regexp_extract_all(',' || {record}, ',({_FIELD})', 1)
     ] END"""
 

@@ -114,6 +114,7 @@ TABLE_TYPES: dict[str, Mapping[str, str]] = {
         "received_at": "timestamp",
     },
     "extract_lines": {"file_id": "bigint", "line_no": "bigint", "line_text": "string"},
+    "employee_exports": {"export_id": "bigint", "block_no": "bigint", "block_text": "string"},
     "predictions": {
         "config_id": "bigint",
         "employee_id": "bigint",

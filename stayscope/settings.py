@@ -1,4 +1,8 @@
-"""Size limits that decide between two equivalent plans, read from the Spark session."""
+"""Size limits, read from the Spark session.
+
+They change how work is divided and not its result. The exception is the cell size of the neighbour
+search, which is approximate: its result may change, within the accuracy that it audits.
+"""
 
 from __future__ import annotations
 
@@ -24,6 +28,9 @@ GROUP_ROWS = Limit("spark.stayscope.groupRows", 500_000)
 # The most slices to cut into. It bounds the table of slice totals, which does go through one task.
 MAX_SLICES = Limit("spark.stayscope.maxSlices", 50_000)
 
+# The rows per id range of a stored table. A merge rewrites the ranges that it touches.
+RANGE_ROWS = Limit("spark.stayscope.rangeRows", 1_000_000)
+
 # The largest measured size at which a join side is broadcast instead of shuffled.
 BROADCAST_BYTES = Limit("spark.stayscope.broadcastBytes", 64 * 1024 * 1024)
 

@@ -15,16 +15,16 @@ from pyspark.sql.types import StructType
 from stayscope.sources import files
 from stayscope.threads import parallel_map
 
-# Commas between fields, inner quotes doubled, nothing trimmed.
+# Commas between fields, inner quotes doubled, nothing trimmed. With the line ending fixed, a
+# carriage return inside a value is left alone.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "lineSep": "\n",
 }
-# With the line ending fixed, a carriage return inside a value is left alone.
-_OWN_CSV_DIALECT = {**_CSV_DIALECT, "lineSep": "\n"}
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -52,27 +52,15 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str, what:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write CSV files with a header. A null is an empty field; an empty string is ``""``."""
-    rows.write.mode("overwrite").options(**_OWN_CSV_DIALECT).csv(path)
+    rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
 
 
-def csv_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of a CSV file, or of the first file in a folder."""
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read what ``write_csv`` wrote; the header must name the schema's columns, in order."""
     files.require(spark, path, "CSV data")
-    return spark.read.options(**_CSV_DIALECT).csv(path).columns
-
-
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, *, foreign: bool = False
-) -> DataFrame:
-    """Read CSV files whose header must name the schema's columns, in order.
-
-    ``foreign`` files, which ``write_csv`` did not write, may use any kind of line ending.
-    """
-    files.require(spark, path, "CSV data")
-    dialect = _CSV_DIALECT if foreign else _OWN_CSV_DIALECT
     return (
         spark.read.schema(schema)
-        .options(**dialect, multiLine=True, enforceSchema=False, mode="FAILFAST")
+        .options(**_CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
         # Spark reads an empty field as null whatever the null marker is, but with the default
         # marker it does the same to "". One that occurs nowhere keeps empty strings apart.
         .option("nullValue", uuid.uuid4().hex)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -56,7 +59,26 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def remove(spark: SparkSession, folder: str) -> None:
-    """Delete a scratch folder that this run made, with all that it holds."""
+def write_small(spark: SparkSession, path: str, text: str) -> None:
+    """Write a file of bookkeeping that is too small to be worth a Spark job."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_small(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder with a unique name inside ``parent``, which is deleted again on leaving."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, folder)
-    file_system.delete(location, True)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)

@@ -1,0 +1,79 @@
+"""A versioned table of employees in which a new version rewrites only the ids near a change.
+
+The ids are cut into ranges when the table is created. A version holds the ranges that it changed,
+and a manifest that says which version holds each range. Files are never changed once written.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+
+from stayscope.schema import ID, ddl
+from stayscope.settings import MAX_SLICES, RANGE_ROWS
+from stayscope.sources import files
+from stayscope.sources.artifacts import write_table
+from stayscope.sources.tables import small_frame
+from stayscope.sources.versioned import Versions
+
+_RANGE = "id_range"
+
+
+@dataclass(frozen=True)
+class RangedTable(Versions):
+    """One row per employee; rows are added and replaced, but never deleted."""
+
+    types: Mapping[str, str]
+
+    def create(self, rows: DataFrame) -> None:
+        """Write version 0, unless it exists, with ranges that hold about as many rows each."""
+        if self.has(0):
+            return
+        wanted = math.ceil(rows.count() / RANGE_ROWS.of(self.spark))
+        n_ranges = min(wanted, MAX_SLICES.of(self.spark))
+        ranks = [i / n_ranges for i in range(1, n_ranges)]
+        cuts = rows.approxQuantile(ID, ranks, relativeError=0.25 / n_ranges) if ranks else []
+        self._write(rows, 0, {"cuts": sorted({0.0, *cuts}), "held_by": {}})
+
+    def read(self, version: int, near: DataFrame | None = None) -> DataFrame:
+        """All rows of a version, or only the ranges into which the ids of ``near`` fall."""
+        manifest = self._manifest(version)
+        held_by = manifest["held_by"]
+        if near is not None:
+            ranges = _with_range(near.select(ID), manifest["cuts"]).select(_RANGE).distinct()
+            touched = {f"{_RANGE}={number}" for (number,) in ranges.collect()}
+            held_by = {name: holder for name, holder in held_by.items() if name in touched}
+        if not held_by:
+            return small_frame(self.spark, [], ddl(self.types))
+        paths = (f"{self.folder(holder)}/rows/{name}" for name, holder in held_by.items())
+        return self.spark.read.schema(ddl(self.types)).parquet(*paths)
+
+    def read_latest(self) -> DataFrame:
+        return self.read(self.latest_version())
+
+    def commit(self, ranges: DataFrame, version: int) -> None:
+        """Write a version, unless it exists, in which these whole ``ranges`` replace the old."""
+        if not self.has(version):
+            self._write(ranges, version, self._manifest(version - 1))
+
+    def _write(self, rows: DataFrame, version: int, manifest: dict) -> None:
+        path = f"{self.folder(version)}/rows"
+        write_table(_with_range(rows.selectExpr(*self.types), manifest["cuts"]), path, [_RANGE])
+        written = (name for name in files.child_names(self.spark, path) if name.startswith(_RANGE))
+        manifest["held_by"] |= dict.fromkeys(written, version)
+        files.write_small(self.spark, f"{self.folder(version)}/manifest.json", json.dumps(manifest))
+        self.seal(version)
+
+    def _manifest(self, version: int) -> dict:
+        return json.loads(files.read_small(self.spark, f"{self.folder(version)}/manifest.json"))
+
+
+def _with_range(rows: DataFrame, cuts: list[float]) -> DataFrame:
+    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=ID, outputCol=_RANGE)
+    numbered = ranges.transform(rows)
+    return numbered.selectExpr(*rows.columns, f"INT({_RANGE}) AS {_RANGE}")

@@ -1,4 +1,4 @@
-"""A Parquet table that can be replaced while it is being read."""
+"""Tables that can be replaced while they are being read."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ _COMMIT_MARKER = "_COMMITTED"
 
 
 @dataclass(frozen=True)
-class VersionedTable:
+class Versions:
     """Numbered folders under one path, of which readers see only the completely written ones.
 
     A write that stops halfway leaves the version before it readable, and can simply be repeated.
@@ -26,41 +26,46 @@ class VersionedTable:
 
     spark: SparkSession
     path: str
-    types: Mapping[str, str]
+
+    def folder(self, version: int) -> str:
+        return f"{self.path}/version={version}"
 
     def has(self, version: int) -> bool:
-        return files.exists(self.spark, f"{self._folder(version)}/{_COMMIT_MARKER}")
+        return files.exists(self.spark, f"{self.folder(version)}/{_COMMIT_MARKER}")
+
+    def seal(self, version: int) -> None:
+        """Make a version visible, once all of it is written."""
+        files.touch(self.spark, f"{self.folder(version)}/{_COMMIT_MARKER}")
 
     def latest_version(self) -> int | None:
-        """The highest committed version, or None for a table that was never written."""
+        """The highest committed version, or None if nothing was ever written."""
         found = map(_VERSION_FOLDER.fullmatch, files.child_names(self.spark, self.path))
         started = sorted((int(match[1]) for match in found if match), reverse=True)
         return next(filter(self.has, started), None)
 
-    def read(self, version: int) -> DataFrame:
-        return self.spark.read.schema(ddl(self.types)).parquet(self._folder(version))
+    def next_version(self) -> int:
+        latest = self.latest_version()
+        return 0 if latest is None else latest + 1
+
+
+@dataclass(frozen=True)
+class VersionedTable(Versions):
+    """Versions that are each one Parquet table."""
+
+    types: Mapping[str, str]
+
+    def read(self, *versions: int) -> DataFrame:
+        return self.spark.read.schema(ddl(self.types)).parquet(*map(self.folder, versions))
 
     def read_latest(self) -> DataFrame:
         """The current content; empty for a table that was never written."""
         version = self.latest_version()
-        return self._empty() if version is None else self.read(version)
-
-    def read_all_before(self, version: int) -> DataFrame:
-        """The rows of every earlier version, for a table whose versions are increments."""
-        if not files.exists(self.spark, self.path):
-            return self._empty()
-        every = self.spark.read.schema(f"{ddl(self.types)}, version bigint").parquet(self.path)
-        return every.where(f"version < {version}").drop("version")
+        if version is None:
+            return small_frame(self.spark, [], ddl(self.types))
+        return self.read(version)
 
     def commit(self, rows: DataFrame, version: int) -> None:
         """Write a version, unless it is already committed, as after a replayed micro-batch."""
-        if self.has(version):
-            return
-        rows.selectExpr(*self.types).write.mode("overwrite").parquet(self._folder(version))
-        files.touch(self.spark, f"{self._folder(version)}/{_COMMIT_MARKER}")
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
-
-    def _empty(self) -> DataFrame:
-        return small_frame(self.spark, [], ddl(self.types))
+        if not self.has(version):
+            rows.selectExpr(*self.types).write.mode("overwrite").parquet(self.folder(version))
+            self.seal(version)

@@ -76,14 +76,13 @@ def scratch(spark: SparkSession) -> Iterator[Keep]:
 
     A stored step never needs its shuffle files again, so these are freed as soon as it is written.
     """
-    folder = new_folder(spark, "scratch")
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
+        with files.temporary_folder(spark, f"{shared_folder(spark)}/stayscope") as folder:
+            yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
-        files.remove(spark, folder)
 
 
 @contextmanager

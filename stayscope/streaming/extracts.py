@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from stayscope.functions.features import HAS_LEFT, IMPOSSIBLE_TENURE
 from stayscope.functions.sql import named
 from stayscope.operators import extracts
-from stayscope.operators.joins import KEY_ROW_BYTES, broadcast_if_small, latest_per_key
+from stayscope.operators.joins import KEY_ROW_BYTES, broadcast_if_small, merge_rows
 from stayscope.operators.segments import ATTRITION_RATE
 from stayscope.schema import ID, TARGET
+from stayscope.sources.ranged import RangedTable
 from stayscope.sources.tables import read_employees, read_table
 from stayscope.sources.versioned import VersionedTable
-from stayscope.sources.workspace import cached, output_folder
+from stayscope.sources.workspace import cached, output_folder, scratch
 from stayscope.streaming.runner import Pace, read_stream, run
 
 UNKNOWN_SITE = "(unknown)"
@@ -101,28 +102,32 @@ def stream_department_attrition(
 ) -> DataFrame:
     """Keep ``department_attrition`` current as employees join, move or leave.
 
-    ``records`` gains each batch's newer records; with the snapshot it gives everyone's latest.
-    A batch moves the counts by the difference it makes, so it writes and shuffles only the
-    employees that it mentions, however large the workforce is.
+    ``records`` holds everyone's latest record, in ranges of ids. A batch reads and rewrites only
+    the ranges that it mentions and moves the counts by the difference it makes, so its cost does
+    not grow with the batches before it.
     """
     folder = output_folder(spark, data_dir, output_dir, "department_attrition")
     rates = VersionedTable(spark, f"{folder}/department_attrition", _DEPARTMENT_TYPES)
-    records = VersionedTable(spark, f"{folder}/records", _RECORD_TYPES)
-    snapshot = read_employees(spark, data_dir).select(ID, "department", TARGET)
+    records = RangedTable(spark, f"{folder}/records", _RECORD_TYPES)
+    unversioned = f"CAST(NULL AS {extracts.RECORD_VERSION_TYPE}) AS record_version"
+    snapshot = read_employees(spark, data_dir).selectExpr(ID, unversioned, "department", TARGET)
+    records.create(snapshot)
+    take_update = {name: f"update.{name}" for name in _RECORD_TYPES}
 
     def add_batch(lines: DataFrame, batch_id: int) -> None:
         manifest = read_table(lines.sparkSession, data_dir, "extract_files")
         parsed = extracts.parse_lines(lines, manifest, ["exported_at"])
-        known = records.read_all_before(batch_id).unionByName(snapshot, allowMissingColumns=True)
-        with cached(extracts.latest_records(parsed, ["department", TARGET])) as arrived:
-            mentioned = broadcast_if_small(arrived.select(ID), arrived.count() * KEY_ROW_BYTES)
-            before = latest_per_key(known.join(mentioned, ID, "semi"), ID, "record_version")
-            with cached(before):
-                after = latest_per_key(before.unionByName(arrived), ID, "record_version")
-                earlier = rates.read(batch_id - 1) if batch_id else _department_counts(snapshot)
-                changes = [_department_counts(after), _department_counts(before, sign=-1)]
-                records.commit(extracts.newer_records(arrived, before), batch_id)
-                rates.commit(_department_rates([*changes, earlier]), batch_id)
+        with scratch(lines.sparkSession) as keep:
+            arrived = keep(extracts.latest_records(parsed, ["department", TARGET]))
+            stored = records.read(batch_id, near=arrived)
+            newer = keep(extracts.newer_records(arrived, stored))
+            n_newer = newer.count()
+            mentioned = broadcast_if_small(newer.select(ID), n_newer * KEY_ROW_BYTES)
+            replaced = stored.join(mentioned, ID, "semi")
+            earlier = rates.read(batch_id - 1) if batch_id else _department_counts(snapshot)
+            changes = [_department_counts(newer), _department_counts(replaced, sign=-1)]
+            records.commit(merge_rows(stored, newer, n_newer, ID, take_update), batch_id + 1)
+            rates.commit(_department_rates([*changes, earlier]), batch_id)
 
     lines = read_stream(spark, data_dir, "extract_lines", pace)
     run(lines.writeStream.foreachBatch(add_batch), folder, pace)

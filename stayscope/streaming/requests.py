@@ -49,7 +49,7 @@ def stream_score_profiles(
     """
     folder = output_folder(spark, data_dir, output_dir, "request_scores")
     scored = _scored(spark, data_dir, model_dir, pace)
-    results = once_per_key(scored.selectExpr(*_RESULT, *QUARANTINE_COLUMNS), "request_id")
+    results = once_per_key(scored.selectExpr(*_RESULT, *QUARANTINE_COLUMNS), "request_id", pace)
     path = f"{folder}/requests"
     writer = results.writeStream.format("parquet").partitionBy("outcome").option("path", path)
     with state_on_disk(spark):
@@ -69,7 +69,7 @@ def stream_daily_risk_tiers(
     folder = output_folder(spark, data_dir, output_dir, "daily_risk_tiers")
     accepted = _scored(spark, data_dir, model_dir, pace).where("status = 'ok'")
     daily = (
-        once_per_key(accepted.select(*_RESULT), "request_id")
+        once_per_key(accepted.select(*_RESULT), "request_id", pace)
         .groupBy(utc_day("requested_at").alias("request_day"), "model_tag", "risk_label")
         .agg(*named({"n_requests": "count(*)", "mean_probability": "avg(attrition_probability)"}))
     )

@@ -26,11 +26,13 @@ class Pace:
     """How a stream runs.
 
     By default it handles what has arrived and stops. With an ``interval``, such as "1 minute",
-    it keeps looking for new files until it is stopped.
+    it keeps looking for new files until it is stopped. ``expect_floods`` suits a source that may
+    deliver one row a great many times.
     """
 
     max_files_per_batch: int | None = None
     interval: str | None = None
+    expect_floods: bool = False
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
@@ -47,11 +49,11 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
-def once_per_key(rows: DataFrame, key: str) -> DataFrame:
+def once_per_key(rows: DataFrame, key: str, pace: Pace) -> DataFrame:
     """Keep one row for each value of an integer ``key``, however late its copies arrive.
 
-    On a stream, ``dropDuplicates`` combines nothing before its shuffle. Copies that lie near each
-    other are therefore thinned out first, or a flood of redeliveries would all go to one task.
+    On a stream, ``dropDuplicates`` combines nothing before its shuffle. Where floods of
+    redeliveries are expected, nearby copies are thinned out first, or all would go to one task.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +61,8 @@ def once_per_key(rows: DataFrame, key: str) -> DataFrame:
             _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
             yield batch.take(firsts)
 
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+    thinned = rows.mapInArrow(thin_out, rows.schema) if pace.expect_floods else rows
+    return thinned.dropDuplicates([key])
 
 
 @contextmanager

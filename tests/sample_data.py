@@ -154,6 +154,8 @@ def odd_extracts():
             csv_line(yes) + ",",
             csv_line(yes)[:40],
             csv_line(yes).removesuffix("Yes") + '"Yes',
+            csv_line(employee(1402, department="?")).replace("?", 'R&D "Labs"'),
+            csv_line(employee(1403, department="?")).replace("?", '"Night, late" Desk "B"'),
             HEADER,
             " ",
         ],
@@ -220,6 +222,7 @@ def odd_requests():
         payload({**good, "comment": "cut off here"})[:-5],
         payload(good)[:-1],
         payload(good) + " trailing",
+        payload(good) + ",null] junk",
         payload(good) * 2,
         f"[{payload(good)}]",
         f" {payload(good)}\n",

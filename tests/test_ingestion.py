@@ -7,14 +7,16 @@ from pathlib import Path
 import pytest
 
 from stayscope.errors import MissingInputError, SchemaError, ValidationError
+from stayscope.operators import extracts
 from stayscope.plans import ingestion, scoring
 from stayscope.plans.ingestion_sql import UPSERT_EMPLOYEE_SNAPSHOT_SQL
 from stayscope.plans.scoring_sql import REFRESH_RISK_SCORES_SQL
 from stayscope.schema import EMPLOYEE_COLUMNS, EMPLOYEE_TYPES
+from stayscope.settings import RANGE_ROWS
 from stayscope.sources import files
-from stayscope.sources.tables import read_employees
+from stayscope.streaming.extracts import stream_department_attrition
 from tests import sample_data
-from tests.helpers import assert_same_rows, by_key, records, run_sql
+from tests.helpers import assert_same_rows, by_key, records, run_sql, sql_of, stop
 from tests.sample_data import employee, read_rows, write_tables
 
 
@@ -23,11 +25,9 @@ def parse_by_hand(header, text):
     names = next(csv.reader([header])) if header else []
     if not set(EMPLOYEE_COLUMNS) <= set(names):
         return "missing_columns", None
-    try:
-        fields = next(csv.reader([text], strict=True))
-    except csv.Error:
-        return "bad_shape", None
-    if len(fields) != len(names):
+    # A quote that stays open swallows the line after it.
+    fields, *after = csv.reader([text, "next"])
+    if not after or len(fields) != len(names):
         return "bad_shape", None
     values = {name: fields[names.index(name)] for name in EMPLOYEE_COLUMNS}
     if "" in values.values():
@@ -128,20 +128,13 @@ def test_missing_columns_are_reported_by_validation_and_stop_other_jobs(spark, s
         ingestion.employee_csv_round_trip(spark, out)
 
 
-def test_a_foreign_csv_export_becomes_a_data_folder(spark, tmp_path, out):
-    def export(rows):
-        order = EMPLOYEE_COLUMNS[::-1]
-        lines = [",".join(order).title(), *(sample_data.csv_line(row, order) for row in rows), ""]
-        (tmp_path / "export").mkdir(exist_ok=True)
-        (tmp_path / "export" / "employees.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
-        return ingestion.import_employee_csv(spark, f"{tmp_path}/export", out)
-
-    rows = [employee(i, department='R&D, "Labs"') for i in range(30)]
-    with pytest.raises(ValidationError, match="'nulls' failed"):
-        export([*rows, employee(31, age=None)])
-    assert not Path(out).exists()
-    assert all(row["passed"] for row in records(export(rows)))
-    assert_same_rows(records(read_employees(spark, out)), rows)
+def test_every_unexpected_label_is_written_with_its_count(spark, tmp_path, out):
+    rows = [employee(i, attrition=f"label {i % 50}") for i in range(100)]
+    data_dir = write_tables(tmp_path / "data", employees=[*rows, employee(100)])
+    report = by_key(ingestion.validate_employee_table(spark, data_dir, out), "check_name")
+    assert f"{out}/unexpected_labels" in report["target"]["detail"]
+    listed = dict(spark.read.parquet(f"{out}/unexpected_labels").collect())
+    assert listed == {f"label {i}": 2 for i in range(50)}
 
 
 def deliveries(folder, *groups):
@@ -178,9 +171,6 @@ def test_a_stopped_merge_leaves_a_readable_table_and_can_be_rerun(
     (nothing_new,) = deliveries(tmp_path, set())
     snapshot = records(ingestion.upsert_employee_snapshot(spark, nothing_new, out))
 
-    def stop(*_):
-        raise OSError("stopped before the commit")
-
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(files, "touch", stop)
         ingestion.upsert_employee_snapshot(spark, odd_dir, out)
@@ -193,6 +183,43 @@ def test_a_stopped_merge_leaves_a_readable_table_and_can_be_rerun(
     assert set(quarantine) == set(by_key(rejected, "file_id", "line_no"))
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (ingestion.upsert_employee_snapshot, "employees"),
+        (scoring.refresh_risk_scores, "risk_scores"),
+        (stream_department_attrition, "records"),
+    ],
+)
+def test_a_small_delivery_parses_only_its_lines_and_rewrites_only_its_id_range(
+    spark, tmp_path, out, set_limit, monkeypatch, job, table
+):
+    set_limit(RANGE_ROWS, 50)
+    tables = sample_data.odd_tables()
+    lines = tables.pop("extract_lines")
+    tables["extract_files"].append(sample_data.manifest_row(20, day=9))
+    data_dir = write_tables(tmp_path / "data", **tables)
+    sample_data.deliver(data_dir, "extract_lines", lines)
+    job(spark, data_dir, out)
+    written = {path: path.stat().st_mtime_ns for path in Path(out, table).rglob("*.parquet")}
+
+    parse_lines, n_parsed = extracts.parse_lines, []
+
+    def watched(*arguments, **options):
+        parsed = parse_lines(*arguments, **options)
+        n_parsed.append(parsed.count())
+        return parsed
+
+    monkeypatch.setattr(extracts, "parse_lines", watched)
+    moved = sample_data.csv_line(employee(70, department="Moved", overtime="Yes"))
+    sample_data.deliver(data_dir, "extract_lines", [(20, 1, moved)])
+    assert_same_rows(records(job(spark, data_dir, out)), run_sql(data_dir, sql_of(job.__name__)))
+    assert n_parsed == [1]
+    n_ranges = [len([*Path(out, table).glob(f"version={no}/rows/id_range=*")]) for no in (0, 2)]
+    assert n_ranges[0] > 5 and n_ranges[1] == 1
+    assert {path: path.stat().st_mtime_ns for path in written} == written
+
+
 def test_scores_of_two_models_are_never_mixed(spark, odd_dir, out):
     scoring.refresh_risk_scores(spark, odd_dir, out)
     with pytest.raises(ValidationError, match="different model"):

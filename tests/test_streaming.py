@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stayscope.jobs import JOBS
-from stayscope.sources.versioned import VersionedTable
+from stayscope.sources.versioned import Versions
 from stayscope.streaming.runner import Pace, once_per_key
 from tests import sample_data
 from tests.helpers import assert_same_rows, by_key, records, run_sql, sql_of
@@ -50,15 +50,15 @@ def test_a_batch_that_stops_after_writing_counts_once(
     data_dir, parts = shuffled_parts(tmp_path / "data", table, 3)
     for part in parts:
         sample_data.deliver(data_dir, table, part)
-    commit, stopped = VersionedTable.commit, set()
+    seal, stopped = Versions.seal, set()
 
-    def commit_and_stop_once(self, rows, version):
-        commit(self, rows, version)
+    def commit_and_stop_once(self, version):
+        seal(self, version)
         if version == 1 and self.path not in stopped:
             stopped.add(self.path)
             raise OSError("stopped after the commit")
 
-    monkeypatch.setattr(VersionedTable, "commit", commit_and_stop_once)
+    monkeypatch.setattr(Versions, "seal", commit_and_stop_once)
     for _ in range(2 if table == "extract_lines" else 1):
         with pytest.raises(StreamingQueryException, match="stopped after"):
             JOBS[name](spark, data_dir, out, pace=ONE_FILE_AT_A_TIME)
@@ -87,10 +87,13 @@ def test_rejected_requests_are_quarantined_with_their_payload(spark, odd_dir, ou
     }
 
 
-def test_a_flood_of_redeliveries_is_thinned_out_before_the_shuffle(spark, tmp_path):
+def test_a_flood_of_redeliveries_is_thinned_out_before_the_shuffle(spark, tmp_path, capsys):
     flood = spark.range(0, 30_000, 1, 2).selectExpr("IF(id % 2 = 0, 0, id) AS id")
     flood.write.parquet(f"{tmp_path}/flood")
-    unique = once_per_key(spark.readStream.schema(flood.schema).parquet(f"{tmp_path}/flood"), "id")
+    arriving = spark.readStream.schema(flood.schema).parquet(f"{tmp_path}/flood")
+    once_per_key(arriving, "id", Pace()).explain()
+    assert "Arrow" not in capsys.readouterr().out
+    unique = once_per_key(arriving, "id", Pace(expect_floods=True))
     writer = unique.writeStream.option("checkpointLocation", f"{tmp_path}/progress")
     query = writer.trigger(availableNow=True).start(f"{tmp_path}/unique")
     query.awaitTermination()
