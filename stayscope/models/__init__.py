@@ -1 +1,8 @@
-"""Preprocessing, fitting and cross-validating attrition models, and applying saved ones."""
+"""Preprocessing, learners, cross-validation and explanations."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Ships this package's task code with its tasks, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,31 +3,38 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from stayscope.functions.sql import literal
-from stayscope.models.fitting import Configuration, FittedModel, fit_model
-from stayscope.models.preprocessing import (
-    Preprocessor,
-    learn_fold_preprocessors,
-    learn_preprocessor,
+from stayscope.functions.sql import first_match, literal, rows_of, struct_of
+from stayscope.models.fitting import (
+    Configuration,
+    FittedModel,
+    TrainingRows,
+    fit_models,
+    score_together,
 )
+from stayscope.models.learners import Forest
+from stayscope.models.preprocessing import learn_fold_preprocessors, learn_preprocessor
 from stayscope.operators.features import Treatment, fold_columns
 from stayscope.operators.metrics import metric_bundle
 from stayscope.operators.splits import N_FOLDS, Split, with_folds
 from stayscope.schema import ID
-from stayscope.sources.workspace import checkpoint, stage
-from stayscope.threads import parallel_map
+from stayscope.sources.workspace import stage
 
 # A fit makes hundreds of passes, so a partition must be worth a task; and one shuffle is a small
 # price for using every core while the rows are too few to fill the cluster by themselves.
 _MIN_PARTITION_ROWS = 20_000
 _FULL_PARTITION_ROWS = 2_000_000
 
+_FOREST_ROWS_AT_ONCE = 1_000_000
+
+_Teams = dict[tuple, dict[int, tuple[TrainingRows, Configuration]]]
+
 
 def stage_training_rows(train: DataFrame, n_rows: int) -> DataFrame:
     """Store the train rows once, so that no fit repeats the validation, split and folding."""
@@ -40,56 +47,95 @@ def stage_training_rows(train: DataFrame, n_rows: int) -> DataFrame:
 
 def fit_on_all(train: DataFrame, configs: Sequence[Configuration]) -> list[FittedModel]:
     """Fit each configuration on all the train rows that its treatment keeps."""
-    kept = {config.treatment.trains_on for config in configs}
-    learned = {condition: learn_preprocessor(train.where(condition)) for condition in kept}
-
-    def fit(config: Configuration) -> FittedModel:
-        condition = config.treatment.trains_on
-        return fit_model(train.where(condition), learned[condition], config)
-
-    return parallel_map(train.sparkSession, fit, configs)
+    kept = {each.treatment.trains_on: train.where(each.treatment.trains_on) for each in configs}
+    learned = {key: TrainingRows(rows, learn_preprocessor(rows)) for key, rows in kept.items()}
+    return fit_models([(learned[config.treatment.trains_on], config) for config in configs])
 
 
 @dataclass(frozen=True)
 class Folds:
-    """The stored train rows and, per fold column, each fold's preprocessing.
+    """The stored train rows and, per fold column and fold, the other folds' rows to fit on.
 
     Both are computed once and shared by every configuration that is cross-validated.
     """
 
     train: DataFrame
-    preprocessors: dict[str, list[Preprocessor]]
+    others: dict[str, list[TrainingRows]]
 
     @classmethod
-    def deal(cls, split: Split, treatments: Collection[Treatment]) -> Folds:
-        train = stage_training_rows(with_folds(split), split.n_train)
-        return cls(train, learn_fold_preprocessors(train, fold_columns(treatments)))
+    def deal(cls, split: Split, treatments: Collection[Treatment], n_folds: int = N_FOLDS) -> Folds:
+        train = stage_training_rows(with_folds(split, n_folds), split.n_train)
+        learned = learn_fold_preprocessors(train, fold_columns(treatments), n_folds)
+        others = {
+            column: [
+                TrainingRows(train.where(f"{column} <> {fold}"), preprocessor)
+                for fold, preprocessor in enumerate(preprocessors)
+            ]
+            for column, preprocessors in learned.items()
+        }
+        return cls(train, others)
+
+    def scores(self, configs: Mapping[int, Configuration]) -> DataFrame:
+        """Per ``config_no``: id, ``fold``, ``y_true`` and ``y_prob`` of the rows that it keeps."""
+        # Configurations that can be fitted and scored on the same encoded rows.
+        teams = defaultdict(dict)
+        for config_no, config in configs.items():
+            column, cohort = config.treatment.fold_column, config.spec.learner.cohort
+            for fold, train in enumerate(self.others[column]):
+                teams[column, fold, config.feature_set, cohort][config_no] = train, config
+        return reduce(DataFrame.union, map(self._score_wave, _waves(teams)))
+
+    def _score_wave(self, teams: _Teams) -> DataFrame:
+        models = iter(fit_models([task for team in teams.values() for task in team.values()]))
+        parts = []
+        for (column, fold, *_), team in teams.items():
+            held_out = self.train.where(f"{column} = {fold}")
+            scored = score_together([next(models) for _ in team], held_out, [ID, "label"])
+            each = ({"config_no": str(no), "y_prob": f"scores[{i}]"} for i, no in enumerate(team))
+            parts.append(scored.selectExpr(ID, f"{fold} AS fold", "label AS y_true", rows_of(each)))
+        # Stored at once, so that the models can be let go.
+        return stage(reduce(DataFrame.union, parts), "scores")
 
     def out_of_fold(self, config: Configuration) -> DataFrame:
-        """Id, ``fold``, ``y_true`` and ``y_prob`` of every train row that the treatment keeps."""
-        column = config.treatment.fold_column
-
-        def score_fold(fold: int) -> DataFrame:
-            others = self.train.where(f"{column} <> {fold}")
-            model = fit_model(others, self.preprocessors[column][fold], config)
-            scored = model.score(self.train.where(f"{column} = {fold}"), [ID, "label"])
-            # Stored at once, so that the fold's model can be let go.
-            return checkpoint(scored.selectExpr(ID, f"{fold} AS fold", "label AS y_true", "y_prob"))
-
-        folds = parallel_map(self.train.sparkSession, score_fold, range(N_FOLDS))
-        return reduce(DataFrame.unionByName, folds)
+        """The ``scores`` of one configuration."""
+        return self.scores({0: config}).drop("config_no")
 
     def metrics(self, configs: Sequence[Configuration]) -> DataFrame:
         """The metric bundle per ``model``, ``treatment``, ``feature_set`` and ``fold``."""
-
-        def labelled_scores(config: Configuration) -> DataFrame:
-            return self.out_of_fold(config).selectExpr(
-                f"{literal(config.model)} AS model",
-                f"{literal(config.treatment.name)} AS treatment",
-                f"{literal(config.feature_set.name)} AS feature_set",
-                "*",
-            )
-
-        scores = parallel_map(self.train.sparkSession, labelled_scores, configs, max_threads=3)
-        keys = ["model", "treatment", "feature_set", "fold"]
-        return metric_bundle(reduce(DataFrame.unionByName, scores), keys)
+        numbered = dict(enumerate(configs))
+        per_fold = metric_bundle(self.scores(numbered), ["config_no", "fold"])
+        return with_descriptions(per_fold, numbered).drop("config_no")
+
+
+def with_descriptions(rows: DataFrame, configs: Mapping[int, Configuration]) -> DataFrame:
+    """Add the ``model``, ``treatment`` and ``feature_set`` that ``config_no`` stands for."""
+    described = first_match(
+        (
+            f"config_no = {config_no}",
+            struct_of(
+                {
+                    "model": literal(config.model),
+                    "treatment": literal(config.treatment.name),
+                    "feature_set": literal(config.feature_set.name),
+                }
+            ),
+        )
+        for config_no, config in configs.items()
+    )
+    return rows.selectExpr(f"{described} AS described", "*").select("described.*", *rows.columns)
+
+
+def _waves(teams: _Teams) -> Iterator[_Teams]:
+    """As many teams at a time as leave room for their forests, which grow with their rows."""
+    wave, n_held = {}, 0
+    for key, team in teams.items():
+        n_rows = sum(
+            min(sum(train.preprocessor.class_sizes.values()), config.spec.learner.max_fit_rows)
+            for train, config in team.values()
+            if isinstance(config.spec.learner, Forest)
+        )
+        if wave and n_held + n_rows > _FOREST_ROWS_AT_ONCE:
+            yield wave
+            wave, n_held = {}, 0
+        wave[key], n_held = team, n_held + n_rows
+    yield wave

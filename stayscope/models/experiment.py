@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import cached_property, reduce
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from stayscope.errors import ValidationError
 from stayscope.functions.sql import first_match, literal
 from stayscope.models.catalogue import CATALOGUE, ModelSpec, model_named
-from stayscope.models.cross_validation import Folds
+from stayscope.models.cross_validation import Folds, with_descriptions
 from stayscope.models.fitting import Configuration
-from stayscope.models.learners import Boosting
-from stayscope.models.preprocessing import PRIMARY, SENSITIVITY, Preprocessor
+from stayscope.models.preprocessing import PRIMARY, SENSITIVITY, FeatureSet, Preprocessor
 from stayscope.operators.features import TREATMENTS
 from stayscope.operators.metrics import metric_bundle
 from stayscope.operators.selection import (
@@ -30,10 +29,12 @@ from stayscope.operators.selection import (
 )
 from stayscope.schema import ID
 from stayscope.sources.versioned import VersionedTable
+from stayscope.sources.workspace import checkpoint
 from stayscope.threads import parallel_map
 
 # The loss of mean PR-AUC up to which a model is taken not to rest on the suspect columns.
 MARGINAL_PR_AUC = 0.02
+_VERDICT = f"IF(abs(delta_pr_auc) <= {literal(MARGINAL_PR_AUC)}, 'marginal', 'meaningful')"
 
 _SCORE_TYPES = {ID: "bigint", "fold": "int", "y_true": "int", "y_prob": "double"}
 _RESULT_TYPES = {
@@ -70,7 +71,7 @@ class Experiment:
         results = self._grid_results
         try:
             config = self.configuration(self._oversampled_no)
-            results = results.unionByName(self._run(self._oversampled_no, config))
+            results = results.unionByName(self._run_all({self._oversampled_no: config}))
         except Exception:
             _log.exception("The oversampling run failed; the comparison goes on without it")
         return results.selectExpr(
@@ -111,36 +112,27 @@ class Experiment:
         return best
 
     def _run_all(self, configs: Mapping[int, Configuration]) -> DataFrame:
-        """Work through the boosted configurations one by one, and the others beside them.
-
-        A boosting fit is over a thousand short Spark jobs. More than one configuration's worth at
-        a time leaves broadcasts behind faster than Spark cleans them up, and that backlog slows
-        every later job of the application.
-        """
-        boosted = [no for no, each in configs.items() if isinstance(each.spec.learner, Boosting)]
-        others = [no for no in configs if no not in boosted]
-
-        def in_turn(numbers: list[int]) -> list[DataFrame]:
-            return [self._run(config_no, configs[config_no]) for config_no in numbers]
-
-        rows = chain(*parallel_map(self._spark, in_turn, [boosted, others]))
-        return reduce(DataFrame.unionByName, rows)
-
-    def _run(self, config_no: int, config: Configuration) -> DataFrame:
-        if not self._scores.has(config_no):
-            _log.info("Cross-validating %d: %s, %s", config_no, config.model, config.treatment.name)
-            self._scores.commit(self._folds.out_of_fold(config), config_no)
-        if not self._results.has(config_no):
-            summary = summarise_folds(metric_bundle(self.out_of_fold(config_no), ["fold"]), [])
-            row = summary.selectExpr(
-                f"{config_no} AS config_no",
-                f"{literal(config.model)} AS model",
-                f"{literal(config.treatment.name)} AS treatment",
-                f"{literal(config.feature_set.name)} AS feature_set",
-                *FOLD_SUMMARY,
-            )
-            self._results.commit(row, config_no)
-        return self._results.read(config_no)
+        """Finish the configurations that have no result yet, each cohort beside the others."""
+        cohorts = defaultdict(dict)
+        for config_no, config in configs.items():
+            if not self._results.has(config_no):
+                cohorts[config.spec.learner.cohort][config_no] = config
+        parallel_map(self._spark, self._run_cohort, cohorts.values())
+        return self._results.read(*configs)
+
+    def _run_cohort(self, configs: Mapping[int, Configuration]) -> None:
+        if unscored := {no: each for no, each in configs.items() if not self._scores.has(no)}:
+            _log.info("Cross-validating configurations %s", list(unscored))
+            self._commit_each(self._scores, self._folds.scores(unscored), unscored)
+        scores = (self.out_of_fold(no).withColumn("config_no", F.lit(no)) for no in configs)
+        per_fold = metric_bundle(reduce(DataFrame.union, scores), ["config_no", "fold"])
+        summaries = with_descriptions(summarise_folds(per_fold, ["config_no"]), configs)
+        self._commit_each(self._results, checkpoint(summaries), configs)
+
+    def _commit_each(self, table: VersionedTable, rows: DataFrame, numbers: Iterable[int]) -> None:
+        parallel_map(
+            self._spark, lambda no: table.commit(rows.where(f"config_no = {no}"), no), numbers
+        )
 
 
 def _fingerprint(train: DataFrame, catalogue: tuple[ModelSpec, ...]) -> str:
@@ -149,23 +141,47 @@ def _fingerprint(train: DataFrame, catalogue: tuple[ModelSpec, ...]) -> str:
     return hashlib.sha256(repr((content, settings)).encode()).hexdigest()[:16]
 
 
-def sensitivity_report(summaries: DataFrame, preprocessor: Preprocessor) -> DataFrame:
+def _n_features(preprocessor: Preprocessor, feature_sets: Iterable[FeatureSet]) -> str:
+    return first_match(
+        (f"feature_set = {literal(features.name)}", str(len(preprocessor.terms(features))))
+        for features in feature_sets
+    )
+
+
+def ablation_report(
+    summaries: DataFrame, preprocessor: Preprocessor, feature_sets: Sequence[FeatureSet]
+) -> DataFrame:
+    """Rank one model's fold summaries, one per feature set, by their loss against the first."""
+    mine = F.expr(f"IF(feature_set = {literal(feature_sets[0].name)}, mean_pr_auc, NULL)")
+    every = Window.partitionBy("model")
+    compared = summaries.withColumn("delta_pr_auc", F.max(mine).over(every) - F.col("mean_pr_auc"))
+    loss_rank = F.row_number().over(every.orderBy(F.desc("delta_pr_auc"), "feature_set"))
+    return compared.withColumn("loss_rank", loss_rank).selectExpr(
+        "feature_set AS group_name",
+        f"{_n_features(preprocessor, feature_sets)} AS n_features",
+        "mean_pr_auc",
+        "std_pr_auc",
+        "mean_roc_auc",
+        "delta_pr_auc",
+        f"{_VERDICT} AS verdict",
+        "loss_rank",
+    )
+
+
+def sensitivity_report(
+    summaries: DataFrame, preprocessor: Preprocessor, reduced: FeatureSet = SENSITIVITY
+) -> DataFrame:
     """Compare one model's two fold summaries: with the leakage suspects, and without them."""
 
     def pr_auc_of(name: str) -> Column:
         mine = F.expr(f"IF(feature_set = {literal(name)}, mean_pr_auc, NULL)")
         return F.max(mine).over(Window.partitionBy("model"))
 
-    n_features = first_match(
-        (f"feature_set = {literal(features.name)}", str(len(preprocessor.terms(features))))
-        for features in (PRIMARY, SENSITIVITY)
-    )
-    is_marginal = f"abs(delta_pr_auc) <= {literal(MARGINAL_PR_AUC)}"
-    delta = pr_auc_of(PRIMARY.name) - pr_auc_of(SENSITIVITY.name)
+    delta = pr_auc_of(PRIMARY.name) - pr_auc_of(reduced.name)
     return summaries.withColumn("delta_pr_auc", delta).selectExpr(
         "feature_set",
         "model",
-        f"{n_features} AS n_features",
+        f"{_n_features(preprocessor, (PRIMARY, reduced))} AS n_features",
         "mean_pr_auc",
         "std_pr_auc",
         "mean_roc_auc",
@@ -173,5 +189,5 @@ def sensitivity_report(summaries: DataFrame, preprocessor: Preprocessor) -> Data
         "mean_recall",
         "mean_precision",
         "delta_pr_auc",
-        f"IF({is_marginal}, 'marginal', 'meaningful') AS verdict",
+        f"{_VERDICT} AS verdict",
     )

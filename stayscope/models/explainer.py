@@ -22,6 +22,9 @@ from stayscope.schema import ID
 from stayscope.sources.artifacts import read_parquet, write_table
 from stayscope.sources.tables import collect_parameters, small_frame
 
+# How far base value plus attributions may stray from the log-odds.
+ADDITIVITY_TOLERANCE = 1e-4
+
 _SAVED_SCHEMA = (
     "model_tag string, term_no int, feature string, coefficient double, input_mean double, "
     "background_mean double, base_value double, n_background bigint"
@@ -74,11 +77,6 @@ def fit_explainers(train: DataFrame, terms: Mapping[str, Sequence[Term]]) -> dic
     }
 
 
-def fit_explainer(train: DataFrame, terms: Sequence[Term]) -> Explainer:
-    (explainer,) = fit_explainers(train, {"only": terms}).values()
-    return explainer
-
-
 def save_explainers(
     spark: SparkSession,
     models: Sequence[LinearModel],
@@ -101,14 +99,20 @@ def read_explainers(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, _SAVED_SCHEMA, "Saved explainer")
 
 
-def load_explainer(spark: SparkSession, path: str, model: LinearModel) -> Explainer:
-    """A saved explainer, which spares a scoring job the scans of the training rows."""
-    stored = read_explainers(spark, path).where(f"model_tag = {literal(model.tag)}")
-    rows = sorted(collect_parameters(stored, "explainer terms"), key=lambda row: row.term_no)
-    saved_terms = [(row.feature, row.coefficient) for row in rows]
-    if saved_terms != [(term.feature, term.coefficient) for term in model.terms]:
-        raise MissingInputError(f"No explainer for this version of model {model.tag!r} at {path}")
-    return Explainer(model.terms, tuple(row.input_mean for row in rows), rows[0].n_background)
+def load_explainers(
+    spark: SparkSession, path: str, terms: Mapping[str, Sequence[Term]]
+) -> dict[str, Explainer]:
+    """Like ``fit_explainers``, but from a saved table, which spares the scans of the train rows."""
+    stored = collect_parameters(read_explainers(spark, path), "explainer terms")
+    explainers = {}
+    for tag, own in terms.items():
+        rows = sorted((row for row in stored if row.model_tag == tag), key=lambda row: row.term_no)
+        saved_terms = [(row.feature, row.coefficient) for row in rows]
+        if saved_terms != [(term.feature, term.coefficient) for term in own]:
+            raise MissingInputError(f"No explainer for this version of model {tag!r} at {path}")
+        means = tuple(row.input_mean for row in rows)
+        explainers[tag] = Explainer(tuple(own), means, rows[0].n_background)
+    return explainers
 
 
 def with_strongest(rows: DataFrame, explainer: Explainer, n_terms: int) -> DataFrame:

@@ -1,23 +1,26 @@
-"""Fitting one configuration, scoring with it, and keeping it on disk."""
+"""Fitting configurations, scoring with them, and keeping them on disk."""
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
 
-from pyspark.ml import Model, PipelineModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stayscope.errors import ConfigurationError
-from stayscope.functions.sql import literal
+from stayscope.functions.sql import array_of
+from stayscope.models.blocks import Examples, Fit
+from stayscope.models.boosting import fit_boosting
 from stayscope.models.catalogue import ModelSpec
-from stayscope.models.learners import Logistic
+from stayscope.models.forest import fit_forests
+from stayscope.models.learners import Boosting, Forest, Logistic
 from stayscope.models.linear import LinearModel
+from stayscope.models.logistic import Solution, fit_logistic
 from stayscope.models.preprocessing import FeatureSet, Preprocessor, feature_set_of
 from stayscope.models.terms import Term, encode
+from stayscope.models.trees import Ensemble, probabilities
 from stayscope.operators.features import FLAG_ONLY, Treatment
 from stayscope.operators.oversampling import Minority, synthetic_rows
 from stayscope.operators.selection import SMOTE_SUFFIX
@@ -26,9 +29,9 @@ from stayscope.sources import files
 from stayscope.sources.artifacts import read_json, write_json
 from stayscope.sources.tables import small_frame
 from stayscope.sources.workspace import checkpoint
+from stayscope.threads import parallel_map
 
-# Trees travel with the tasks that apply them; a larger forest is applied in several passes.
-_MAX_NODES_PER_PASS = 1_000_000
+_FITTERS = {Logistic: fit_logistic, Forest: fit_forests, Boosting: fit_boosting}
 
 _DESCRIPTION_SCHEMA = (
     "model string, treatment string, intercept double, threshold double, "
@@ -55,24 +58,43 @@ class Configuration:
         return self.features or feature_set_of(self.treatment)
 
 
+@dataclass(frozen=True, eq=False)
+class TrainingRows:
+    """Rows to fit on, and the preprocessing that was learned from exactly these rows."""
+
+    rows: DataFrame
+    preprocessor: Preprocessor
+
+    def examples(self, features: FeatureSet, oversampled: bool) -> Examples:
+        terms, sizes = self.preprocessor.terms(features), dict(self.preprocessor.class_sizes)
+        encoded = encode(self.rows, terms, [ID, "label"])
+        if oversampled:
+            minority = Minority.of(sizes)
+            synthetic = synthetic_rows(encoded, sizes).select(*encoded.columns)
+            encoded = encoded.unionByName(checkpoint(synthetic))
+            sizes[minority.label] += minority.n_synthetic
+        return Examples(encoded, len(terms), sizes)
+
+
 @dataclass(frozen=True)
 class FittedModel:
     """Preprocessing and classifier together.
 
-    A linear model is its ``intercept`` and the coefficients of its terms. Any other is a set of
-    tree ``ensembles`` whose probabilities are averaged.
+    A linear model is its ``intercept`` and the coefficients of its terms, and right after fitting
+    knows the ``objective`` that they reach. Any other model is an ensemble of ``trees``.
     """
 
     model: str
     treatment: str
     terms: tuple[Term, ...]
     intercept: float | None = None
-    ensembles: tuple[Model, ...] = ()
+    trees: Ensemble | None = None
     threshold: float | None = None
+    objective: float | None = None
 
     @property
     def is_linear(self) -> bool:
-        return not self.ensembles
+        return self.trees is None
 
     def as_linear(self, tag: str) -> LinearModel:
         """The same model in the form that the scoring and explanation jobs use."""
@@ -84,23 +106,12 @@ class FittedModel:
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``y_prob``, for scorable rows with their derived features."""
-        if self.is_linear:
-            return rows.selectExpr(*keep, f"{self.as_linear(self.model).probability_sql} AS y_prob")
-        vectors = array_to_vector("features").alias("features")
-        scored = encode(rows, self.terms, keep).select(*keep, vectors, F.lit(0.0).alias("votes"))
-        n_nodes = 0
-        for ensemble in self.ensembles:
-            if n_nodes > _MAX_NODES_PER_PASS:
-                scored, n_nodes = checkpoint(scored), 0
-            votes = F.col("votes") + vector_to_array("probability")[1]
-            scored = ensemble.transform(scored).select(*keep, "features", votes.alias("votes"))
-            n_nodes += ensemble.totalNumNodes
-        return scored.selectExpr(*keep, f"votes / {len(self.ensembles)} AS y_prob")
+        return score_together([self], rows, keep).selectExpr(*keep, "scores[0] AS y_prob")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write everything that scoring needs into one folder."""
-        if self.ensembles:
-            PipelineModel(list(self.ensembles)).write().overwrite().save(f"{path}/trees")
+        if self.trees:
+            self.trees.save(spark, f"{path}/trees")
         terms = [astuple(term) for term in self.terms]
         description = (self.model, self.treatment, self.intercept, self.threshold, terms)
         write_json(small_frame(spark, [description], _DESCRIPTION_SCHEMA), f"{path}/description")
@@ -110,43 +121,65 @@ class FittedModel:
         files.require(spark, f"{path}/description", "Saved model")
         saved = read_json(spark, f"{path}/description", _DESCRIPTION_SCHEMA).first()
         terms = tuple(Term(*fields) for fields in saved.terms)
-        trees = PipelineModel.load(f"{path}/trees").stages if saved.intercept is None else ()
-        return cls(
-            saved.model, saved.treatment, terms, saved.intercept, tuple(trees), saved.threshold
-        )
+        trees = Ensemble.load(spark, f"{path}/trees") if saved.intercept is None else None
+        return cls(saved.model, saved.treatment, terms, saved.intercept, trees, saved.threshold)
+
 
+def score_together(
+    models: Sequence[FittedModel], rows: DataFrame, keep: Sequence[str]
+) -> DataFrame:
+    """The ``keep`` columns and the array ``scores``, for models of one kind and one encoding."""
+    if models[0].is_linear:
+        scores = array_of(model.as_linear(model.model).probability_sql for model in models)
+        return rows.selectExpr(*keep, f"{scores} AS scores")
+    scores = probabilities(rows.sparkSession, [model.trees for model in models])
+    return encode(rows, models[0].terms, keep).select(*keep, scores.alias("scores"))
 
-def fit_model(rows: DataFrame, preprocessor: Preprocessor, config: Configuration) -> FittedModel:
-    """Fit on ``rows``, from which ``preprocessor`` was learned.
 
-    Rows of a single class give a model that always answers that class, and no rows one of 0.5.
+def fit_models(tasks: Sequence[tuple[TrainingRows, Configuration]]) -> list[FittedModel]:
+    """Fit each configuration on its rows.
+
+    The fits of a cohort share their passes over the data, and rows that several of them use are
+    encoded once. Rows of a single class give a model that always answers that class, and no rows
+    one of 0.5.
     """
-    terms = preprocessor.terms(config.feature_set)
-    sizes = dict(preprocessor.class_sizes)
-    if len(sizes) < 2:
-        certainty = sum(math.inf if label else -math.inf for label in sizes)
-        return _linear(config, terms, float(certainty), [0.0] * len(terms))
-
-    encoded = encode(rows, terms, [ID, "label"])
-    if config.oversampled:
-        minority = Minority.of(sizes)
-        encoded = encoded.unionByName(synthetic_rows(encoded, sizes).select(*encoded.columns))
-        sizes[minority.label] += minority.n_synthetic
-    weights = config.spec.weighting(sizes)
-    # Stored because a learner reads its input several times, and ships its lineage with each task.
-    examples = checkpoint(
-        encoded.select(
-            "label",
-            F.expr(f"IF(label = 1, {literal(weights[1])}, {literal(weights[0])}) AS weight"),
-            array_to_vector("features").alias("features"),
-        )
-    )
-    learner = config.spec.learner
-    if isinstance(learner, Logistic):
-        total_weight = sum(weights[label] * n_rows for label, n_rows in sizes.items())
-        return _linear(config, terms, *learner.fit(examples, len(terms), total_weight))
-    ensembles = tuple(learner.fit(examples, sum(sizes.values())))
-    return FittedModel(config.model, config.treatment.name, terms, ensembles=ensembles)
+    fitted, cohorts = {}, defaultdict(dict)
+    for task_no, (train, config) in enumerate(tasks):
+        if len(train.preprocessor.class_sizes) < 2:
+            fitted[task_no] = _constant(train, config)
+        else:
+            cohorts[config.spec.learner.cohort][task_no] = train, config
+    if cohorts:
+        for models in parallel_map(tasks[0][0].rows.sparkSession, _fit_cohort, cohorts.values()):
+            fitted |= models
+    return [fitted[task_no] for task_no in range(len(tasks))]
+
+
+def _fit_cohort(tasks: dict[int, tuple[TrainingRows, Configuration]]) -> dict[int, FittedModel]:
+    wanted = [(train, config.feature_set, config.oversampled) for train, config in tasks.values()]
+    different = list(dict.fromkeys(wanted))
+    spark = different[0][0].rows.sparkSession
+    sets = parallel_map(spark, lambda each: TrainingRows.examples(*each), different)
+    fits = []
+    for set_no, (_, config) in zip(map(different.index, wanted), tasks.values(), strict=True):
+        weights = config.spec.weighting(sets[set_no].class_sizes)
+        fits.append(Fit(set_no, config.spec.learner, (weights[0], weights[1])))
+    results = _FITTERS[type(fits[0].learner)](sets, fits)
+    return {no: _model(*tasks[no], result) for no, result in zip(tasks, results, strict=True)}
+
+
+def _model(train: TrainingRows, config: Configuration, result: Solution | Ensemble) -> FittedModel:
+    terms = train.preprocessor.terms(config.feature_set)
+    if isinstance(result, Ensemble):
+        return FittedModel(config.model, config.treatment.name, terms, trees=result)
+    intercept, *coefficients = result.point.tolist()
+    return replace(_linear(config, terms, intercept, coefficients), objective=result.objective)
+
+
+def _constant(train: TrainingRows, config: Configuration) -> FittedModel:
+    terms = train.preprocessor.terms(config.feature_set)
+    certainty = sum(math.inf if label else -math.inf for label in train.preprocessor.class_sizes)
+    return _linear(config, terms, float(certainty), [0.0] * len(terms))
 
 
 def _linear(

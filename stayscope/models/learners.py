@@ -1,55 +1,14 @@
-"""The three kinds of classifier, as settings for Spark ML estimators.
+"""The settings of the three kinds of classifier.
 
-Each fits on *examples*: a table of ``label``, ``weight`` and a ``features`` vector.
+Fits whose learners have the same ``cohort`` advance together and share their passes over the data.
 """
 
 from __future__ import annotations
 
-import math
-import random
-import threading
+from collections.abc import Hashable
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import PCA, PCAModel, VectorSlicer
-from pyspark.sql import DataFrame
-
 from stayscope.schema import SEED
-from stayscope.threads import parallel_map
-
-# An axis with a smaller share of the variance than this holds only floating-point error. That
-# can be told only while the typical axis has a share far above it.
-_FLAT_SHARE = 1e-11
-_MIN_TYPICAL_SHARE = 1e-5
-# Rotating a row costs the square of its width.
-_MAX_ROTATED_WIDTH = 128
-
-# The solver stops once it makes less progress than its tolerance. Where some axis has so little
-# variance that the penalty outweighs the data, progress is slow and the tolerance must be tight.
-# Elsewhere a tight one only makes it search among differences below the precision of a double.
-_MIN_WEIGHTED_SHARE = 0.01
-_TIGHT_TOLERANCE = 1e-9
-_TOLERANCE = 1e-7
-
-_lapack_lock = threading.Lock()
-
-
-def _principal_axes(examples: DataFrame, width: int) -> PCAModel | None:
-    """The features' principal axes; None if they would cost too much or cannot be trusted.
-
-    They cannot where wild values in one feature drown out the variance of the others.
-    """
-    if width > _MAX_ROTATED_WIDTH:
-        return None
-    # Spark's pure-Java LAPACK works out its machine constants on first use. If two fits get there
-    # at once, the constants come out wrong and every later decomposition in the JVM fails.
-    with _lapack_lock:
-        examples.sparkSession._jvm.dev.ludovic.netlib.lapack.LAPACK.getInstance().dlamch("epsilon")
-    rotation = PCA(k=width, inputCol="features", outputCol="rotated").fit(examples)
-    typical_share = np.median(rotation.explainedVariance.toArray())
-    return rotation if typical_share >= _MIN_TYPICAL_SHARE else None
 
 
 @dataclass(frozen=True)
@@ -58,84 +17,36 @@ class Logistic:
 
     max_iterations: int = 2000
 
-    def fit(
-        self, examples: DataFrame, width: int, total_weight: float
-    ) -> tuple[float, list[float]]:
-        """The intercept, and one coefficient for each of the ``width`` features.
-
-        Several features are nearly functions of others, which costs the solver some sixty passes
-        over the data. Along the principal axes it needs about twelve. A rotation changes neither
-        loss nor penalty, and the penalty keeps the optimum at zero along axes without variance,
-        so rotating back gives the very same coefficients.
-        """
-        regression = LogisticRegression(
-            weightCol="weight",
-            maxIter=self.max_iterations,
-            tol=_TIGHT_TOLERANCE,
-            # Spark averages the loss, so the penalty is divided by the total weight to match.
-            regParam=1 / total_weight,
-            standardization=False,
-        )
-        rotation = _principal_axes(examples, width)
-        if rotation is None:
-            fitted = regression.fit(examples)
-            return fitted.intercept, fitted.coefficients.toArray().tolist()
-
-        shares = rotation.explainedVariance.toArray()
-        axes = np.flatnonzero(shares > _FLAT_SHARE).tolist()
-        if shares[axes].min() * total_weight >= _MIN_WEIGHTED_SHARE:
-            regression.setTol(_TOLERANCE)
-        varying = VectorSlicer(inputCol="rotated", outputCol="varying", indices=axes)
-        rotated = varying.transform(rotation.transform(examples))
-        fitted = regression.setFeaturesCol("varying").fit(rotated)
-        coefficients = rotation.pc.toArray()[:, axes] @ fitted.coefficients.toArray()
-        return fitted.intercept, coefficients.tolist()
+    @property
+    def cohort(self) -> Hashable:
+        return self
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest, grown as independent groves of equal size whose votes are averaged.
+    """Trees on bootstrap samples; each split tries the square root of the number of features.
 
-    Spark ships all unfinished trees with every task, so small groves side by side are several
-    times faster than one large forest, and the same model in distribution.
+    Such trees grow with their rows, by about 300 bytes per row, and have to be held in memory. So
+    from more than ``max_fit_rows`` rows, about that many are drawn by a seeded hash of the id, the
+    same share of each label. Every other setting holds at any size.
     """
 
     n_trees: int = 300
     max_depth: int = 30
     min_leaf_rows: int = 5
-    grove_trees: int = 25
-    # A tree grows with its training rows, yet has to fit in memory. Beyond
-    # max_leaves * min_leaf_rows rows, leaves get larger instead of more numerous.
-    max_leaves: int = 32_768
+    max_fit_rows: int = 250_000
+    # How many trees one task advances at a time; it has no bearing on the model's distribution.
+    grove_trees: int = 50
     seed: int = SEED
 
-    def fit(self, examples: DataFrame, n_rows: int) -> list[Model]:
-        per_grove = math.gcd(self.n_trees, self.grove_trees)
-
-        def grow(seed: int) -> Model:
-            grove = RandomForestClassifier(
-                numTrees=per_grove,
-                maxDepth=self.max_depth,
-                minInstancesPerNode=max(self.min_leaf_rows, math.ceil(n_rows / self.max_leaves)),
-                featureSubsetStrategy="sqrt",
-                bootstrap=True,
-                cacheNodeIds=True,
-                weightCol="weight",
-                seed=seed,
-            ).fit(examples)
-            # The training summary would drag the session into every scoring task, and a session
-            # that has used DataFrame.observe cannot be serialised.
-            grove._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
-            return grove
-
-        draw = random.Random(self.seed)
-        seeds = [draw.getrandbits(31) for _ in range(self.n_trees // per_grove)]
-        return parallel_map(examples.sparkSession, grow, seeds)
+    @property
+    def cohort(self) -> Hashable:
+        return self
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees for log loss."""
+    """Gradient-boosted trees for log loss, each on a share of the rows and of the features."""
 
     n_trees: int = 300
     learning_rate: float = 0.05
@@ -145,15 +56,9 @@ class Boosting:
     min_leaf_rows: int = 1
     seed: int = SEED
 
-    def fit(self, examples: DataFrame, n_rows: int) -> list[Model]:
-        boosting = GBTClassifier(
-            maxIter=self.n_trees,
-            stepSize=self.learning_rate,
-            maxDepth=self.max_depth,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            minInstancesPerNode=self.min_leaf_rows,
-            weightCol="weight",
-            seed=self.seed,
-        )
-        return [boosting.fit(examples)]
+    @property
+    def cohort(self) -> Hashable:
+        return Boosting, self.n_trees, self.max_depth
+
+
+Learner = Logistic | Forest | Boosting

@@ -7,7 +7,7 @@ projection on the scan, with no join, shuffle or Python.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from stayscope.errors import MissingInputError
 from stayscope.functions.features import IS_SCORABLE
 from stayscope.functions.risk import DEFAULT_HIGH_RISK_THRESHOLD, probability, risk_label
-from stayscope.functions.sql import array_of, compiled_apart, first_match, literal, rows_of, sum_of
+from stayscope.functions.sql import compiled_apart, first_match, literal, rows_of, sum_of
 from stayscope.models.terms import INDICATOR, Term
 from stayscope.operators.features import with_features
 from stayscope.operators.frequencies import value_counts
 from stayscope.operators.requests import with_profiles
-from stayscope.schema import BINARY_VALUES, ID, TABLE_TYPES, ddl
+from stayscope.schema import BINARY_VALUES, TABLE_TYPES, ddl
+from stayscope.sources import files
 from stayscope.sources.artifacts import write_table
 from stayscope.sources.tables import collect_parameters, read_table, small_frame, table_path
+from stayscope.sources.versioned import Versions
 from stayscope.threads import in_parallel
 
 LIVE = "live"
@@ -48,12 +50,18 @@ class LinearModel:
 
     @property
     def log_odds_sql(self) -> str:
+        return self.log_odds_where("TRUE")
+
+    def log_odds_where(self, condition: str) -> str:
+        """The log-odds of rows that meet ``condition``; the others get null and cost nothing."""
+
         def contribution(term: Term) -> str:
             center, _ = term.scaling
             centred = f"({term.input_sql} - {literal(center)})" if center else term.input_sql
             return f"{literal(term.slope)} * {centred}"
 
-        return compiled_apart(sum_of([literal(self.intercept), *map(contribution, self.terms)]))
+        total = sum_of([literal(self.intercept), *map(contribution, self.terms)])
+        return compiled_apart(f"IF({condition}, {total}, NULL)")
 
     @property
     def probability_sql(self) -> str:
@@ -68,17 +76,25 @@ class LinearModel:
             "*", f"{self.risk_label_sql('attrition_probability')} AS risk_label"
         )
 
-    def penalised_loss(self, train: DataFrame, weights: Mapping[int, float]) -> float:
-        """Weighted log loss over labelled rows, plus half the sum of squared coefficients."""
-        margins = train.selectExpr("label", f"(2 * label - 1) * {self.log_odds_sql} AS margin")
-        weight = f"IF(label = 1, {literal(weights[1])}, {literal(weights[0])})"
-        loss = "greatest(-margin, 0D) + log1p(exp(-abs(margin)))"
-        total = margins.selectExpr(f"sum({weight} * ({loss}))").first()[0]
-        return total + sum(term.coefficient**2 for term in self.terms) / 2
+
+def _releases(spark: SparkSession, model_dir: str) -> Versions:
+    return Versions(spark, f"{model_dir}/published")
+
+
+def _current_folder(spark: SparkSession, model_dir: str) -> str:
+    """Where the two model tables lie: in the latest published version, or else in ``model_dir``."""
+    releases = _releases(spark, model_dir)
+    version = releases.latest_version()
+    return model_dir if version is None else releases.folder(version)
+
+
+def read_model_table(spark: SparkSession, model_dir: str, name: str) -> DataFrame:
+    """The current ``saved_models`` or ``model_terms`` of a folder."""
+    return read_table(spark, _current_folder(spark, model_dir), name)
 
 
 def _read_terms(spark: SparkSession, model_dir: str, which: str) -> dict[str, list[Term]]:
-    stored = read_table(spark, model_dir, "model_terms").where(which)
+    stored = read_model_table(spark, model_dir, "model_terms").where(which)
     terms = defaultdict(list)
     for row in sorted(collect_parameters(stored, "model terms"), key=lambda row: row.term_no):
         terms[row.model_tag].append(Term(*(row[field.name] for field in fields(Term))))
@@ -86,6 +102,7 @@ def _read_terms(spark: SparkSession, model_dir: str, which: str) -> dict[str, li
 
 
 def _read_models(spark: SparkSession, model_dir: str, which: str) -> list[LinearModel]:
+    model_dir = _current_folder(spark, model_dir)
     listed = read_table(spark, model_dir, "saved_models").where(which)
     saved, terms = in_parallel(
         spark,
@@ -118,36 +135,51 @@ def load_terms(spark: SparkSession, model_dir: str, tag: str = LIVE) -> tuple[Te
 
 
 def save_model(spark: SparkSession, model: LinearModel, model_dir: str) -> None:
-    """Write the two tables that ``load_model`` reads, holding only this model."""
+    """Publish a model under its tag, beside the folder's other models.
+
+    Both tables form one new version, so a stop halfway leaves readers with the old models whole.
+    """
     summary = (model.tag, model.model, model.treatment, model.intercept, model.threshold)
     rows = {
         "model_terms": [(model.tag, no, *astuple(term)) for no, term in enumerate(model.terms, 1)],
         "saved_models": [summary],
     }
+    releases, current = _releases(spark, model_dir), _current_folder(spark, model_dir)
+    version = releases.next_version()
     for name, content in rows.items():
         table = small_frame(spark, content, ddl(TABLE_TYPES[name]))
-        write_table(table.coalesce(1), table_path(model_dir, name))
+        if files.exists(spark, table_path(current, name)):
+            others = read_table(spark, current, name).where(f"model_tag <> {literal(model.tag)}")
+            table = table.unionByName(others)
+        write_table(table.coalesce(1), table_path(releases.folder(version), name))
+    releases.seal(version)
 
 
-def score_with_all(rows: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
-    """One row per model and scorable row, from a single scan."""
+def score_with_all(
+    rows: DataFrame, models: Sequence[LinearModel], keep: Sequence[str]
+) -> DataFrame:
+    """One row per model and scorable row, with its ``keep`` columns, from a single scan."""
     columns = {f"log_odds_{i}": model for i, model in enumerate(models)}
     records = (
-        {"model_tag": literal(m.tag), ID: ID, "log_odds": name, "high": literal(m.high_risk_from)}
-        for name, m in columns.items()
+        {
+            "model_tag": literal(model.tag),
+            **{column: column for column in keep},
+            "log_odds": name,
+            "threshold": literal(model.high_risk_from),
+        }
+        for name, model in columns.items()
     )
     return (
-        rows.selectExpr(ID, *(f"{model.log_odds_sql} AS {name}" for name, model in columns.items()))
+        rows.selectExpr(*keep, *(f"{m.log_odds_sql} AS {name}" for name, m in columns.items()))
         .selectExpr(rows_of(records))
         .selectExpr("*", f"{probability('log_odds')} AS attrition_probability")
-        .selectExpr("*", f"{risk_label('attrition_probability', 'high')} AS risk_label")
-        .drop("high")
+        .selectExpr("*", f"{risk_label('attrition_probability', 'threshold')} AS risk_label")
     )
 
 
 def of_requested_model(values: Iterable[str]) -> str:
     """Of one value per model, the one that a scored request asks for; null unless it is 'ok'."""
-    return f"get({array_of(values)}, model_no)"
+    return first_match((f"model_no = {model_no}", value) for model_no, value in enumerate(values))
 
 
 def score_requests(requests: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
@@ -156,13 +188,15 @@ def score_requests(requests: DataFrame, models: Sequence[LinearModel]) -> DataFr
     status = first_match(
         [(f"{position} IS NULL", "'unknown_model'"), (IS_SCORABLE, "'ok'")], "'bad_profile'"
     )
+    # Only the requested model's sum is computed. A CASE would inline all sums into one method.
+    log_odds = ", ".join(m.log_odds_where(f"model_no = {i}") for i, m in enumerate(models))
     return (
         with_features(with_profiles(requests))
         .selectExpr("*", f"{status} AS status")
         .selectExpr("*", f"IF(status = 'ok', {position}, NULL) AS model_no")
         .selectExpr(
             "*",
-            f"{of_requested_model(m.probability_sql for m in models)} AS attrition_probability",
+            f"{probability(f'greatest(NULL, {log_odds})')} AS attrition_probability",
             f"{of_requested_model(literal(m.high_risk_from) for m in models)} AS threshold",
         )
         .selectExpr("*", f"{risk_label('attrition_probability', 'threshold')} AS risk_label")

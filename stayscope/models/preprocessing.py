@@ -9,11 +9,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayscope.errors import ConfigurationError
 from stayscope.functions.features import ANOMALY_FLAG, CLAMPED_TENURE, ENGINEERED_FEATURES
-from stayscope.functions.sql import literal, named, rows_of
+from stayscope.functions.sql import array_of, literal, named, rows_of, struct_of
 from stayscope.models.terms import BINARY, INDICATOR, NUMBER, Term
 from stayscope.operators.features import Treatment
-from stayscope.operators.frequencies import aggregate_columns, value_counts
+from stayscope.operators.frequencies import value_counts
 from stayscope.operators.splits import N_FOLDS
 from stayscope.schema import (
     BINARY_VALUES,
@@ -37,6 +38,8 @@ class FeatureSet:
     scaled: tuple[str, ...]
 
     def without(self, columns: Sequence[str], name: str) -> FeatureSet:
+        if unknown := [column for column in columns if column not in self.plain + self.scaled]:
+            raise ConfigurationError(f"Not numeric or derived features of {self.name!r}: {unknown}")
         return FeatureSet(
             name,
             tuple(column for column in self.plain if column not in columns),
@@ -85,15 +88,17 @@ class Preprocessor:
 
 def partial_moments(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and scaled column, the few numbers from which groups can be pooled exactly."""
-    moments = {
-        "n_rows": "count(*)",
-        "total": "sum(value)",
-        "variance": "var_pop(value)",
-        "low": "min(value)",
-        "high": "max(value)",
-    }
-    doubles = rows.selectExpr(*by, *(f"DOUBLE({name}) AS {name}" for name in CLAMPED.scaled))
-    return aggregate_columns(doubles, CLAMPED.scaled, moments, by)
+    moments = {"total": "sum", "variance": "var_pop", "low": "min", "high": "max"}
+    records = (
+        {
+            "column_name": literal(name),
+            "n_rows": "count(*)",
+            **{moment: f"{function}(DOUBLE({name}))" for moment, function in moments.items()},
+        }
+        for name in CLAMPED.scaled
+    )
+    wide = rows.groupBy(*by).agg(*named({"moments": array_of(map(struct_of, records))}))
+    return wide.select(*by, F.inline("moments")).where("n_rows > 0")
 
 
 def scaling_statistics(moments: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -110,34 +115,40 @@ def scaling_statistics(moments: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def fitted_per_fold(summaries: DataFrame, fold_columns: Sequence[str]) -> DataFrame:
+def fitted_per_fold(summaries: DataFrame, fold_columns: Sequence[str], n_folds: int) -> DataFrame:
     """Repeat per-fold summaries for every ``fold_column`` and ``held_out`` fold but their own."""
     fits = (
         {"fold_column": literal(column), "held_out": str(fold), "own_fold": column}
         for column in fold_columns
-        for fold in range(N_FOLDS)
+        for fold in range(n_folds)
     )
     return summaries.selectExpr("*", rows_of(fits)).where("held_out <> own_fold")
 
 
-def fold_scaling(train: DataFrame, fold_columns: Sequence[str]) -> DataFrame:
+def fold_scaling(
+    train: DataFrame, fold_columns: Sequence[str], n_folds: int = N_FOLDS
+) -> DataFrame:
     """The scaling per ``fold_column`` and ``held_out`` fold, from one scan for all of them."""
-    moments = fitted_per_fold(partial_moments(train, fold_columns), fold_columns)
+    moments = fitted_per_fold(partial_moments(train, fold_columns), fold_columns, n_folds)
     return scaling_statistics(moments, FOLD_KEYS)
 
 
 def _collect(scaling: DataFrame, counts: DataFrame, by: Sequence[str]) -> dict[tuple, Preprocessor]:
+    # One row per different category, which is what the limit on parameter rows should count.
+    uses = F.collect_list(F.struct(*by, "label", "n_rows")).alias("uses")
+    counts = counts.groupBy("column_name", "value").agg(uses)
     statistics, categories = in_parallel(
         scaling.sparkSession, scaling.collect, lambda: collect_parameters(counts, "categories")
     )
     learned: dict[tuple, Preprocessor] = defaultdict(Preprocessor)
     for row in statistics:
         learned[tuple(row[key] for key in by)].scaling[row.feature] = (row.center, row.spread)
-    for row in categories:
-        group = learned[tuple(row[key] for key in by)]
-        group.categories.setdefault(row.column_name, set()).add(row.value)
-        if row.column_name == NOMINAL_COLUMNS[0]:
-            group.class_sizes[row.label] = group.class_sizes.get(row.label, 0) + row.n_rows
+    for column_name, value, rows in categories:
+        for row in rows:
+            group = learned[tuple(row[key] for key in by)]
+            group.categories.setdefault(column_name, set()).add(value)
+            if column_name == NOMINAL_COLUMNS[0]:
+                group.class_sizes[row.label] = group.class_sizes.get(row.label, 0) + row.n_rows
     return learned
 
 
@@ -148,14 +159,14 @@ def learn_preprocessor(train: DataFrame) -> Preprocessor:
 
 
 def learn_fold_preprocessors(
-    train: DataFrame, fold_columns: Sequence[str]
+    train: DataFrame, fold_columns: Sequence[str], n_folds: int = N_FOLDS
 ) -> dict[str, list[Preprocessor]]:
     """Per fold column and fold, learn from the other folds."""
     per_fold = value_counts(train, NOMINAL_COLUMNS, ["label", *fold_columns])
     counts = (
-        fitted_per_fold(per_fold, fold_columns)
+        fitted_per_fold(per_fold, fold_columns, n_folds)
         .groupBy(*FOLD_KEYS, "column_name", "value", "label")
         .agg(*named({"n_rows": "sum(n_rows)"}))
     )
-    learned = _collect(fold_scaling(train, fold_columns), counts, FOLD_KEYS)
-    return {column: [learned[column, fold] for fold in range(N_FOLDS)] for column in fold_columns}
+    learned = _collect(fold_scaling(train, fold_columns, n_folds), counts, FOLD_KEYS)
+    return {column: [learned[column, fold] for fold in range(n_folds)] for column in fold_columns}

@@ -14,33 +14,51 @@ from stayscope.schema import ID
 CAUSATION_NOTE = "Association is not causation: changing a feature need not change the outcome."
 SIGNAL_NOTE = "This score is an analytical signal; nobody is certain to leave."
 
+_NAME_WIDTH = 38
 
-def employee_reports(
-    rows: DataFrame, model: LinearModel, explainer: Explainer, n_terms: int
-) -> DataFrame:
-    """Each scorable row's id, probability and a ``report`` listing its strongest terms."""
-    base_value = explainer.base_value(model.intercept)
-    base = "unknown" if base_value is None else f"{base_value:.4f}"
-    preamble = [f"Base value (average log-odds): {base}", "Strongest contributions, in log-odds:"]
-    labels = array_of(literal(f"  {term.feature:<38} ") for term in explainer.terms)
+
+def _report(employee: str, base_value: str, heading: str, terms: str, label: str) -> str:
+    """A report's text. ``label`` is the padded name of a ``term`` in the array ``terms``."""
     term_line = (
-        f"concat({labels}[position], IF(attribution < 0, '', ' '), "
+        f"concat('  ', {label}, IF(attribution < 0, ' ', '  '), "
         f"{fixed_point('attribution', 4)}, '  ', {local_direction('attribution')})"
     )
     percent = fixed_point("100 * attrition_probability", 1)
+    base = f"IF({base_value} IS NULL, 'unknown', {fixed_point(base_value, 4)})"
     lines = [
-        f"concat('Employee: ', {ID})",
+        f"concat('Employee: ', {employee})",
         f"concat('Predicted attrition probability: ', {percent}, '%')",
-        *map(literal, preamble),
-        f"zip_with(top_positions, top_attributions, (position, attribution) -> {term_line})",
+        f"concat('Base value (average log-odds): ', {base})",
+        literal(heading),
+        f"zip_with({terms}, top_attributions, (term, attribution) -> {term_line})",
         literal(SIGNAL_NOTE),
         literal(CAUSATION_NOTE),
     ]
+    return f"concat_ws(chr(10), {', '.join(lines)}) AS report"
+
+
+def employee_reports(
+    rows: DataFrame, model: LinearModel, explainer: Explainer, n_terms: int
+) -> DataFrame:
+    """Each scorable row's id, probability and a ``report`` listing its strongest terms."""
+    base_value = f"DOUBLE({literal(explainer.base_value(model.intercept))})"
+    labels = array_of(literal(term.feature.ljust(_NAME_WIDTH)) for term in explainer.terms)
+    report = _report(ID, base_value, _heading(n_terms), "top_positions", f"{labels}[term]")
     figures = once(f"struct({ID}, attrition_probability, top_positions, top_attributions)")
     ranked = with_strongest(model.score(rows), explainer, n_terms).selectExpr(f"{figures} AS row")
-    return ranked.select("row.*").selectExpr(
-        ID, "attrition_probability", f"concat_ws(chr(10), {', '.join(lines)}) AS report"
-    )
+    return ranked.select("row.*").selectExpr(ID, "attrition_probability", report)
+
+
+def with_request_reports(explained: DataFrame, n_terms: int) -> DataFrame:
+    """Add the same ``report`` to the rows of ``explain_requests``."""
+    label = f"rpad(term, greatest(length(term), {_NAME_WIDTH}))"
+    nobody = literal("[unspecified]")
+    report = _report(nobody, "base_value", _heading(n_terms), "top_features", label)
+    return explained.selectExpr("*", report)
+
+
+def _heading(n_terms: int) -> str:
+    return f"Top {n_terms} contributing features, in log-odds:"
 
 
 def importance_lines(coefficients: DataFrame, attributions: DataFrame, n_terms: int) -> DataFrame:

@@ -25,6 +25,7 @@ from stayscope.functions.draws import uniform
 from stayscope.operators.joins import KEY_ROW_BYTES, broadcast_if_small
 from stayscope.schema import ID, SEED
 from stayscope.settings import NEIGHBOUR_CELL_ROWS
+from stayscope.sources.tables import small_frame
 from stayscope.sources.workspace import checkpoint
 
 N_NEIGHBOURS = 5
@@ -35,6 +36,8 @@ MAX_TABLES = 300
 
 _PAIR_SCHEMA = f"{ID} bigint, neighbour_id bigint, distance double"
 _QUERY_BLOCK = 64
+# By how many points of the sample a plane may miss its median.
+_MEDIAN_LEEWAY = 25
 
 # Ids, and a matrix with one row of features per id.
 _Points = tuple[np.ndarray, np.ndarray]
@@ -55,8 +58,8 @@ def nearest_neighbours(
     """
     points = points.select(ID, "features")
     cell_rows = NEIGHBOUR_CELL_ROWS.of(points.sparkSession)
-    if n_points <= cell_rows:
-        return _closest(_search_cells(points.withColumn("cell", F.lit(0)), k, None), k)
+    if n_points < 2:
+        return _closest(small_frame(points.sparkSession, [], _PAIR_SCHEMA), k)
 
     draw = F.expr(uniform(ID, seed, "audit"))
     sample = _unpack(points.orderBy(draw, ID).limit(AUDIT_POINTS).toArrow())
@@ -64,7 +67,7 @@ def nearest_neighbours(
     exact_total = _closest(scan, k).agg(F.sum("distance")).first()[0]
     is_audited = f"{ID} IN ({', '.join(map(str, sample[0]))})"
 
-    n_planes = math.ceil(math.log2(n_points / cell_rows))
+    n_planes = max(1, math.ceil(math.log2(n_points / cell_rows)))
     generator = np.random.default_rng(seed)
     neighbours, n_tables = None, 0
     while n_tables < MAX_TABLES:
@@ -103,7 +106,9 @@ def _hash_to_cells(
     n_tables, n_planes = shape
     normals = np.hstack([_random_normals(sample, n_planes, generator) for _ in range(n_tables)])
     # Not exactly the median, or the points on either side of it would never meet.
-    places = (generator.uniform(0.45, 0.55, normals.shape[1]) * len(sample)).astype(int)
+    middle, leeway = len(sample) // 2, min(_MEDIAN_LEEWAY, len(sample) // 2)
+    places = generator.integers(middle - leeway, middle + leeway, normals.shape[1], endpoint=True)
+    places = np.minimum(places, len(sample) - 1)
     offsets = np.sort(sample @ normals, axis=0)[places, np.arange(len(places))]
 
     @F.arrow_udf("array<bigint>")
@@ -127,13 +132,13 @@ def _split_crowded(cells: DataFrame, cell_rows: int, salt: int) -> DataFrame:
     return sized.selectExpr(ID, "features", f"xxhash64(cell, {part}) AS cell")
 
 
-def _search_cells(cells: DataFrame, k: int, spare: _Points | None) -> DataFrame:
+def _search_cells(cells: DataFrame, k: int, spare: _Points) -> DataFrame:
     """Each point's ``k`` nearest within its cell, or among ``spare`` too if the cell is tiny."""
 
     def search(cell: pa.Table) -> pa.Table:
         members = _unpack(cell.sort_by(ID))
         pairs = _nearest(members, members, k)
-        if spare is not None and len(cell) <= k:
+        if len(cell) <= k:
             return pa.concat_tables([pairs, _nearest(members, spare, k)])
         return pairs
 

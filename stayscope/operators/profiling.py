@@ -54,20 +54,24 @@ def numeric_summary(employees: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``n_paired`` counts the rows behind the correlation: those with a value and a clean label.
     """
-    # corr() raises on a constant column, so the quotient is formed from its parts.
-    paired, label = "IF(label IS NULL, NULL, value)", "IF(value IS NULL, NULL, label)"
-    both_vary = f"min({paired}) < max({paired}) AND min({label}) < max({label})"
-    spreads = f"stddev_pop({paired}) * stddev_pop({label})"
-    figures = {
-        "min_value": "min(value)",
-        "max_value": "max(value)",
-        "mean": "avg(value)",
-        "std": "stddev_samp(value)",
-        "n_paired": f"count({paired})",
-        "target_corr": f"IF({both_vary}, try_divide(covar_pop(value, label), {spreads}), NULL)",
-    }
-    summary = aggregate_columns(employees.selectExpr("*", f"{LABEL} AS label"), columns, figures)
-    return for_every_column(summary, columns, zero=["n_paired"])
+
+    def record(name: str) -> dict[str, str]:
+        # corr() raises on a constant column, so the quotient is formed from its parts.
+        paired, label = f"IF(label IS NULL, NULL, {name})", f"IF({name} IS NULL, NULL, label)"
+        both_vary = f"min({paired}) < max({paired}) AND min({label}) < max({label})"
+        spreads = f"stddev_pop({paired}) * stddev_pop({label})"
+        quotient = f"try_divide(covar_pop({name}, label), {spreads})"
+        return {
+            "column_name": literal(name),
+            "min_value": f"min({name})",
+            "max_value": f"max({name})",
+            "mean": f"avg({name})",
+            "std": f"stddev_samp({name})",
+            "n_paired": f"count({paired})",
+            "target_corr": f"IF({both_vary}, {quotient}, NULL)",
+        }
+
+    return employees.selectExpr("*", f"{LABEL} AS label").selectExpr(rows_of(map(record, columns)))
 
 
 def column_profile(employees: DataFrame, numeric: Sequence[str]) -> DataFrame:

@@ -6,14 +6,16 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayscope.errors import ConfigurationError
 from stayscope.functions.draws import shuffle_key, uniform
-from stayscope.functions.features import ANOMALY_FLAG, HAS_LABEL, LABEL
+from stayscope.functions.features import ANOMALY_FLAG, HAS_LABEL, IS_USABLE, LABEL
 from stayscope.functions.sql import first_match, literal, named, struct_of
 from stayscope.operators.features import usable_rows
 from stayscope.operators.ordering import slice_count, sliced_totals, window_totals
@@ -43,9 +45,13 @@ class _Place(NamedTuple):
 
 @dataclass(frozen=True)
 class Split:
-    """Usable employees with ``label`` and ``split``, and the rows per label on each side."""
+    """Usable employees with ``label`` and ``split``, and the rows per label on each side.
+
+    ``side_sql`` tells the side of any row of the employee table; it is null for an unusable one.
+    """
 
     rows: DataFrame
+    side_sql: str
     train_sizes: Mapping[int, int]
     test_sizes: Mapping[int, int]
     seed: int
@@ -71,6 +77,10 @@ def split_stratified(
     The table is never sorted. Counting finds each label's last test row; after that a row's side
     is a comparison with a constant, which any later plan evaluates as it scans.
     """
+    if not 0 < test_share < 1:
+        raise ConfigurationError(f"The test share must lie between 0 and 1, not {test_share}")
+    # As a fraction, because 0.35 * 90 is just under a half in floating point.
+    test_share = Fraction(str(test_share))
     usable = usable_rows(employees)
     digest = shuffle_key(ID, seed)
     keyed = usable.selectExpr("label", f"{digest} AS digest", ID, "1L AS n_rows")
@@ -86,18 +96,20 @@ def split_stratified(
 
     histograms = _count_by(digested, cell)
     sizes = {label: sum(n for _, n in cells) for label, cells in histograms.items()}
-    test_sizes = {label: int(n * test_share + 0.5) for label, n in sizes.items()}
+    test_sizes = {label: int(n * test_share + Fraction(1, 2)) for label, n in sizes.items()}
     places = _locate(histograms, {label: n for label, n in test_sizes.items() if n})
     as_expected = all(place.cell[0] in likely for place in places.values())
     last_rows = _rows_at(digested if as_expected else keyed, places) if places else {}
 
     last_test_row = first_match(
-        (f"label = {label}", struct_of({"digest": literal(last_digest), ID: literal(last_id)}))
+        (f"{LABEL} = {label}", struct_of({"digest": literal(last_digest), ID: literal(last_id)}))
         for label, (last_digest, last_id) in last_rows.items()
     )
     is_test = f"{struct_of({'digest': digest, ID: ID})} <= {last_test_row}"
+    side = f"IF({is_test}, 'test', 'train')"
     return Split(
-        rows=usable.selectExpr("*", f"IF({is_test}, 'test', 'train') AS split"),
+        rows=usable.selectExpr("*", f"{side} AS split"),
+        side_sql=f"IF({IS_USABLE}, {side}, NULL)",
         train_sizes={label: n - test_sizes[label] for label, n in sizes.items()},
         test_sizes=test_sizes,
         seed=seed,
@@ -163,6 +175,8 @@ def count_in_shuffled_order(
 
 def with_folds(split: Split, n_folds: int = N_FOLDS) -> DataFrame:
     """The train rows, dealt into ``fold`` and, leaving out anomalous rows, ``exclude_fold``."""
+    if n_folds < 2:
+        raise ConfigurationError(f"Cross-validation takes at least two folds, not {n_folds}")
     counters = {"fold": "TRUE", "exclude_fold": f"{ANOMALY_FLAG} = 0"}
     dealt = count_in_shuffled_order(split.train, split.train_sizes, counters, split.seed)
     return dealt.withColumns({name: F.expr(f"INT({name} % {n_folds})") for name in counters})

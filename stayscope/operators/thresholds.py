@@ -73,6 +73,25 @@ def choose_thresholds(
     return with_rates(chosen.selectExpr(*keys, rows_of(records), *AREAS), "predicted_positive_rate")
 
 
+def against_best(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group: its metrics at the ``threshold`` that its scores carry, and the best for F1."""
+    curve = score_curve(scores.withColumnRenamed("threshold", "in_use"), [*keys, "in_use"])
+    figures = {**tallied_confusion("threshold >= in_use"), **AREAS, "best": Policy().best_point()}
+    measured = with_rates(curve.groupBy(*keys, "in_use").agg(*named(figures)))
+    return measured.select("*", *named(SIZES)).selectExpr(
+        *keys,
+        "n_rows",
+        "in_use AS threshold",
+        *CONFUSION,
+        *RATES,
+        "flagged_rate",
+        "prevalence",
+        *AREAS,
+        "best.threshold AS best_threshold",
+        "2 * best.tp / (2 * best.tp + best.fp + best.fn) AS best_f1",
+    )
+
+
 def best_threshold(scores: DataFrame, policy: Policy = Policy()) -> float:
     """The policy's threshold for one set of scores; the default threshold if there are none."""
     threshold = score_curve(scores, []).selectExpr(f"{policy.best_point()}.threshold").first()[0]

@@ -24,13 +24,13 @@ def confusion_columns(threshold: str) -> str:
     count(*) FILTER (y_prob < {threshold} AND y_true = 0) AS tn"""
 
 
-def _bundle(scores: str, keys: str) -> str:
+def metric_columns(scores: str, keys: str, threshold: str = "0.5") -> str:
     """ROC-AUC from mid-ranks, and PR-AUC as the mean precision at each positive row."""
     return f"""
     SELECT *, {RATE_COLUMNS}, {FLAGGED_SHARE} AS flagged_rate, n_positives / n_rows AS prevalence
     FROM (
         SELECT {keys}, count(*) AS n_rows, count(*) FILTER (y_true = 1) AS n_positives,
-            {confusion_columns("0.5")},
+            {confusion_columns(threshold)},
             (sum(mid_rank) FILTER (y_true = 1) - n_positives * (n_positives + 1) / 2)
                 / nullif(n_positives * (n_rows - n_positives), 0) AS roc_auc,
             avg(precision_here) FILTER (y_true = 1) AS pr_auc
@@ -45,11 +45,11 @@ def _bundle(scores: str, keys: str) -> str:
 HOLDOUT_METRICS_SQL = f"""
 SELECT config_id, n_rows, tp, fp, fn, tn, "precision", recall, f1, flagged_rate, prevalence,
     roc_auc, pr_auc
-FROM ({_bundle(_TEST, "config_id")})"""
+FROM ({metric_columns(_TEST, "config_id")})"""
 
 FOLD_METRICS_SQL = f"""
 SELECT config_id, fold, n_rows, n_positives, "precision", recall, f1, roc_auc, pr_auc
-FROM ({_bundle(f"{_CV} AND fold IS NOT NULL", "config_id, fold")})"""
+FROM ({metric_columns(f"{_CV} AND fold IS NOT NULL", "config_id, fold")})"""
 
 _SEGMENT_SCORES = for_each(
     ("department", "gender", "job_level"),
@@ -61,7 +61,7 @@ _SEGMENT_SCORES = for_each(
 SEGMENT_MODEL_METRICS_SQL = f"""
 SELECT config_id, column_name, column_value, n_rows, prevalence, flagged_rate, "precision", recall,
     roc_auc, pr_auc
-FROM ({_bundle(_SEGMENT_SCORES, "config_id, column_name, column_value")})"""
+FROM ({metric_columns(_SEGMENT_SCORES, "config_id, column_name, column_value")})"""
 
 CLASSIFICATION_REPORT_SQL = f"""
 WITH counts AS (SELECT config_id, {confusion_columns("0.5")} FROM ({_TEST}) GROUP BY 1),
@@ -162,7 +162,9 @@ FROM (
     SELECT *, unnest(['f1', 'precision', 'recall']) AS metric,
         unnest([f1, "precision", recall]) AS merit
     FROM ({_CURVE})
-) JOIN (SELECT config_id, roc_auc, pr_auc FROM ({_bundle(_CV, "config_id")})) USING (config_id)
+) JOIN (
+    SELECT config_id, roc_auc, pr_auc FROM ({metric_columns(_CV, "config_id")})
+) USING (config_id)
 QUALIFY row_number() OVER (PARTITION BY config_id, metric ORDER BY merit DESC, threshold) = 1"""
 
 CONSTRAINED_THRESHOLDS_SQL = f"""

@@ -2,23 +2,28 @@
 
 Attributions are measured against the train rows of the stratified split, which is rebuilt from
 the snapshot; no model is refitted and no test row is used. Models are read from the data folder
-unless ``model_dir`` names another.
+unless ``model_dir`` names another. Given the ``explainer_path`` of what ``fit_linear_explainer``
+saved, a job takes the background from there instead of scanning for it again.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscope.errors import ValidationError
+from stayscope.errors import ConfigurationError, ValidationError
 from stayscope.functions.risk import global_direction
 from stayscope.functions.sql import literal
 from stayscope.models import explainer as explain
 from stayscope.models import importance, linear, reports
-from stayscope.models.explainer import Explainer
+from stayscope.models.explainer import ADDITIVITY_TOLERANCE, Explainer
 from stayscope.models.linear import LIVE, LinearModel
+from stayscope.models.terms import Term
 from stayscope.operators.features import scorable_rows, unscorable_rows
 from stayscope.operators.requests import QUARANTINE_COLUMNS
 from stayscope.operators.splits import split_stratified
@@ -34,49 +39,62 @@ SAMPLE_TERMS = 5
 LOCAL_TERMS = 10
 REQUEST_TERMS = 15
 REPORT_TERMS = 15
+SCREENING_TERMS = 5
 
+SCREENING_THRESHOLD = 0.35
 REPRESENTATIVE_PERCENTILES = (10, 30, 50, 70, 90)
 SAMPLE_ROWS = 1_000
-ADDITIVITY_TOLERANCE = 1e-4
 
 _log = logging.getLogger(__name__)
 
 
-def _explained_model(
-    employees: DataFrame, model_dir: str, tag: str
-) -> tuple[LinearModel, Explainer, DataFrame]:
-    """A saved model, its explainer, and the train rows behind that."""
-    spark = employees.sparkSession
-    model, split = in_parallel(
-        spark, lambda: linear.load_model(spark, model_dir, tag), lambda: split_stratified(employees)
-    )
-    return model, explain.fit_explainer(split.train, model.terms), split.train
+@dataclass(frozen=True)
+class _Inputs:
+    """Where a job's employees, saved models and explainers come from."""
 
+    spark: SparkSession
+    data_dir: str
+    model_dir: str | None
+    explainer_path: str | None = None
 
-def _explained_terms(employees: DataFrame, model_dir: str, tag: str) -> tuple[Explainer, DataFrame]:
-    """The same for work that needs no intercept or threshold."""
-    spark = employees.sparkSession
-    terms, split = in_parallel(
-        spark, lambda: linear.load_terms(spark, model_dir, tag), lambda: split_stratified(employees)
-    )
-    return explain.fit_explainer(split.train, terms), split.train
+    @cached_property
+    def employees(self) -> DataFrame:
+        return read_employees(self.spark, self.data_dir)
 
+    @cached_property
+    def train(self) -> DataFrame:
+        return split_stratified(self.employees).train
 
-def _explained_models(
-    employees: DataFrame, model_dir: str
-) -> tuple[list[LinearModel], dict[str, Explainer], DataFrame]:
-    """The same for all saved models."""
-    spark = employees.sparkSession
-    models, split = in_parallel(
-        spark, lambda: linear.load_models(spark, model_dir), lambda: split_stratified(employees)
-    )
-    terms = {model.tag: model.terms for model in models}
-    return models, explain.fit_explainers(split.train, terms), split.train
+    def model(self, tag: str) -> tuple[LinearModel, Explainer]:
+        model = self._load(partial(linear.load_model, tag=tag))
+        return model, self._explainers({tag: model.terms})[tag]
+
+    def explainer(self, tag: str) -> Explainer:
+        """For work that needs no intercept or threshold."""
+        return self._explainers({tag: self._load(partial(linear.load_terms, tag=tag))})[tag]
+
+    def all_models(self) -> tuple[list[LinearModel], dict[str, Explainer]]:
+        models = self._load(linear.load_models)
+        return models, self._explainers({model.tag: model.terms for model in models})
+
+    def _load(self, read: Callable[[SparkSession, str], Any]) -> Any:
+        """Read from the model folder, and meanwhile rebuild the split if that will be needed."""
+        loaded, _ = in_parallel(
+            self.spark,
+            lambda: read(self.spark, self.model_dir or self.data_dir),
+            lambda: self.explainer_path or self.train,
+        )
+        return loaded
+
+    def _explainers(self, terms: Mapping[str, Sequence[Term]]) -> dict[str, Explainer]:
+        if self.explainer_path is None:
+            return explain.fit_explainers(self.train, terms)
+        return explain.load_explainers(self.spark, self.explainer_path, terms)
 
 
 def coefficient_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each saved model's features by the size of their coefficients."""
-    return importance.rank_coefficients(read_table(spark, data_dir, "model_terms"))
+    return importance.rank_coefficients(linear.read_model_table(spark, data_dir, "model_terms"))
 
 
 def _coefficients_of(
@@ -95,18 +113,22 @@ def fit_linear_explainer(
 ) -> DataFrame:
     """Build each saved model's background means and base value, and store them in ``explainer``."""
     path = f"{output_folder(spark, data_dir, output_dir, 'explainer')}/explainer"
-    employees = read_employees(spark, data_dir)
-    models, explainers, _ = _explained_models(employees, model_dir or data_dir)
+    models, explainers = _Inputs(spark, data_dir, model_dir).all_models()
     explain.save_explainers(spark, models, explainers, path)
     return explain.read_explainers(spark, path).drop("term_no", "input_mean")
 
 
 def global_attribution_importance(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    explainer_path: str | None = None,
 ) -> DataFrame:
     """Rank each saved model's features by mean absolute attribution over all train rows."""
-    _, explainers, train = _explained_models(read_employees(spark, data_dir), model_dir or data_dir)
-    return _attribution_ranking(train, explainers)
+    inputs = _Inputs(spark, data_dir, model_dir, explainer_path)
+    _, explainers = inputs.all_models()
+    return _attribution_ranking(inputs.train, explainers)
 
 
 def _attribution_ranking(train: DataFrame, explainers: dict[str, Explainer]) -> DataFrame:
@@ -122,15 +144,16 @@ def sampled_attribution_importance(
     *,
     model_dir: str | None = None,
     model_tag: str = LIVE,
+    explainer_path: str | None = None,
     n_sample: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """Estimate feature importance from a repeatable random sample of the train rows.
 
     Over all train rows every signed mean is 0, so ``direction`` shows only sampling noise.
     """
-    employees = read_employees(spark, data_dir)
-    explainer, train = _explained_terms(employees, model_dir or data_dir, model_tag)
-    sample = importance.draw_sample(train, n_sample)
+    inputs = _Inputs(spark, data_dir, model_dir, explainer_path)
+    explainer = inputs.explainer(model_tag)
+    sample = importance.draw_sample(inputs.train, n_sample)
     return importance.mean_attributions(sample, {model_tag: explainer}).selectExpr(
         "feature",
         "n_rows AS n_sample",
@@ -141,12 +164,17 @@ def sampled_attribution_importance(
 
 
 def department_risk_drivers(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, model_tag: str = LIVE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    model_tag: str = LIVE,
+    explainer_path: str | None = None,
 ) -> DataFrame:
     """Show which features push each department's risk above or below the company baseline."""
-    employees = read_employees(spark, data_dir)
-    explainer, _ = _explained_terms(employees, model_dir or data_dir, model_tag)
-    rows = scorable_rows(employees)
+    inputs = _Inputs(spark, data_dir, model_dir, explainer_path)
+    explainer = inputs.explainer(model_tag)
+    rows = scorable_rows(inputs.employees)
     means = importance.mean_attributions(rows, {model_tag: explainer}, ["department"])
     return means.selectExpr(
         "department",
@@ -164,27 +192,34 @@ def importance_reports(
     output_dir: str | None = None,
     *,
     model_dir: str | None = None,
+    explainer_path: str | None = None,
 ) -> DataFrame:
     """Render each saved model's two global rankings as report lines, and as text in ``reports``."""
     folder = output_folder(spark, data_dir, output_dir, "importance_reports")
-    model_dir = model_dir or data_dir
-    models, explainers, train = _explained_models(read_employees(spark, data_dir), model_dir)
-    rankings = _coefficients_of(spark, model_dir, models), _attribution_ranking(train, explainers)
+    inputs = _Inputs(spark, data_dir, model_dir, explainer_path)
+    models, explainers = inputs.all_models()
+    by_coefficient = _coefficients_of(spark, model_dir or data_dir, models)
+    rankings = by_coefficient, _attribution_ranking(inputs.train, explainers)
     lines = checkpoint(reports.importance_lines(*rankings, REPORT_TERMS))
     write_text(reports.importance_texts(lines), f"{folder}/reports", ["model_tag", "method"])
     return lines
 
 
 def linear_attributions(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, model_tag: str = LIVE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    model_tag: str = LIVE,
+    explainer_path: str | None = None,
 ) -> DataFrame:
     """Split every scorable employee's log-odds into one additive contribution per feature.
 
     That the parts add up is verified over all rows first, and the largest gap is logged.
     """
-    employees = read_employees(spark, data_dir)
-    model, explainer, _ = _explained_model(employees, model_dir or data_dir, model_tag)
-    rows = scorable_rows(employees)
+    inputs = _Inputs(spark, data_dir, model_dir, explainer_path)
+    model, explainer = inputs.model(model_tag)
+    rows = scorable_rows(inputs.employees)
     check = explain.additivity_gap(rows, model, explainer).first()
     _log.info("Largest additivity gap over %d employees: %s", check.n_rows, check.largest_gap)
     if (check.largest_gap or 0) > ADDITIVITY_TOLERANCE:
@@ -193,12 +228,17 @@ def linear_attributions(
 
 
 def attribution_additivity(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, model_tag: str = LIVE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    model_tag: str = LIVE,
+    explainer_path: str | None = None,
 ) -> DataFrame:
     """Measure how far any employee's attributions are from adding up to their log-odds."""
-    employees = read_employees(spark, data_dir)
-    model, explainer, _ = _explained_model(employees, model_dir or data_dir, model_tag)
-    return explain.additivity_gap(scorable_rows(employees), model, explainer)
+    inputs = _Inputs(spark, data_dir, model_dir, explainer_path)
+    model, explainer = inputs.model(model_tag)
+    return explain.additivity_gap(scorable_rows(inputs.employees), model, explainer)
 
 
 def local_top_attributions(
@@ -207,21 +247,28 @@ def local_top_attributions(
     *,
     model_dir: str | None = None,
     model_tag: str = LIVE,
+    explainer_path: str | None = None,
     n_terms: int = LOCAL_TERMS,
 ) -> DataFrame:
     """List every scorable employee's strongest features, with the numbers behind each."""
-    employees = read_employees(spark, data_dir)
-    explainer, _ = _explained_terms(employees, model_dir or data_dir, model_tag)
-    return explain.ranked_terms(scorable_rows(spread(employees, ID)), explainer, n_terms, [ID])
+    inputs = _Inputs(spark, data_dir, model_dir, explainer_path)
+    explainer = inputs.explainer(model_tag)
+    rows = scorable_rows(spread(inputs.employees, ID))
+    return explain.ranked_terms(rows, explainer, n_terms, [ID])
 
 
 def explanation_reports(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, model_tag: str = LIVE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    model_tag: str = LIVE,
+    explainer_path: str | None = None,
 ) -> DataFrame:
     """Write out, for every scorable employee, a readable explanation of their risk score."""
-    employees = read_employees(spark, data_dir)
-    model, explainer, _ = _explained_model(employees, model_dir or data_dir, model_tag)
-    rows = scorable_rows(spread(employees, ID))
+    inputs = _Inputs(spark, data_dir, model_dir, explainer_path)
+    model, explainer = inputs.model(model_tag)
+    rows = scorable_rows(spread(inputs.employees, ID))
     return reports.employee_reports(rows, model, explainer, LOCAL_TERMS)
 
 
@@ -236,23 +283,18 @@ def score_and_explain_workforce(
 ) -> DataFrame:
     """Score every employee, with risk tier and the three strongest features, into ``scores``.
 
-    Unscorable employees go to ``quarantine`` with a reason. Given the ``explainer_path`` of a
-    saved explainer, the job skips the scans that rebuild the background.
+    Unscorable employees go to ``quarantine`` with a reason.
     """
     folder = output_folder(spark, data_dir, output_dir, "workforce_scores")
-    employees = read_employees(spark, data_dir)
-    if explainer_path is None:
-        model, explainer, _ = _explained_model(employees, model_dir or data_dir, model_tag)
-    else:
-        model = linear.load_model(spark, model_dir or data_dir, model_tag)
-        explainer = explain.load_explainer(spark, explainer_path, model)
+    inputs = _Inputs(spark, data_dir, model_dir, explainer_path)
+    model, explainer = inputs.model(model_tag)
     keep = [ID, "attrition_probability", "risk_label"]
-    scored = model.score(scorable_rows(spread(employees, ID)))
+    scored = model.score(scorable_rows(spread(inputs.employees, ID)))
     scores = explain.top_terms(scored, explainer, SCORE_TABLE_TERMS, keep)
     stored, _ = in_parallel(
         spark,
         lambda: write_table(scores, f"{folder}/scores"),
-        lambda: write_table(unscorable_rows(employees), f"{folder}/quarantine"),
+        lambda: write_table(unscorable_rows(inputs.employees), f"{folder}/quarantine"),
     )
     return stored
 
@@ -263,6 +305,7 @@ def explain_profile_requests(
     output_dir: str | None = None,
     *,
     model_dir: str | None = None,
+    explainer_path: str | None = None,
 ) -> DataFrame:
     """Parse, score and explain hypothetical profiles, each with the saved model it asks for.
 
@@ -271,9 +314,9 @@ def explain_profile_requests(
     """
     folder = output_folder(spark, data_dir, output_dir, "request_explanations")
     model_dir = model_dir or data_dir
-    models, explainers, _ = _explained_models(read_employees(spark, data_dir), model_dir)
-    requests = spread(read_table(spark, data_dir, "profile_requests"), "request_id")
-    scored = linear.score_requests(requests.dropDuplicates(["request_id"]), models)
+    inputs = _Inputs(spark, data_dir, model_dir, explainer_path)
+    models, explainers = inputs.all_models()
+    scored = linear.score_requests(_requests(spark, data_dir), models)
     explained = explain.explain_requests(scored, models, explainers, REQUEST_TERMS).selectExpr(
         "request_id",
         "status",
@@ -294,6 +337,51 @@ def explain_profile_requests(
     return stored.drop("payload", "outcome")
 
 
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = spread(read_table(spark, data_dir, "profile_requests"), "request_id")
+    return requests.dropDuplicates(["request_id"])
+
+
+def profile_request_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    explainer_path: str | None = None,
+    top_n: int = LOCAL_TERMS,
+    threshold: float | None = None,
+) -> DataFrame:
+    """Write a readable explanation of every hypothetical profile, with its ``top_n`` drivers.
+
+    A ``threshold`` overrides every model's own. One pass writes ``reports/outcome=accepted`` and,
+    with the payload of each rejected request, ``reports/outcome=quarantined``.
+    """
+    if top_n < 1 or not 0 <= (threshold or 0) <= 1:
+        raise ConfigurationError("top_n must be at least 1, and a threshold between 0 and 1")
+    folder = output_folder(spark, data_dir, output_dir, "request_reports")
+    models, explainers = _Inputs(spark, data_dir, model_dir, explainer_path).all_models()
+    if threshold is not None:
+        models = [replace(model, threshold=float(threshold)) for model in models]
+    scored = linear.score_requests(_requests(spark, data_dir), models)
+    explained = explain.explain_requests(scored, models, explainers, top_n)
+    result = ["request_id", "model_tag", "attrition_probability", "risk_label", "top_features"]
+    written = reports.with_request_reports(explained, top_n).selectExpr(
+        *result, "IF(status = 'ok', report, NULL) AS report", "status", *QUARANTINE_COLUMNS
+    )
+    stored = write_table(written, f"{folder}/reports", partition_by=["outcome"])
+    return stored.where("outcome = 'accepted'").select(*result, "report")
+
+
+def screening_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write short ``profile_request_reports``, with one risk threshold for all models."""
+    return profile_request_reports(
+        spark, data_dir, output_dir, top_n=SCREENING_TERMS, threshold=SCREENING_THRESHOLD
+    )
+
+
 def generate_explanation_artifacts(
     spark: SparkSession,
     data_dir: str,
@@ -309,9 +397,9 @@ def generate_explanation_artifacts(
     """
     folder = output_folder(spark, data_dir, output_dir, "explanation_artifacts")
     model_dir = model_dir or data_dir
-    employees = read_employees(spark, data_dir)
-    model, explainer, train = _explained_model(employees, model_dir, model_tag)
-    explainers = {model.tag: explainer}
+    inputs = _Inputs(spark, data_dir, model_dir)
+    model, explainer = inputs.model(model_tag)
+    train, explainers = inputs.train, {model.tag: explainer}
     by_coefficient = _coefficients_of(spark, model_dir, [model]).orderBy("abs_rank")
     by_attribution = _attribution_ranking(train, explainers).orderBy("importance_rank")
 

@@ -1,7 +1,14 @@
 """The results of ``scoring``, stated in DuckDB SQL over the input tables."""
 
+from stayscope.plans.evaluation_sql import metric_columns
 from stayscope.plans.ingestion_sql import UPSERT_EMPLOYEE_SNAPSHOT_SQL
-from stayscope.plans.preparation_sql import DERIVED_COLUMNS, SCORABLE, TERM_VALUE, source_cells
+from stayscope.plans.preparation_sql import (
+    DERIVED_COLUMNS,
+    SCORABLE,
+    SPLIT_ROWS,
+    TERM_VALUE,
+    source_cells,
+)
 from stayscope.plans.profiling_sql import CATEGORICAL_DISTRIBUTION_SQL
 from stayscope.schema import OVERRIDE_COLUMNS
 
@@ -82,3 +89,30 @@ SELECT employee_id, fresh.attrition_probability, fresh.risk_label,
     earlier.risk_label AS previous_risk_label, source_file_id IS NOT NULL AS rescored
 FROM ({scores("merged", "employee_id, source_file_id")}) fresh
 LEFT JOIN ({scores("employees", "employee_id")}) earlier USING (employee_id)"""
+
+BACKTEST_SAVED_MODELS_SQL = f"""
+WITH known AS MATERIALIZED (
+    SELECT 'snapshot' AS population, * FROM employees
+    WHERE employee_id IN (SELECT employee_id FROM ({SPLIT_ROWS}) WHERE split = 'test')
+    UNION ALL
+    SELECT 'delivered', * EXCLUDE (source_file_id, change)
+    FROM ({UPSERT_EMPLOYEE_SNAPSHOT_SQL}) WHERE source_file_id IS NOT NULL
+),
+scored AS MATERIALIZED (
+    SELECT model_tag, population, coalesce(threshold, 0.4) AS threshold,
+        (attrition = 'Yes')::INT AS y_true, attrition_probability AS y_prob
+    FROM ({scores("known", "population, employee_id, attrition", "true")})
+    JOIN saved_models USING (model_tag)
+),
+best AS (
+    SELECT DISTINCT ON (model_tag, population) model_tag, population, y_prob AS best_threshold,
+        2 * sum(y_true) OVER falling / (count(*) OVER falling + sum(y_true) OVER whole) AS best_f1
+    FROM scored
+    WINDOW whole AS (PARTITION BY model_tag, population),
+        falling AS (PARTITION BY model_tag, population ORDER BY y_prob DESC)
+    ORDER BY best_f1 DESC, y_prob
+)
+SELECT model_tag, population, n_rows, threshold, tp, fp, fn, tn, "precision", recall, f1,
+    flagged_rate, prevalence, roc_auc, pr_auc, best_threshold, best_f1
+FROM ({metric_columns("FROM scored", "model_tag, population, threshold", "threshold")})
+JOIN best USING (model_tag, population)"""

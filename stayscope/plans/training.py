@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayscope.functions.sql import array_of, literal
+from stayscope.errors import ConfigurationError, ValidationError
+from stayscope.functions.sql import array_of, literal, rows_of
 from stayscope.models import catalogue as models
 from stayscope.models.cross_validation import Folds, fit_on_all, stage_training_rows
-from stayscope.models.experiment import Experiment, sensitivity_report
-from stayscope.models.fitting import Configuration, FittedModel
-from stayscope.models.linear import LIVE, save_model
-from stayscope.models.preprocessing import SENSITIVITY, learn_preprocessor
+from stayscope.models.experiment import Experiment, ablation_report, sensitivity_report
+from stayscope.models.explainer import ADDITIVITY_TOLERANCE
+from stayscope.models.fitting import Configuration, FittedModel, score_together
+from stayscope.models.linear import LIVE, read_model_table, save_model
+from stayscope.models.preprocessing import (
+    PRIMARY,
+    SENSITIVITY,
+    FeatureSet,
+    Preprocessor,
+    learn_preprocessor,
+)
+from stayscope.models.tree_explainer import TreeExplainer
 from stayscope.operators.features import (
     CLAMP_AND_FLAG,
     FLAG_ONLY,
@@ -23,23 +33,52 @@ from stayscope.operators.features import (
     scorable_rows,
     unusable_rows,
 )
-from stayscope.operators.metrics import CONFUSION, DEFAULT_THRESHOLD, with_class_report
+from stayscope.operators.metrics import (
+    CONFUSION,
+    DEFAULT_THRESHOLD,
+    metric_bundle,
+    with_class_report,
+)
 from stayscope.operators.oversampling import Minority
 from stayscope.operators.selection import FOLD_METRICS, pick_winner, summarise_folds
-from stayscope.operators.splits import Split, split_stratified
+from stayscope.operators.splits import N_FOLDS, TEST_SHARE, Split, split_stratified
 from stayscope.operators.thresholds import best_threshold, operating_points, threshold_grid
-from stayscope.schema import ID
+from stayscope.schema import ID, LEAKAGE_SUSPECTS, SEED
 from stayscope.sources.artifacts import write_csv, write_json, write_table
-from stayscope.sources.tables import read_employees, read_table, small_frame
+from stayscope.sources.tables import read_employees, small_frame, spread
 from stayscope.sources.workspace import checkpoint, output_folder
 from stayscope.threads import in_parallel, parallel_map
 
 # The configuration in production, which jobs use unless they select one themselves.
 PRODUCTION = Configuration(models.LR_BALANCED, CLAMP_AND_FLAG)
 
+# Seed, test percentage and number of folds of the splits that are compared by default.
+SPLIT_TRIALS = ((42, 20, 5), (99, 20, 5), (1, 30, 3))
+
+# The groups of columns that are left out in turn by default.
+SUSPECT_GROUPS = {
+    "absence": ("absenteeism",),
+    "promotion": ("years_since_last_promotion", "tenure_promotion_ratio"),
+    "role_tenure": ("years_in_current_role", "role_tenure_anomaly"),
+    "pay_ratio": ("income_to_role_ratio",),
+    "survey": (
+        "satisfaction_composite",
+        "job_satisfaction",
+        "work_life_balance",
+        "work_environment_satisfaction",
+        "relationship_with_manager",
+        "job_involvement",
+    ),
+}
+NO_GROUP = "none"
+
+_log = logging.getLogger(__name__)
+
 
-def _split(spark: SparkSession, data_dir: str) -> Split:
-    return split_stratified(read_employees(spark, data_dir))
+def _split(
+    spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = SEED
+) -> Split:
+    return split_stratified(read_employees(spark, data_dir), test_share, seed)
 
 
 def _fit(split: Split, *configs: Configuration) -> list[FittedModel]:
@@ -49,17 +88,13 @@ def _fit(split: Split, *configs: Configuration) -> list[FittedModel]:
 def fit_logistic_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit plain and class-balanced logistic regression; list coefficients and the objective."""
     split = _split(spark, data_dir)
-    train = stage_training_rows(split.train, split.n_train)
     has_both_classes = len(split.train_sizes) == 2
     specs = (models.LR, models.LR_BALANCED) if has_both_classes else ()
-    fitted = fit_on_all(train, [Configuration(spec, CLAMP_AND_FLAG) for spec in specs])
     rows = []
-    for spec, model in zip(specs, fitted, strict=True):
-        linear = model.as_linear(spec.name)
-        objective = linear.penalised_loss(train, spec.weighting(split.train_sizes))
-        rows.append((spec.name, 0, "(intercept)", linear.intercept, objective))
-        for term_no, term in enumerate(linear.terms, start=1):
-            rows.append((spec.name, term_no, term.feature, term.coefficient, objective))
+    for fitted in _fit(split, *(Configuration(spec, CLAMP_AND_FLAG) for spec in specs)):
+        rows.append((fitted.model, 0, "(intercept)", fitted.intercept, fitted.objective))
+        for term_no, term in enumerate(fitted.terms, start=1):
+            rows.append((fitted.model, term_no, term.feature, term.coefficient, fitted.objective))
     schema = "model string, term_no int, feature string, coefficient double, objective double"
     return small_frame(spark, rows, schema)
 
@@ -68,18 +103,23 @@ def _test_scores(
     spark: SparkSession, data_dir: str, specs: Sequence[models.ModelSpec]
 ) -> DataFrame:
     split = _split(spark, data_dir)
-
-    def score(model: FittedModel) -> DataFrame:
-        scored = model.score(split.test, [ID, "label"])
-        return checkpoint(scored.selectExpr(f"{literal(model.model)} AS model", "*"))
-
     fitted = _fit(split, *map(Configuration, specs))
-    return reduce(DataFrame.unionByName, parallel_map(spark, score, fitted))
+    each = ({"model": literal(spec.name), "y_prob": f"scores[{i}]"} for i, spec in enumerate(specs))
+    scored = score_together(fitted, spread(split.test, ID), [ID, "label"])
+    return scored.selectExpr("*", rows_of(each)).select("model", ID, "label", "y_prob")
 
 
-def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit plain and class-balanced random forests and score the held-out employees."""
-    return _test_scores(spark, data_dir, [models.RF, models.RF_BALANCED])
+def random_forest_scores(
+    spark: SparkSession, data_dir: str, *, max_fit_rows: int = models.RF.learner.max_fit_rows
+) -> DataFrame:
+    """Fit plain and class-balanced random forests and score the held-out employees.
+
+    A forest grows with its rows, so it is fitted on a seeded sample of about ``max_fit_rows`` train
+    rows where there are more. Every held-out employee is scored.
+    """
+    forest = replace(models.RF.learner, max_fit_rows=max_fit_rows)
+    specs = [replace(spec, learner=forest) for spec in (models.RF, models.RF_BALANCED)]
+    return _test_scores(spark, data_dir, specs)
 
 
 def gradient_boosting_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +132,43 @@ def column_sampled_boosting_scores(spark: SparkSession, data_dir: str) -> DataFr
     return _test_scores(spark, data_dir, [models.XGB, models.XGB_BALANCED])
 
 
+def explain_boosted_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Split every scorable employee's log-odds from boosted trees into exact Shapley values.
+
+    Fits 'XGB', unless ``model_path`` names a saved boosted model, such as a winner of
+    ``train_and_select_model``. Writes ``explainer``, ``attributions`` and the CSV folder
+    ``attribution_importance``. That the parts add up is verified, and the largest gap is logged.
+    """
+    folder = output_folder(spark, data_dir, output_dir, "boosted_explanations")
+    employees = read_employees(spark, data_dir)
+    split = split_stratified(employees)
+    if len(split.train_sizes) < 2:
+        raise ValidationError("Boosted trees cannot be explained without leavers and stayers")
+    if model_path is None:
+        (model,) = _fit(split, Configuration(models.XGB))
+    else:
+        model = FittedModel.load(spark, model_path)
+    TreeExplainer.fit(model, split.train).save(spark, f"{folder}/explainer")
+
+    explainer = TreeExplainer.load(spark, f"{folder}/explainer")
+    rows = scorable_rows(spread(employees, ID)).selectExpr("*", f"{split.side_sql} AS split")
+    explained = write_table(explainer.decompose(rows, [ID, "split"]), f"{folder}/attributions")
+    gap = "abs(aggregate(attributions, base_value, (total, part) -> total + part) - log_odds)"
+    n_rows, largest_gap = explained.selectExpr("count(*)", f"max({gap})").first()
+    _log.info("Largest additivity gap over %d employees: %s", n_rows, largest_gap)
+    if largest_gap > ADDITIVITY_TOLERANCE:
+        raise ValidationError(f"Attributions miss the log-odds by up to {largest_gap}")
+    ranking = explainer.importance(explained.where("split = 'train'"))
+    write_csv(ranking, f"{folder}/attribution_importance")
+    return explained.drop("split")
+
+
 def model_save_and_reload(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -107,14 +184,17 @@ def publish_linear_model(
 ) -> DataFrame:
     """Retrain the production model, tune its threshold, and publish it for scoring and explaining.
 
-    Writes the ``saved_models`` and ``model_terms`` tables, so the output folder can be passed to
-    those jobs as their ``model_dir``. Returns the published terms with intercept and threshold.
+    The output folder can be passed to those jobs as their ``model_dir``. Models that it holds under
+    other tags stay. Returns the published terms with intercept and threshold.
     """
     folder = output_folder(spark, data_dir, output_dir, "published_model")
-    model = _fit_with_threshold(_split(spark, data_dir), PRODUCTION)
+    folds = Folds.deal(_split(spark, data_dir), [PRODUCTION.treatment])
+    model, _ = _fit_with_threshold(folds, PRODUCTION)
     save_model(spark, model.as_linear(model_tag), folder)
-    saved = read_table(spark, folder, "saved_models").select("model_tag", "intercept", "threshold")
-    return read_table(spark, folder, "model_terms").join(saved, "model_tag")
+    saved = read_model_table(spark, folder, "saved_models")
+    terms = read_model_table(spark, folder, "model_terms")
+    own = saved.where(saved.model_tag == model_tag).select("model_tag", "intercept", "threshold")
+    return terms.join(own, "model_tag")
 
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +216,7 @@ def cross_validate_smote(spark: SparkSession, data_dir: str, *, model: str = "LR
     """Cross-validate a model with oversampling applied only inside each fold's training rows."""
     config = Configuration(models.model_named(model), oversampled=True)
     folds = Folds.deal(_split(spark, data_dir), [config.treatment])
-    sizes = [each.class_sizes for each in folds.preprocessors[config.treatment.fold_column]]
+    sizes = [each.preprocessor.class_sizes for each in folds.others[config.treatment.fold_column]]
     n_fit = array_of(literal(sum(per_label.values())) for per_label in sizes)
     n_synthetic = array_of(literal(Minority.of(per_label).n_synthetic) for per_label in sizes)
     return folds.metrics([config]).selectExpr(
@@ -149,49 +229,143 @@ def cross_validate_smote(spark: SparkSession, data_dir: str, *, model: str = "LR
     )
 
 
+def _compare_feature_sets(
+    spark: SparkSession, data_dir: str, model: str, feature_sets: Sequence[FeatureSet]
+) -> tuple[DataFrame, Preprocessor]:
+    """A model's fold summary with each feature set, on the same folds; and the preprocessing."""
+    configs = [Configuration(models.model_named(model), features=each) for each in feature_sets]
+    folds = Folds.deal(_split(spark, data_dir), [FLAG_ONLY])
+    per_fold, preprocessor = in_parallel(
+        spark, lambda: folds.metrics(configs), lambda: learn_preprocessor(folds.train)
+    )
+    return summarise_folds(per_fold, ["model", "feature_set"]), preprocessor
+
+
 def leakage_sensitivity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: str = "LR_balanced"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: str = "LR_balanced",
+    suspects: Sequence[str] = LEAKAGE_SUSPECTS,
 ) -> DataFrame:
     """Test whether a model's quality rests on the columns suspected of leaking the outcome.
 
     The result is also written to the CSV folder ``leakage_sensitivity``.
     """
     folder = output_folder(spark, data_dir, output_dir, "leakage_sensitivity")
-    config = Configuration(models.model_named(model))
-    folds = Folds.deal(_split(spark, data_dir), [FLAG_ONLY])
-    per_fold, preprocessor = in_parallel(
-        spark,
-        lambda: folds.metrics([config, replace(config, features=SENSITIVITY)]),
-        lambda: learn_preprocessor(folds.train),
-    )
-    summaries = summarise_folds(per_fold, ["model", "feature_set"])
-    report = checkpoint(sensitivity_report(summaries, preprocessor))
+    reduced = PRIMARY.without(suspects, SENSITIVITY.name)
+    summaries, preprocessor = _compare_feature_sets(spark, data_dir, model, [PRIMARY, reduced])
+    report = checkpoint(sensitivity_report(summaries, preprocessor, reduced))
     write_csv(report, f"{folder}/leakage_sensitivity")
     return report
 
 
-def refit_and_test(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_ablation(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: str = "LR_balanced",
+    groups: Mapping[str, Sequence[str]] = SUSPECT_GROUPS,
+) -> DataFrame:
+    """Rank groups of numeric or derived columns by the cross-validated quality lost without each.
+
+    The group 'none' leaves nothing out. Derived columns stay unless they are named. The result is
+    also written to the CSV folder ``feature_ablation``.
+    """
+    if groups.get(NO_GROUP):
+        raise ConfigurationError(f"The name {NO_GROUP!r} stands for the group without columns")
+    folder = output_folder(spark, data_dir, output_dir, "feature_ablation")
+    sets = [PRIMARY.without(columns, name) for name, columns in {NO_GROUP: (), **groups}.items()]
+    ranked = ablation_report(*_compare_feature_sets(spark, data_dir, model, sets), sets)
+    report = checkpoint(ranked).orderBy("loss_rank")
+    write_csv(report, f"{folder}/feature_ablation")
+    return report
+
+
+def split_robustness(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    trials: Sequence[Sequence[int]] = SPLIT_TRIALS,
+) -> DataFrame:
+    """Repeat split, cross-validation, threshold choice and test, to see what one split decides.
+
+    Each of ``trials`` is a seed, a test percentage and a number of folds. ``shared_test_rows`` are
+    also test rows of the usual split. The result is also written to the CSV ``split_robustness``.
+    """
+    trials = list(dict.fromkeys(map(tuple, trials)))
+    if not trials or any(not 0 < percent < 100 or n_folds < 2 for _, percent, n_folds in trials):
+        raise ConfigurationError("Every trial needs 1 to 99 percent test rows and at least 2 folds")
+    folder = output_folder(spark, data_dir, output_dir, "split_robustness")
+    usual = _split(spark, data_dir)
+    results = parallel_map(spark, lambda trial: _try_split(spark, data_dir, usual, *trial), trials)
+    report = checkpoint(reduce(DataFrame.union, results).coalesce(1))
+    write_csv(report.withColumn("fold_rows", F.to_json("fold_rows")), f"{folder}/split_robustness")
+    return report
+
+
+def _try_split(
+    spark: SparkSession, data_dir: str, usual: Split, seed: int, test_pct: int, n_folds: int
+) -> DataFrame:
+    split = _split(spark, data_dir, test_pct / 100, seed)
+    folds = Folds.deal(split, [PRODUCTION.treatment], n_folds)
+    model, cv_scores = _fit_with_threshold(folds, PRODUCTION)
+    summary = summarise_folds(metric_bundle(cv_scores, ["fold"]), []).first()
+    fold_rows = (
+        split.n_train - sum(others.preprocessor.class_sizes.values())
+        for others in folds.others[PRODUCTION.treatment.fold_column]
+    )
+    n_shared = split.test.where(f"{usual.side_sql} = 'test'").count()
+    scores = model.score(split.test, ["label"]).withColumnRenamed("label", "y_true")
+    return operating_points(checkpoint(scores), {"optimal": model.threshold}).selectExpr(
+        f"{literal(seed)} AS seed",
+        f"{test_pct} AS test_pct",
+        f"{n_folds} AS n_folds",
+        f"{array_of(map(literal, fold_rows))} AS fold_rows",
+        "n_rows AS test_rows",
+        f"{literal(n_shared)} AS shared_test_rows",
+        f"DOUBLE({literal(summary.mean_pr_auc)}) AS mean_pr_auc",
+        f"DOUBLE({literal(summary.std_pr_auc)}) AS std_pr_auc",
+        "threshold",
+        *(f"{metric} AS test_{metric}" for metric in ("f1", "pr_auc", "roc_auc")),
+    )
+
+
+def refit_and_test(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = SEED,
+    test_share: float = TEST_SHARE,
+    n_folds: int = N_FOLDS,
+) -> DataFrame:
     """Refit the production model on all train rows; test it at the default and tuned threshold.
 
     Writes the JSON ``test_results`` and the CSV ``test_thresholds``.
     """
     folder = output_folder(spark, data_dir, output_dir, "refit")
-    split = _split(spark, data_dir)
-    points = _test_once(_fit_with_threshold(split, PRODUCTION), split, folder)
-    return points.select(
+    split = _split(spark, data_dir, test_share, seed)
+    model, _ = _fit_with_threshold(Folds.deal(split, [PRODUCTION.treatment], n_folds), PRODUCTION)
+    return _test_once(model, split, folder).select(
         "operating_point", "n_rows", "n_positives", "threshold", *CONFUSION, *FOLD_METRICS
     )
 
 
-def _fit_with_threshold(split: Split, config: Configuration) -> FittedModel:
-    """Fit on all train rows, with the threshold that gives the best out-of-fold F1."""
-    folds = Folds.deal(split, [config.treatment])
-    (model,), threshold = in_parallel(
-        split.rows.sparkSession,
-        lambda: fit_on_all(folds.train, [config]),
-        lambda: best_threshold(folds.out_of_fold(config)),
+def _fit_with_threshold(folds: Folds, config: Configuration) -> tuple[FittedModel, DataFrame]:
+    """Fit on all train rows, with the threshold that gives the best F1 on the returned scores."""
+
+    def tune() -> tuple[float, DataFrame]:
+        cv_scores = folds.out_of_fold(config)
+        return best_threshold(cv_scores), cv_scores
+
+    (model,), (threshold, cv_scores) = in_parallel(
+        folds.train.sparkSession, lambda: fit_on_all(folds.train, [config]), tune
     )
-    return replace(model, threshold=threshold)
+    return replace(model, threshold=threshold), cv_scores
 
 
 def _test_once(model: FittedModel, split: Split, folder: str) -> DataFrame:
@@ -214,6 +388,9 @@ def cv_experiment_grid(
     output_dir: str | None = None,
     *,
     catalogue: tuple[models.ModelSpec, ...] = models.CATALOGUE,
+    seed: int = SEED,
+    test_share: float = TEST_SHARE,
+    n_folds: int = N_FOLDS,
 ) -> DataFrame:
     """Cross-validate every model under every treatment, and the best one with oversampling.
 
@@ -221,7 +398,7 @@ def cv_experiment_grid(
     carries on from there. The comparison is written to the CSV folder ``model_comparison``.
     """
     folder = output_folder(spark, data_dir, output_dir, "experiment")
-    folds = Folds.deal(_split(spark, data_dir), TREATMENTS.values())
+    folds = Folds.deal(_split(spark, data_dir, test_share, seed), TREATMENTS.values(), n_folds)
     return _compare(Experiment(folds, f"{folder}/experiment", catalogue), folder)
 
 
@@ -237,6 +414,9 @@ def train_and_select_model(
     output_dir: str | None = None,
     *,
     catalogue: tuple[models.ModelSpec, ...] = models.CATALOGUE,
+    seed: int = SEED,
+    test_share: float = TEST_SHARE,
+    n_folds: int = N_FOLDS,
 ) -> DataFrame:
     """Run training end to end: compare, pick a winner and its threshold, refit, test once, save.
 
@@ -248,8 +428,8 @@ def train_and_select_model(
     folder = output_folder(spark, data_dir, output_dir, "training")
     employees = read_employees(spark, data_dir)
     write_table(unusable_rows(employees), f"{folder}/quarantine")
-    split = split_stratified(employees)
-    folds = Folds.deal(split, TREATMENTS.values())
+    split = split_stratified(employees, test_share, seed)
+    folds = Folds.deal(split, TREATMENTS.values(), n_folds)
     experiment = Experiment(folds, f"{folder}/experiment", catalogue)
     comparison = _compare(experiment, folder)
 
@@ -264,7 +444,10 @@ def train_and_select_model(
     )
     write_csv(sensitivity, f"{folder}/leakage_sensitivity")
     write_csv(threshold_grid(cv_scores, []).orderBy("threshold"), f"{folder}/cv_thresholds")
-    write_json(selection.withColumn("threshold", F.lit(threshold)), f"{folder}/selection")
+    tuned_cv = operating_points(cv_scores, {"optimal": threshold})
+    out_of_fold = tuned_cv.select(F.struct(*CONFUSION, *FOLD_METRICS, "flagged_rate")).scalar()
+    chosen = selection.withColumns({"threshold": F.lit(threshold), "out_of_fold": out_of_fold})
+    write_json(chosen, f"{folder}/selection")
     replace(model, threshold=threshold).save(spark, f"{folder}/model")
 
     saved = FittedModel.load(spark, f"{folder}/model")

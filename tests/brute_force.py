@@ -1,5 +1,7 @@
 """Slow, obvious numpy versions of what the library computes at scale."""
 
+from hashlib import md5
+
 import numpy as np
 import pandas as pd
 
@@ -15,6 +17,15 @@ def split_rows(data_dir):
     return pd.DataFrame(rows).set_index("employee_id").sort_index()
 
 
+def resplit(rows, seed, test_pct, n_folds):
+    """The rows of ``split_rows`` with the ``split`` and ``fold`` of other settings."""
+    digests = pd.Series({key: md5(f"{key}:{seed}".encode()).hexdigest() for key in rows.index})
+    by_label = rows.loc[digests.sort_values().index].groupby("label")
+    place = by_label.cumcount() - (by_label.label.transform("size") * test_pct + 50) // 100
+    sides = (place < 0).map({True: "test", False: "train"})
+    return rows.assign(split=sides, fold=(place % n_folds).where(place >= 0))
+
+
 def encode(rows, fitted_on, feature_set):
     columns = [
         rows[name] == value
@@ -53,7 +64,7 @@ def logistic_scores(rows, fitted_on, feature_set, balanced):
 def out_of_fold(rows, feature_set, balanced, fold_column="fold"):
     """Per fold: its rows' labels, and their scores from a model fitted on the other folds."""
     rows = rows[rows[fold_column].notna()]
-    for fold in range(5):
+    for fold in sorted(set(rows[fold_column])):
         own, others = rows[rows[fold_column] == fold], rows[rows[fold_column] != fold]
         yield own.label, logistic_scores(own, others, feature_set, balanced)
 

@@ -1,19 +1,22 @@
 """Explanations that have no exact SQL, and the artifacts that the explanation jobs write."""
 
+from inspect import signature
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from stayscope.errors import MissingInputError
-from stayscope.models import linear
+from stayscope.errors import ConfigurationError, MissingInputError
+from stayscope.jobs import JOBS
+from stayscope.models import explainer, linear
 from stayscope.plans import explanations, preparation
 from stayscope.plans.explanations_sql import (
+    EXPLAIN_PROFILE_REQUESTS_SQL,
     LINEAR_ATTRIBUTIONS_SQL,
     LOCAL_TOP_ATTRIBUTIONS_SQL,
     SCORE_AND_EXPLAIN_WORKFORCE_SQL,
 )
-from tests.helpers import assert_same_rows, by_key, read_csv_folder, records, run_sql
+from tests.helpers import assert_same_rows, by_key, read_csv_folder, records, run_sql, sql_of
 from tests.sample_data import odd_employees, read_rows
 
 
@@ -115,3 +118,47 @@ def test_rejected_requests_keep_their_payload(spark, odd_dir, out):
         if results[row["request_id"]]["status"] != "ok"
     }
     assert spark.read.parquet(f"{out}/top_coefficients").count() == 3 * 15
+
+
+@pytest.mark.parametrize(
+    ("job", "top_n", "threshold"),
+    [(explanations.profile_request_reports, 10, None), (explanations.screening_reports, 5, 0.35)],
+)
+def test_requests_get_reports_with_the_callers_length_and_threshold(
+    spark, odd_dir, out, job, top_n, threshold
+):
+    reports = by_key(job(spark, odd_dir, out), "request_id")
+    requests = run_sql(odd_dir, EXPLAIN_PROFILE_REQUESTS_SQL)
+    held = by_key(spark.read.parquet(f"{out}/reports/outcome=quarantined"), "request_id")
+    assert set(held) == {row["request_id"] for row in requests if row["status"] != "ok"}
+    assert len(reports) + len(held) == len(requests)
+    for row in (row for row in requests if row["status"] == "ok"):
+        found, probability = reports[row["request_id"]], row["attrition_probability"]
+        assert found["top_features"] == row["top_features"][:top_n]
+        is_high = probability >= (threshold or row["threshold"])
+        assert (found["risk_label"] == "High Risk") == is_high
+        who, score, base, heading, *terms, signal, causation = found["report"].split("\n")
+        assert who == "Employee: [unspecified]" and base.endswith(f" {row['base_value']:.4f}")
+        assert score == f"Predicted attrition probability: {probability:.1%}"
+        assert heading.startswith(f"Top {top_n} contributing features") and len(terms) == top_n
+        assert "certain to leave" in signal and "causation" in causation
+        for line, feature, attribution in zip(terms, row["top_features"], row["top_attributions"]):
+            expected = f"{feature} {attribution + 0:.4f}".split()
+            assert line.split()[: len(expected)] == expected
+
+
+def test_a_report_without_drivers_is_refused(spark, odd_dir):
+    with pytest.raises(ConfigurationError):
+        explanations.profile_request_reports(spark, odd_dir, top_n=0)
+
+
+def test_every_attribution_job_can_use_a_saved_explainer(spark, odd_dir, out, monkeypatch):
+    explanations.fit_linear_explainer(spark, odd_dir, out)
+    monkeypatch.delattr(explainer, "fit_explainers")
+    takers = [name for name, job in JOBS.items() if "explainer_path" in signature(job).parameters]
+    assert len(takers) == 11
+    for name in takers:
+        rows = records(JOBS[name](spark, odd_dir, explainer_path=f"{out}/explainer"))
+        assert rows
+        if sql_of(name):
+            assert_same_rows(rows, run_sql(odd_dir, sql_of(name)))

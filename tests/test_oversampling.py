@@ -39,13 +39,11 @@ def assert_near_neighbours(found, points, allowed_ratio):
     assert sum(row["distance"] for row in found.values()) <= allowed_ratio * exact.sum() + 1e-9
 
 
-@pytest.mark.parametrize(("cell_rows", "allowed_ratio"), [(2048, 1.0), (64, 1.05)])
-def test_minority_neighbours(spark, medium_dir, set_limit, cell_rows, allowed_ratio):
+@pytest.mark.parametrize("cell_rows", [NEIGHBOUR_CELL_ROWS.default, 64])
+def test_minority_neighbours(spark, medium_dir, set_limit, cell_rows):
     set_limit(NEIGHBOUR_CELL_ROWS, cell_rows)
     points, _ = minority_points(medium_dir)
-    assert_near_neighbours(
-        preparation.minority_neighbours(spark, medium_dir), points, allowed_ratio
-    )
+    assert_near_neighbours(preparation.minority_neighbours(spark, medium_dir), points, 1.05)
 
 
 @pytest.mark.parametrize("n_copies", [400, 1200])

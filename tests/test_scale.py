@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from stayscope import settings
 from stayscope.jobs import JOBS
-from stayscope.models import explainer, linear
-from stayscope.operators import extracts, joins, metrics, ordering
+from stayscope.models import explainer, linear, preprocessing
+from stayscope.operators import extracts, joins, metrics, ordering, profiling
 from stayscope.operators.features import scorable_rows
 from stayscope.sources.tables import read_employees, read_table
 from tests.helpers import records
@@ -73,7 +73,7 @@ def test_row_by_row_results_are_one_compiled_scan(spark, small_dir, plan_of, nam
 def test_parsing_and_explaining_stay_compiled(spark, small_dir, plan_of):
     models, model = linear.load_models(spark, small_dir), linear.load_model(spark, small_dir)
     rows = model.score(scorable_rows(read_employees(spark, small_dir)))
-    background = explainer.fit_explainer(rows, model.terms)
+    background = explainer.fit_explainers(rows, {model.tag: model.terms})[model.tag]
     top = explainer.top_terms(rows, background, 3, ["attrition_probability", "risk_label"])
     assert_compiled(plan_of(top, "codegen"))
 
@@ -83,6 +83,13 @@ def test_parsing_and_explaining_stay_compiled(spark, small_dir, plan_of):
     assert_compiled(plan_of(accepted, "codegen"))
 
 
+def test_moments_are_aggregated_before_any_row_is_repeated(spark, small_dir, plan_of):
+    rows = scorable_rows(read_employees(spark, small_dir))
+    summary = profiling.numeric_summary(rows, ["age", "job_level"])
+    for moments in (summary, preprocessing.partial_moments(rows, ["department"])):
+        assert "Generate" not in plan_of(moments).rpartition("HashAggregate")[2]
+
+
 def test_scans_read_only_what_they_need(spark, small_dir, plan_of):
     plan = plan_of(JOBS["threshold_table"](spark, small_dir), "formatted")
     assert "struct<config_id:bigint,stage:string,y_true:int,y_prob:double>" in plan

@@ -9,18 +9,20 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from stayscope.errors import MissingInputError
+from stayscope.errors import ConfigurationError, MissingInputError
 from stayscope.jobs import JOBS
-from stayscope.models import catalogue, fitting
+from stayscope.models import catalogue, linear
 from stayscope.models.cross_validation import Folds, fit_on_all
 from stayscope.models.fitting import Configuration, FittedModel
 from stayscope.models.learners import Boosting, Forest
 from stayscope.models.preprocessing import CLAMPED, PRIMARY, SENSITIVITY
 from stayscope.operators.splits import split_stratified
 from stayscope.plans import explanations, training
+from stayscope.settings import PARAMETER_ROWS
+from stayscope.sources import files
 from stayscope.sources.tables import read_employees
 from tests import brute_force
-from tests.helpers import assert_same_rows, by_key, read_csv_folder, records
+from tests.helpers import assert_same_rows, by_key, read_csv_folder, records, stop
 from tests.sample_data import employee, write_tables
 
 CLOSE = {"rel": 1e-4, "abs": 1e-6}
@@ -141,6 +143,62 @@ def test_leakage_sensitivity_exposes_a_leaking_column(spark, tmp_path, out):
     assert list(read_csv_folder(f"{out}/leakage_sensitivity").verdict) == ["meaningful"] * 2
 
 
+def test_the_callers_groups_of_columns_are_ranked_by_their_loss(spark, odd_dir, out):
+    groups = {"mood": ["job_satisfaction", "satisfaction_composite"], "age": ["age"], "empty": []}
+    result = by_key(training.feature_ablation(spark, odd_dir, out, groups=groups), "group_name")
+    for name, columns in {**groups, "none": []}.items():
+        features = PRIMARY.without(columns, name)
+        folds = brute_force.out_of_fold(brute_force.split_rows(odd_dir), features, True)
+        mean = np.mean([brute_force.metrics(*fold)["pr_auc"] for fold in folds])
+        assert result[name]["mean_pr_auc"] == pytest.approx(mean)
+        assert result[name]["delta_pr_auc"] == pytest.approx(result["none"]["mean_pr_auc"] - mean)
+        assert result[name]["n_features"] == result["none"]["n_features"] - len(columns)
+    assert (result["mood"]["loss_rank"], result["mood"]["verdict"]) == (1, "meaningful")
+    assert result["empty"]["loss_rank"] + 1 == result["none"]["loss_rank"]
+    assert list(read_csv_folder(f"{out}/feature_ablation").loss_rank) == [1, 2, 3, 4]
+
+    single = training.leakage_sensitivity(spark, odd_dir, suspects=groups["mood"]).first()
+    assert single.delta_pr_auc == pytest.approx(result["mood"]["delta_pr_auc"])
+
+
+def test_other_seeds_shares_and_fold_counts_give_their_own_results(spark, small_dir, out):
+    trials = [(42, 20, 5), (1, 35, 3)]
+    result = by_key(training.split_robustness(spark, small_dir, out, trials=trials), "seed")
+    _, usual_test = train_and_test(small_dir)
+    for seed, test_pct, n_folds in trials:
+        rows = brute_force.resplit(brute_force.split_rows(small_dir), seed, test_pct, n_folds)
+        train, test = rows[rows.split == "train"], rows[rows.split == "test"]
+        folds = list(brute_force.out_of_fold(train, CLAMPED, True))
+        areas = [brute_force.metrics(*fold)["pr_auc"] for fold in folds]
+        threshold = brute_force.best_f1_threshold(*map(pd.concat, zip(*folds)))
+        scores = brute_force.logistic_scores(test, train, CLAMPED, True)
+        tested = brute_force.metrics(test.label, scores, threshold)
+        assert result[seed].pop("fold_rows") == [len(labels) for labels, _ in folds]
+        assert list(result[seed].values()) == pytest.approx(
+            [seed, test_pct, n_folds, len(test), len(test.index.intersection(usual_test.index))]
+            + [np.mean(areas), np.std(areas, ddof=1), threshold]
+            + [tested[name] for name in ("f1", "pr_auc", "roc_auc")]
+        )
+    assert len(read_csv_folder(f"{out}/split_robustness")) == 2
+    refit = training.refit_and_test(spark, small_dir, seed=1, test_share=0.35, n_folds=3)
+    assert by_key(refit, "operating_point")["optimal"]["f1"] == result[1]["test_f1"]
+
+
+@pytest.mark.parametrize(
+    ("job", "arguments"),
+    [
+        (training.split_robustness, {"trials": [(1, 20, 1)]}),
+        (training.split_robustness, {"trials": [(1, 100, 5)]}),
+        (training.refit_and_test, {"test_share": 0}),
+        (training.cv_experiment_grid, {"n_folds": 1}),
+        (training.feature_ablation, {"groups": {"typo": ["agee"]}}),
+    ],
+)
+def test_senseless_arguments_are_refused(spark, odd_dir, job, arguments):
+    with pytest.raises(ConfigurationError):
+        job(spark, odd_dir, **arguments)
+
+
 def test_the_refit_is_tested_at_the_out_of_fold_threshold(spark, data_dir, out):
     result = by_key(training.refit_and_test(spark, data_dir, out), "operating_point")
     train, test = train_and_test(data_dir)
@@ -170,12 +228,11 @@ def test_the_saved_model_scores_like_the_optimum(spark, data_dir, out):
 
 
 @pytest.mark.parametrize("spec", [catalogue.LR, SMALL_FOREST, SMALL_BOOSTING], ids=lambda s: s.name)
-def test_saving_and_loading_changes_no_probability(spark, odd_dir, out, monkeypatch, spec):
+def test_saving_and_loading_changes_no_probability(spark, odd_dir, out, spec):
     split = split_stratified(read_employees(spark, odd_dir))
     (model,) = fit_on_all(split.train, [Configuration(spec)])
     before = probabilities(model.score(split.rows, ["employee_id"]))
     model.save(spark, out)
-    monkeypatch.setattr(fitting, "_MAX_NODES_PER_PASS", 1)
     assert probabilities(FittedModel.load(spark, out).score(split.rows, ["employee_id"])) == before
     assert before[1] == before[900] == before[901]
 
@@ -193,6 +250,31 @@ def test_a_published_model_feeds_the_explanation_jobs(spark, odd_dir, out):
     assert probabilities(explained, "attrition_probability") == pytest.approx(expected, **CLOSE)
 
 
+def test_publishing_keeps_other_tags_and_a_stopped_one_changes_nothing(
+    spark, odd_dir, out, monkeypatch
+):
+    training.publish_linear_model(spark, odd_dir, out)
+    live = linear.load_model(spark, out)
+    train, _ = train_and_test(odd_dir)
+    labels, scores = map(pd.concat, zip(*brute_force.out_of_fold(train, CLAMPED, True)))
+    assert live.threshold == pytest.approx(brute_force.best_f1_threshold(labels, scores), **CLOSE)
+
+    pilot = replace(live, tag="pilot", intercept=1.0, terms=live.terms[:3])
+    linear.save_model(spark, pilot, out)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(files, "touch", stop)
+        linear.save_model(spark, replace(pilot, tag="live"), out)
+    assert set(linear.load_models(spark, out)) == {live, pilot}
+    linear.save_model(spark, replace(pilot, tag="live"), out)
+    assert set(linear.load_models(spark, out)) == {replace(pilot, tag="live"), pilot}
+
+
+def test_the_limit_on_parameters_counts_each_category_once(spark, tmp_path, set_limit):
+    data_dir = write_tables(tmp_path, employees=[employee(i) for i in range(100)])
+    set_limit(PARAMETER_ROWS, 12)
+    assert training.out_of_fold_scores(spark, data_dir).count() == 80
+
+
 def test_without_leavers_nobody_is_at_risk(spark, tmp_path):
     data_dir = write_tables(tmp_path, employees=[employee(i, attrition="No") for i in range(20)])
     assert records(training.fit_logistic_models(spark, data_dir)) == []
@@ -227,37 +309,54 @@ def test_no_employees_give_no_rows(spark, empty_dir, name):
 def test_the_grid_resumes_and_outlives_a_failed_oversampling_run(
     spark, odd_dir, small_dir, out, monkeypatch, caplog
 ):
-    out_of_fold, ran, failing = Folds.out_of_fold, [], {"LR exclude"}
+    scores, ran, failing = Folds.scores, [], "GB"
 
-    def watched(self, config):
-        name = f"{config.model} {config.treatment.name}"
-        if name in failing:
+    def watched(self, configs):
+        names = [config.model for config in configs.values()]
+        if failing in names:
             raise OSError("stopped")
-        ran.append(name)
-        return out_of_fold(self, config)
+        ran.extend(names)
+        return scores(self, configs)
 
     def run(data_dir):
         ran.clear()
-        return records(training.cv_experiment_grid(spark, data_dir, out, catalogue=(catalogue.LR,)))
+        models = (catalogue.LR, replace(SMALL_BOOSTING, learner=Boosting(1, learning_rate=0)))
+        grid = training.cv_experiment_grid(spark, data_dir, out, catalogue=models, n_folds=2)
+        return records(grid)
 
-    monkeypatch.setattr(Folds, "out_of_fold", watched)
+    monkeypatch.setattr(Folds, "scores", watched)
     with pytest.raises(OSError, match="stopped"):
         run(odd_dir)
-    failing = {"LR_SMOTE flag_only"}
+    failing = "LR_SMOTE"
     with caplog.at_level(logging.ERROR):
-        assert len(run(odd_dir)) == 3 and ran == ["LR exclude"]
+        assert len(run(odd_dir)) == 6 and ran == ["GB"] * 3
     assert "oversampling run failed" in caplog.text
 
-    failing = set()
+    failing = None
     complete = run(odd_dir)
-    assert ran == ["LR_SMOTE flag_only"]
-    assert [row["imbalance_strategy"] for row in complete] == ["none", "none", "none", "SMOTE"]
+    assert ran == ["LR_SMOTE"]
+    assert [row["imbalance_strategy"] for row in complete] == ["none"] * 6 + ["SMOTE"]
     assert_same_rows(run(odd_dir), complete)
     assert ran == []
     assert_same_rows(read_csv_folder(f"{out}/model_comparison").to_dict("records"), complete)
 
     run(small_dir)
-    assert len(ran) == 4
+    assert len(ran) == 7
+
+
+def test_a_tree_model_wins_where_no_line_fits_and_is_saved_and_explained(spark, tmp_path, out):
+    rows = [employee(i) for i in range(600)]
+    rows = [row | {"attrition": "Yes" if 35 <= row["age"] < 45 else "No"} for row in rows]
+    data_dir = write_tables(tmp_path / "data", employees=rows)
+    settings = {"catalogue": (catalogue.LR, SMALL_BOOSTING), "n_folds": 2}
+    (result,) = records(training.train_and_select_model(spark, data_dir, out, **settings))
+    assert result["model"].startswith("GB") and result["test_roc_auc"] > 0.95
+    explained = training.explain_boosted_model(spark, data_dir, out, model_path=f"{out}/model")
+    _, test = train_and_test(data_dir)
+    scores = pd.Series(probabilities(explained))[test.index]
+    measured = brute_force.metrics(test.label, scores)
+    assert measured["roc_auc"] == pytest.approx(result["test_roc_auc"])
+    assert read_csv_folder(f"{out}/attribution_importance").feature.iloc[0] == "age"
 
 
 def test_training_end_to_end_follows_from_its_artifacts(spark, small_dir, out):
@@ -274,6 +373,9 @@ def test_training_end_to_end_follows_from_its_artifacts(spark, small_dir, out):
     (selection,) = read_json_folder(f"{out}/selection")
     assert selection["config_no"] == winner.config_no
     assert selection["threshold"] == result["threshold"]
+    grid = read_csv_folder(f"{out}/cv_thresholds")
+    assert selection["out_of_fold"]["f1"] >= grid.f1.max() - 1e-12
+    assert {selection["out_of_fold"]["tp"] + selection["out_of_fold"]["fn"]} == {*grid.tp + grid.fn}
 
     held_out = split_stratified(read_employees(spark, small_dir)).test
     scores = pd.DataFrame(
@@ -290,22 +392,39 @@ def test_training_end_to_end_follows_from_its_artifacts(spark, small_dir, out):
 
 @pytest.mark.slow
 @pytest.mark.parametrize(
-    "job",
+    ("job", "models"),
     [
-        training.random_forest_scores,
-        training.gradient_boosting_scores,
-        training.column_sampled_boosting_scores,
+        (training.random_forest_scores, ["RF", "RF_balanced"]),
+        (training.gradient_boosting_scores, ["GB"]),
+        (training.column_sampled_boosting_scores, ["XGB", "XGB_balanced"]),
     ],
 )
-def test_full_size_ensembles_rank_nearly_as_well_as_the_linear_model(spark, medium_dir, job):
+def test_full_size_ensembles_rank_nearly_as_well_as_the_linear_model(
+    spark, medium_dir, job, models
+):
     train, test = train_and_test(medium_dir)
-    linear = brute_force.metrics(
+    logistic = brute_force.metrics(
         test.label, brute_force.logistic_scores(test, train, CLAMPED, True)
     )
     scored = pd.DataFrame([{"model": "GB", **row} for row in records(job(spark, medium_dir))])
+    off_centre = (scored.groupby("model").y_prob.mean() - 0.5).abs()
+    assert list(off_centre.sort_values(ascending=False).index) == models
     for model, rows in scored.groupby("model"):
         assert sorted(rows.employee_id) == list(test.index)
         assert rows.y_prob.between(0, 1).all()
-        assert brute_force.metrics(rows.label, rows.y_prob)["roc_auc"] >= linear["roc_auc"] - 0.04
+        assert brute_force.metrics(rows.label, rows.y_prob)["roc_auc"] >= logistic["roc_auc"] - 0.04
         excess = rows.y_prob.mean() - train.label.mean()
         assert excess > 0.05 if model.endswith("_balanced") else abs(excess) <= 0.03
+
+
+@pytest.mark.slow
+def test_the_whole_catalogue_is_compared_in_order(spark, medium_dir):
+    rows = records(training.cv_experiment_grid(spark, medium_dir))
+    models = ["LR", "LR_balanced", "RF", "RF_balanced", "GB", "XGB", "XGB_balanced"]
+    treatments = ["flag_only", "clamp_and_flag", "exclude"]
+    grid = [(model, treatment) for treatment in treatments for model in models]
+    best = max(rows[:7], key=lambda row: row["mean_pr_auc"])["model"].removesuffix("_balanced")
+    assert [row["config_no"] for row in rows] == list(range(1, 23))
+    assert [(r["model"], r["treatment"]) for r in rows] == [*grid, (f"{best}_SMOTE", "flag_only")]
+    plain = {row["treatment"]: row["mean_roc_auc"] for row in rows if row["model"] == "LR"}
+    assert all(row["mean_roc_auc"] >= plain[row["treatment"]] - 0.05 for row in rows)
