@@ -9,7 +9,7 @@ from stayscope.sources.workspace import Keep
 
 
 def component_roots(links: DataFrame, keep: Keep) -> DataFrame:
-    """For links between ``a`` and ``b``: every ``node`` with the least node it reaches, its ``root``.
+    """For links between ``a`` and ``b``: every ``node`` and its ``root``, the least it reaches.
 
     Roots themselves get no row. In each step a node's parent is its least neighbour, and all links
     move towards the parents, which halves long chains; it ends when every component is a star.

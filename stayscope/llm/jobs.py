@@ -73,7 +73,9 @@ def update_token_totals(
     return ledger.totals()
 
 
-def encode_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def encode_documents(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Every document as sampled SentencePiece ids, and whether they decode to its text."""
     encoded = encode_pieces(_documents(spark, data_dir), load_pieces(model_path))
     return encoded.drop("text").withColumn("n_pieces", F.array_size("piece_ids"))
@@ -93,7 +95,7 @@ def plan_source_mix(
     spark: SparkSession, data_dir: str, weights: Weights = SOURCE_WEIGHTS, budget: float = 1.0
 ) -> DataFrame:
     """How many words the weighted mix of the sources takes from every document."""
-    return mix_report(_documents(spark, data_dir, "source"), weights, budget)
+    return mix_report(read_corpus(spark, data_dir), weights, budget)
 
 
 def predict_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,7 +146,9 @@ def _count_grams(
         yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "n": n[seen]})
 
 
-def _word_likelihoods(log_probs: np.ndarray, is_word_character: np.ndarray, text: str) -> np.ndarray:
+def _word_likelihoods(
+    log_probs: np.ndarray, is_word_character: np.ndarray, text: str
+) -> np.ndarray:
     """How likely each word (columns) is in each language (rows), relative to the likeliest."""
     parts = []
     for chunk in chunks(text):

@@ -180,7 +180,8 @@ def _targets(sources: DataFrame, budgets: Sequence[float], max_epochs: int) -> D
 
 def _thresholds(measured: DataFrame, targets: DataFrame, keep: Keep) -> DataFrame:
     """The draw below which a source's documents come nearest to the size still ``wanted``."""
-    boundaries = targets.where("wanted > 0").selectExpr("origin", "budget", "0L AS prefix", "wanted")
+    unmet = targets.where("wanted > 0")
+    boundaries = unmet.selectExpr("origin", "budget", "0L AS prefix", "wanted")
     in_order = Window.partitionBy("origin", "budget").orderBy("bucket").rowsBetween(*_EARLIER)
     rows = measured
     for shift in range(_DRAW_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):

@@ -65,7 +65,7 @@ class Units:
         return digests, starts[first], ends[after - 1]
 
     def _anchors(self, words: list[str], first: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """Where runs of ``min_words`` start: at locally least hashes, and flush with short units."""
+        """Where runs of ``min_words`` start: at locally least hashes, and in line with units."""
         n_starts = len(words) - self.min_words + 1
         if self.passage_words is None or n_starts < 1:
             return first[:0]
@@ -133,7 +133,8 @@ def _merged_spans(repeats: DataFrame) -> DataFrame:
         F.min(F.struct("start", "kept")).alias("head"), F.max("end").alias("end")
     )
     span = F.expr(
-        "struct(head.start, end, head.kept.doc.doc_id AS kept_doc_id, head.kept.start AS kept_start)"
+        "struct(head.start, end, "
+        "head.kept.doc.doc_id AS kept_doc_id, head.kept.start AS kept_start)"
     )
     return spans.groupBy("doc").agg(F.sort_array(F.collect_list(span)).alias("removed"))
 

@@ -167,7 +167,8 @@ def _decode(model: PieceModel, ids: pa.Array) -> pa.Array:
     data, piece_bounds = _flat(model.spelled.take(known))
     n_pieces = ids.value_lengths().fill_null(0).to_numpy()
     texts = _cut(data, piece_bounds[np.concatenate([[0], np.cumsum(n_pieces)])])
-    unmarked = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+    is_marked = pc.starts_with(texts, " ")
+    unmarked = pc.if_else(is_marked, pc.binary_replace_slice(texts, 0, 1, ""), texts)
     return pc.if_else(ids.is_null(), None, unmarked)
 
 

@@ -50,7 +50,7 @@ def merged(a: Column, b: Column, k: int = SKETCH_SIZE) -> Column:
 
 
 def _share_of(part: Column, whole: Column, a: Column, b: Column, k: int) -> Column:
-    """The size of ``part`` over that of ``whole``, among hashes low enough to be in both samples."""
+    """The size of ``part`` over that of ``whole``, among hashes low enough for both samples."""
     limit = F.least(F.get(a, k - 1), F.get(b, k - 1), F.lit(_LARGEST_HASH))
     return F.try_divide(*(F.size(F.filter(side, lambda h: h <= limit)) for side in (part, whole)))
 

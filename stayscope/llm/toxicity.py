@@ -107,7 +107,9 @@ def learn_toxicity(
     return replace(model, slope=slope, intercept=intercept)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add both log-likelihoods per word, ``score`` (0 to 1) and ``predicted`` (at ``threshold``).
 
     Only ``text`` is looked at, all of it, and nothing is shuffled. A text that is null or has no

@@ -16,7 +16,7 @@ def run(spark, rows, tmp_path):
 
 
 def test_planted_faults_go_and_clean_documents_stay(spark, tmp_path):
-    clean = {i: prose(i, 100, "south" if i % 2 else "north") for i in range(40)} | {40: prose(40, 3000)}
+    clean = {i: prose(i, 3000 if i == 40 else 100, ("north", "south")[i % 2]) for i in range(41)}
     rows = [(i, text, "south" if i % 2 else "north", "ab"[i % 4 == 1]) for i, text in clean.items()]
     rows += [
         (50, None, None, None),
@@ -40,7 +40,8 @@ def test_planted_faults_go_and_clean_documents_stay(spark, tmp_path):
     assert all(row["text"] == kept[row["doc_id"]]["text"] and row["lossless"] for row in decoded)
     copies = Counter(row["doc_id"] for row in decoded)
     assert copies == Counter(row.doc_id for row in stages[3].collect())
-    assert {(row["source"], copies[key]) for key, row in kept.items()} == {("a", 0), ("a", 1), ("b", 3)}
+    taken = {(row["source"], copies[key]) for key, row in kept.items()}
+    assert taken == {("a", 0), ("a", 1), ("b", 3)}
 
 
 def test_no_documents(spark, tmp_path):

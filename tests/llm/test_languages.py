@@ -53,7 +53,8 @@ def test_shares_of_mixed_documents_are_recovered(spark, profiles):
 
 def test_the_penalty_decides_whether_a_stray_word_is_a_language(spark, profiles):
     docs = documents(spark, [f"{prose(7, 2000)} {prose(7, 3, 'south')}"])
-    (strict,), (lax,) = (records(identify_languages(docs, profiles, p)) for p in (Penalty(), Penalty(0.1, 0)))
+    (strict,) = records(identify_languages(docs, profiles))
+    (lax,) = records(identify_languages(docs, profiles, Penalty(0.1, 0)))
     assert (list(shares(strict)), list(shares(lax))) == (["north"], ["north", "south"])
 
 
@@ -83,7 +84,8 @@ def test_too_many_languages_are_refused_not_cut(spark):
 
 def test_held_out_documents_are_recognised_without_their_labels(spark, medium_dir, out):
     found = by_key(predict_languages(spark, medium_dir), "doc_id")
-    held_out = [row for row in read_rows(medium_dir, "documents") if found[row["doc_id"]]["held_out"]]
+    given = read_rows(medium_dir, "documents")
+    held_out = [row for row in given if found[row["doc_id"]]["held_out"]]
     assert np.mean([found[row["doc_id"]]["lang_pred"] == row["lang"] for row in held_out]) > 0.95
 
     hidden = "IF(crc32(BINARY(STRING(doc_id))) % 4 = 2, 'wrong', lang) AS lang"

@@ -74,7 +74,8 @@ def test_odd_rows(spark):
     found = records(remove_duplicate_lines(with_clashing_columns(documents(spark, rows))))
     assert len(found) == len(rows)
     assert {(row["doc_id"], row["text"], row["removed_lines"]) for row in found} == {
-        *((1, None, 0), (2, "", 0), (*rows[2], 0), (4, "\nno", 2), (5, "twice", 1), (None, "last", 1))
+        *((1, None, 0), (2, "", 0), (*rows[2], 0)),
+        *((4, "\nno", 2), (5, "twice", 1), (None, "last", 1)),
     }
     assert_columns_passed_through(found)
 

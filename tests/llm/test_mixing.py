@@ -20,7 +20,7 @@ def reshared(sizes, weights, budget):
     full = {}
     while rest := [source for source in sizes if source not in full and weights.get(source)]:
         level = (budget * sum(sizes.values()) - sum(full.values())) / sum(map(weights.get, rest))
-        over = {source: 3 * sizes[source] for source in rest if level * weights[source] > 3 * sizes[source]}
+        over = {each: 3 * sizes[each] for each in rest if level * weights[each] > 3 * sizes[each]}
         full |= over or {source: level * weights[source] for source in rest}
     return dict.fromkeys(sizes, 0) | full
 

@@ -17,7 +17,8 @@ VECTORS = "vec_id bigint, embedding array<double>"
 
 def recall_of(found, matrix, query_ids):
     """Also checks that scores are exact cosines, in order. Ids are the matrix's row numbers."""
-    found, units = by_key(found, "query_id", "rank"), matrix / np.linalg.norm(matrix, axis=1)[:, None]
+    found = by_key(found, "query_id", "rank")
+    units = matrix / np.linalg.norm(matrix, axis=1)[:, None]
     assert set(found) == {(query, rank) for query in query_ids for rank in range(1, 6)}
     n_hits = 0
     for query in query_ids:
@@ -56,7 +57,7 @@ def test_odd_vectors(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (4, [1e300, 0.0]), (3, [2.0]), (2, [0.0, 1e-300])]
     rows += [(None, [1.0, 0.0]), *enumerate(unusable, start=10)]
     vectors = with_clashing_columns(small_frame(spark, rows, VECTORS))
-    found = sorted(nearest_vectors(build_index(vectors), vectors, 5).drop("audited_recall").collect())
+    found = sorted(row[:4] for row in nearest_vectors(build_index(vectors), vectors, 5).collect())
     assert len(found) == 12
     assert found[:3] == [(1, 1, 3, 1.0), (1, 2, 4, 1.0), (1, 3, 2, 0.0)]
 

@@ -50,11 +50,12 @@ def test_fingerprints_follow_their_definition(text):
 
 
 def test_the_given_documents_are_grouped_as_by_comparing_all_pairs(spark, small_dir):
-    fingerprints = {r["doc_id"]: plain_simhash(r["text"]) for r in read_rows(small_dir, "documents")}
+    given = read_rows(small_dir, "documents")
+    fingerprints = {row["doc_id"]: plain_simhash(row["text"]) for row in given}
     components = least_reachable(fingerprints, 4)
     assert len(set(components.values())) < len(components)
     assert sorted(group_near_duplicates(spark, small_dir).collect()) == [
-        (doc_id, f"{fingerprints[doc_id]:016x}", components[doc_id]) for doc_id in sorted(components)
+        (key, f"{fingerprints[key]:016x}", components[key]) for key in sorted(components)
     ]
 
 

@@ -43,7 +43,8 @@ def test_inserts_revisions_and_deletes_add_up(spark, out, n_tokens):
     ledger = TokenLedger(spark, out)
     assert ledger.totals().collect() == []
     first = [(i, prose(i, i), "north", f"site {i % 3}") for i in range(9)]
-    first += [(None, "no id", None, None), (20, None, "east", None), *[(21, "twice", None, "x")] * 2]
+    first += [(None, "no id", None, None), (20, None, "east", None)]
+    first += [(21, "twice", None, "x")] * 2
     assert ledger.apply("first", count_tokens(with_clashing_columns(documents(spark, first))))
     assert_totals(ledger.totals(), first, n_tokens)
 

@@ -32,7 +32,8 @@ TEXTS = [insulting(i) if i % 5 == 0 else prose(i, 60) for i in range(200)]
 
 @pytest.fixture(scope="module")
 def examples(spark):
-    docs = documents(spark, [*TEXTS, (None, "grobnik"), (300, "zorple"), (301, "flurg"), (302, None)])
+    odd = [(None, "grobnik"), (300, "zorple"), (301, "flurg"), (302, None)]
+    docs = documents(spark, [*TEXTS, *odd])
     labels = [(i, int(i % 5 == 0)) for i in range(200)]
     labels += [(0, 0), (1, 0), (None, 0), (300, None), (301, 7), (302, 0), (404, 1)]
     return with_clashing_columns(docs), small_frame(spark, labels, LABELS)
@@ -62,7 +63,7 @@ def test_log_likelihoods_follow_the_kneser_ney_formula(model):
         return (seen + 0.75 * len(after) * shared) / sum(after) if after else shared
 
     text = "flurg unseen zorple flurg grobnik grobnik words"
-    expected = [np.mean([math.log(probability(own, *pair)) for pair in pairs(text)]) for own in counts]
+    expected = [np.log([probability(own, *pair) for pair in pairs(text)]).mean() for own in counts]
     assert model.log_likelihoods(text) == pytest.approx(expected)
 
 
