@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from typing import Any
 
 from stayscope.errors import ConfigurationError, StayscopeError
-from stayscope.jobs import JOBS
+from stayscope.jobs import JOBS, Jobs
 from stayscope.session import build_session
 from stayscope.sources.artifacts import write_table
 from stayscope.sources.workspace import output_folder
@@ -33,9 +33,9 @@ def _typed(value: str) -> Any:
         return value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     summaries = (
-        f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()
+        f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()
     )
     parser = argparse.ArgumentParser(
         prog="stayscope",
@@ -44,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     pairs = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
-    parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
+    parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
     parser.add_argument("--data", required=True, help="the folder of input tables")
     parser.add_argument("--output", help="where to write; a report goes to a table named after it")
     parser.add_argument("--option", **pairs, help="an argument of the job, such as strict=true")
@@ -55,8 +55,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _job_arguments(args: argparse.Namespace) -> dict[str, Any]:
-    accepted = list(inspect.signature(JOBS[args.job]).parameters)[2:]
+def _job_arguments(jobs: Jobs, args: argparse.Namespace) -> dict[str, Any]:
+    accepted = list(inspect.signature(jobs[args.job]).parameters)[2:]
     arguments = {name: _typed(value) for name, value in args.option}
     if args.interval or args.max_files:
         arguments["pace"] = Pace(args.max_files, args.interval)
@@ -67,15 +67,15 @@ def _job_arguments(args: argparse.Namespace) -> dict[str, Any]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
     """Run the job that the arguments name; return the exit status."""
-    args = _parser().parse_args(argv)
+    args = _parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stayscope").setLevel(logging.INFO)
     try:
-        arguments = _job_arguments(args)
+        arguments = _job_arguments(jobs, args)
         spark = build_session(f"stayscope {args.job}", dict(args.conf))
-        result = JOBS[args.job](spark, args.data, **arguments)
+        result = jobs[args.job](spark, args.data, **arguments)
         if args.output and "output_dir" not in arguments:
             folder = output_folder(spark, args.data, args.output, args.job)
             result = write_table(result, f"{folder}/{args.job}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -31,10 +32,17 @@ _BATCH = (
 )
 _STREAMING = (extracts, requests, scores)
 
-# A job is a public function of one of these modules.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in (*_BATCH, *_STREAMING)
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that the modules define, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_in(*_BATCH, *_STREAMING)

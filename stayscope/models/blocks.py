@@ -1,7 +1,7 @@
 """Training rows as cached numeric blocks, for learners that make many passes over them.
 
 In a pass, every block adds up some statistics of its own rows for all the fits that use it, and
-only the sums reach the driver. The blocks are an RDD because a pass takes milliseconds per block,
+only the sums are collected. The blocks are an RDD because a pass takes milliseconds per block,
 far less than planning a query would. They can be rebuilt from their lineage at any time.
 """
 

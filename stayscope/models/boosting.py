@@ -1,7 +1,7 @@
 """Gradient boosting for many fits at once, with one pass over the data per round.
 
 A pass sums gradients, curvatures and rows on the left of every candidate cut, for the open nodes of
-all fits; the driver then only picks the best cuts. Growing a tree takes a pass per level, so
+all fits; the best cuts are picked from those sums. Growing a tree takes a pass per level, so
 consecutive trees overlap: each pass starts one tree, deepens those under way, and finishes the
 oldest. A tree's upper cuts are thus chosen a few rounds early, but its last cuts and its leaf
 values, which are Newton steps, take every earlier tree into account.
@@ -32,7 +32,7 @@ _ROWS_AT_ONCE = 2_048
 
 
 class _Growth:
-    """The trees of all fits on one training set, as the driver decides them."""
+    """The trees of all fits on one training set, as far as they are decided."""
 
     def __init__(self, examples: Examples, thresholds: list[np.ndarray], fits: Sequence[Fit]):
         self.learners = [fit.learner for fit in fits]

@@ -2,8 +2,8 @@
 
 The rows are binned once. For every block and grove of trees, the executors keep which open node
 each bootstrapped row is in. A pass counts the rows per node, tried feature and bin; the counts of a
-grove are added up over the blocks, and the task that adds them picks the splits. The driver only
-collects those splits and sends them back, so that the rows can move down a level.
+grove are added up over the blocks, and the task that adds them picks the splits. Only those
+splits are collected and sent back, so that the rows can move down a level.
 """
 
 from __future__ import annotations
