@@ -6,9 +6,12 @@ All but the last return the columns of the ``documents`` table.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayscope.cli import main
 from stayscope.llm.corpus import CORPUS_TYPES, read_corpus
 from stayscope.llm.jobs import SOURCE_WEIGHTS
 from stayscope.llm.languages import keep_identified, learn_languages
@@ -69,3 +72,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, apply in STAGES:
         docs = write_table(apply(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}))
