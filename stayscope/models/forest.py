@@ -75,7 +75,9 @@ def _bounded(examples: Examples, forest: Forest) -> Examples:
     n_rows = min(examples.n_rows, forest.max_fit_rows)
     drawn = examples.rows.where(f"{uniform(ID, forest.seed, 'fit')} < {n_rows / examples.n_rows}D")
     n_blocks = math.ceil(1.1 * n_rows / blocks.BLOCK_ROWS)
-    return replace(examples, rows=drawn.repartition(n_blocks, ID))
+    # Sorted, so that a lost partition is rebuilt into the very same blocks.
+    dealt = drawn.repartition(n_blocks, ID).sortWithinPartitions(ID, "features")
+    return replace(examples, rows=dealt)
 
 
 def _binned(

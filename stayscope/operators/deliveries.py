@@ -11,7 +11,7 @@ from stayscope.operators import extracts
 from stayscope.operators.joins import merge_rows
 from stayscope.schema import ID
 from stayscope.sources.artifacts import write_table
-from stayscope.sources.ranged import RangedTable
+from stayscope.sources.partitioned import RangedTable
 from stayscope.sources.workspace import scratch
 
 # What tells that a file, as listed in the manifest and with the lines it has, was merged before.
@@ -33,8 +33,8 @@ def merge_deliveries(
     """
     spark, version = table.spark, table.latest_version()
     delivered = _receipts(lines, manifest)
-    receipts = (f"{table.folder(earlier)}/receipts" for earlier in range(1, version + 1))
-    seen = spark.read.schema(delivered.schema).parquet(*receipts)
+    earlier = [f"{table.folder(version)}/receipts"] if version else []
+    seen = spark.read.schema(delivered.schema).parquet(*earlier)
     with scratch(spark) as keep:
         unseen = keep(delivered.join(seen, _RECEIPT, "anti"))
         if unseen.isEmpty():
@@ -45,7 +45,7 @@ def merge_deliveries(
         stored = table.read(version, near=records)
         updates = keep(extracts.newer_records(records, stored))
         merged = merge_rows(stored, updates, updates.count(), ID, resolve)
-        write_table(unseen, f"{table.folder(version + 1)}/receipts")
+        write_table(unseen.union(seen), f"{table.folder(version + 1)}/receipts")
         table.commit(merged, version + 1)
 
 

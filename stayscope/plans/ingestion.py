@@ -11,7 +11,7 @@ from stayscope.operators.deliveries import merge_deliveries
 from stayscope.schema import EMPLOYEE_COLUMNS, EMPLOYEE_TYPES, ID, ddl
 from stayscope.sources import files
 from stayscope.sources.artifacts import read_csv, write_csv, write_table
-from stayscope.sources.ranged import RangedTable
+from stayscope.sources.partitioned import RangedTable
 from stayscope.sources.tables import (
     read_employees,
     read_extracts,

@@ -17,7 +17,7 @@ from stayscope.operators import extracts
 from stayscope.operators.joins import KEY_ROW_BYTES, broadcast_if_small, merge_rows
 from stayscope.operators.segments import ATTRITION_RATE
 from stayscope.schema import ID, TARGET
-from stayscope.sources.ranged import RangedTable
+from stayscope.sources.partitioned import RangedTable
 from stayscope.sources.tables import read_employees, read_table
 from stayscope.sources.versioned import VersionedTable
 from stayscope.sources.workspace import cached, output_folder, scratch

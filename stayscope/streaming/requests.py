@@ -11,7 +11,7 @@ from stayscope.operators.requests import QUARANTINE_COLUMNS
 from stayscope.sources.workspace import output_folder
 from stayscope.streaming.runner import (
     Pace,
-    maintain_table,
+    maintain_daily_table,
     once_per_key,
     read_stream,
     run,
@@ -68,10 +68,11 @@ def stream_daily_risk_tiers(
     """Keep ``daily_risk_tiers`` current: scored requests per UTC day, model and risk tier."""
     folder = output_folder(spark, data_dir, output_dir, "daily_risk_tiers")
     accepted = _scored(spark, data_dir, model_dir, pace).where("status = 'ok'")
+    keys = ["model_tag", "risk_label"]
     daily = (
         once_per_key(accepted.select(*_RESULT), "request_id", pace)
-        .groupBy(utc_day("requested_at").alias("request_day"), "model_tag", "risk_label")
+        .groupBy(utc_day("requested_at").alias("request_day"), *keys)
         .agg(*named({"n_requests": "count(*)", "mean_probability": "avg(attrition_probability)"}))
     )
     with state_on_disk(spark):
-        return maintain_table(daily, folder, "daily_risk_tiers", pace)
+        return maintain_daily_table(daily, "request_day", keys, folder, "daily_risk_tiers", pace)

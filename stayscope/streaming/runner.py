@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -14,8 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stayscope.schema import TABLE_TYPES, ddl
 from stayscope.sources import files
+from stayscope.sources.partitioned import DailyTable
 from stayscope.sources.tables import table_path
-from stayscope.sources.versioned import VersionedTable
+from stayscope.sources.workspace import scratch
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -91,15 +92,23 @@ def run(writer: DataStreamWriter, folder: str, pace: Pace) -> None:
         query.stop()
 
 
-def maintain_table(figures: DataFrame, folder: str, name: str, pace: Pace) -> DataFrame:
-    """Commit a streaming aggregate to ``folder/name`` after every batch; return the latest."""
-    table = VersionedTable(figures.sparkSession, f"{folder}/{name}", dict(figures.dtypes))
+def maintain_daily_table(
+    figures: DataFrame, day: str, keys: Sequence[str], folder: str, name: str, pace: Pace
+) -> DataFrame:
+    """Keep a streaming aggregate by ``day`` and ``keys`` in ``folder/name``; return the latest.
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            # A replayed batch must still be computed, because that is what saves the state.
-            batch.write.format("noop").mode("append").save()
-        table.commit(batch, batch_id)
-
-    run(figures.writeStream.outputMode("complete").foreachBatch(publish), folder, pace)
+    Each batch commits a version that rewrites only the days whose figures it changed.
+    """
+    table = DailyTable(figures.sparkSession, f"{folder}/{name}", dict(figures.dtypes), day)
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        with scratch(changed.sparkSession) as keep:
+            # Computed even for a replayed batch, because that is what saves the state.
+            changed = keep(changed)
+            stored = table.read(batch_id - 1, near=changed)
+            same_group = [stored[key].eqNullSafe(changed[key]) for key in (day, *keys)]
+            days = changed.unionByName(stored.join(changed, same_group, "anti"))
+            table.commit(days.repartition(day), batch_id)
+
+    run(figures.writeStream.outputMode("update").foreachBatch(publish), folder, pace)
     return table.read_latest()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayscope.functions.dates import utc_day
 from stayscope.operators.metrics import confusion_counts, valid_scores, with_rates
 from stayscope.sources.workspace import output_folder
-from stayscope.streaming.runner import Pace, maintain_table, read_stream
+from stayscope.streaming.runner import Pace, maintain_daily_table, read_stream
 
 
 def stream_daily_confusion(
@@ -18,4 +18,4 @@ def stream_daily_confusion(
     scores = valid_scores(read_stream(spark, data_dir, "predictions", pace))
     dated = scores.withColumn("score_day", utc_day("scored_at"))
     daily = with_rates(confusion_counts(dated, ["config_id", "score_day"]))
-    return maintain_table(daily, folder, "daily_confusion", pace)
+    return maintain_daily_table(daily, "score_day", ["config_id"], folder, "daily_confusion", pace)

@@ -137,3 +137,7 @@ def test_a_file_in_many_splits_becomes_a_data_folder(spark, tmp_path, out, set_c
     assert not Path(out, "employees.parquet").exists()
     assert run(expected_rows=60, strict=True).where("failed_check IS NULL").count() == 60
     assert_same_rows(records(read_employees(spark, out)), rows)
+
+
+def test_no_exports_give_no_rows(spark, tmp_path):
+    assert records(import_employee_csv(spark, write_tables(tmp_path, employee_exports=[]))) == []

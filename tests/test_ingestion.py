@@ -215,7 +215,7 @@ def test_a_small_delivery_parses_only_its_lines_and_rewrites_only_its_id_range(
     sample_data.deliver(data_dir, "extract_lines", [(20, 1, moved)])
     assert_same_rows(records(job(spark, data_dir, out)), run_sql(data_dir, sql_of(job.__name__)))
     assert n_parsed == [1]
-    n_ranges = [len([*Path(out, table).glob(f"version={no}/rows/id_range=*")]) for no in (0, 2)]
+    n_ranges = [len([*Path(out, table).glob(f"version={no}/rows/part=*")]) for no in (0, 2)]
     assert n_ranges[0] > 5 and n_ranges[1] == 1
     assert {path: path.stat().st_mtime_ns for path in written} == written
 

@@ -8,7 +8,7 @@ import pytest
 from stayscope.errors import ConfigurationError, MissingInputError, SchemaError, TooLargeError
 from stayscope.settings import PARAMETER_ROWS
 from stayscope.sources import artifacts, tables, workspace
-from tests.helpers import assert_same_rows, records
+from tests.helpers import assert_same_rows, records, stop
 from tests.sample_data import AWKWARD_TEXTS
 
 # Made up to trip a CSV writer or reader.
@@ -81,6 +81,14 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert all(shared in name for name in workspace.stage(kept, "numbers").inputFiles())
 
 
+def test_scratch_tables_are_gone_when_their_computation_ends_or_fails(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    with pytest.raises(OSError, match="stopped"), workspace.scratch(spark) as keep:
+        assert keep(spark.range(3)).count() == 3 and list(shared.glob("*/scratch-*/*"))
+        stop()
+    assert not list(shared.glob("*/scratch-*"))
+
+
 def session_without_checkpoint_dir(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, chosen=[])
     context.setCheckpointDir = context.chosen.append

@@ -102,6 +102,16 @@ def test_a_flood_of_redeliveries_is_thinned_out_before_the_shuffle(spark, tmp_pa
     assert state["customMetrics"]["numDroppedDuplicateRows"] < 10
 
 
+def test_a_late_score_rewrites_only_its_own_day(spark, tmp_path, out):
+    data_dir, (scores,) = shuffled_parts(tmp_path / "data", "predictions", 1)
+    for part in (scores, [(1, 1, "cv", 0, 1, 0.9, sample_data.START)]):
+        sample_data.deliver(data_dir, "predictions", part)
+        result = records(JOBS["stream_daily_confusion"](spark, data_dir, out))
+    assert_same_rows(result, run_sql(data_dir, sql_of("stream_daily_confusion")))
+    versions = sorted(Path(out, "daily_confusion").glob("version=*"))
+    assert [len([*version.glob("rows/part=*")]) for version in versions] == [4, 1]
+
+
 def test_rejected_lines_are_quarantined_with_their_status(spark, odd_dir, out):
     figures = records(JOBS["stream_extract_quality"](spark, odd_dir, out))
     held = by_key(spark.read.parquet(f"{out}/quarantine"), "file_id", "line_no")

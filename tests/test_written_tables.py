@@ -43,3 +43,9 @@ def test_the_performance_report_writes_its_files(spark, odd_dir, out):
     winners = f"FROM ({CLASSIFICATION_REPORT_SQL}) WHERE config_id = {report.first().config_id}"
     expected = {row["report_row"]: row["f1"] for row in run_sql(odd_dir, winners)}
     assert dict(zip(per_class.report_row, per_class.f1, strict=True)) == pytest.approx(expected)
+
+
+def test_the_backtest_is_written_as_json(spark, odd_dir, out):
+    report = JOBS["backtest_saved_models"](spark, odd_dir, out)
+    written = spark.read.schema(report.schema).json(f"{out}/backtest")
+    assert_same_rows(records(written), records(report))
