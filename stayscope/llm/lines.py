@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayscope.errors import ConfigurationError
+from stayscope.functions.sql import array_of
 from stayscope.llm.batches import code_points, each_text
 from stayscope.llm.cells import cell_pairs, deal_into_cells, map_cells
 from stayscope.llm.corpus import document_key, let, with_decisions
@@ -55,9 +56,7 @@ def remove_duplicate_lines(
     key = document_key(priority)
     lines = _lines(docs, key)
     with scratch(docs.sparkSession) as keep:
-        sized = lines.withColumn("length", F.length("line"))
-        keys = _join_keys(max_edits, min_chars).alias("keys")
-        signed = keep(sized.select("place", "digest", keys))
+        signed = keep(_with_join_keys(lines, max_edits, min_chars))
         first = F.min(F.struct("place", "keys")).alias("first")
         groups = signed.groupBy("digest").agg(first, F.count("*").alias("n_copies"))
         distinct = keep(groups.select("digest", "first.*", "n_copies"))
@@ -85,8 +84,8 @@ def _lines(docs: DataFrame, key: Column) -> DataFrame:
     return trimmed.withColumn("digest", digest)
 
 
-def _join_keys(max_edits: int, min_chars: int) -> Column:
-    """The keys of a line's own segments, followed by those of the substrings that it probes with.
+def _with_join_keys(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """Replace each line by ``keys``: those of its segments, then of the substrings it probes with.
 
     Segment ``i`` needs looking for only where at most ``i`` edits come before it and at most
     ``max_edits - i`` after it. A key is null where the line is too short for it.
@@ -95,8 +94,8 @@ def _join_keys(max_edits: int, min_chars: int) -> Column:
 
     def key(shorter_by: int, segment: int, shift: int) -> str:
         length = f"(length - {shorter_by})"
-        start, end = (f"INT({length} * {i}L div {n_segments})" for i in (segment, segment + 1))
-        part = f"substring(line, {start} + {shift + 1}, {end} - {start})"
+        start, end = (f"cut_{shorter_by}_{i}" for i in (segment, segment + 1))
+        part = f"substring(wide, {start} + {4 * shift + 1}, {end} - {start})"
         return f"IF({length} >= {min_chars}, xxhash64({length}, {segment}, {part}), NULL)"
 
     own = [key(0, segment, 0) for segment in range(n_segments)]
@@ -107,7 +106,15 @@ def _join_keys(max_edits: int, min_chars: int) -> Column:
         for shift in range(-segment, segment + 1)
         if abs(shorter_by - shift) <= max_edits - segment and (shorter_by or shift)
     ]
-    return F.expr(f"array({', '.join(own + probes)})")
+    cuts = (
+        f"INT((length - {shorter_by}) * {i}L div {n_segments}) << 2 AS cut_{shorter_by}_{i}"
+        for shorter_by in range(n_segments)
+        for i in range(n_segments + 1)
+    )
+    # With four bytes per code point, a substring need not be looked for from the start of the line.
+    wide = lines.selectExpr("*", "encode(line, 'UTF-32') AS wide", "length(wide) >> 2 AS length")
+    keys = f"{array_of(own + probes)} AS keys"
+    return wide.selectExpr("*", *cuts).selectExpr("place", "digest", keys)
 
 
 def _near_matches(
