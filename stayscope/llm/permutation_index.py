@@ -186,12 +186,18 @@ def _permutations(rows: pa.Table) -> np.ndarray:
     return pc.list_flatten(rows["permutation"]).to_numpy().reshape(rows.num_rows, -1)
 
 
+def _distance_type(depth: int) -> np.dtype:
+    """The narrowest type that holds any footrule distance; numpy sorts 16 bits in linear time."""
+    return np.min_scalar_type(depth * (depth + 1))
+
+
 def _inverted_file(permutations: np.ndarray, n_pivots: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each pivot, the rows that list it and how far from the end of their list it stands."""
     depth = permutations.shape[1]
+    permutations = permutations.astype(np.min_scalar_type(n_pivots))
     postings = np.argsort(permutations, axis=None, kind="stable")
     cuts = np.searchsorted(permutations.ravel()[postings], np.arange(1, n_pivots))
-    rows, weights = postings // depth, (depth - postings % depth).astype(np.int32)
+    rows, weights = postings // depth, (depth - postings % depth).astype(_distance_type(depth))
     return list(zip(np.split(rows, cuts), np.split(weights, cuts), strict=True))
 
 
@@ -207,7 +213,7 @@ def footrule_distances(
     postings = _inverted_file(indexed, n_pivots)
     for start in range(0, len(queries), _ROWS_AT_ONCE):
         some = queries[start : start + _ROWS_AT_ONCE]
-        saved = np.zeros((len(some), len(indexed)), np.int32)
+        saved = np.zeros((len(some), len(indexed)), _distance_type(depth))
         probes = _inverted_file(some, n_pivots)
         for (asking, query_weights), (rows, weights) in zip(probes, postings, strict=True):
             saved[asking[:, None], rows] += np.minimum.outer(query_weights, weights)
