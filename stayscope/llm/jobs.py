@@ -102,6 +102,6 @@ def predict_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learned from two thirds of the labels; the rest is held out."""
     docs = _documents(spark, data_dir).select("*", _in_fold(1, 3))
     labels = read_corpus(spark, data_dir, "labels").where(~_in_fold(1, 3))
-    scored = score_toxicity(docs, learn_toxicity(docs, labels))
+    scored = score_toxicity(docs, learn_toxicity(docs.where("NOT held_out"), labels))
     fits = "toxic_log_likelihood", "ordinary_log_likelihood"
     return scored.select("doc_id", "held_out", "score", "predicted", *fits)

@@ -98,7 +98,7 @@ def learn_toxicity(
         known = labels.where("toxic IN (0, 1)").groupBy("doc_id")
         known = keep(known.agg(F.max("toxic").cast("int").alias("toxic")))
         known = broadcast_if_small(known, known.count() * KEY_ROW_BYTES)
-        examples = docs.select("doc_id", "text").join(known, "doc_id").drop("doc_id")
+        examples = keep(docs.select("doc_id", "text").join(known, "doc_id").drop("doc_id"))
         vocabulary = _telling_words(examples, max_words, keep)
         model = ToxicityModel(vocabulary, *_bigram_models(examples, vocabulary, max_bigrams, keep))
         evidence = F.round(_evidence(), 2).alias("evidence")
