@@ -7,7 +7,9 @@ far less than planning a query would. They can be rebuilt from their lineage at
 
 from __future__ import annotations
 
+import gc
 import math
+import os
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -30,6 +32,7 @@ _BLOCK_VALUES = 2_000_000
 _PARTITION_ROWS = 1_000_000
 # The most task results that are added up in one place.
 _FAN_IN = 64
+_FROZEN = "STAYSCOPE_WORKER_FROZEN"
 
 # From a set's number, and a block's row keys, labels and features (one row per feature).
 Prepare = Callable[[int, np.ndarray, np.ndarray, np.ndarray], Any]
@@ -103,18 +106,27 @@ def held(blocks: RDD) -> Iterator[RDD]:
 def summed(blocks: RDD, statistics: Callable[..., Iterable[tuple[int, np.ndarray]]]) -> dict:
     """One pass: add up, by key, the arrays that ``statistics(set_no, block)`` yields."""
 
+    def add_block(totals: dict, numbered: tuple) -> dict:
+        expect_short_tasks()
+        return add(totals, statistics(*numbered))
+
     def add(totals: dict, pairs: Iterable[tuple[int, np.ndarray]]) -> dict:
         for key, values in pairs:
             totals[key] = np.add(totals[key], values, dtype=float) if key in totals else values
         return totals
 
     depth = math.ceil(math.log(max(blocks.getNumPartitions(), 2), _FAN_IN))
-    return blocks.treeAggregate(
-        {},
-        lambda totals, block: add(totals, statistics(*block)),
-        lambda totals, more: add(totals, more.items()),
-        depth,
-    )
+    return blocks.treeAggregate({}, add_block, lambda some, more: add(some, more.items()), depth)
+
+
+def expect_short_tasks() -> None:
+    """Exempt a Python worker's imported modules from garbage collection, once.
+
+    The worker collects after every task, and walking those modules takes longer than a pass does.
+    """
+    if _FROZEN not in os.environ:
+        os.environ[_FROZEN] = "1"
+        gc.freeze()
 
 
 def row_draws(keys: np.ndarray, seed: int, tree_nos: Sequence[int]) -> np.ndarray:

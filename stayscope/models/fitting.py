@@ -10,7 +10,8 @@ from dataclasses import astuple, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.errors import ConfigurationError
-from stayscope.functions.sql import array_of
+from stayscope.functions.risk import probability
+from stayscope.functions.sql import array_of, literal
 from stayscope.models.blocks import Examples, Fit
 from stayscope.models.boosting import fit_boosting
 from stayscope.models.catalogue import ModelSpec
@@ -19,7 +20,7 @@ from stayscope.models.learners import Boosting, Forest, Logistic
 from stayscope.models.linear import LinearModel
 from stayscope.models.logistic import Solution, fit_logistic
 from stayscope.models.preprocessing import FeatureSet, Preprocessor, feature_set_of
-from stayscope.models.terms import Term, encode
+from stayscope.models.terms import Term, encode_per_fit
 from stayscope.models.trees import Ensemble, probabilities
 from stayscope.operators.features import FLAG_ONLY, Treatment
 from stayscope.operators.oversampling import Minority, synthetic_rows
@@ -67,7 +68,7 @@ class TrainingRows:
 
     def examples(self, features: FeatureSet, oversampled: bool) -> Examples:
         terms, sizes = self.preprocessor.terms(features), dict(self.preprocessor.class_sizes)
-        encoded = encode(self.rows, terms, [ID, "label"])
+        encoded = encode_per_fit(self.rows, terms, [ID, "label"])
         if oversampled:
             minority = Minority.of(sizes)
             synthetic = synthetic_rows(encoded, sizes).select(*encoded.columns)
@@ -106,6 +107,8 @@ class FittedModel:
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``y_prob``, for scorable rows with their derived features."""
+        if self.is_linear:
+            return rows.selectExpr(*keep, f"{self.as_linear(self.model).probability_sql} AS y_prob")
         return score_together([self], rows, keep).selectExpr(*keep, "scores[0] AS y_prob")
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -129,11 +132,17 @@ def score_together(
     models: Sequence[FittedModel], rows: DataFrame, keep: Sequence[str]
 ) -> DataFrame:
     """The ``keep`` columns and the array ``scores``, for models of one kind and one encoding."""
+
+    def linear_score(model: FittedModel) -> str:
+        coefficients = array_of(literal(term.coefficient) for term in model.terms)
+        parts = f"zip_with(features, {coefficients}, (value, coefficient) -> value * coefficient)"
+        return probability(f"aggregate({parts}, {literal(model.intercept)}, (a, b) -> a + b)")
+
+    encoded = encode_per_fit(rows, models[0].terms, keep)
     if models[0].is_linear:
-        scores = array_of(model.as_linear(model.model).probability_sql for model in models)
-        return rows.selectExpr(*keep, f"{scores} AS scores")
+        return encoded.selectExpr(*keep, f"{array_of(map(linear_score, models))} AS scores")
     scores = probabilities(rows.sparkSession, [model.trees for model in models])
-    return encode(rows, models[0].terms, keep).select(*keep, scores.alias("scores"))
+    return encoded.select(*keep, scores.alias("scores"))
 
 
 def fit_models(tasks: Sequence[tuple[TrainingRows, Configuration]]) -> list[FittedModel]:

@@ -18,7 +18,7 @@ from pyspark import Broadcast, StorageLevel
 
 from stayscope.functions.draws import uniform
 from stayscope.models import blocks
-from stayscope.models.blocks import Examples, Fit, block_rdd, row_draws
+from stayscope.models.blocks import Examples, Fit, block_rdd, expect_short_tasks, row_draws
 from stayscope.models.learners import Forest
 from stayscope.models.trees import Ensemble, Grove, split_candidates
 from stayscope.schema import ID
@@ -120,6 +120,7 @@ def _tried(forest: Forest, n_bins: np.ndarray, first: int, depth: int, n_nodes:
 
 def _count(forest: Forest, n_bins: list[np.ndarray], depth: int, keyed: tuple) -> tuple:
     """Per node, tried feature and bin: stayers and leavers with repeats, and different rows."""
+    expect_short_tasks()
     key, (labels, bins, n_nodes, node, row, times) = keyed
     features, starts = _tried(forest, n_bins[key[0]], key[1], depth, n_nodes)
     node, row = node.astype(np.intp), row.astype(np.intp)

@@ -76,3 +76,14 @@ def values_sql(terms: Sequence[Term]) -> str:
 def encode(rows: DataFrame, terms: Sequence[Term], keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns and ``features``, for rows that have their derived features."""
     return rows.selectExpr(*keep, f"{values_sql(terms)} AS features")
+
+
+def encode_per_fit(rows: DataFrame, terms: Sequence[Term], keep: Sequence[str]) -> DataFrame:
+    """``encode`` with the scaling as data instead of generated code.
+
+    Every fold has terms of its own, and compiling a class for each costs more than it saves.
+    """
+    scalings = array_of(f"array({literal(t.scaling[0])}, {literal(t.scaling[1])})" for t in terms)
+    inputs = array_of(term.input_sql for term in terms)
+    scaled = f"zip_with({inputs}, {scalings}, (input, by) -> (input - by[0]) / by[1])"
+    return rows.selectExpr(*keep, f"{scaled} AS features")
