@@ -77,8 +77,6 @@ def split_stratified(
     The table is never sorted. Counting finds each label's last test row; after that a row's side
     is a comparison with a constant, which any later plan evaluates as it scans.
     """
-    if not 0 < test_share < 1:
-        raise ConfigurationError(f"The test share must lie between 0 and 1, not {test_share}")
     # As a fraction, because 0.35 * 90 is just under a half in floating point.
     test_share = Fraction(str(test_share))
     usable = usable_rows(employees)

@@ -78,6 +78,8 @@ _log = logging.getLogger(__name__)
 def _split(
     spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> Split:
+    if not 0 < test_share < 1:
+        raise ConfigurationError(f"The test share must lie between 0 and 1, not {test_share}")
     return split_stratified(read_employees(spark, data_dir), test_share, seed)
 
 
@@ -426,9 +428,8 @@ def train_and_select_model(
     published as in ``publish_linear_model``.
     """
     folder = output_folder(spark, data_dir, output_dir, "training")
-    employees = read_employees(spark, data_dir)
-    write_table(unusable_rows(employees), f"{folder}/quarantine")
-    split = split_stratified(employees, test_share, seed)
+    split = _split(spark, data_dir, test_share, seed)
+    write_table(unusable_rows(read_employees(spark, data_dir)), f"{folder}/quarantine")
     folds = Folds.deal(split, TREATMENTS.values(), n_folds)
     experiment = Experiment(folds, f"{folder}/experiment", catalogue)
     comparison = _compare(experiment, folder)

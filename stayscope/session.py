@@ -14,6 +14,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM interprets longer methods; Spark's fallback to many small ones is much faster.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs of many short steps reuse compiled classes, and skip describing every new plan in full.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Lets Spark drop a checkpoint's files once nothing refers to them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column operation slows down building a plan.
