@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ MAX_ORDINAL_VALUES = 5
 # A HyperLogLog sketch with 2**16 registers has a standard error of 0.4%.
 _HLL_REGISTER_BITS = 16
 
+# Spark compiles no aggregate of over 100 running values, and a column's summary takes about 22.
+_COLUMNS_PER_AGGREGATE = 4
+
 
 def _type_of_column(rows: DataFrame) -> str:
     """The type in ``rows`` of the column that ``column_name`` names."""
@@ -71,7 +76,9 @@ def numeric_summary(employees: DataFrame, columns: Sequence[str]) -> DataFrame:
             "target_corr": f"IF({both_vary}, {quotient}, NULL)",
         }
 
-    return employees.selectExpr("*", f"{LABEL} AS label").selectExpr(rows_of(map(record, columns)))
+    labelled = employees.selectExpr("*", f"{LABEL} AS label")
+    parts = (rows_of(map(record, some)) for some in batched(columns, _COLUMNS_PER_AGGREGATE))
+    return reduce(DataFrame.union, map(labelled.selectExpr, parts))
 
 
 def column_profile(employees: DataFrame, numeric: Sequence[str]) -> DataFrame:
