@@ -4,11 +4,18 @@ A line is cut into ``max_edits + 1`` segments, so any line within ``max_edits``
 of them unchanged, close to the same place. Segments are indexed under their number and their line's
 length, and each line probes the indexes of its own and slightly shorter lengths. Only hashes are
 shuffled for this. The texts of the few lines that meet another are then fetched and verified.
+
+Lines that follow a template all meet under the segment that holds its fixed part. But any cuts
+serve the argument above, so the lines of a crowded key are cut anew where they differ.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import partial
+from itertools import pairwise
+from math import comb
+from statistics import mode
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +36,10 @@ MIN_CHARS = 10
 BLOCK_ROWS = 256
 
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# New cuts post a line several times, so a key of up to this many blocks is cheaper without them.
+_CROWDED_BLOCKS = 8
+# About this many lines of a crowded key choose its cuts; they have no bearing on the result.
+_SAMPLE_LINES = 128
 
 
 def remove_duplicate_lines(
@@ -84,12 +95,25 @@ def _lines(docs: DataFrame, key: Column) -> DataFrame:
     return trimmed.withColumn("digest", digest)
 
 
-def _with_join_keys(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """Replace each line by ``keys``: those of its segments, then of the substrings it probes with.
+def _substrings(max_edits: int) -> list[tuple[int, int, int]]:
+    """A line's own segments, then its probes: how much shorter the other is, segment and shift.
 
     Segment ``i`` needs looking for only where at most ``i`` edits come before it and at most
-    ``max_edits - i`` after it. A key is null where the line is too short for it.
+    ``max_edits - i`` after it.
     """
+    segments = range(max_edits + 1)
+    probes = [
+        (shorter_by, segment, shift)
+        for shorter_by in range(max_edits + 1)
+        for segment in segments
+        for shift in range(-segment, segment + 1)
+        if abs(shorter_by - shift) <= max_edits - segment and (shorter_by or shift)
+    ]
+    return [(0, segment, 0) for segment in segments] + probes
+
+
+def _with_join_keys(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """Replace each line by the ``keys`` of its ``_substrings``; null where it is too short."""
     n_segments = max_edits + 1
 
     def key(shorter_by: int, segment: int, shift: int) -> str:
@@ -98,14 +122,6 @@ def _with_join_keys(lines: DataFrame, max_edits: int, min_chars: int) -> DataFra
         part = f"substring(wide, {start} + {4 * shift + 1}, {end} - {start})"
         return f"IF({length} >= {min_chars}, xxhash64({length}, {segment}, {part}), NULL)"
 
-    own = [key(0, segment, 0) for segment in range(n_segments)]
-    probes = [
-        key(shorter_by, segment, shift)
-        for shorter_by in range(n_segments)
-        for segment in range(n_segments)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter_by - shift) <= max_edits - segment and (shorter_by or shift)
-    ]
     cuts = (
         f"INT((length - {shorter_by}) * {i}L div {n_segments}) << 2 AS cut_{shorter_by}_{i}"
         for shorter_by in range(n_segments)
@@ -113,7 +129,7 @@ def _with_join_keys(lines: DataFrame, max_edits: int, min_chars: int) -> DataFra
     )
     # With four bytes per code point, a substring need not be looked for from the start of the line.
     wide = lines.selectExpr("*", "encode(line, 'UTF-32') AS wide", "length(wide) >> 2 AS length")
-    keys = f"{array_of(own + probes)} AS keys"
+    keys = f"{array_of(key(*substring) for substring in _substrings(max_edits))} AS keys"
     return wide.selectExpr("*", *cuts).selectExpr("place", "digest", keys)
 
 
@@ -122,23 +138,88 @@ def _near_matches(
 ) -> DataFrame:
     """For each ``distinct`` line that has one, the earliest other line within ``max_edits``."""
     keys = distinct.select("place", "digest", F.posexplode("keys").alias("key_no", "key"))
-    postings = keys.where("key IS NOT NULL").withColumn("indexed", F.col("key_no") <= max_edits)
-    sizes = postings.groupBy("key").agg(F.count("*").alias("n_rows"), F.max("indexed").alias("hit"))
-    shared = keep(sizes.where("n_rows > 1 AND hit").drop("hit"))
-    shared_keys = broadcast_if_small(shared.select("key"), shared.count() * KEY_ROW_BYTES)
-    hits = F.collect_list(F.struct("key", "indexed")).alias("hits")
-    meeting = keep(postings.join(shared_keys, "key").groupBy("place", "digest.high").agg(hits))
+    indexed = (F.col("key_no") <= max_edits).alias("indexed")
+    postings, sizes = _under_shared_keys(keys.where("key IS NOT NULL").select("*", indexed), keep)
+    hits = F.collect_list(F.struct("key", "key_no")).alias("hits")
+    meeting = keep(postings.groupBy("place", "digest.high").agg(hits))
 
     wanted = broadcast_if_small(meeting.select("high"), meeting.count() * KEY_ROW_BYTES)
     texts = lines.selectExpr("place", "digest.high", "line").join(wanted, "high", "semi")
     fetched = texts.join(meeting, "place").select("place", "line", F.inline("hits"))
-    cells = deal_into_cells(fetched, "place", shared, block_rows, keep)
+    shorter_by = F.lit([substring[0] for substring in _substrings(max_edits)])[F.col("key_no")]
+    length = (F.length("line") - shorter_by).alias("length")
+    fetched = fetched.select("place", "line", "key", indexed, length)
+    fetched, sizes = split_crowded_keys(fetched, sizes, max_edits, block_rows, keep)
+    cells = deal_into_cells(fetched.drop("length"), "place", sizes, block_rows, keep)
     schema = cells.selectExpr("place", "place AS match", "0 AS distance").schema.toNullable()
     found = map_cells(cells, ["place"], partial(_earliest_matches, max_edits), schema)
     earliest = F.min(F.struct("match", "distance")).alias("earliest")
     return found.groupBy("place").agg(earliest).select("place", "earliest.*")
 
 
+def _under_shared_keys(postings: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """The postings of the keys where an indexed line meets another, and those keys' ``n_rows``."""
+    sizes = postings.groupBy("key").agg(F.count("*").alias("n_rows"), F.max("indexed").alias("hit"))
+    sizes = keep(sizes.where("n_rows > 1 AND hit").drop("hit"))
+    shared = broadcast_if_small(sizes.select("key"), sizes.count() * KEY_ROW_BYTES)
+    return postings.join(shared, "key"), sizes
+
+
+def split_crowded_keys(
+    postings: DataFrame, sizes: DataFrame, max_edits: int, block_rows: int, keep: Keep
+) -> tuple[DataFrame, DataFrame]:
+    """Cut the lines of crowded keys anew, for as long as that halves the pairs that meet.
+
+    A posting has ``place``, ``line``, ``key``, ``indexed`` and the ``length`` of its key's indexed
+    lines; ``sizes`` has each key's ``n_rows``. Returns both anew. Close lines that met still do.
+    """
+    choose = partial(_telling_cuts, max_edits + 1)
+    shifts = array_of(
+        f"struct({shorter_by} AS shorter_by, {segment} AS segment, {shift} AS shift)"
+        for shorter_by, segment, shift in _substrings(max_edits)
+    )
+    probes = f"inline_outer(filter({shifts}, s -> cuts IS NOT NULL AND s.shorter_by = excess))"
+    part = "substring(line, cuts[segment] + shift + 1, cuts[segment + 1] - cuts[segment])"
+    is_crowded = F.col("n_rows") > _CROWDED_BLOCKS * block_rows
+    while n_crowded := sizes.where(is_crowded).count():
+        postings = keep(postings)
+        crowded = broadcast_if_small(sizes.where(is_crowded), n_crowded * KEY_ROW_BYTES)
+        drawn = f"pmod(xxhash64(key, place), n_rows) < {_SAMPLE_LINES}"
+        sample = postings.join(crowded, "key").where(drawn).groupBy("key", "length")
+        chosen = F.udf(choose, "array<int>", useArrow=True)(F.collect_set("line"), "length")
+        cuts = keep(sample.agg(chosen.alias("cuts"))).where("cuts IS NOT NULL")
+        if not (n_cut := cuts.count()):
+            break
+        cuts = broadcast_if_small(cuts, n_cut * (max_edits + 2) * KEY_ROW_BYTES)
+        joined = postings.join(cuts, ["key", "length"], "left")
+        probing = joined.selectExpr("*", "length(line) - length AS excess").selectExpr("*", probes)
+        renewed = {
+            "key": F.expr(f"IF(cuts IS NULL, key, xxhash64(key, segment, {part}))"),
+            "indexed": F.expr("indexed AND nvl(shift, 0) = 0"),
+        }
+        postings, sizes = _under_shared_keys(probing.withColumns(renewed)[postings.columns], keep)
+    return postings, sizes
+
+
+def _telling_cuts(n_segments: int, sample: list[str], length: int) -> list[int] | None:
+    """Cuts from 0 to ``length`` that give each segment the same share of the sample's variety.
+
+    None if over half of the sampled pairs would still meet, as near copies of one line do.
+    """
+    usual = mode(sorted(map(len, sample)))
+    lines = [line for line in sample if len(line) == usual]
+    if len(lines) < 2:
+        return None
+    codes = np.stack([code_points(line) for line in lines])
+    agreement = sum((codes == row).mean(axis=0) for row in codes) / len(codes)
+    variety = np.cumsum(-np.log(agreement))
+    inner = np.searchsorted(variety, variety[-1] * np.arange(1, n_segments) / n_segments, "right")
+    cuts = [0, *np.minimum(inner, length).tolist(), length]
+    segments = Counter((start, line[start:end]) for line in lines for start, end in pairwise(cuts))
+    n_meeting = sum(comb(n, 2) for n in segments.values())
+    return cuts if 2 * n_meeting <= comb(len(lines), 2) else None
+
+
 def _pair_parity(line: str) -> np.uint64:
     """One bit per class of adjacent characters, set if its count is odd. An edit flips up to 4."""
     codes = code_points(line).astype(np.uint64)

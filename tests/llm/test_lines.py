@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from stayscope.errors import ConfigurationError
 from stayscope.llm.edit_distance import banded_distance
-from stayscope.llm.lines import remove_duplicate_lines
+from stayscope.llm.lines import BLOCK_ROWS, MAX_EDITS, remove_duplicate_lines, split_crowded_keys
 from stayscope.settings import BROADCAST_BYTES
+from stayscope.sources.workspace import scratch
 from tests.helpers import by_key, records
 from tests.llm.samples import assert_columns_passed_through, documents, prose, with_clashing_columns
 
@@ -67,6 +68,35 @@ def test_lines_go_as_when_comparing_all_pairs(spark, set_limit, max_edits, broad
         assert row["text"] == "\n".join(lines[5 * doc_id + no] for no in matches if not matches[no])
 
 
+@pytest.mark.parametrize(("max_edits", "broadcast_bytes"), [(1, 0), (2, 10**6)])
+def test_templated_lines_go_as_when_comparing_all_pairs(
+    spark, set_limit, max_edits, broadcast_bytes
+):
+    set_limit(BROADCAST_BYTES, broadcast_bytes)
+    draw = random.Random(max_edits)
+    forms = "all rights reserved by {}{}", "{} was last seen here with {}", "{}{} ends the page"
+    fields = ["".join(draw.choices(LETTERS, k=draw.randint(4, 5))) for _ in range(300)]
+    lines = [draw.choice(forms).format(*draw.sample(fields, 2)) for _ in range(450)]
+    lines += [edited(draw, draw.choice(lines), draw.randint(1, 3)) for _ in range(250)]
+    lines = list(dict.fromkeys(draw.sample(lines, len(lines))))
+
+    cleaned = remove_duplicate_lines(documents(spark, lines), max_edits, block_rows=4)
+    found = by_key(cleaned, "doc_id")
+    for i, line in enumerate(lines):
+        close = [j for j in range(i) if banded_distance(line, lines[j], max_edits) <= max_edits]
+        assert [removal["match_doc_id"] for removal in found[i]["removed"]] == close[:1]
+
+
+def test_lines_that_share_only_a_template_no_longer_meet(spark):
+    line = "concat('this page was served for the request ', md5(STRING(id)), ' today') AS line"
+    columns = "id AS place", line, "0L AS key", "true AS indexed", "length(line) AS length"
+    postings = spark.range(20_000).selectExpr(*columns)
+    sizes = postings.groupBy("key").agg(F.count("*").alias("n_rows"))
+    with scratch(spark) as keep:
+        meeting, _ = split_crowded_keys(postings, sizes, MAX_EDITS, BLOCK_ROWS, keep)
+        assert meeting.count() < 10
+
+
 def test_odd_rows(spark):
     long = prose(0, 20_000, "south")
     rows = [(1, None), (2, ""), (3, f"{long}\n\nok"), (4, f"x{long[:-1]}\n\n ok\r\nno")]
