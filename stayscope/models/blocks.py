@@ -21,10 +21,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stayscope.models.learners import Learner
 from stayscope.schema import ID
+from stayscope.sources.workspace import shared_folder
 
 # A block has at most this many rows, and this many values.
 BLOCK_ROWS = 32_768
@@ -33,6 +34,7 @@ _PARTITION_ROWS = 1_000_000
 # The most task results that are added up in one place.
 _FAN_IN = 64
 _FROZEN = "STAYSCOPE_WORKER_FROZEN"
+_WORKING_BYTES = 30 << 20
 
 # From a set's number, and a block's row keys, labels and features (one row per feature).
 Prepare = Callable[[int, np.ndarray, np.ndarray, np.ndarray], Any]
@@ -103,6 +105,19 @@ def held(blocks: RDD) -> Iterator[RDD]:
         blocks.unpersist()
 
 
+@contextmanager
+def stored(spark: SparkSession, blocks: RDD) -> Iterator[RDD]:
+    """Like ``held``, with a copy in shared storage, which pays off over hundreds of passes.
+
+    Without it, every task of every pass would carry the query plans behind the blocks.
+    """
+    shared_folder(spark)
+    with held(blocks):
+        blocks.checkpoint()
+        blocks.count()
+        yield blocks
+
+
 def summed(blocks: RDD, statistics: Callable[..., Iterable[tuple[int, np.ndarray]]]) -> dict:
     """One pass: add up, by key, the arrays that ``statistics(set_no, block)`` yields."""
 
@@ -120,13 +135,16 @@ def summed(blocks: RDD, statistics: Callable[..., Iterable[tuple[int, np.ndarray
 
 
 def expect_short_tasks() -> None:
-    """Exempt a Python worker's imported modules from garbage collection, once.
+    """Once per Python worker, remove two costs that would outweigh the work of a pass.
 
-    The worker collects after every task, and walking those modules takes longer than a pass does.
+    The worker collects garbage after every task, so its imported modules are exempted from that.
+    And the C allocator hands freed arrays back to the system, to fault them in again for the next
+    block, until it has seen a larger one freed.
     """
     if _FROZEN not in os.environ:
         os.environ[_FROZEN] = "1"
         gc.freeze()
+        np.empty(_WORKING_BYTES, np.uint8)
 
 
 def row_draws(keys: np.ndarray, seed: int, tree_nos: Sequence[int]) -> np.ndarray:

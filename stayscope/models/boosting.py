@@ -19,7 +19,16 @@ from itertools import batched
 import numpy as np
 from pyspark import Broadcast
 
-from stayscope.models.blocks import Examples, Fit, block_rdd, held, logistic, row_draws, summed
+from stayscope.models.blocks import (
+    Examples,
+    Fit,
+    block_rdd,
+    held,
+    logistic,
+    row_draws,
+    stored,
+    summed,
+)
 from stayscope.models.learners import Boosting
 from stayscope.models.trees import Ensemble, split_candidates
 
@@ -28,7 +37,7 @@ LEAF_PENALTY = 1.0
 
 # The rows' margins are cached anew after this many rounds; in between, tasks add the newer trees.
 _ROUNDS_PER_CACHE = 25
-_ROWS_AT_ONCE = 2_048
+_ROWS_AT_ONCE = 512
 
 
 class _Growth:
@@ -108,7 +117,7 @@ def fit_boosting(sets: Sequence[Examples], fits: Sequence[Fit]) -> list[Ensemble
     ]
     cuts = [(growth.feature, growth.threshold) for growth in growths]
     n_passes = growths[0].n_trees + growths[0].depth - 1
-    with held(block_rdd(sets, partial(_with_sides, cuts))) as blocks:
+    with stored(sets[0].rows.sparkSession, block_rdd(sets, partial(_with_sides, cuts))) as blocks:
         for passes in batched(range(n_passes), _ROUNDS_PER_CACHE):
             # Margins start from the blocks each time, so a lost partition has a short lineage.
             so_far = [(growth.base, growth.finished(0, passes[0])) for growth in growths]
