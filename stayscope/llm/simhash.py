@@ -5,6 +5,9 @@ differs in at most one bit. Each segment is indexed once per bit, with that bit
 two such fingerprints therefore share a key. Fingerprints with equal keys are joined and verified.
 Copies collapse to one fingerprint first, and a task passes on only enough links to connect what it
 has verified, so a large group of copies never turns into all of its pairs.
+
+A key has only about 20 bits, so among billions of documents thousands share each by chance. Such
+keys are split by the fingerprints' other bits.
 """
 
 from __future__ import annotations
@@ -19,11 +22,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from stayscope.errors import ConfigurationError
+from stayscope.functions.sql import array_of
 from stayscope.llm.batches import per_text
 from stayscope.llm.cells import cell_pairs, deal_into_cells, map_cells
 from stayscope.llm.components import component_roots
 from stayscope.llm.corpus import document_key, unused_name
-from stayscope.operators.joins import join_skewed
+from stayscope.operators.joins import KEY_ROW_BYTES, broadcast_if_small, join_skewed
 from stayscope.sources.workspace import Keep, scratch, stage
 
 SHINGLE_WORDS = 4
@@ -113,6 +117,7 @@ def fingerprint_roots(
     common = cut.groupBy("low", "high", "bits").count().where(F.col("count") > block_rows // 8)
     key_sizes = _variants(common, "count").groupBy("key").agg(F.sum("count").alias("n_rows"))
     postings = _variants(cut, "fingerprint")
+    postings, key_sizes = split_crowded_keys(postings, key_sizes, max_distance, block_rows, keep)
     cells = deal_into_cells(postings, "fingerprint", key_sizes, block_rows, keep)
     links = map_cells(cells, [], partial(_connect, max_distance), "a bigint, b bigint")
     return component_roots(links, keep)
@@ -124,6 +129,35 @@ def _variants(segments: DataFrame, carried: str) -> DataFrame:
     return wild.selectExpr("xxhash64(wildcard, bits | shiftleft(1L, wildcard)) AS key", carried)
 
 
+def split_crowded_keys(
+    postings: DataFrame, key_sizes: DataFrame, max_distance: int, block_rows: int, keep: Keep
+) -> tuple[DataFrame, DataFrame]:
+    """Replace each crowded key by finer ones, where that halves the pairs that meet.
+
+    The bits are dealt into ``max_distance + 1`` hands, and linked fingerprints agree in one of
+    them. Near copies agree in most, so their keys stay. Returns the postings and sizes anew.
+    """
+    n_hands = max_distance + 1
+    crowded = keep(key_sizes.where(F.col("n_rows") > block_rows))
+    large = crowded.where(F.col("n_rows") > n_hands * block_rows)
+    if not (n_bytes := large.count() * KEY_ROW_BYTES):
+        return postings, crowded
+    first_hand = np.uint64(sum(1 << bit for bit in range(0, 64, n_hands))).view(np.int64)
+    finer = array_of(
+        f"xxhash64(key, {hand}, fingerprint & shiftleft({first_hand}L, {hand}))"
+        for hand in range(n_hands)
+    )
+    tried = postings.join(broadcast_if_small(large, n_bytes), "key")
+    counts = tried.selectExpr("key", f"explode({finer}) AS finer").groupBy("key", "finer").count()
+    still_crowded = keep(counts.where(F.col("count") > block_rows))
+    left = still_crowded.groupBy("key").agg(F.expr("sum(pow(count, 2)) AS pairs"))
+    halved = large.join(left, "key", "left").where("2 * nvl(pairs, 0) <= pow(n_rows, 2)")
+    split = broadcast_if_small(keep(halved.selectExpr("key", "true AS split")), n_bytes)
+    keys = f"explode(IF(split, {finer}, array(key))) AS key"
+    sizes = crowded.union(still_crowded.select("finer", "count"))
+    return postings.join(split, "key", "left").selectExpr(keys, "fingerprint"), sizes
+
+
 def _connect(max_distance: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     """Link each fingerprint to the least one that verified pairs of these cells lead to."""
     fingerprints = batch["fingerprint"].to_numpy()

@@ -16,6 +16,7 @@ from stayscope.llm.simhash import (
     fingerprint_roots,
     near_duplicate_groups,
     simhash,
+    split_crowded_keys,
 )
 from stayscope.sources.tables import small_frame
 from stayscope.sources.workspace import scratch
@@ -75,6 +76,28 @@ def test_no_link_is_lost_in_crowded_keys_or_across_batches(spark, set_conf, max_
     assert {key: roots.get(key, key) for key in signed} == least_reachable(signed, max_distance)
 
 
+def test_no_link_is_lost_among_fingerprints_that_share_one_segment(spark):
+    draw = random.Random(0)
+    values = [draw.getrandbits(43) << 21 for _ in range(400)]
+    for _ in range(300):
+        flips = draw.sample(range(21, 42), 2) + draw.sample(range(42, 64), draw.choice([2, 3]))
+        values.append(draw.choice(values) ^ sum(1 << bit for bit in flips))
+    signed = {value - (value >> 63 << 64): value for value in values}
+    with scratch(spark) as keep:
+        table = small_frame(spark, zip(signed), "fingerprint bigint")
+        roots = dict(fingerprint_roots(table, 4, keep, block_rows=8).collect())
+    assert {key: roots.get(key, key) for key in signed} == least_reachable(signed, 4)
+
+
+def test_a_key_shared_by_chance_is_split_and_one_of_near_copies_is_not(spark):
+    fingerprint = "IF(key = 0, xxhash64(id), id << 5 & 1057) AS fingerprint"
+    postings = spark.range(20_000).selectExpr("id % 2 AS key", fingerprint)
+    sizes = postings.groupBy("key").agg(F.count("*").alias("n_rows"))
+    with scratch(spark) as keep:
+        finer, _ = split_crowded_keys(postings, sizes, 4, 512, keep)
+        assert finer.groupBy("key").count().where("count > 20").collect() == [(1, 10_000)]
+
+
 def test_a_crowded_key_is_split_into_small_cells_in_which_all_pairs_meet(spark):
     postings = spark.range(200).selectExpr("7L AS key", "id")
     sizes = small_frame(spark, [(7, 200)], "key bigint, n_rows bigint")
