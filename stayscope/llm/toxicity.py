@@ -1,108 +1,100 @@
 """Toxicity scores from two Kneser-Ney bigram models, one of toxic and one of ordinary text.
 
 A text's evidence is its log-likelihood per word under the toxic model less that under the ordinary
-one. Each model discounts its own class's bigram counts, and both back off to continuation counts
-that they share, so an expression that is rare or unseen in one class is smoothed alike in both.
+one. A logistic curve, fitted to the labelled documents, turns the evidence into a probability.
 
-The vocabulary holds the words whose use clearly differs between the classes. All others are one
-placeholder, because the sampling noise of a million neutral words would drown the few that matter.
-A logistic curve, fitted to the labelled documents, turns the evidence into a probability.
+Every word and every pair of words is counted in both classes. Taken as they are, the sampling noise
+of a million neutral expressions would drown the few that matter. So each class's counts are
+discounted towards the counts that the classes share, the more so the less the documents show that
+the classes differ. With ``rate`` as a class's damped use of an expression over the shared use::
+
+    P(word | previous) ~ (uses(pair) - DISCOUNT) * rate(pair) + DISCOUNT * followers * P(word)
+    P(word)            ~ continuations(word) * rate(word), or DISCOUNT for an unknown word
+
+The models are never collected or broadcast. They are a sharded table of weights, whose sum over a
+text's expressions is its log-likelihood. Words, pairs and texts are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import repeat
+from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from stayscope.llm.batches import each_text, per_text
-from stayscope.llm.corpus import with_fields
-from stayscope.operators.joins import KEY_ROW_BYTES, broadcast_if_small
-from stayscope.sources.workspace import Keep, scratch
+from xxhash import xxh3_64_intdigest
+
+from stayscope.llm.batches import each_text
+from stayscope.llm.corpus import with_decisions
+from stayscope.llm.shards import (
+    BLOCKS,
+    Blocks,
+    dealt,
+    joined,
+    per_block,
+    per_shard,
+    run_starts,
+    summed,
+)
+from stayscope.operators.joins import KEY_ROW_BYTES, fits_broadcast
+from stayscope.settings import GROUP_ROWS
+from stayscope.sources.workspace import Keep, scratch, stage
 
 THRESHOLD = 0.7
 DISCOUNT = 0.75
-MAX_WORDS = 100_000
-MAX_BIGRAMS = 1_000_000
 
 _WORD = re.compile(r"\w+")
-_LONGEST_WORD = 64
-# A word is in the vocabulary if one class uses it this many times as often as the other, and the
-# likelihood-ratio test over the documents that hold it gives this much (p below 0.001).
-_MIN_LIFT, _MIN_SIGNIFICANCE = 8.0, 10.83
+# Stand-ins for a word. The pair (_ANY, word) is the word alone; (word, _ANY) is its backoff.
+_ANY, _START = 0, 1
+_PAIR_FACTOR = 0x5851F42D4C957F2D
+# The odds that the classes differ in their use of an expression, before any document is seen.
+_PRIOR_ODDS = 0.001
 # Evidence well above this many nats per word counts only by its logarithm.
 _EVIDENCE_SCALE = 0.03
-_DOCUMENTS_AT_ONCE = 2_000
+_EXPRESSIONS_AT_ONCE = 500_000
+# About so much text adds one row to the models.
+_BYTES_PER_ROW = 10
+# Each pass over a share of the texts reads the models once more.
+_MOST_PASSES, _LEAST_PASS_BYTES = 8, 64 * 1024 * 1024
 _CLASSES = (0, 1)
 
 
-@dataclass(frozen=True)
-class BigramModel:
-    """One class's Kneser-Ney model over word numbers; 0 is the placeholder, and starts a text."""
-
-    # The sorted codes ``previous * len(shared) + word``, and one beyond them all.
-    bigrams: np.ndarray
-    # For each of those, its discounted count over the count of its first word.
-    discounted: np.ndarray
-    # For each previous word, the probability that it leaves to ``shared``.
-    backoff: np.ndarray
-    shared: np.ndarray
-
-    def probabilities(self, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
-        codes = previous * len(self.shared) + words
-        at = np.searchsorted(self.bigrams, codes)
-        seen = self.discounted[at] * (self.bigrams[at] == codes)
-        return seen + self.backoff[previous] * self.shared[words]
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The numbered vocabulary, both language models, and the curve from evidence to log-odds."""
-
-    vocabulary: dict[str, int]
-    ordinary: BigramModel
-    toxic: BigramModel
+    """Both language models, and the curve from evidence to log-odds."""
+
+    # Blocks of key, weight in the ordinary model, and what the toxic model adds to that.
+    weights: DataFrame
+    n_shards: int
+    # The size of the texts that it learned from.
+    n_bytes: int
+    # By class, the logarithm of P(word) for an unknown word.
+    unknown: tuple[float, float]
     slope: float = 0.0
     intercept: float = 0.0
 
-    def log_likelihoods(self, text: str) -> tuple[float, float]:
-        """Per word, under the toxic and under the ordinary model."""
-        previous, words = _bigrams(self.vocabulary, text)
-        return tuple(
-            float(np.log(model.probabilities(previous, words)).sum()) / max(len(words), 1)
-            for model in (self.toxic, self.ordinary)
-        )
 
-
-def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, max_words: int = MAX_WORDS, max_bigrams: int = MAX_BIGRAMS
-) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit both models to all documents whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     Null ids and other labels teach nothing, an id labelled both ways is toxic, and repeated
     documents count each time. Without both classes every text gets the same score, the smoothed
     share of toxic documents; 0.5 if nothing is labelled.
 
-    Counts cover every labelled word. The model's size is bounded: it keeps the ``max_words`` most
-    telling words and each class's ``max_bigrams`` most frequent pairs; other pairs back off.
+    The models hold every labelled word and pair, and stay in shared storage.
     """
     with scratch(docs.sparkSession) as keep:
-        known = labels.where("toxic IN (0, 1)").groupBy("doc_id")
-        known = keep(known.agg(F.max("toxic").cast("int").alias("toxic")))
-        known = broadcast_if_small(known, known.count() * KEY_ROW_BYTES)
-        examples = keep(docs.select("doc_id", "text").join(known, "doc_id").drop("doc_id"))
-        vocabulary = _telling_words(examples, max_words, keep)
-        model = ToxicityModel(vocabulary, *_bigram_models(examples, vocabulary, max_bigrams, keep))
+        examples = _examples(docs, labels, keep)
+        model = _language_models(examples)
+        fits = _log_likelihoods(examples, model, model.n_bytes, keep)
         evidence = F.round(_evidence(), 2).alias("evidence")
-        histogram = score_toxicity(examples, model).groupBy(evidence, "toxic").count().collect()
+        histogram = fits.groupBy(evidence, "toxic").count().collect()
     slope, intercept = _logistic_curve(np.array(histogram, float).reshape(-1, 3))
     return replace(model, slope=slope, intercept=intercept)
 
@@ -112,12 +104,12 @@ def score_toxicity(
 ) -> DataFrame:
     """Add both log-likelihoods per word, ``score`` (0 to 1) and ``predicted`` (at ``threshold``).
 
-    Only ``text`` is looked at, all of it, and nothing is shuffled. A text that is null or has no
-    word has log-likelihoods 0, and scores as one without evidence. Repeated rows stay and agree.
-    Other columns pass through; an empty table gives an empty table.
+    Only ``text`` is looked at, all of it: its counted words and pairs are joined to the models. A
+    text that is null or has no word has log-likelihoods 0, and scores as one without evidence.
+    Repeated rows stay and agree. Other columns pass through; an empty table gives an empty table.
     """
-    fits = "toxic_log_likelihood double, ordinary_log_likelihood double"
-    fitted = with_fields(docs, per_text(model.log_likelihoods, fits))
+    with scratch(docs.sparkSession):
+        fitted = _log_likelihoods(docs, model, _n_bytes(docs), partial(stage, name="toxicity-fits"))
     score = 1 / (1 + F.exp(-(model.intercept + model.slope * _evidence())))
     return fitted.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})
 
@@ -126,107 +118,261 @@ def _evidence() -> Column:
     return F.asinh(F.expr("toxic_log_likelihood - ordinary_log_likelihood") / _EVIDENCE_SCALE)
 
 
-def _words(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
-
-
-def _bigrams(vocabulary: dict[str, int], text: str) -> tuple[np.ndarray, np.ndarray]:
-    numbers = np.array([0, *map(vocabulary.get, _words(text), repeat(0))], np.int64)
-    return numbers[:-1], numbers[1:]
-
-
-def _by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[str]]]:
-    """Each class with some of its texts, few enough to count their words in memory."""
-    for batch in batches:
-        for toxic in _CLASSES:
-            texts = batch["text"].filter(batch["toxic"].to_numpy() == toxic)
-            for start in range(0, len(texts), _DOCUMENTS_AT_ONCE):
-                yield toxic, each_text(texts[start : start + _DOCUMENTS_AT_ONCE])
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for toxic, texts in _by_class(batches):
-        uses, holders = Counter(), Counter()
-        for words in map(_words, texts):
-            uses.update(words)
-            holders.update(set(words))
-        yield pa.record_batch(
-            {
-                "toxic": np.full(len(uses), toxic),
-                "word": pa.array(list(uses), pa.string()),
-                "uses": np.fromiter(uses.values(), np.int64),
-                "holders": np.fromiter(map(holders.get, uses), np.int64),
-            }
-        )
-
-
-def _telling_words(examples: DataFrame, max_words: int, keep: Keep) -> dict[str, int]:
-    """The words that one class uses far more than the other, numbered from 1."""
-    counts = examples.mapInArrow(_count_words, "toxic long, word string, uses long, holders long")
-    columns = {
-        f"{measure}{toxic}": F.expr(f"sum(IF(toxic = {toxic}, {measure}, 0))")
-        for measure in ("uses", "holders")
-        for toxic in _CLASSES
-    }
-    words = keep(counts.groupBy("word").agg(*(n.alias(name) for name, n in columns.items())))
-    total = words.agg(*(F.sum(name).alias(name) for name in columns)).first()
-    if not all(total):
-        return {}
-
-    def share(measure: str, toxic: int) -> float:
-        return total[f"{measure}{toxic}"] / (total[f"{measure}0"] + total[f"{measure}1"])
-
-    def surprise(toxic: int) -> Column:
-        seen = F.col(f"holders{toxic}")
-        expected = F.expr("holders0 + holders1") * share("holders", toxic)
-        return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0)
-
-    ordinary, toxic = (F.col(f"uses{label}") / share("uses", label) + 1 for label in _CLASSES)
-    significance = surprise(0) + surprise(1)
-    telling = words.where(
-        (F.greatest(toxic / ordinary, ordinary / toxic) >= _MIN_LIFT)
-        & (significance >= _MIN_SIGNIFICANCE)
-        & (F.length("word") <= _LONGEST_WORD)
-    )
-    best = telling.orderBy(significance.desc(), "word").limit(max_words).select("word").collect()
-    return {row.word: number for number, row in enumerate(best, 1)}
-
-
-def _count_bigrams(
-    vocabulary: dict[str, int], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    size = len(vocabulary) + 1
-    for toxic, texts in _by_class(batches):
-        pairs = (_bigrams(vocabulary, text) for text in texts)
-        codes = np.concatenate([previous * size + words for previous, words in pairs])
-        codes, n = np.unique(codes, return_counts=True)
-        yield pa.record_batch({"toxic": np.full(len(n), toxic), "code": codes, "n": n})
-
-
-def _bigram_models(
-    examples: DataFrame, vocabulary: dict[str, int], max_bigrams: int, keep: Keep
-) -> Iterator[BigramModel]:
-    """The ordinary model, then the toxic one."""
-    size = len(vocabulary) + 1
-    count = partial(_count_bigrams, vocabulary)
-    counts = examples.mapInArrow(count, "toxic long, code long, n long")
-    counts = keep(counts.groupBy("toxic", "code").agg(F.sum("n").alias("n")))
-
-    def by_word(rows: DataFrame, word: str, measure: str) -> np.ndarray:
-        table = rows.groupBy(F.expr(word)).agg(F.expr(measure)).toArrow()
-        return np.bincount(table[0].to_numpy(), table[1].to_numpy(), size)
-
-    # After how many different words each word was seen, in either class.
-    continuations = np.maximum(by_word(counts, f"code % {size}", "count(DISTINCT code)"), DISCOUNT)
-    shared = continuations / continuations.sum()
-    for toxic in _CLASSES:
-        own = counts.where(F.col("toxic") == toxic)
-        uses = by_word(own, f"code div {size}", "sum(n)")
-        kept = own.orderBy(F.desc("n"), "code").limit(max_bigrams).toArrow().sort_by("code")
-        codes = kept["code"].to_numpy()
-        discounted = (kept["n"].to_numpy() - DISCOUNT) / uses[codes // size]
-        backoff = 1 - np.bincount(codes // size, discounted, size)
-        yield BigramModel(np.append(codes, size * size), np.append(discounted, 0), backoff, shared)
+def _examples(docs: DataFrame, labels: DataFrame, keep: Keep) -> DataFrame:
+    """The labelled texts; they are stored if finding them takes a shuffle."""
+    known = labels.where("toxic IN (0, 1)").groupBy("doc_id")
+    known = keep(known.agg(F.max("toxic").cast("int").alias("toxic")))
+    texts = docs.select("doc_id", "text")
+    if fits_broadcast(known, known.count() * KEY_ROW_BYTES):
+        return texts.join(F.broadcast(known), "doc_id").drop("doc_id")
+    return keep(texts.join(known, "doc_id").drop("doc_id"))
+
+
+def _n_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def _key(previous: np.ndarray | int, words: np.ndarray | int) -> np.ndarray:
+    return previous * _PAIR_FACTOR + words
+
+
+def _expressions(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Previous word and word: of each of a text's pairs, and then of each word alone."""
+    hashes = map(xxh3_64_intdigest, map(str.encode, _WORD.findall(text.lower())))
+    words = np.fromiter(hashes, np.uint64).view(np.int64)
+    previous = np.concatenate([[_START], words])[:-1]
+    return np.concatenate([previous, np.full_like(words, _ANY)]), np.concatenate([words, words])
+
+
+def _in_bulk(parts: Blocks) -> Iterator[list[np.ndarray]]:
+    """The columns of consecutive texts joined, few enough to sort in memory."""
+    held, n_rows = [], 0
+    for part in parts:
+        held.append(part)
+        n_rows += len(part[0])
+        if n_rows >= _EXPRESSIONS_AT_ONCE:
+            yield joined(held)
+            held, n_rows = [], 0
+    if n_rows:
+        yield joined(held)
+
+
+def _language_models(examples: DataFrame) -> ToxicityModel:
+    """Pairs stay in the shard of their own hash, so a common word crowds no shard with them."""
+    spark, n_bytes = examples.sparkSession, _n_bytes(examples)
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_shards = max(n_tasks, n_bytes // (_BYTES_PER_ROW * GROUP_ROWS.of(spark)))
+
+    def by_class(function: Callable[..., pa.RecordBatch], table: DataFrame) -> np.ndarray:
+        sums = per_block(function, table, "toxic long, n double").groupBy("toxic").sum("n")
+        found = dict(sums.collect())
+        return np.array([[found.get(toxic, 0.0)] for toxic in _CLASSES])
+
+    with scratch(spark) as keep:
+        counts = examples.mapInArrow(partial(_count, n_shards), BLOCKS)
+        counts = keep(per_shard(lambda blocks: _added(n_shards, *joined(blocks)), counts))
+        n_words = by_class(_n_words, counts)
+        shares = n_words / max(n_words.sum(), 1)
+        words = keep(per_shard(_word_totals, per_block(partial(_mentions, n_shards), counts)))
+        total = by_class(partial(_continuations, n_shards, shares), words) + DISCOUNT
+        masses = per_shard(partial(_word_masses, n_shards, shares, total), counts, words)
+        of_words = stage(per_shard(partial(_word_weights, n_shards), masses), "toxicity-words")
+        of_pairs = per_shard(partial(_pair_weights, n_shards, shares, total), counts, words)
+        weights = of_words.union(stage(of_pairs, "toxicity-pairs"))
+    unknown = np.log(DISCOUNT / total).ravel().tolist()
+    return ToxicityModel(weights, n_shards, n_bytes, tuple(unknown))
+
+
+def _count(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of previous word, word, uses by class, and documents that hold it by class."""
+
+    def of_texts() -> Blocks:
+        for batch in batches:
+            for text, own in zip(each_text(batch["text"]), batch["toxic"].to_pylist(), strict=True):
+                previous, words = _expressions(text)
+                at, (uses,) = summed(_key(previous, words), np.ones_like(words))
+                yield [previous[at], words[at], uses, np.full(len(at), own, np.int8)]
+
+    for previous, words, uses, own in _in_bulk(of_texts()):
+        holders = [(own == toxic).astype(np.int64) for toxic in _CLASSES]
+        yield _added(n_shards, previous, words, *(uses * held for held in holders), *holders)
+
+
+def _added(
+    n_shards: int, previous: np.ndarray, words: np.ndarray, *counts: np.ndarray
+) -> pa.RecordBatch:
+    keys = _key(previous, words)
+    at, sums = summed(keys, *counts)
+    # Runs of one previous word compress well.
+    order = np.argsort(previous[at])
+    at = at[order]
+    return dealt(keys[at] % n_shards, previous[at], words[at], *(n[order] for n in sums))
+
+
+def _class_sums(values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"toxic": np.array(_CLASSES), "n": values.sum(axis=1, dtype=float)})
+
+
+def _n_words(_shard: int, counted: list[np.ndarray]) -> pa.RecordBatch:
+    previous, _, *counts = counted
+    return _class_sums(np.stack(counts[:2]) * (previous == _ANY))
+
+
+def _mentions(n_shards: int, shard: int, counted: list[np.ndarray]) -> pa.RecordBatch:
+    """What a shard knows of each word that it mentions: counts, continuations and followers."""
+    previous, words, *counts = counted
+    paired = previous != _ANY
+    mentioned = np.concatenate([words, previous[paired]])
+    known = [*(n * ~paired for n in counts), paired.astype(np.int64)]
+    followers = (np.arange(len(mentioned)) >= len(words)).astype(np.int64)
+    at, sums = summed(mentioned, *(np.pad(n, (0, paired.sum())) for n in known), followers)
+    return dealt(mentioned[at] % n_shards, np.full(len(at), shard), mentioned[at], *sums)
+
+
+def _word_totals(mentions: Blocks) -> pa.RecordBatch:
+    """Each word's totals, dealt back to every shard that mentions it."""
+    origins, words, *counts = joined(mentions)
+    at, sums = summed(words, *counts)
+    rows = np.searchsorted(words[at], words)
+    return dealt(origins, words, *(n[rows] for n in sums))
+
+
+def _rates(counts: list[np.ndarray], shares: np.ndarray, shared: np.ndarray | float) -> np.ndarray:
+    """By class, its use of each expression over the use in all text, discounted to ``shared``."""
+    uses, holders = np.stack(counts[:2]), np.stack(counts[2:])
+    if not shares.all():
+        return np.ones(uses.shape)
+    # The start of a text has no uses of its own.
+    n_uses, n_holders = (np.maximum(n.sum(axis=0), 1) for n in (uses, holders))
+    own = np.maximum(uses - DISCOUNT, 0) / shares + DISCOUNT * (uses > 0).sum(axis=0) * shared
+    # The probability that the classes differ, by Schwarz's approximation over the documents.
+    gain = (holders * np.log(np.maximum(holders, 1) / (n_holders * shares))).sum(axis=0)
+    trust = (1 + np.tanh((gain + np.log(_PRIOR_ODDS / np.sqrt(n_holders))) / 2)) / 2
+    return trust * own / n_uses + (1 - trust) * shared
+
+
+def _continuations(
+    n_shards: int, shares: np.ndarray, shard: int, totals: list[np.ndarray]
+) -> pa.RecordBatch:
+    words, *counts, continuations, _ = totals
+    return _class_sums(continuations * _rates(counts, shares, 1.0) * (words % n_shards == shard))
+
+
+def _smoothed(
+    shares: np.ndarray, total: np.ndarray, counted: Blocks, totals: Blocks
+) -> tuple[np.ndarray, ...]:
+    """Previous word, word, the former's followers, and by class the damped count and P(word)."""
+    previous, words, *counts = joined(counted)
+    known, *word_counts, continuations, followers = joined(totals)
+    find = pd.Index(known).get_indexer
+    at = find(words)
+    word_rates = _rates(word_counts, shares, 1.0)[:, at]
+    seen = (counts[0] + counts[1] - DISCOUNT) * _rates(counts, shares, word_rates)
+    return previous, words, followers[find(previous)], seen, continuations[at] * word_rates / total
+
+
+def _pair_weights(
+    n_shards: int, shares: np.ndarray, total: np.ndarray, counted: Blocks, totals: Blocks
+) -> pa.RecordBatch:
+    """How much likelier each pair is than if it had to back off."""
+    previous, words, followers, seen, alone = _smoothed(shares, total, counted, totals)
+    paired = previous != _ANY
+    gain = seen[:, paired] / (DISCOUNT * followers[paired] * alone[:, paired])
+    return _weights(n_shards, _key(previous, words)[paired], np.log1p(gain))
+
+
+def _word_masses(
+    n_shards: int, shares: np.ndarray, total: np.ndarray, counted: Blocks, totals: Blocks
+) -> pa.RecordBatch:
+    """Per word: its followers, their damped counts, and P(word) over that of an unknown word."""
+    previous, words, _, seen, alone = _smoothed(shares, total, counted, totals)
+    paired = previous != _ANY
+    words = np.where(paired, previous, words)
+    gain = alone * total / DISCOUNT
+    at, sums = summed(words, paired.astype(np.int64), *(seen * paired), *(gain * ~paired))
+    return dealt(words[at] % n_shards, words[at], *sums)
+
+
+def _word_weights(n_shards: int, masses: Blocks) -> pa.RecordBatch:
+    """A word's weight includes its backoff, since all but a text's last word are followed."""
+    words, *parts = joined(masses)
+    at, (followers, *sums) = summed(words, *parts)
+    words, seen, gain = words[at], np.stack(sums[:2]), np.stack(sums[2:])
+    backoff = -np.log1p(seen / (DISCOUNT * np.maximum(followers, 1)))
+    real = words != _START
+    keys = np.concatenate([_key(_ANY, words[real]), _key(words, _ANY)])
+    return _weights(n_shards, keys, np.hstack([np.log(gain[:, real]) + backoff[:, real], backoff]))
+
+
+def _weights(n_shards: int, keys: np.ndarray, by_class: np.ndarray) -> pa.RecordBatch:
+    ordinary, toxic = by_class
+    return dealt(keys % n_shards, keys, *np.array([ordinary, toxic - ordinary], np.float32))
+
+
+def _log_likelihoods(docs: DataFrame, model: ToxicityModel, n_bytes: int, keep: Keep) -> DataFrame:
+    """Many texts are joined in several passes, to bound the shuffle files that exist at once."""
+    pass_bytes = max(model.n_bytes / 2, _LEAST_PASS_BYTES)
+    n_passes = min(max(math.ceil(n_bytes / pass_bytes), 1), _MOST_PASSES)
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
+
+    def of_pass(number: int) -> DataFrame:
+        own = texts.where(F.pmod("text_hash", F.lit(n_passes)) == number)
+        terms = own.mapInArrow(partial(_terms, model.n_shards), BLOCKS)
+        sums = per_shard(partial(_weighed, model.n_shards), model.weights, terms)
+        return keep(per_shard(_means, sums, schema="text_hash long, ordinary double, added double"))
+
+    def columns(fit: Column) -> dict[str, Column]:
+        ordinary, toxic = (fit["ordinary"] + unknown for unknown in model.unknown)
+        return {
+            "toxic_log_likelihood": F.coalesce(toxic + fit["added"], F.lit(0.0)),
+            "ordinary_log_likelihood": F.coalesce(ordinary, F.lit(0.0)),
+        }
+
+    fits = reduce(DataFrame.union, map(of_pass, range(n_passes)))
+    return with_decisions(docs, F.xxhash64("text"), fits, columns)
+
+
+def _terms(n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of text hash, key, and how often the key's weight counts for that text."""
+
+    def of_texts() -> Blocks:
+        for batch in batches:
+            hashes = batch["text_hash"].to_pylist()
+            for text, text_hash in zip(each_text(batch["text"]), hashes, strict=True):
+                previous, words = _expressions(text)
+                if len(words):
+                    keys, n = np.unique(_key(previous, words), return_counts=True)
+                    # The start of a text backs off, and its last word does not.
+                    keys = np.concatenate([keys, _key(np.array([_START, words[-1]]), _ANY)])
+                    n = np.concatenate([n, [1, -1]], dtype=np.int32)
+                    yield [np.full(len(keys), text_hash), keys, n]
+
+    for hashes, keys, n in _in_bulk(of_texts()):
+        yield dealt(keys % n_shards, hashes, keys, n)
+
+
+def _weighed(n_shards: int, weights: Blocks, terms: Blocks) -> pa.RecordBatch:
+    """For each text, the sums of its terms that lie in one shard."""
+    # An unknown key is found at -1, so the last row weighs nothing.
+    nothing = [np.array([_key(_ANY, _ANY)]), np.zeros(1), np.zeros(1)]
+    known, ordinary, added = joined([*weights, nothing])
+    find = pd.Index(known).get_indexer
+    sums = [[known[:0], known[:0], ordinary[:0], added[:0]]]
+    for hashes, keys, n in terms:
+        at, starts = find(keys), run_starts(hashes)
+        parts = n, n * ordinary[at], n * added[at]
+        sums.append([hashes[starts], *(np.add.reduceat(part, starts) for part in parts)])
+    hashes, *parts = joined(sums)
+    # The last bits of a hash chose the pass, so they would leave shards empty.
+    return dealt(hashes // _MOST_PASSES % n_shards, hashes, *parts)
+
+
+def _means(sums: Blocks) -> pa.RecordBatch:
+    hashes, *parts = joined(sums)
+    at, (n, ordinary, added) = summed(hashes, *parts)
+    # Each word of a text was counted twice, alone and as the end of a pair.
+    means = {"ordinary": 2 * ordinary / n, "added": 2 * added / n}
+    return pa.record_batch({"text_hash": hashes[at], **means})
 
 
 def _logistic_curve(histogram: np.ndarray) -> tuple[float, float]:

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
@@ -44,34 +44,61 @@ def model(examples):
     return learn_toxicity(*examples)
 
 
-def test_log_likelihoods_follow_the_kneser_ney_formula(model):
-    known = list(model.vocabulary)
-    assert set(known[:3]) == set(INSULTS[:3]) and len(known) < 10
+def log_likelihoods(spark, model, texts):
+    """A row for each text: per word, under the toxic and under the ordinary model."""
+    scored = score_toxicity(documents(spark, texts), model).orderBy("doc_id")
+    return np.array(scored.select("toxic_log_likelihood", "ordinary_log_likelihood").collect())
 
+
+def test_log_likelihoods_follow_the_kneser_ney_formula(spark, model):
     def pairs(text):
-        return list(pairwise(word if word in known else "" for word in ["", *text.split()]))
+        return list(pairwise(["", *text.split()]))
 
-    counts = [Counter(), Counter()]
+    uses, holders = (defaultdict(lambda: np.zeros(2)) for _ in range(2))
     for i, text in enumerate(TEXTS):
-        counts[i % 5 != 0].update(pairs(text))
-    kinds = set(counts[0] + counts[1])
-
-    def probability(own, previous, word):
-        shared = sum(kind[1] == word for kind in kinds) / len(kinds)
-        after = [n for pair, n in own.items() if pair[0] == previous]
-        seen = max(own[previous, word] - 0.75, 0)
-        return (seen + 0.75 * len(after) * shared) / sum(after) if after else shared
-
-    text = "flurg unseen zorple flurg grobnik grobnik words"
-    expected = [np.log([probability(own, *pair) for pair in pairs(text)]).mean() for own in counts]
-    assert model.log_likelihoods(text) == pytest.approx(expected)
-
-
-def test_a_pruned_model_is_still_a_distribution(examples):
-    pruned = learn_toxicity(*examples, max_words=2, max_bigrams=3)
-    for each in (pruned.toxic, pruned.ordinary):
-        sums = [each.probabilities(np.full(3, word), np.arange(3)).sum() for word in range(3)]
-        assert sums == pytest.approx([1, 1, 1])
+        for expression, n in Counter([*pairs(text), *text.split()]).items():
+            uses[expression][int(i % 5 != 0)] += n
+            holders[expression][int(i % 5 != 0)] += 1
+    kinds = [expression for expression in uses if isinstance(expression, tuple)]
+    n_words = sum(uses[kind] for kind in kinds)
+    shares = n_words / n_words.sum()
+
+    def rate(expression, shared):
+        n, held = uses[expression], holders[expression]
+        odds = 0.001 * np.prod((held / held.sum() / shares) ** held) / math.sqrt(held.sum())
+        own = (np.maximum(n - 0.75, 0) / shares + 0.75 * np.count_nonzero(n) * shared) / n.sum()
+        return (odds * own + shared) / (odds + 1)
+
+    alone = {word: n * rate(word, 1) for word, n in Counter(word for _, word in kinds).items()}
+
+    def probability(previous, word):
+        shared = alone.get(word, 0.75) / (sum(alone.values()) + 0.75)
+        after = [kind for kind in kinds if kind[0] == previous]
+        seen = {kind[1]: (uses[kind].sum() - 0.75) * rate(kind, rate(kind[1], 1)) for kind in after}
+        left = 0.75 * len(after) or 1
+        return (seen.get(word, 0) + left * shared) / (sum(seen.values()) + left)
+
+    texts = ["flurg unseen zorple flurg grobnik grobnik words", *TEXTS[:2], prose("new", 60)]
+    expected = [np.log([probability(*pair) for pair in pairs(text)]).mean(axis=0) for text in texts]
+    assert log_likelihoods(spark, model, texts) == pytest.approx(np.array(expected))
+
+
+def test_each_model_is_a_distribution_over_all_words(spark, model):
+    words = [*{word for text in TEXTS for word in text.split()}, "unseen"]
+    first, *both = log_likelihoods(spark, model, ["zorple", *(f"zorple {word}" for word in words)])
+    assert np.exp(2 * np.array(both) - first).sum(axis=0) == pytest.approx([1, 1])
+
+
+def test_a_phrase_of_everyday_words_and_a_rare_word_give_evidence(spark):
+    # Made up for the test: both classes use the same words, and only their order differs.
+    texts = [f"{prose(i, 20)} {'sand eat go' if i % 5 else 'go eat sand'}" for i in range(200)]
+    texts[0], texts[1] = f"snarfle {texts[0]}", f"quibbet {texts[1]}"
+    labels = small_frame(spark, [(i, int(i % 5 == 0)) for i in range(200)], LABELS)
+    learned = learn_toxicity(documents(spark, texts), labels)
+    asked = ["go eat sand", "sand eat go", "so snarfle", "so unseen", "so quibbet"]
+    phrase, harmless, rare, unseen, clean = log_likelihoods(spark, learned, asked) @ [1, -1]
+    assert phrase > 1 and harmless < 0
+    assert rare > unseen > clean
 
 
 def test_odd_rows(spark, model):
