@@ -5,12 +5,14 @@ earliest occurrence of each stays, and the others are cut out by their original
 
 A passage pasted into the middle of a line changes that line's digest. So runs of words that start
 at content-defined anchors are units too: the anchors depend only on the words around them, and are
-the same in every copy of a long passage.
+the same in every copy of a long passage. Near the ends of what those match, a run is then hashed at
+every word, which carries the cut to the true ends of the repeat.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,13 +25,17 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from stayscope.errors import ConfigurationError
 from stayscope.llm.batches import code_points, each_text
 from stayscope.llm.corpus import document_key, with_decisions
-from stayscope.operators.joins import join_skewed
-from stayscope.sources.workspace import scratch, stage
+from stayscope.operators.joins import KEY_ROW_BYTES, broadcast_if_small, join_skewed
+from stayscope.sources.workspace import Keep, scratch, stage
 
 # How many line breaks between two words end a unit.
 _BREAKS = {"line": 1, "paragraph": 2}
 # No code point above U+3000 is white space.
 _IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
+_UNITS = "array<struct<digest: binary, start: int, end: int, first: int, after: int>>"
+
+# The joined 16-byte digests of units, and their bounds in code points and then in words.
+_Found = tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -37,32 +43,36 @@ class Units:
     """How texts are cut into units.
 
     ``kind`` is ``line`` or ``paragraph``. Nothing shorter than ``min_words`` is a unit, so common
-    phrases stay. Any repeat of ``passage_words`` or more is found wherever it lies, and at most
-    ``passage_words - min_words`` of its words are left at either end; None hashes whole lines or
-    paragraphs only.
+    phrases stay. Any repeat of ``passage_words`` or more is cut from end to end wherever it lies;
+    None hashes whole lines or paragraphs only.
     """
 
     kind: str = "line"
     min_words: int = 36
     passage_words: int | None = 50
 
-    def of(self, text: str) -> tuple[bytes, np.ndarray, np.ndarray]:
-        """The joined 16-byte digests of a text's units, and where each starts and ends."""
-        words = unicodedata.normalize("NFC", text).casefold().split()
-        codes = code_points(text)
-        in_word = ~_IS_SPACE.take(codes, mode="clip")
-        edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).astype(np.int32)
-        starts, ends = edges[::2], edges[1::2]
-        line_no = np.searchsorted(np.flatnonzero(codes == ord("\n")), starts)
+    @property
+    def reach(self) -> int:
+        """How many words a repeat may go on beyond its outermost anchored run."""
+        return (self.passage_words or self.min_words) - self.min_words
+
+    def of(self, text: str) -> _Found:
+        """A text's lines or paragraphs, and its anchored runs."""
+        words, starts, ends, line_no = _words(text)
         first = np.flatnonzero(np.diff(line_no, prepend=-2) >= _BREAKS[self.kind])
         after = np.append(first, len(words))[1:]
         long = after - first >= self.min_words
         anchors = self._anchors(words, first[~long], after[~long])
         first = np.concatenate([first[long], anchors])
         after = np.concatenate([after[long], anchors + self.min_words])
-        runs = map(slice, first.tolist(), after.tolist())
-        digests = b"".join([xxh3_128_digest(" ".join(words[run]).encode()) for run in runs])
-        return digests, starts[first], ends[after - 1]
+        return _digested(words, starts, ends, first, after)
+
+    def around(self, text: str, anchors: list[int]) -> _Found:
+        """Every run of a text that starts within ``reach`` of one of the ``anchors``."""
+        words, starts, ends, _ = _words(text)
+        first = np.unique(np.add.outer(anchors, np.arange(-self.reach, self.reach + 1)))
+        first = first[(first >= 0) & (first + self.min_words <= len(words))]
+        return _digested(words, starts, ends, first, first + self.min_words)
 
     def _anchors(self, words: list[str], first: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Where runs of ``min_words`` start: at locally least hashes, and in line with units."""
@@ -70,7 +80,7 @@ class Units:
         if self.passage_words is None or n_starts < 1:
             return first[:0]
         hashes = np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64, n_starts)
-        width = min(self.passage_words - self.min_words + 1, n_starts)
+        width = min(self.reach + 1, n_starts)
         least = sliding_window_view(hashes, width).argmin(axis=1)
         anchors = np.concatenate([least + np.arange(len(least)), first, after - self.min_words])
         return np.unique(anchors[(anchors >= 0) & (anchors < n_starts)])
@@ -97,39 +107,98 @@ def remove_repeated_passages(
         raise ConfigurationError("min_words must lie between 1 and passage_words")
     key = document_key(priority)
     with scratch(docs.sparkSession) as keep:
-        found = keep(docs.select(key.alias("doc"), _units_of_text(units).alias("units")))
-        found = found.select("doc", F.inline("units"))
-        earliest = F.min(F.struct("doc", "start", "end")).alias("kept")
-        groups = found.groupBy("digest").agg(earliest, F.count("*").alias("n"))
-        repeats = join_skewed(found, keep(groups.where("n > 1").drop("n")), "digest")
+        repeats = _repeats(docs.select(key.alias("doc"), _units_of_text(units)), keep)
+        if units.reach:
+            repeats = keep(repeats)
+            texts = docs.select(key.alias("doc"), "text")
+            texts = texts.join(_outer_anchors(repeats, units, keep), "doc")
+            repeats = repeats.union(_repeats(texts.select("doc", _runs_around(units)), keep))
         spans = stage(_merged_spans(repeats), "repeated-passages")
     return with_decisions(docs, key, spans, _without_spans)
 
 
+def _words(text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """The normalised words, where each starts and ends in the text, and its line."""
+    words = unicodedata.normalize("NFC", text).casefold().split()
+    codes = code_points(text)
+    in_word = ~_IS_SPACE.take(codes, mode="clip")
+    edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).astype(np.int32)
+    starts, ends = edges[::2], edges[1::2]
+    return words, starts, ends, np.searchsorted(np.flatnonzero(codes == ord("\n")), starts)
+
+
+def _digested(
+    words: list[str], starts: np.ndarray, ends: np.ndarray, first: np.ndarray, after: np.ndarray
+) -> _Found:
+    runs = map(slice, first.tolist(), after.tolist())
+    digests = b"".join([xxh3_128_digest(" ".join(words[run]).encode()) for run in runs])
+    return digests, starts[first], ends[after - 1], first, after
+
+
+def _as_lists(found: Iterable[_Found]) -> pa.Array:
+    digests, *bounds = zip(*found, strict=True)
+    offsets = np.cumsum([0, *map(len, bounds[0])], dtype=np.int32)
+    buffers = [None, pa.py_buffer(b"".join(digests))]
+    digest = pa.Array.from_buffers(pa.binary(16), offsets[-1], buffers).cast(pa.binary())
+    fields = [digest, *(np.concatenate(bound, dtype=np.int32) for bound in bounds)]
+    units = pa.StructArray.from_arrays(fields, ["digest", "start", "end", "first", "after"])
+    return pa.ListArray.from_arrays(offsets, units)
+
+
 def _units_of_text(units: Units) -> Column:
-    @F.arrow_udf("array<struct<digest: binary, start: int, end: int>>")
+    @F.arrow_udf(_UNITS)
     def cut(texts: pa.Array) -> pa.Array:
-        digests, starts, ends = zip(*map(units.of, each_text(texts)), strict=True)
-        offsets = np.cumsum([0, *map(len, starts)], dtype=np.int32)
-        buffers = [None, pa.py_buffer(b"".join(digests))]
-        digest = pa.Array.from_buffers(pa.binary(16), offsets[-1], buffers).cast(pa.binary())
-        fields = [digest, np.concatenate(starts), np.concatenate(ends)]
-        found = pa.StructArray.from_arrays(fields, ["digest", "start", "end"])
-        return pa.ListArray.from_arrays(offsets, found)
+        return _as_lists(map(units.of, each_text(texts)))
 
-    return cut("text")
+    return cut("text").alias("units")
 
 
-def _merged_spans(repeats: DataFrame) -> DataFrame:
-    """Per document, the later occurrences joined into spans that neither overlap nor touch."""
+def _runs_around(units: Units) -> Column:
+    @F.arrow_udf(_UNITS)
+    def cut(texts: pa.Array, anchors: pa.Array) -> pa.Array:
+        return _as_lists(map(units.around, each_text(texts), anchors.to_pylist()))
+
+    return cut("text", "anchors").alias("units")
+
+
+def _repeats(units: DataFrame, keep: Keep) -> DataFrame:
+    """Every occurrence of the units that have several, with the one that is ``kept``."""
+    found = keep(units).select("doc", F.inline("units"))
+    earliest = F.min(F.struct("doc", "start", "end", "after")).alias("kept")
+    groups = found.groupBy("digest").agg(earliest, F.count("*").alias("n"))
+    return join_skewed(found, keep(groups.where("n > 1").drop("n")), "digest")
+
+
+def _outer_anchors(repeats: DataFrame, units: Units, keep: Keep) -> DataFrame:
+    """Per document, where it holds a run that lies near the end of a cut in any document."""
+    span = Window.partitionBy("doc", "span_no")
+    head, tail = F.min("first_cut").over(span), F.max("after").over(span)
+    near_head = (head > 0) & (F.col("first") - head < units.reach)
+    near_tail = tail - F.col("after") < units.reach
+    later = _in_spans(repeats).withColumn("near_end", near_head | near_tail)
+    outer = later.where(f"near_end AND after - first = {units.min_words}")
+    outer = keep(outer.select("digest").distinct())
+    held = repeats.join(broadcast_if_small(outer, outer.count() * KEY_ROW_BYTES), "digest", "semi")
+    anchors = keep(held.groupBy("doc").agg(F.collect_set("first").alias("anchors")))
+    n_bytes = anchors.agg(F.sum(2 * KEY_ROW_BYTES + 4 * F.size("anchors"))).first()[0]
+    return broadcast_if_small(anchors, n_bytes or 0)
+
+
+def _in_spans(repeats: DataFrame) -> DataFrame:
+    """The later occurrences; those that overlap or touch share a ``span_no``."""
     # In a text that repeats itself, a later occurrence may overlap the one that stays.
     start = F.expr("IF(doc = kept.doc, greatest(start, kept.end), start)")
-    later = repeats.withColumn("start", start).where("start < end")
+    first = F.expr("IF(doc = kept.doc, greatest(first, kept.after), first)")
+    later = repeats.withColumns({"start": start, "first_cut": first}).where("start < end")
     in_order = Window.partitionBy("doc").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = later.withColumn("opens", F.coalesce(F.col("start") > reached + 1, F.lit(True)))
-    numbered = opening.withColumn("span_no", F.count_if("opens").over(in_order))
-    spans = numbered.groupBy("doc", "span_no").agg(
+    return opening.withColumn("span_no", F.count_if("opens").over(in_order))
+
+
+def _merged_spans(repeats: DataFrame) -> DataFrame:
+    """Per document, the later occurrences joined into spans that neither overlap nor touch."""
+    spans = _in_spans(repeats).groupBy("doc", "span_no").agg(
         F.min(F.struct("start", "kept")).alias("head"), F.max("end").alias("end")
     )
     span = F.expr(

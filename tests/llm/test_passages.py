@@ -47,11 +47,21 @@ def test_every_long_passage_is_found_inside_a_line_and_short_ones_stay(spark):
             continue
         (span,) = found[doc_id]["removed"]
         cut = text[span["start"] : span["end"]]
-        assert span["kept_doc_id"] == doc_id - 30 and cut in pasted[doc_id]
-        assert all(len(end.split()) <= 14 for end in pasted[doc_id].split(cut))
+        assert span["kept_doc_id"] == doc_id - 30 and cut == pasted[doc_id]
         assert found[doc_id]["text"] == text.replace(cut, "")
 
 
+def test_overlapping_excerpts_are_cut_to_their_true_ends(spark):
+    draw, source = random.Random(1), [f"w{i}" for i in range(1500)]
+    excerpts = [source[start:][: draw.randint(40, 120)] for start in draw.sample(range(1400), 60)]
+    texts = [f"head{i} {' '.join(words)} tail{i}" for i, words in enumerate(excerpts)]
+    found = by_key(remove_repeated_passages(documents(spark, texts)), "doc_id")
+    for doc_id, words in enumerate(excerpts):
+        shared = [set(words) & set(earlier) for earlier in excerpts[:doc_id]]
+        must, may = ({word for run in shared if len(run) >= n for word in run} for n in (50, 36))
+        assert must <= set(texts[doc_id].split()) - set(found[doc_id]["text"].split()) <= may
+
+
 def test_paragraphs_stay_in_the_document_with_the_best_priority(spark):
     texts = ["one\ntwo\n\nthree", "One two\n \nfour", "one\n\ntwo"]
     units = Units("paragraph", min_words=1, passage_words=None)
@@ -66,10 +76,10 @@ def test_odd_rows(spark):
     rows += [(6, short_lines), (7, short_lines), (8, "la " * 500)]
     found = records(remove_repeated_passages(with_clashing_columns(documents(spark, rows))))
     assert len(found) == len(rows)
-    # Of a text that only repeats itself, the first unit stays, and the words after the last anchor.
+    # Of a text that only repeats itself, the first unit stays.
     assert {(row["doc_id"], row["text"] and row["text"].strip()) for row in found} == {
         *((1, None), (2, ""), (3, long), (4, ""), (5, shared), (None, "")),
-        *((6, short_lines), (7, ""), (8, " ".join(["la"] * (36 + 14)))),
+        *((6, short_lines), (7, ""), (8, " ".join(["la"] * 36))),
     }
     assert_columns_passed_through(found)
 
