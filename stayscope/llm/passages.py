@@ -42,14 +42,16 @@ _Found = tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 class Units:
     """How texts are cut into units.
 
-    ``kind`` is ``line`` or ``paragraph``. Nothing shorter than ``min_words`` is a unit, so common
-    phrases stay. Any repeat of ``passage_words`` or more is cut from end to end wherever it lies;
-    None hashes whole lines or paragraphs only.
+    ``kind`` is ``line`` or ``paragraph``. A whole one is a unit from ``min_line_words`` or
+    ``min_words`` on, whichever is less, so common phrases stay. A text under ``min_words`` is a
+    unit however short. Runs of ``min_words`` cut any repeat of ``passage_words`` or more from end
+    to end, wherever it lies; None hashes no runs.
     """
 
     kind: str = "line"
     min_words: int = 36
     passage_words: int | None = 50
+    min_line_words: int = 15
 
     @property
     def reach(self) -> int:
@@ -57,14 +59,17 @@ class Units:
         return (self.passage_words or self.min_words) - self.min_words
 
     def of(self, text: str) -> _Found:
-        """A text's lines or paragraphs, and its anchored runs."""
+        """A text's lines or paragraphs, its anchored runs, and the whole of a short text."""
         words, starts, ends, line_no = _words(text)
         first = np.flatnonzero(np.diff(line_no, prepend=-2) >= _BREAKS[self.kind])
         after = np.append(first, len(words))[1:]
         long = after - first >= self.min_words
         anchors = self._anchors(words, first[~long], after[~long])
-        first = np.concatenate([first[long], anchors])
-        after = np.concatenate([after[long], anchors + self.min_words])
+        whole = long | (after - first >= self.min_line_words)
+        first = np.concatenate([first[whole], anchors])
+        after = np.concatenate([after[whole], anchors + self.min_words])
+        if 0 < len(words) < self.min_words and len(words) not in after - first:
+            first, after = np.append(first, 0), np.append(after, len(words))
         return _digested(words, starts, ends, first, after)
 
     def around(self, text: str, anchors: list[int]) -> _Found:
@@ -105,6 +110,8 @@ def remove_repeated_passages(
         raise ConfigurationError(f"The kind of unit is one of {list(_BREAKS)}, not {units.kind!r}")
     if not 1 <= units.min_words <= (units.passage_words or units.min_words):
         raise ConfigurationError("min_words must lie between 1 and passage_words")
+    if units.min_line_words < 1:
+        raise ConfigurationError("min_line_words must be at least 1")
     key = document_key(priority)
     with scratch(docs.sparkSession) as keep:
         repeats = _repeats(docs.select(key.alias("doc"), _units_of_text(units)), keep)

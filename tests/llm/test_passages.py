@@ -62,6 +62,14 @@ def test_overlapping_excerpts_are_cut_to_their_true_ends(spark):
         assert must <= set(texts[doc_id].split()) - set(found[doc_id]["text"].split()) <= may
 
 
+def test_short_lines_and_short_copies_go_but_common_phrases_stay(spark):
+    line, phrase, note = prose("line", 15), prose("phrase", 14), f"{prose(1, 3)}\n{prose(2, 4)}"
+    texts = [f"{prose(i, 40)}\n{line}\n{prose(-i, 5)}\n{phrase}" for i in (3, 4)]
+    cleaned = remove_repeated_passages(documents(spark, [*texts, note, note.upper(), "ok", "ok"]))
+    expected = [texts[0], texts[1].replace(line, ""), note, "", "ok", ""]
+    assert [row.text for row in cleaned.orderBy("doc_id").collect()] == expected
+
+
 def test_paragraphs_stay_in_the_document_with_the_best_priority(spark):
     texts = ["one\ntwo\n\nthree", "One two\n \nfour", "one\n\ntwo"]
     units = Units("paragraph", min_words=1, passage_words=None)
