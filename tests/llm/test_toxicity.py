@@ -133,3 +133,11 @@ def test_held_out_labels_are_predicted_and_never_used(spark, large_dir, out):
     spark.read.parquet(f"{large_dir}/documents.parquet").write.parquet(f"{out}/documents.parquet")
     for doc_id, row in by_key(predict_toxicity(spark, out), "doc_id").items():
         assert math.isclose(row["score"], found[doc_id]["score"])
+
+
+def test_a_million_words_and_pairs_are_all_kept(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(110_000)) for i in range(11)]
+    labels = small_frame(spark, [(i, int(i == 0)) for i in range(11)], LABELS)
+    weights = learn_toxicity(documents(spark, texts), labels).weights
+    # For each word: itself, its backoff and the pair that it ends. One more for the start.
+    assert weights.groupBy().sum("n_rows").first()[0] == 3 * 11 * 110_000 + 1
