@@ -92,3 +92,15 @@ def test_oversampling_follows_the_rarer_class(spark, n_stayed, n_left, labels):
     rows = [(i, int(i >= n_stayed), [float(i)]) for i in range(n_stayed + n_left)]
     samples = synthetic_rows(small_frame(spark, rows, POINTS), Counter(row[1] for row in rows))
     assert [row["label"] for row in records(samples)] == labels
+
+
+def test_synthetic_rows_broadcast_nothing_however_small_spark_takes_the_points_to_be(
+    spark, set_conf, capsys
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "1g")
+    matrix = np.random.default_rng(0).normal(size=(40, 3))
+    points = small_frame(spark, [(i, 1, row.tolist()) for i, row in enumerate(matrix)], POINTS)
+    synthetic = synthetic_rows(points, {0: 100, 1: 40})
+    assert len(synthetic.collect()) == 60
+    synthetic.explain()
+    assert "Broadcast" not in capsys.readouterr().out
