@@ -5,7 +5,7 @@ import pickle
 import pytest
 
 from stayscope.models import catalogue, logistic
-from stayscope.models.cross_validation import Folds
+from stayscope.models.cross_validation import Folds, fit_on_all
 from stayscope.models.fitting import Configuration
 from stayscope.models.preprocessing import PRIMARY, SENSITIVITY
 from stayscope.operators.features import TREATMENTS
@@ -39,3 +39,9 @@ def test_feature_sets_and_folds_share_one_copy_of_the_rows(folds, cached_bytes):
     n_rows = folds.train.count()
     assert folds.scores(dict(enumerate(configs))).count() == 2 * n_rows
     assert sum(map(sum, cached_bytes)) < ROW_BYTES * n_rows
+
+
+def test_the_blocks_of_a_large_partition_are_small(spark, large_dir, cached_bytes):
+    train = split_stratified(read_employees(spark, large_dir)).train.coalesce(1)
+    fit_on_all(train, [Configuration(catalogue.LR)])
+    assert max(cached_bytes[0]) < 1_000_000
