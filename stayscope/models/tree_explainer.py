@@ -2,7 +2,8 @@
 
 In the game that they share out, a split on an absent feature averages its branches by the train
 rows that reach each. A leaf's part in that game depends only on which of the few conditions on its
-path a row meets. So every such pattern is worked out once, and rows only look theirs up.
+path a row meets. So every such pattern is worked out once, and rows only look theirs up: for all
+the leaves of a branch together, since these share most of their conditions.
 """
 
 from __future__ import annotations
@@ -18,14 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from stayscope.errors import ConfigurationError
 from stayscope.functions.risk import probability
 from stayscope.functions.sql import literal
+from stayscope.models.blocks import gather
 from stayscope.models.boosting import nodes_reached
 from stayscope.models.fitting import FittedModel
 from stayscope.models.terms import encode
-from stayscope.models.trees import feature_matrix, leaf_sums
+from stayscope.models.trees import feature_matrix
 from stayscope.sources.artifacts import read_parquet, write_table
 from stayscope.sources.tables import collect_parameters, small_frame
 
 _COVER_SCHEMA = "tree_no int, leaf_rows array<bigint>, base_value double"
+# The most conditions in and above a branch; a row's pattern of them is one byte.
+_BRANCH_NODES = 8
 
 
 @dataclass(frozen=True)
@@ -66,7 +70,7 @@ class TreeExplainer:
     def decompose(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, probability, log-odds, base value and ``attributions`` by term."""
         heaps, trees = _heaps(self.model), self.model.trees
-        explain = partial(_explain, trees.groves, trees.base, heaps, self.leaf_rows)
+        explain = partial(_explain, trees.base, heaps, self.leaf_rows)
         encoded = encode(rows, self.model.terms, keep)
         results = "0D AS log_odds", "features AS attributions"
         schema = encoded.selectExpr(*keep, *results).schema.toNullable()
@@ -108,7 +112,7 @@ def _count_leaves(
 ) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((len(feature), feature.shape[1] + 1), np.int64)
     for batch in batches:
-        matrix = feature_matrix(batch["features"])
+        matrix = np.ascontiguousarray(feature_matrix(batch["features"]))
         for own, features, thresholds in zip(counts, feature, threshold, strict=True):
             reached = nodes_reached(matrix[features] <= thresholds[:, None])
             own += np.bincount(reached, minlength=len(own))
@@ -141,29 +145,49 @@ def _leaf_shares(feature: np.ndarray, leaves: np.ndarray, leaf_rows: np.ndarray)
     return shares * (present - absent) * leaves[:, None, None]
 
 
+def _branch_tables(
+    feature: np.ndarray, leaves: np.ndarray, leaf_rows: np.ndarray
+) -> list[tuple[np.ndarray, dict[int, np.ndarray]]]:
+    """Per branch of one tree: its nodes, and each feature's credit by which of them go left."""
+    depth = len(leaves).bit_length() - 1
+    levels, numbers = np.arange(depth), np.arange(2**depth)[:, None]
+    path, turns = (numbers >> depth - levels) + 2**levels - 1, numbers >> depth - levels - 1 & 1
+    shares = _leaf_shares(feature[path], leaves, leaf_rows)
+    height = max((h for h in range(depth + 1) if depth - h + 2**h - 1 <= _BRANCH_NODES), default=0)
+    tables = []
+    for branch in numbers.reshape(-1, 2**height):
+        nodes, bits = np.unique(path[branch], return_inverse=True)
+        met = (np.arange(2 ** len(nodes))[:, None, None] >> bits & 1) ^ turns[branch]
+        own, credited = shares[branch, met @ (1 << levels)], feature[path[branch]]
+        credits = {each: own[:, credited == each].sum(axis=1) for each in np.unique(credited)}
+        tables.append((nodes, credits))
+    return tables
+
+
 def _explain(
-    groves: tuple,
     base: float,
     heaps: tuple[np.ndarray, np.ndarray, np.ndarray],
     leaf_rows: np.ndarray,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    features, thresholds, leaves = heaps
-    depth = leaves.shape[1].bit_length() - 1
-    levels, numbers = np.arange(depth), np.arange(2**depth)[:, None]
-    path, turns = (numbers >> depth - levels) + 2**levels - 1, numbers >> depth - levels - 1 & 1
-    tables = list(map(_leaf_shares, features[:, path], leaves, leaf_rows))
+    tables = list(map(_branch_tables, heaps[0], heaps[2], leaf_rows))
     for batch in batches:
         matrix = np.ascontiguousarray(feature_matrix(batch["features"]))
-        attributions = np.zeros(matrix.shape)
-        for feature, threshold, table in zip(features, thresholds, tables, strict=True):
-            met = (matrix[feature] > threshold[:, None])[path] == turns[..., None].astype(bool)
-            patterns = sum(met[:, step].astype(np.intp) << step for step in range(depth))
-            for leaf, step in zip(*np.nonzero(table.any(axis=1)), strict=True):
-                attributions[feature[path[leaf, step]]] += table[leaf, :, step].take(patterns[leaf])
+        attributions, outputs = np.zeros(matrix.shape), np.zeros(len(batch))
+        for feature, threshold, leaves, branches in zip(*heaps, tables, strict=True):
+            goes_left = matrix[feature] <= threshold[:, None]
+            outputs += gather(leaves, nodes_reached(goes_left))
+            for nodes, credits in branches:
+                pattern = np.zeros(len(batch), np.min_scalar_type(2 ** len(nodes) - 1))
+                for node in nodes[::-1]:
+                    pattern += pattern
+                    pattern += goes_left[node].view(np.uint8)
+                pattern = pattern.astype(np.intp)
+                for credited, credit in credits.items():
+                    attributions[credited] += gather(credit, pattern)
         starts = np.arange(len(batch) + 1, dtype=np.int32) * len(matrix)
         yield (
             batch.drop_columns("features")
-            .append_column("log_odds", pa.array(base + leaf_sums(groves, matrix)))
+            .append_column("log_odds", pa.array(base + outputs))
             .append_column("attributions", pa.ListArray.from_arrays(starts, attributions.T.ravel()))
         )
