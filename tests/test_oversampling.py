@@ -104,3 +104,13 @@ def test_synthetic_rows_broadcast_nothing_however_small_spark_takes_the_points_t
     assert len(synthetic.collect()) == 60
     synthetic.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_the_search_takes_more_tasks_as_the_points_grow(spark, monkeypatch):
+    matrix = np.random.default_rng(0).normal(size=(200, 3))
+    points = small_frame(spark, [(i, 1, row.tolist()) for i, row in enumerate(matrix)], POINTS)
+    usual = nearest_neighbours(points, 200)
+    monkeypatch.setattr("stayscope.operators.neighbours._TASK_VALUES", 100)
+    monkeypatch.setattr("stayscope.operators.neighbours._TASK_PAIRS", 250)
+    finer = nearest_neighbours(points, 200)
+    assert finer.rdd.getNumPartitions() >= 12 and sorted(finer.collect()) == sorted(usual.collect())
