@@ -25,7 +25,8 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from stayscope.errors import ConfigurationError
 from stayscope.llm.batches import code_points, each_text
 from stayscope.llm.corpus import document_key, with_decisions
-from stayscope.operators.joins import KEY_ROW_BYTES, broadcast_if_small, join_skewed
+from stayscope.operators.joins import KEY_ROW_BYTES, broadcast_if_small
+from stayscope.schema import SEED
 from stayscope.sources.workspace import Keep, scratch, stage
 
 # How many line breaks between two words end a unit.
@@ -33,6 +34,8 @@ _BREAKS = {"line": 1, "paragraph": 2}
 # No code point above U+3000 is white space.
 _IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
 _UNITS = "array<struct<digest: binary, start: int, end: int, first: int, after: int>>"
+# A unit is frequent if this share of the documents holds it so many times.
+_SAMPLED_SHARE, _SAMPLED_TIMES = 0.02, 8
 
 # The joined 16-byte digests of units, and their bounds in code points and then in words.
 _Found = tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
@@ -116,10 +119,10 @@ def remove_repeated_passages(
     with scratch(docs.sparkSession) as keep:
         repeats = _repeats(docs.select(key.alias("doc"), _units_of_text(units)), keep)
         if units.reach:
-            repeats = keep(repeats)
             texts = docs.select(key.alias("doc"), "text")
             texts = texts.join(_outer_anchors(repeats, units, keep), "doc")
-            repeats = repeats.union(_repeats(texts.select("doc", _runs_around(units)), keep))
+            runs = texts.select("doc", _runs_around(units))
+            repeats = _later(repeats).union(_repeats(runs, lambda rows: keep(_later(rows))))
         spans = stage(_merged_spans(repeats), "repeated-passages")
     return with_decisions(docs, key, spans, _without_spans)
 
@@ -137,8 +140,10 @@ def _words(text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
 def _digested(
     words: list[str], starts: np.ndarray, ends: np.ndarray, first: np.ndarray, after: np.ndarray
 ) -> _Found:
-    runs = map(slice, first.tolist(), after.tolist())
-    digests = b"".join([xxh3_128_digest(" ".join(words[run]).encode()) for run in runs])
+    normal = " ".join([*words, ""]).encode()
+    offsets = np.append(0, np.flatnonzero(np.frombuffer(normal, np.uint8) == ord(" ")) + 1)
+    runs = zip(offsets[first].tolist(), (offsets[after] - 1).tolist(), strict=True)
+    digests = b"".join([xxh3_128_digest(normal[start:end]) for start, end in runs])
     return digests, starts[first], ends[after - 1], first, after
 
 
@@ -169,11 +174,41 @@ def _runs_around(units: Units) -> Column:
 
 
 def _repeats(units: DataFrame, keep: Keep) -> DataFrame:
-    """Every occurrence of the units that have several, with the one that is ``kept``."""
-    found = keep(units).select("doc", F.inline("units"))
-    earliest = F.min(F.struct("doc", "start", "end", "after")).alias("kept")
-    groups = found.groupBy("digest").agg(earliest, F.count("*").alias("n"))
-    return join_skewed(found, keep(groups.where("n > 1").drop("n")), "digest")
+    """Every occurrence of the units that have several, with the one that is ``kept``.
+
+    One shuffle brings a unit's occurrences together. Those of a frequent unit stay spread by
+    document and are told their earliest; the sample that finds such units never affects the result.
+    """
+    place = F.struct("doc", "start", "end", "after")
+    with scratch(units.sparkSession) as keep_briefly:
+        units = keep_briefly(units)
+        found = units.select("doc", F.inline("units"))
+        columns = found.columns
+        sampled = units.sample(_SAMPLED_SHARE, SEED).selectExpr("explode(units.digest) AS digest")
+        frequent = sampled.groupBy("digest").count().where(f"count >= {_SAMPLED_TIMES}")
+        frequent = keep_briefly(frequent.select("digest"))
+        if n_bytes := frequent.count() * 2 * KEY_ROW_BYTES:
+            known = found.join(broadcast_if_small(frequent, n_bytes), "digest", "semi")
+            known = keep_briefly(known.groupBy("digest").agg(F.min(place).alias("known")))
+            found = found.join(broadcast_if_small(known, n_bytes), "digest", "left")
+        else:
+            found = found.withColumn("known", F.when(F.lit(False), place))
+        is_frequent = F.col("known").isNotNull()
+        same = Window.partitionBy("digest", F.when(is_frequent, F.hash("doc")))
+        kept = F.coalesce("known", F.min(place).over(same))
+
+        def repeated(some: DataFrame) -> DataFrame:
+            some = some.withColumns({"kept": kept, "n": F.count("*").over(same)})
+            return keep(some.where(is_frequent | (F.col("n") > 1)).select(*columns, "kept"))
+
+        # Half of the digests at a time, to bound the shuffle files that exist at once.
+        is_low = F.expr("digest < X'80'")
+        return repeated(found.where(is_low)).union(repeated(found.where(~is_low)))
+
+
+def _later(repeats: DataFrame) -> DataFrame:
+    """Just what the cuts are made from: no digests, and none of the occurrences that stay."""
+    return repeats.where("doc <> kept.doc OR start <> kept.start").drop("digest")
 
 
 def _outer_anchors(repeats: DataFrame, units: Units, keep: Keep) -> DataFrame:

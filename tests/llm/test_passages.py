@@ -1,12 +1,15 @@
 """Repeated lines, paragraphs and passages against a plain search."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from stayscope.errors import ConfigurationError
 from stayscope.llm.passages import Units, remove_repeated_passages
+from stayscope.sources.workspace import shared_folder, stage
 from tests.helpers import by_key, records
 from tests.llm.samples import assert_columns_passed_through, documents, prose, with_clashing_columns
 
@@ -100,3 +103,19 @@ def test_no_documents(spark):
 def test_senseless_units_are_refused(spark, units):
     with pytest.raises(ConfigurationError):
         remove_repeated_passages(documents(spark, []), units)
+
+
+def test_a_line_in_every_document_stays_once_and_units_are_freed_early(spark, monkeypatch):
+    stored = []
+
+    def watched(rows, name):
+        files = Path(shared_folder(spark)).glob("stayscope/scratch-*/*/*.parquet")
+        stored.extend(column for file in files for column in pq.read_schema(file).names)
+        return stage(rows, name)
+
+    monkeypatch.setattr("stayscope.llm.passages.stage", watched)
+    line = prose("common", 60)
+    texts = [f"own{i}\n{line}" for i in range(1500)]
+    cleaned = remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in cleaned] == [texts[0], *(f"own{i}\n" for i in range(1, 1500))]
+    assert "kept" in stored and "units" not in stored
