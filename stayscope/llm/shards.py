@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 BLOCKS = "shard long, types string, n_rows long, packed binary"
 
@@ -19,7 +18,7 @@ Blocks = Iterable[list[np.ndarray]]
 def dealt(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """One block for each shard that is named, with its rows of ``columns`` in their order."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    shards, columns = shards[order], [column[order] for column in columns]
+    shards, columns = shards[order], [_narrowed(column)[order] for column in columns]
     starts = run_starts(shards)
     ends = np.append(starts, len(shards))[1:]
     parts = (b"".join(column[rows] for column in columns) for rows in map(slice, starts, ends))
@@ -34,12 +33,20 @@ def dealt(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     )
 
 
+def _narrowed(column: np.ndarray) -> np.ndarray:
+    """Whole numbers travel in the smallest type that holds them, and are read as longs."""
+    if column.dtype.kind != "i":
+        return column
+    return column.astype(np.min_scalar_type(min(column.min(initial=0), ~column.max(initial=0))))
+
+
 def each_block(blocks: pa.Table | pa.RecordBatch) -> Iterator[list[np.ndarray]]:
     layouts = zip(blocks["types"].to_pylist(), blocks["n_rows"].to_pylist(), strict=True)
     for (types, n_rows), packed in zip(layouts, blocks["packed"], strict=True):
         *starts, size = np.cumsum([0, *(np.dtype(kind).itemsize * n_rows for kind in types)])
         data = pa.decompress(packed.as_buffer(), size, "zstd", True)
-        yield [np.frombuffer(data, kind, n_rows, starts[i]) for i, kind in enumerate(types)]
+        columns = (np.frombuffer(data, kind, n_rows, starts[i]) for i, kind in enumerate(types))
+        yield [each.astype(np.int64) if each.dtype.kind == "i" else each for each in columns]
 
 
 def joined(blocks: Blocks) -> list[np.ndarray]:
@@ -59,17 +66,34 @@ def per_block(
 
 
 def per_shard(
-    function: Callable[..., pa.RecordBatch], *tables: DataFrame, schema: str = BLOCKS
+    function: Callable[..., pa.RecordBatch],
+    table: DataFrame,
+    other: DataFrame | None = None,
+    schema: str = BLOCKS,
 ) -> DataFrame:
-    """``function`` for every shard, given that shard's ``Blocks`` of each of the ``tables``."""
-    sides = range(len(tables))
+    """``function`` for every shard, given that shard's ``Blocks`` of one table or of two."""
+
+    def of_one(blocks: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([function(each_block(blocks))])
+
+    def of_two(blocks: pa.Table, others: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([function(each_block(blocks), each_block(others))])
+
+    if other is None:
+        return table.groupBy("shard").applyInArrow(of_one, schema)
+    return table.groupBy("shard").cogroup(other.groupBy("shard")).applyInArrow(of_two, schema)
 
-    def of_shard(blocks: pa.Table) -> pa.Table:
-        parts = (each_block(blocks.filter(blocks["side"].to_numpy() == side)) for side in sides)
-        return pa.Table.from_batches([function(*parts)])
 
-    marked = (tables[side].withColumn("side", F.lit(side)) for side in sides)
-    return reduce(DataFrame.union, marked).groupBy("shard").applyInArrow(of_shard, schema)
+def bucketed(table: DataFrame, n_shards: int, folder: str) -> DataFrame:
+    """Store blocks in a new ``folder``, so that ``per_shard`` reads them without a shuffle."""
+    spark, name = table.sparkSession, f"stayscope_shards_{uuid.uuid4().hex}"
+    n_buckets = min(n_shards, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    table.write.bucketBy(n_buckets, "shard").saveAsTable(name, "parquet", path=folder)
+    try:
+        return spark.table(name)
+    finally:
+        # Only the name goes: the table is external, and the plan that reads it knows its files.
+        spark.sql(f"DROP TABLE {name}")
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

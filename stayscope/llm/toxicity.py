@@ -35,6 +35,7 @@ from stayscope.llm.corpus import with_decisions
 from stayscope.llm.shards import (
     BLOCKS,
     Blocks,
+    bucketed,
     dealt,
     joined,
     per_block,
@@ -44,7 +45,8 @@ from stayscope.llm.shards import (
 )
 from stayscope.operators.joins import KEY_ROW_BYTES, fits_broadcast
 from stayscope.settings import GROUP_ROWS
-from stayscope.sources.workspace import Keep, scratch, stage
+from stayscope.sources.files import temporary_folder
+from stayscope.sources.workspace import Keep, new_folder, scratch, shared_folder, stage
 
 THRESHOLD = 0.7
 DISCOUNT = 0.75
@@ -160,7 +162,8 @@ def _in_bulk(parts: Blocks) -> Iterator[list[np.ndarray]]:
 def _language_models(examples: DataFrame) -> ToxicityModel:
     """Pairs stay in the shard of their own hash, so a common word crowds no shard with them."""
     spark, n_bytes = examples.sparkSession, _n_bytes(examples)
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A text yields a partial sum for each shard, so there are no more than the models need.
+    n_tasks = 2 * spark.sparkContext.defaultParallelism
     n_shards = max(n_tasks, n_bytes // (_BYTES_PER_ROW * GROUP_ROWS.of(spark)))
 
     def by_class(function: Callable[..., pa.RecordBatch], table: DataFrame) -> np.ndarray:
@@ -168,17 +171,20 @@ def _language_models(examples: DataFrame) -> ToxicityModel:
         found = dict(sums.collect())
         return np.array([[found.get(toxic, 0.0)] for toxic in _CLASSES])
 
-    with scratch(spark) as keep:
+    with scratch(spark) as keep, temporary_folder(spark, shared_folder(spark)) as folder:
         counts = examples.mapInArrow(partial(_count, n_shards), BLOCKS)
-        counts = keep(per_shard(lambda blocks: _added(n_shards, *joined(blocks)), counts))
+        counts = per_shard(lambda blocks: _added(n_shards, *joined(blocks)), counts)
+        counts = bucketed(counts, n_shards, f"{folder}/counts")
         n_words = by_class(_n_words, counts)
         shares = n_words / max(n_words.sum(), 1)
-        words = keep(per_shard(_word_totals, per_block(partial(_mentions, n_shards), counts)))
+        words = per_shard(_word_totals, per_block(partial(_mentions, n_shards), counts))
+        words = bucketed(words.repartition("shard"), n_shards, f"{folder}/words")
         total = by_class(partial(_continuations, n_shards, shares), words) + DISCOUNT
         masses = per_shard(partial(_word_masses, n_shards, shares, total), counts, words)
-        of_words = stage(per_shard(partial(_word_weights, n_shards), masses), "toxicity-words")
+        of_words = keep(per_shard(partial(_word_weights, n_shards), masses).repartition("shard"))
         of_pairs = per_shard(partial(_pair_weights, n_shards, shares, total), counts, words)
-        weights = of_words.union(stage(of_pairs, "toxicity-pairs"))
+        weights = of_pairs.union(of_words)
+        weights = bucketed(weights, n_shards, new_folder(spark, "toxicity-weights"))
     unknown = np.log(DISCOUNT / total).ravel().tolist()
     return ToxicityModel(weights, n_shards, n_bytes, tuple(unknown))
 

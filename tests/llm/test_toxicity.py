@@ -141,3 +141,9 @@ def test_a_million_words_and_pairs_are_all_kept(spark):
     weights = learn_toxicity(documents(spark, texts), labels).weights
     # For each word: itself, its backoff and the pair that it ends. One more for the start.
     assert weights.groupBy().sum("n_rows").first()[0] == 3 * 11 * 110_000 + 1
+
+
+def test_the_weights_are_grouped_by_shard_without_a_shuffle(spark, model, capsys):
+    model.weights.groupBy("shard").count().explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert spark.sql("SHOW TABLES LIKE 'stayscope_shards*'").isEmpty()
