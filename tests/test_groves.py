@@ -19,3 +19,10 @@ def test_many_groves_need_no_passes_and_give_the_same_trees(spark, monkeypatch):
     monkeypatch.setattr(forest, "_TASK_ROWS", 0)
     (together,) = forest.fit_forests(*task)
     np.testing.assert_equal(apart.groves, together.groves)
+
+
+def test_one_grove_for_every_core_needs_no_passes(spark, monkeypatch):
+    monkeypatch.setattr(forest, "_grow_in_passes", None)
+    learner = Forest(n_trees=spark.sparkContext.defaultParallelism, grove_trees=1)
+    (model,) = forest.fit_forests([examples(spark, *made_up(200))], [Fit(0, learner, (1, 1))])
+    assert len(model.groves) == learner.n_trees
