@@ -1,10 +1,11 @@
 """The passes of a fit are shared evenly by the cores, however the rows are stored."""
 
+import numpy as np
 import pytest
 
-from stayscope.models import blocks, logistic
+from stayscope.models import blocks, boosting, logistic
 from stayscope.models.blocks import Fit
-from stayscope.models.learners import Logistic
+from stayscope.models.learners import Boosting, Logistic
 from tests.test_trees import examples, made_up
 
 
@@ -23,3 +24,21 @@ def test_one_large_partition_is_fitted_by_every_core(spark, monkeypatch, set_con
     (shared,) = logistic.fit_logistic(*task)
     assert shares == [3] * n_cores
     assert shared.point == pytest.approx(alone.point, rel=1e-9)
+
+
+def test_boosting_in_long_blocks_with_cached_updates_gives_the_same_trees(spark, monkeypatch):
+    n_cores, lengths = spark.sparkContext.defaultParallelism, []
+    task = [examples(spark, *made_up(300 * n_cores))], [Fit(0, Boosting(n_trees=8), (1, 4))]
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_UPDATE", 25)
+    (alone,) = boosting.fit_boosting(*task)
+
+    def measured(session, cached):
+        lengths.extend(cached.map(lambda numbered: len(numbered[1][0])).glom().collect())
+        return blocks.stored(session, cached)
+
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_UPDATE", 3)
+    monkeypatch.setattr(boosting, "stored", measured)
+    (shared,) = boosting.fit_boosting(*task)
+    assert lengths == [[199, 101]] * n_cores
+    np.testing.assert_equal(shared.groves, alone.groves)
