@@ -10,6 +10,7 @@ from stayscope.models.fitting import Configuration
 from stayscope.models.preprocessing import PRIMARY, SENSITIVITY
 from stayscope.operators.features import TREATMENTS
 from stayscope.operators.splits import split_stratified
+from stayscope.plans import training
 from stayscope.sources.tables import read_employees
 
 # As doubles, the features of a row would take nearly three times as much.
@@ -45,3 +46,8 @@ def test_the_blocks_of_a_large_partition_are_small(spark, large_dir, cached_byte
     train = split_stratified(read_employees(spark, large_dir)).train.coalesce(1)
     fit_on_all(train, [Configuration(catalogue.LR)])
     assert max(cached_bytes[0]) < 1_000_000
+
+
+def test_a_published_model_and_its_folds_share_one_copy_of_the_rows(spark, odd_dir, cached_bytes):
+    assert training.publish_linear_model(spark, odd_dir).count() > 0
+    assert len(cached_bytes) == 1
