@@ -9,20 +9,21 @@ from stayscope.models.learners import Boosting, Logistic
 from tests.test_trees import examples, made_up
 
 
-def test_one_large_partition_is_fitted_by_every_core(spark, monkeypatch, set_conf):
+def test_one_large_partition_is_fitted_by_every_core(spark, monkeypatch):
     n_cores, shares = spark.sparkContext.defaultParallelism, []
-    task = [examples(spark, *made_up(300 * n_cores))], [Fit(0, Logistic(), (1, 2))]
-    (alone,) = logistic.fit_logistic(*task)
+    task = [examples(spark, *made_up(40_000 * n_cores))], [Fit(0, Logistic(), (1, 2))]
+    with monkeypatch.context() as patch:
+        patch.setattr(blocks, "BLOCK_ROWS", 40_000 * n_cores)
+        (alone,) = logistic.fit_logistic(*task)
 
     def measured(cached):
         shares.extend(cached.glom().map(len).collect())
         return blocks.held(cached)
 
-    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
-    monkeypatch.setattr(blocks, "BLOCK_ROWS", 100)
     monkeypatch.setattr(logistic, "held", measured)
     (shared,) = logistic.fit_logistic(*task)
-    assert shares == [3] * n_cores
+    # A block is one Arrow batch of 10,000 rows.
+    assert shares == [4] * n_cores
     assert shared.point == pytest.approx(alone.point, rel=1e-9)
 
 
